@@ -86,8 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     predict.set_defaults(run=_predict)
     predict.add_argument("--catalog", required=True, help="folder of JSON documents")
-    predict.add_argument("--track-prefix", default=TRACKS.file_prefix, help="names track files")
-    predict.add_argument("--episode-prefix", default=EPISODES.file_prefix, help="names episode files")
+    predict.add_argument("--track-prefix", default=TRACKS.file_prefix, help="of file names")
+    predict.add_argument("--episode-prefix", default=EPISODES.file_prefix, help="of file names")
     predict.add_argument("--trials", type=int, default=FULL_SEARCH.trials, help="settings to try")
     predict.add_argument(
         "--trees",

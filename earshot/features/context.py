@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from earshot.functions import clock, labels
 from earshot.functions.devices import platform_os
 
+DAYPART_COUNTS = tuple(f"count_{daypart}" for daypart in clock.DAYPARTS)
+
 
 def add_labels(plays: DataFrame) -> DataFrame:
     """Add `target`, `skipped` and `is_test`."""
@@ -40,9 +42,6 @@ def add_platform_os(plays: DataFrame) -> DataFrame:
     return plays.withColumn("platform_os", platform_os())
 
 
-DAYPART_COUNTS = tuple(f"count_{daypart}" for daypart in clock.DAYPARTS)
-
-
 def daypart_indicators() -> dict[str, Column]:
     """For each `count_` column, what one play adds to it. Needs `time_of_day`."""
     return {
@@ -56,3 +55,9 @@ def daypart_profile(plays: DataFrame, *more: Column) -> DataFrame:
     counts = [F.sum(indicator).alias(name) for name, indicator in daypart_indicators().items()]
     known = add_local_time(plays.where("username IS NOT NULL"))
     return known.groupBy("username").agg(*counts, *more)
+
+
+def daypart_counts(plays: DataFrame) -> DataFrame:
+    """The profile in long form: `plays` for every listener and `time_of_day`."""
+    counts = [F.col(name).alias(daypart) for name, daypart in zip(DAYPART_COUNTS, clock.DAYPARTS)]
+    return daypart_profile(plays).unpivot("username", counts, "time_of_day", "plays")

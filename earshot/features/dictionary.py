@@ -8,11 +8,12 @@ grow with the data; it is never gathered in one place.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.features.context import add_local_time
 from earshot.features.enrichment import Catalogs
+from earshot.functions.literals import text_array
 from earshot.operators.lookup import Lookup, attach, row_bytes
 from earshot.operators.ordered import with_rank
 from earshot.operators.reshape import text_values, union_all
@@ -32,6 +33,8 @@ CATALOG_CATEGORIES = (
 )
 ALL_CATEGORIES = (*PLAY_CATEGORIES, *CATALOG_CATEGORIES, "time_of_day")
 
+FEW_VALUES = 64
+
 _CONTENT_CATEGORIES = (TRACK, ARTIST, ALBUM, EPISODE, SHOW)
 _SCHEMA = "column_name string, value string, code bigint, first_obs_id bigint, plays bigint"
 
@@ -62,8 +65,9 @@ def category_values(
         by_content = catalogs.enrich(by_content, spread_by=["first_obs_id"])
     by_context = reduced(add_local_time(plays) if "time_of_day" in context else plays, context)
     parts = [(by_content, [*content, *from_catalog]), (by_context, context)]
+    long = [text_values(rows, names, ["first_obs_id", "plays"]) for rows, names in parts if names]
     return (
-        union_all(text_values(rows, names, ["first_obs_id", "plays"]) for rows, names in parts if names)
+        union_all(long)
         .where("value IS NOT NULL")
         .groupBy("column_name", "value")
         .agg(F.min("first_obs_id").alias("first_obs_id"), F.sum("plays").alias("plays"))
@@ -98,37 +102,53 @@ def _numbered(values: DataFrame) -> DataFrame:
 
 
 class CategoryCodes:
-    """One state of a dictionary, ready to be applied."""
+    """One state of a dictionary, ready to be applied.
+
+    A column with at most `FEW_VALUES` is coded by an expression, any other by a lookup join.
+    """
 
     def __init__(self, entries: DataFrame):
         self.entries = entries
 
     @cached_property
-    def _sizes(self) -> dict[str, int]:
-        size = F.sum(row_bytes(self.entries.select("value", "code")))
-        return dict(self.entries.groupBy("column_name").agg(size).collect())
+    def _columns(self) -> dict[str, Row]:
+        """Per column: its `size` in bytes and, if they are few, its `values` in code order."""
+        first = f"sort_array(collect_list(IF(code <= {FEW_VALUES}, struct(code, value), NULL)))"
+        found = self.entries.groupBy("column_name").agg(
+            F.sum(row_bytes(self.entries.select("value", "code"))).alias("size"),
+            F.expr(f"IF(max(code) > {FEW_VALUES}, NULL, {first}.value) AS values"),
+        )
+        return {column.column_name: column for column in found.collect()}
 
     def encode(
-        self, plays: DataFrame, columns: Sequence[str], catalogs: Catalogs | None = None
+        self,
+        plays: DataFrame,
+        columns: Sequence[str],
+        catalogs: Catalogs | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
-        """Add `int_<column>` for each column, enriching the plays first if `catalogs` are given."""
-        rows, remaining = plays, columns
+        """Add `int_<column>` for each column.
+
+        If `catalogs` are given the plays are enriched on the way, with `source` as in `attach`.
+        """
+        rows, pending = plays, [name for name in columns if self._few_values(name) is None]
         if catalogs is not None:
-            own = [name for name in columns if name not in CATALOG_CATEGORIES]
-            remaining = [name for name in columns if name in CATALOG_CATEGORIES]
-            rows = catalogs.enrich(plays, *self._lookups(plays, own))
-        coded = attach(rows, *self._lookups(rows, remaining), spread_by=[PLAY_ID])
-        return coded.fillna(0, [code_column(name) for name in columns])
-
-    def _lookups(self, rows: DataFrame, columns: Sequence[str]) -> list[Lookup]:
-        types = dict(rows.dtypes)
-        return [
-            Lookup(
-                self.entries.where(f"column_name = '{name}'").selectExpr(
-                    f"try_cast(value AS {types[name]}) AS {name}", f"code AS {code_column(name)}"
-                ),
-                (name,),
-                self._sizes.get(name, 0),
-            )
-            for name in columns
-        ]
+            own = [self._lookup(name) for name in pending if name not in CATALOG_CATEGORIES]
+            rows = catalogs.enrich(plays, *own, source=source)
+            pending = [name for name in pending if name in CATALOG_CATEGORIES]
+        joined = attach(rows, *map(self._lookup, pending), spread_by=[PLAY_ID])
+        return joined.withColumns({code_column(name): self._code(name) for name in columns})
+
+    def _few_values(self, name: str) -> list[str] | None:
+        return self._columns[name].values if name in self._columns else []
+
+    def _lookup(self, name: str) -> Lookup:
+        entries = self.entries.where(f"column_name = '{name}'")
+        codes = entries.selectExpr(f"value AS {name}", f"code AS {code_column(name)}")
+        return Lookup(codes, (name,), self._columns[name].size)
+
+    def _code(self, name: str) -> Column:
+        values = self._few_values(name)
+        if values is None:
+            return F.zeroifnull(code_column(name))
+        return F.zeroifnull(F.array_position(text_array(values), F.expr(f"string({name})")))

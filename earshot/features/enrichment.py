@@ -46,17 +46,26 @@ class Catalogs:
             names = [f"{name} AS {name}_{kind}" if name in shared else name for name in wanted]
             return Lookup.of(first.selectExpr(f"name AS {title}", *names), title)
 
-        both = partial(by_title, tracks, "track", TRACK), partial(by_title, episodes, "episode", EPISODE)
+        both = (
+            partial(by_title, tracks, "track", TRACK),
+            partial(by_title, episodes, "episode", EPISODE),
+        )
         return cls(*run_together(tracks.sparkSession, both), shared)
 
     def enrich(
-        self, plays: DataFrame, *along: Lookup, spread_by: Sequence[str] = (PLAY_ID,)
+        self,
+        plays: DataFrame,
+        *along: Lookup,
+        spread_by: Sequence[str] = (PLAY_ID,),
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Add the catalog columns. A shared one takes the track's value, else the episode's.
 
         Lookups passed `along` are attached in the same step, sharing any shuffle by title.
+        `spread_by` and `source` are those of `attach`.
         """
-        joined = attach(plays, self.tracks, self.episodes, *along, spread_by=spread_by)
+        lookups = self.tracks, self.episodes, *along
+        joined = attach(plays, *lookups, spread_by=spread_by, source=source)
         halves = {name: (f"{name}_track", f"{name}_episode") for name in self.shared}
         merged = joined.withColumns({name: F.coalesce(*both) for name, both in halves.items()})
         return merged.drop(*[half for both in halves.values() for half in both])

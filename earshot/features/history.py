@@ -19,6 +19,7 @@ from earshot.operators.ordered import (
     group_sum,
     max_before,
     min_after,
+    scan_groups,
     sum_before,
 )
 from earshot.schemas import ARTIST, PLAY_ID, TRACK, USER
@@ -40,7 +41,7 @@ def add_gaps(plays: DataFrame) -> DataFrame:
     It is 0 for a listener's first play and where either time is unknown.
     """
     timed = _with_sort_time(plays)
-    scanned = OrderedGroups.of(timed, [USER], _ORDER).scan(timed, {"_previous_ts": max_before("ts")})
+    scanned = scan_groups(timed, [USER], _ORDER, {"_previous_ts": max_before("ts")})
     return scanned.selectExpr(
         *plays.columns,
         f"{_GAP_MICROS} AS gap_micros",
@@ -51,15 +52,17 @@ def add_gaps(plays: DataFrame) -> DataFrame:
 def add_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add `SESSION_COLUMNS`. Session ids count from 0 per listener, positions from 1."""
     timed = _with_sort_time(plays)
-    listeners = OrderedGroups.of(timed, [USER], _ORDER)
+    (listeners,) = OrderedGroups.plan(timed, [[USER]], _ORDER)
     return _scan_sessions(timed, listeners, gap_seconds, {}).drop("_time")
 
 
 def add_session_positions(plays: DataFrame, gaps: Mapping[str, int]) -> DataFrame:
     """Add the position in the session under several rules, one column per gap in seconds."""
     timed = _with_sort_time(plays)
-    scanned = OrderedGroups.of(timed, [USER], _ORDER).scan(
+    scanned = scan_groups(
         timed,
+        [USER],
+        _ORDER,
         {"_index": count_before(), "_previous_ts": max_before("ts")},
         {f"_start_{name}": max_before(F.expr(_opening_index(gap))) for name, gap in gaps.items()},
     )
@@ -108,7 +111,7 @@ def _light_and_heavy_listeners(plays: DataFrame, derive: Callable[..., DataFrame
     """
     timed = _with_sort_time(plays)
     groupings = [[USER], *[[USER, item] for item in REPEAT_COUNTS.values()]]
-    plans = OrderedGroups.several(timed, groupings, _ORDER)
+    plans = OrderedGroups.plan(timed, groupings, _ORDER)
     uncut = [plan.uncut() for plan in plans]
     if not plans[0].cuts:
         return derive(timed, *uncut).drop("_time")

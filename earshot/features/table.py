@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.features.context import DAYPART_COUNTS, add_labels, add_platform_os
+from earshot.features.context import DAYPART_COUNTS, add_labels, add_local_time, add_platform_os
 from earshot.features.dictionary import (
     CATALOG_CATEGORIES,
     CategoryCodes,
@@ -82,9 +82,12 @@ class Encoder:
         codes = CategoryDictionary(spark, f"{folder}/dictionary").codes()
         return cls(codes, OneHot("platform_os", tuple(systems)))
 
-    def encode(self, plays: DataFrame, catalogs: Catalogs) -> DataFrame:
+    def encode(
+        self, plays: DataFrame, catalogs: Catalogs, source: DataFrame | None = None
+    ) -> DataFrame:
         """Add catalog columns, codes and the one-hot array to plays that have their local time."""
-        return self.systems.encode(add_platform_os(self.codes.encode(plays, CODED_COLUMNS, catalogs)))
+        coded = self.codes.encode(plays, CODED_COLUMNS, catalogs, source)
+        return self.systems.encode(add_platform_os(coded))
 
 
 @dataclass(frozen=True)
@@ -125,4 +128,4 @@ def build_features(
     (encoder, catalogs), history = run_together(
         plays.sparkSession, [fit_encoder, lambda: add_history_features(add_labels(plays))]
     )
-    return Features(encoder.encode(history, catalogs), encoder, catalogs)
+    return Features(encoder.encode(history, catalogs, add_local_time(plays)), encoder, catalogs)

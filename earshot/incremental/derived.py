@@ -69,7 +69,9 @@ class ArtistTotals(DerivedTable):
             "plays + zeroifnull(old_plays) AS plays",
             "skips + zeroifnull(old_skips) AS skips",
         )
-        return totals.selectExpr("*", "try_divide(skips, plays) AS skip_rate", f"plays = 0 AS {REMOVED}")
+        return totals.selectExpr(
+            "*", "try_divide(skips, plays) AS skip_rate", f"plays = 0 AS {REMOVED}"
+        )
 
 
 class DailyRollup(DerivedTable):
@@ -90,7 +92,7 @@ class DailyRollup(DerivedTable):
     def build(self, plays: DataFrame) -> DataFrame:
         days = self._count(self._dated(plays)).withColumn("rewritten", F.lit(False))
         # Each day is a file of its own, which one task would write one after the other.
-        return days.repartition(plays.sparkSession.sparkContext.defaultParallelism, "play_date")
+        return days.repartition(plays.sparkSession.sparkContext.defaultParallelism)
 
     def changes(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
         days = stage(self._dated(withdrawn.union(added)).select("play_date").distinct())

@@ -7,7 +7,7 @@ the `predictions` as CSV, and the `progress` notes that let a stopped run go on.
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -32,6 +32,9 @@ from earshot.storage.progress import Progress
 
 log = logging.getLogger(__name__)
 
+_LOADED = ("plays", "track_catalog", "episode_catalog")
+_SET_ASIDE = ("rejected_lines", "unreadable_tracks", "unreadable_episodes")
+
 
 @dataclass(frozen=True)
 class Loading:
@@ -65,33 +68,21 @@ def predict_from_files(
     The typed tables, the rejected lines and the unreadable files are left in `loaded`.
     """
     loaded_dir = f"{output_dir}/loaded"
-    names = ["plays", *[f"{kind.name}_catalog" for kind in loading.kinds]]
-    set_aside = ["rejected_lines", *[f"unreadable_{kind.name}_files" for kind in loading.kinds]]
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{loaded_dir}/{name}")
-
-    def load() -> dict[str, int]:
-        documents = read_catalog_files(spark, catalog)
-        if loading.max_catalog_files:
-            documents = sample_at_most(documents, "file_name", loading.max_catalog_files, loading.seed)
-        loads = [partial(load_catalog, spark, documents, kind, loaded_dir) for kind in loading.kinds]
-        run_together(spark, [partial(load_logs, spark, logs, loaded_dir, loading.log_format), *loads])
-        tables = [*names, *set_aside]
-        return dict(zip(tables, run_together(spark, [lambda n=n: read(n).count() for n in tables])))
-
     progress = _progress(spark, output_dir, signature).depending_on(loading)
-    row_counts = progress.once("load", load)
-    plays, tracks, episodes = map(read, names)
+    row_counts = progress.once("load", partial(_load, spark, logs, catalog, loaded_dir, loading))
+    plays, tracks, episodes = (spark.read.parquet(f"{loaded_dir}/{name}") for name in _LOADED)
     if loading.sample_fraction != 1:
-        drawn = sample_fraction(plays.where(is_training_file()), PLAY_ID, loading.sample_fraction, loading.seed)
-        plays = drawn.union(plays.where(~is_training_file()))
+        training, others = plays.where(is_training_file()), plays.where(~is_training_file())
+        drawn = sample_fraction(training, PLAY_ID, loading.sample_fraction, loading.seed)
+        plays = drawn.union(others)
 
-    def count_nulls() -> dict[str, int]:
-        return dict(enriched_null_counts(plays, tracks, episodes).drop("total").collect())
+    def describe_inputs() -> dict:
+        nulls = enriched_null_counts(plays, tracks, episodes).drop("total").collect()
+        return {"row_counts": row_counts, "null_counts": dict(nulls)}
 
-    findings = {"row_counts": row_counts, "null_counts": progress.once("null-counts", count_nulls)}
-    return train_and_predict(plays, tracks, episodes, output_dir, space, progress.signature, findings)
+    return train_and_predict(
+        plays, tracks, episodes, output_dir, space, progress.signature, describe_inputs
+    )
 
 
 def train_and_predict(
@@ -101,13 +92,13 @@ def train_and_predict(
     output_dir: str,
     space: SearchSpace = FULL_SEARCH,
     signature: str | None = None,
-    findings: Mapping | None = None,
+    describe_inputs: Callable[[], dict] = dict,
 ) -> DataFrame:
     """Build features, search for the best model and predict. Returns what the CSV files hold.
 
     `signature` identifies the inputs (see `input_signature`). A run with the same signature and
     output folder skips the steps that have finished; without one, everything is done afresh.
-    Any `findings` are added to the report.
+    What `describe_inputs` returns is added to the report.
     """
     spark = plays.sparkSession
     progress = _progress(spark, output_dir, signature)
@@ -125,7 +116,13 @@ def train_and_predict(
     rows = holdout.assign(read_feature_table(spark, features_dir, encoder))
     train, valid, test = (rows.where(rows.split == name) for name in (TRAIN, VALID, TEST))
 
-    found = search(train, valid, ModelInputs.of(encoder), progress, space)
+    found, description = run_together(
+        spark,
+        [
+            lambda: search(train, valid, ModelInputs.of(encoder), progress, space),
+            lambda: progress.once("inputs", describe_inputs),
+        ],
+    )
     with_winner = progress.depending_on(found.best.settings)
     _, train_auc, predictions = run_together(
         spark,
@@ -136,7 +133,7 @@ def train_and_predict(
         ],
     )
     report = {
-        **(findings or {}),
+        **description,
         "split_sizes": holdout.sizes,
         "best_trial": found.best.number,
         "best_settings": asdict(found.best.settings),
@@ -149,5 +146,25 @@ def train_and_predict(
     return predictions
 
 
+def _load(
+    spark: SparkSession,
+    logs: DataFrame | str,
+    catalog: DataFrame | str,
+    folder: str,
+    loading: Loading,
+) -> dict[str, int]:
+    """Write the typed tables and what is set aside, and count the rows of each."""
+    documents = read_catalog_files(spark, catalog)
+    if loading.max_catalog_files:
+        documents = sample_at_most(documents, "file_name", loading.max_catalog_files, loading.seed)
+    loads = [partial(load_catalog, spark, documents, kind, folder) for kind in loading.kinds]
+    run_together(spark, [partial(load_logs, spark, logs, folder, loading.log_format), *loads])
+
+    def count(name: str) -> tuple[str, int]:
+        return name, spark.read.parquet(f"{folder}/{name}").count()
+
+    return dict(run_together(spark, [partial(count, name) for name in (*_LOADED, *_SET_ASIDE)]))
+
+
 def _progress(spark: SparkSession, output_dir: str, signature: str | None) -> Progress:
     return Progress(spark, f"{output_dir}/progress", signature or uuid.uuid4().hex)

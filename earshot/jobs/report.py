@@ -1,7 +1,6 @@
 """From the raw training log to the data behind the charts of the skip report."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,55 +13,20 @@ from earshot.sources import play_logs
 from earshot.sources.sinks import write_table
 from earshot.storage.workspace import stage
 
+_NONE = "''"
 
-@dataclass(frozen=True)
-class Section:
-    """One table of the report: up to two columns that label a figure, and the figure's column."""
-
-    name: str
-    build: Callable[[], DataFrame]
-    labels: tuple[str, ...]
-    figure: str
-
-    def publish(self, output_dir: str) -> DataFrame:
-        """Write the full table, and return its figures in the report's common form."""
-        item, sub_item, *_ = *self.labels, "''", "''"
-        return write_table(self.build(), f"{output_dir}/{self.name}").selectExpr(
-            f"'{self.name}' AS section",
-            f"string({item}) AS item",
-            f"string({sub_item}) AS sub_item",
-            f"double({self.figure}) AS value",
-        )
-
-
-def sections(plays: DataFrame) -> list[Section]:
-    rates = skip_rates.listener_rates(plays)
-
-    def by(name: str, report: Callable[[DataFrame], DataFrame], *labels: str) -> Section:
-        return Section(name, partial(report, plays), labels, "skip_rate")
-
-    return [
-        Section(
-            "cramers_v_matrix",
-            partial(skip_rates.cramers_v_matrix, plays),
-            ("column_a", "column_b"),
-            "cramers_v",
-        ),
-        by("skip_rate_by_platform_hour", skip_rates.by_platform_hour, "platform", "hour"),
-        by("top_artists_by_skip_rate", skip_rates.top_artists, "artist"),
-        by("skip_rate_by_hour", skip_rates.by_hour, "hour"),
-        by("skip_rate_by_shuffle", skip_rates.by_shuffle, "shuffle"),
-        Section("user_skip_histogram", partial(skip_rates.rate_histogram, rates), ("bin",), "users"),
-        Section(
-            "user_skip_density", partial(skip_rates.rate_density, rates), ("point",), "scaled_density"
-        ),
-        Section(
-            "label_distribution", partial(skip_rates.label_distribution, plays), ("skipped",), "share"
-        ),
-        Section(
-            "size", lambda: plays.selectExpr("'rows' AS measure", "count(*) AS n"), ("measure",), "n"
-        ),
-    ]
+# For each section, the columns that become the `item`, `sub_item` and `value` of its figures.
+_FIGURES = {
+    "size": ("'rows'", _NONE, "plays"),
+    "label_distribution": ("skipped", _NONE, "share"),
+    "top_artists_by_skip_rate": ("artist", _NONE, "skip_rate"),
+    "skip_rate_by_hour": ("hour", _NONE, "skip_rate"),
+    "skip_rate_by_shuffle": ("shuffle", _NONE, "skip_rate"),
+    "user_skip_histogram": ("bin", _NONE, "users"),
+    "user_skip_density": ("point", _NONE, "scaled_density"),
+    "cramers_v_matrix": ("column_a", "column_b", "cramers_v"),
+    "skip_rate_by_platform_hour": ("platform", "hour", "skip_rate"),
+}
 
 
 def report_from_files(
@@ -71,7 +35,7 @@ def report_from_files(
     output_dir: str,
     log_format: play_logs.LogFormat = play_logs.STANDARD_FORMAT,
 ) -> DataFrame:
-    """Write one table per section under `output_dir`, and return all figures as one long table.
+    """`write_report` for raw logs, given as a folder or as a table of lines.
 
     Only the training files are read, and tolerantly: a play with an unreadable time or flag still
     counts wherever that value is not needed.
@@ -79,5 +43,32 @@ def report_from_files(
     lines = play_logs.read_log_lines(spark, logs).where(play_logs.is_training_file())
     needed = ["ts", USER, "platform", ARTIST, OUTCOME, *FLAGS]
     plays = stage(play_logs.tolerant_plays(lines, log_format).select(*needed))
-    publishing = [partial(section.publish, output_dir) for section in sections(plays)]
-    return union_all(run_together(spark, publishing))
+    return write_report(plays, output_dir)
+
+
+def write_report(plays: DataFrame, output_dir: str) -> DataFrame:
+    """Write one table per section under `output_dir`, and return all figures as one long table."""
+
+    def publish(section: str, build: Callable[[], DataFrame]) -> DataFrame:
+        item, sub_item, value = _FIGURES[section]
+        return write_table(build(), f"{output_dir}/{section}").selectExpr(
+            f"'{section}' AS section",
+            f"string({item}) AS item",
+            f"string({sub_item}) AS sub_item",
+            f"double({value}) AS value",
+        )
+
+    rates = skip_rates.listener_rates(plays)
+    sections = {
+        "cramers_v_matrix": partial(skip_rates.cramers_v_matrix, plays),
+        "skip_rate_by_platform_hour": partial(skip_rates.by_platform_hour, plays),
+        "top_artists_by_skip_rate": partial(skip_rates.top_artists, plays),
+        "skip_rate_by_hour": partial(skip_rates.by_hour, plays),
+        "skip_rate_by_shuffle": partial(skip_rates.by_shuffle, plays),
+        "user_skip_histogram": partial(skip_rates.rate_histogram, rates),
+        "user_skip_density": partial(skip_rates.rate_density, rates),
+        "label_distribution": partial(skip_rates.label_distribution, plays),
+        "size": partial(plays.selectExpr, "count(*) AS plays"),
+    }
+    publishing = [partial(publish, *section) for section in sections.items()]
+    return union_all(run_together(plays.sparkSession, publishing))

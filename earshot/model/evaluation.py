@@ -2,7 +2,7 @@
 
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.features.holdout import TRAIN, VALID
@@ -73,7 +73,7 @@ def boosting_curve(
         long = rows.selectExpr("split", "target", f"explode(map({margins})) AS (round, margin)")
         curves.append(roc_auc(long, ["split", "round"], "margin", "target"))
 
-    def of_split(split: str, figure: str, name: str):
+    def of_split(split: str, figure: str, name: str) -> Column:
         return F.expr(f"max(IF(split = '{split}', {figure}, NULL)) AS {split}_{name}")
 
     return (

@@ -70,6 +70,7 @@ def backtest(
             auc = overall_auc(model, dated.where(F.col("month") == month))
         return month, earlier_plays, plays[month], positives[month], auc
 
-    rows = run_together(spark, [partial(judge, month) for month in sorted(plays)[-months:]], at_once)
+    latest = sorted(plays)[-months:]
+    rows = run_together(spark, [partial(judge, month) for month in latest], at_once)
     schema = "month date, train_plays bigint, eval_plays bigint, positives bigint, auc double"
     return local_frame(spark, rows, schema)

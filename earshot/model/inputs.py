@@ -10,18 +10,12 @@ from pyspark.sql import functions as F
 from earshot.features.context import add_labels
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import Holdout
-from earshot.features.table import (
-    FEATURE_TABLE_COLUMNS,
-    ONE_HOT_FEATURE,
-    SCALAR_FEATURES,
-    Encoder,
-    build_features,
-)
+from earshot.features.table import ONE_HOT_FEATURE, SCALAR_FEATURES, Encoder, build_features
 from earshot.schemas import PLAY_ID
 from earshot.session import run_together
 from earshot.storage.workspace import stage
 
-# The learner takes no nulls. Features that can be null are not negative, so a tree can tell this apart.
+# The learner takes no nulls. Features are not negative, so a tree can tell this stand-in apart.
 MISSING = -1.0
 
 
@@ -55,11 +49,11 @@ class ModelInputs:
 
 @dataclass(frozen=True)
 class Examples:
-    """Feature rows with their `split`, and how they were made."""
+    """Feature rows with their `split`, and which of the features are the model's inputs."""
 
     rows: DataFrame
     holdout: Holdout
-    encoder: Encoder
+    inputs: ModelInputs
     catalogs: Catalogs
 
     @classmethod
@@ -73,15 +67,16 @@ class Examples:
                 lambda: Holdout.of(add_labels(plays)),
             ],
         )
-        return cls(holdout.assign(features.rows), holdout, features.encoder, features.catalogs)
+        inputs = ModelInputs.of(features.encoder)
+        return cls(holdout.assign(features.rows), holdout, inputs, features.catalogs)
 
-    @property
-    def inputs(self) -> ModelInputs:
-        return ModelInputs.of(self.encoder)
+    def without(self, dropped: Iterable[str]) -> "Examples":
+        return replace(self, inputs=self.inputs.without(dropped))
 
     def staged(self, *also: str) -> "Examples":
-        """Compute the features once for repeated use, keeping the play columns in `also`."""
-        stored = stage(self.rows.select(*FEATURE_TABLE_COLUMNS, *also))
+        """Compute the inputs once for repeated use, keeping the play columns in `also`."""
+        kept = PLAY_ID, "target", "is_test", *self.inputs.scalars, ONE_HOT_FEATURE, *also
+        stored = stage(self.rows.select(*kept))
         return replace(self, rows=self.holdout.assign(stored))
 
     def split(self, *names: str) -> DataFrame:

@@ -16,11 +16,11 @@ from earshot.storage.workspace import stage
 
 
 def listener_baseline(plays: DataFrame) -> DataFrame:
-    """Predict each test play by its listener's rate in the train split, else by the overall rate."""
+    """Predict each test play by its listener's rate in the train split, else by everyone's."""
     assigned = add_split(add_labels(plays))
     train = assigned.where(F.col("split") == TRAIN)
-    counts = train.groupBy(USER).agg(F.count("*").alias("plays"), F.sum("target").alias("positives"))
-    by_listener = Lookup.of(counts, USER)
+    counts = F.count("*").alias("plays"), F.sum("target").alias("positives")
+    by_listener = Lookup.of(train.groupBy(USER).agg(*counts), USER)
     overall = by_listener.rows.selectExpr("sum(positives) / sum(plays)").scalar()
     test = assigned.where(F.col("split") == TEST)
     return attach(test, by_listener, spread_by=[PLAY_ID]).select(

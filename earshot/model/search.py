@@ -34,7 +34,7 @@ class SearchSpace:
     seed: int = SEED
 
     def draw(self) -> list[Settings]:
-        """The settings of each trial. Asking for more trials leaves the earlier ones as they are."""
+        """The settings of each trial. Asking for more trials keeps the earlier ones."""
         generator = random.Random(self.seed)
 
         def whole_number(low: int, high: int) -> int:
@@ -108,8 +108,9 @@ def search(
 
         def fit_and_judge(number: int, settings: Settings) -> dict:
             fitted[number] = model = training.fit(settings)
-            steps = partial(overall_auc, model, valid), partial(model.save, spark, model_folder(number))
-            return {"settings": asdict(settings), "valid_auc": run_together(spark, steps)[0]}
+            save = partial(model.save, spark, model_folder(number))
+            auc, _ = run_together(spark, [partial(overall_auc, model, valid), save])
+            return {"settings": asdict(settings), "valid_auc": auc}
 
         def run_trial(number: int, settings: Settings) -> Trial:
             step = partial(fit_and_judge, number, settings)

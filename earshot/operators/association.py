@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.lookup import Lookup, attach
 from earshot.session import local_frame
 
 Pairs = Sequence[tuple[str, str]]
@@ -40,9 +41,11 @@ def with_empty_cells(cells: DataFrame) -> DataFrame:
     table_rows = cells.groupBy(*_PAIR, "value_a").agg(
         F.expr("map_from_entries(collect_list(struct(value_b, n))) AS counts")
     )
-    table_columns = cells.select(*_PAIR, "value_b").distinct()
-    return table_rows.join(table_columns, _PAIR).selectExpr(
-        *_PAIR, "value_a", "value_b", "zeroifnull(try_element_at(counts, value_b)) AS n"
+    headings = cells.groupBy(*_PAIR).agg(F.collect_set("value_b").alias("headings"))
+    return (
+        attach(table_rows, Lookup.of(headings, *_PAIR), spread_by=["value_a"])
+        .withColumn("value_b", F.explode("headings"))
+        .selectExpr(*_PAIR, "value_a", "value_b", "zeroifnull(counts[value_b]) AS n")
     )
 
 

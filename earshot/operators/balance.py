@@ -1,14 +1,20 @@
-"""Deciding when a group of rows is too large for one task.
+"""Deciding when a group of rows is too large for one task, and spreading it by salting.
 
 Work is measured in pieces. A piece is a quarter of the rows that a shuffle partition would get
 from evenly spread data, so the number of pieces follows the cluster's settings and never the size
-of the data. The sample drawn here only steers where rows go; no result is computed from it.
+of the data. The samples drawn here only steer where rows go; no result is computed from them.
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earshot.storage.workspace import stage
+
+# Below this many rows, splitting costs more than it gains.
 MIN_PIECE_ROWS_SETTING = "spark.earshot.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 15_000
 
@@ -16,6 +22,21 @@ PIECES_PER_PARTITION = 4
 MAX_PIECES = 50_000
 SAMPLES_PER_PIECE = 20
 
+SALT = "_salt"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan evenly before costly work on each row, if it cannot fill the cluster.
+
+    A scan with more splits than there are cores is left alone, so large tables are never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
 
 def sample_by_pieces(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A uniform sample of `rows`, and how many sampled rows stand for one piece.
@@ -23,12 +44,61 @@ def sample_by_pieces(rows: DataFrame) -> tuple[DataFrame, int] | None:
     The sample has about `SAMPLES_PER_PIECE` rows for each of at most `MAX_PIECES` pieces.
     Gives None if the whole table is so small that no group in it can be too large.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    spark = rows.sparkSession
     total = rows.count()
-    piece_rows = max(smallest, math.ceil(total / min(PIECES_PER_PARTITION * partitions, MAX_PIECES)))
+    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    piece_rows = max(smallest, math.ceil(total / pieces))
     if total <= 2 * piece_rows:
         return None
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
     return rows.sample(fraction=per_piece / piece_rows, seed=0), per_piece
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Gives each value of `keys` as many salts as it fills pieces. Null is a value like any other.
+
+    `hot` lists the hashes of the values with more than one salt; None means there are none.
+    """
+
+    keys: tuple[str, ...]
+    hot: DataFrame | None
+
+    @classmethod
+    def plan(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list["Salting"]:
+        """Find the hot values of any number of key sets, from a single sample."""
+        sampled = sample_by_pieces(rows) if key_sets else None
+        if sampled is None:
+            return [cls(tuple(keys), None) for keys in key_sets]
+        sample, per_piece = sampled
+        hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
+        hot = stage(
+            sample.select(hashes.alias("_set", "_hash"))
+            .groupBy("_set", "_hash")
+            .agg(F.expr(f"ceil(count(*) / {per_piece}) AS _salts"))
+            .where("_salts > 1")
+        )
+        return [cls(tuple(keys), hot.where(f"_set = {i}")) for i, keys in enumerate(key_sets)]
+
+    def one_salt_each(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add `SALT`, by the hash of the `spread_by` columns, which should identify a row."""
+        return self._salted(rows, F.pmod(F.xxhash64(*spread_by), F.expr("coalesce(_salts, 1)")))
+
+    def every_salt(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row for every `SALT` of its key."""
+        return self._salted(rows, F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn(SALT, F.lit(0))
+        # There are fewer hot values than pieces, so this side is bounded by MAX_PIECES.
+        marked = rows.join(F.broadcast(self.hot), F.xxhash64(*self.keys) == F.col("_hash"), "left")
+        return marked.withColumn(SALT, salt).drop(*self.hot.columns)
+
+
+def cluster_by(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key into one task, and those of a hot key into several."""
+    (salting,) = Salting.plan(rows, [keys])
+    salted = salting.one_salt_each(rows, spread_by)
+    return salted.repartition(shuffle_partitions(rows.sparkSession), *keys, SALT).drop(SALT)

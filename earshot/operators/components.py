@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.lookup import Lookup, attach
@@ -28,14 +28,14 @@ def connected_components(edges: DataFrame) -> Lookup:
 
     components = merges.pop()
     for merge in reversed(merges):
-        followed = attach(merge.rows, _renamed(components, "component", "_final"), spread_by=["node"])
-        final = followed.selectExpr("node", "coalesce(_final, component) AS component")
+        onward = attach(merge.rows, _renamed(components, "component", "_final"), spread_by=["node"])
+        final = onward.selectExpr("node", "coalesce(_final, component) AS component")
         components = Lookup.of(final, "node")
     return components
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> Lookup:
-    def ticket(node: str):
+    def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
     offers = edges.select(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.ordered import OrderedGroups, group_sum, sum_before
+from earshot.operators.ordered import group_sum, scan_groups, sum_before
 from earshot.storage.workspace import stage, stage_and_measure
 
 
@@ -33,7 +33,7 @@ class Distribution:
         return cls(values, **{name: figure or 0 for name, figure in figures.items()})
 
     def histogram(self, bins: int) -> DataFrame:
-        """`bin`, `bin_start`, `bin_end` and `n` for equal bins from the lowest value to the highest.
+        """`bin`, `bin_start`, `bin_end` and `n` for equal bins that span the values.
 
         Empty bins are listed and the last bin includes its end. If all values are equal the bins
         span one unit around them. No values give no rows.
@@ -90,8 +90,10 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             F.count(value).alias("n"), F.count_if(F.isnull(value)).alias("nulls")
         )
     )
-    placed = OrderedGroups.of(counts, keys, ["x"]).scan(
+    placed = scan_groups(
         counts,
+        keys,
+        ["x"],
         {"below": sum_before("n"), "size": group_sum("n"), "total": group_sum(F.expr("x * n"))},
     )
 

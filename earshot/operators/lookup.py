@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from earshot.operators.balance import sample_by_pieces
-from earshot.storage.workspace import stage, stage_and_measure
+from earshot.operators.balance import SALT, Salting
+from earshot.storage.workspace import stage_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.earshot.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 
-_SALT = "_salt"
-
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes in a hash table, whatever its size on disk."""
@@ -46,18 +44,26 @@ class Lookup:
         return self.size <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def attach(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str]) -> DataFrame:
+def attach(
+    facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """Add each lookup's other columns to every fact; null where the key is null or unknown.
 
     A lookup that fits is broadcast. A larger one is joined by shuffling, and the facts of a hot
     key, null included, are spread over several tasks by the hash of the `spread_by` columns,
     which should identify a fact. Large lookups with the same keys share one shuffle of the facts.
+    Hot keys are found in a sample of the facts, or of a `source` that has the same keys and is
+    cheaper to read.
     """
     large = [lookup for lookup in lookups if not lookup.fits_broadcast()]
+    key_sets = list(dict.fromkeys(lookup.keys for lookup in large))
     joined = facts
-    for keys in dict.fromkeys(lookup.keys for lookup in large):
-        tables = [lookup.rows for lookup in large if lookup.keys == keys]
-        joined = _salted_join(joined, tables, keys, _hot_keys(facts, keys), spread_by)
+    for salting in Salting.plan(facts if source is None else source, key_sets):
+        joined = salting.one_salt_each(joined, spread_by)
+        for lookup in large:
+            if lookup.keys == salting.keys:
+                joined = joined.join(salting.every_salt(lookup.rows), [*lookup.keys, SALT], "left")
+        joined = joined.drop(SALT)
     for lookup in lookups:
         if lookup.fits_broadcast():
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), "left")
@@ -68,35 +74,3 @@ def having_key_in(facts: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -
     """The facts that match a row of `keys` in all of its columns: a semi-join by `attach`."""
     wanted = Lookup.of(keys.distinct().withColumn("_wanted", F.lit(True)), *keys.columns)
     return attach(facts, wanted, spread_by=spread_by).where("_wanted").select(*facts.columns)
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys that fill more than a piece, with the number of pieces they fill."""
-    sampled = sample_by_pieces(facts.select(F.xxhash64(*keys).alias("_hash")))
-    if sampled is None:
-        return None
-    sample, per_piece = sampled
-    pieces = F.ceil(F.count("*") / per_piece).alias("_pieces")
-    return stage(sample.groupBy("_hash").agg(pieces).where("_pieces > 1"))
-
-
-def _salted_join(
-    facts: DataFrame,
-    tables: Sequence[DataFrame],
-    keys: Sequence[str],
-    hot_keys: DataFrame | None,
-    spread_by: Sequence[str],
-) -> DataFrame:
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        if hot_keys is None:
-            return rows.withColumn(_SALT, F.lit(0))
-        # There are fewer hot keys than pieces, so this side is bounded by MAX_PIECES.
-        marked = rows.join(F.broadcast(hot_keys), F.xxhash64(*keys) == F.col("_hash"), "left")
-        return marked.withColumn(_SALT, salt).drop("_hash", "_pieces")
-
-    pieces = F.expr("coalesce(_pieces, 1)")
-    joined = salted(facts, F.pmod(F.xxhash64(*spread_by), pieces))
-    for table in tables:
-        copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        joined = joined.join(copies, [*keys, _SALT], "left")
-    return joined.drop(_SALT)

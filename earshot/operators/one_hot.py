@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.literals import text_array
 from earshot.operators.reshape import quoted
 
 # Each value becomes a column. Beyond this many, the input is wrong for one-hot encoding.
@@ -23,7 +24,7 @@ class OneHot:
         """Find every value. Too many are an error; none is ever left out."""
         found = [row[0] for row in rows.select(column).distinct().take(max_values + 1)]
         if len(found) > max_values:
-            raise ValueError(f"{column} has over {max_values} values: give it ordinal codes instead")
+            raise ValueError(f"{column} has over {max_values} values; use ordinal codes for it")
         return cls(column, tuple(sorted(found, key=lambda value: (value is None, value))))
 
     @property
@@ -47,7 +48,7 @@ class OneHot:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the 0/1 array `<column>_onehot`, which is all zeros for an unknown value."""
-        known = F.lit([value for value in self.values if value is not None]).cast("array<string>")
+        known = text_array(value for value in self.values if value is not None)
         null_place = len(self.values) if None in self.values else 0
         place = F.coalesce(F.array_position(known, F.col(self.column)), F.lit(null_place))
         size = len(self.values)
@@ -58,12 +59,10 @@ class OneHot:
 
     def to_columns(self, rows: DataFrame) -> DataFrame:
         """Replace the array by one named 0/1 column per value."""
-        entries = [F.get(self.array_name, i).alias(name) for i, name in enumerate(self.names)]
-        return rows.select("*", *entries).drop(self.array_name)
+        entries = [f"{self.array_name}[{i}] AS {quoted(name)}" for i, name in enumerate(self.names)]
+        return rows.selectExpr("*", *entries).drop(self.array_name)
 
     def from_columns(self, rows: DataFrame) -> DataFrame:
         """The reverse of `to_columns`."""
-        names = self.names
-        others = [quoted(name) for name in rows.columns if name not in names]
-        entries = F.array(*map(quoted, names)).cast("array<int>")
-        return rows.select(*others, entries.alias(self.array_name))
+        entries = f"CAST(array({', '.join(map(quoted, self.names))}) AS array<int>)"
+        return rows.withColumn(self.array_name, F.expr(entries)).drop(*self.names)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from earshot.operators.balance import sample_by_pieces
+from earshot.operators.balance import sample_by_pieces, shuffle_partitions
 from earshot.operators.lookup import Lookup, attach
 from earshot.storage.workspace import stage
 
@@ -73,36 +73,32 @@ def group_sum(value: Column | str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and sorted by `order` (ascending, nulls first), and where to cut.
+    """The rows of `source`, grouped by `keys` and sorted by `order`, and where to cut them.
 
-    Null is a key value like any other, and no keys make the whole table one group. `order`
-    should identify a row within its group. The cuts only affect how work is spread: any cuts
-    give the same results, so those found for a table also serve for a table derived from it.
+    Null is a key value like any other, and no keys make the whole table one group. The order is
+    ascending with nulls first, and should identify a row within its group. The cuts only affect
+    how work is spread: any cuts give the same results.
     """
 
+    source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[dict, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the cuts for one grouping. `rows` is read twice, so stage it if it is costly."""
-        return cls.several(rows, [keys], order)[0]
-
-    @classmethod
-    def several(
-        cls, rows: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
+    def plan(
+        cls, source: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
     ) -> list["OrderedGroups"]:
-        """Find the cuts for several groupings of the same rows from a single sample."""
-        plans = [cls(tuple(keys), tuple(order)) for keys in groupings]
-        places = rows.select(*[plan._place().alias(f"_{i}") for i, plan in enumerate(plans)])
-        sampled = sample_by_pieces(places)
+        """Find the cuts for one or more groupings of the same rows, from a single sample."""
+        plans = [cls(source, tuple(keys), tuple(order)) for keys in groupings]
+        sampled = sample_by_pieces(source)
         if sampled is None:
             return plans
         sample, per_piece = sampled
-        in_order = sample.agg(*[F.sort_array(F.collect_list(c)).alias(c) for c in sample.columns])
+        places = [F.sort_array(F.collect_list(plan._place(plan._group()))) for plan in plans]
+        in_order = sample.agg(*[place.alias(f"_{i}") for i, place in enumerate(places)])
         found = in_order.select(
-            *[F.to_json(_cuts_in(F.col(name), per_piece)) for name in sample.columns]
+            *[F.to_json(_cuts_in(name, per_piece)) for name in in_order.columns]
         ).first()
         return [replace(plan, cuts=tuple(json.loads(cuts))) for plan, cuts in zip(plans, found)]
 
@@ -115,96 +111,111 @@ class OrderedGroups:
         return replace(self, cuts=())
 
     def scan(self, rows: DataFrame, *steps: Mapping[str, Measure]) -> DataFrame:
-        """Add one column per measure. A step may use the columns of the steps before it.
+        """Add one column per measure to `rows`, with a single shuffle for all steps.
 
-        All steps share one shuffle. If any group is cut, `rows` is read once more for each step.
+        `rows` are whole groups of the source, possibly with further columns. Measures read the
+        columns of the source and of earlier steps. If a group is cut, each step reads the source
+        once more to summarise the pieces.
         """
-        partition = list(self.keys)
-        if self.cuts or not self.keys:
-            rows = self._with_piece(rows)
-            partition.append(_PIECE)
-        window = Window.partitionBy(*partition)
+        if not self.cuts:
+            # Every group was found to fit a task; without keys, that goes for the whole table.
+            for measures in steps:
+                rows = self._measure(rows, measures, self.keys)
+            return rows
+
+        # Consecutive pieces go to different tasks, and adaptive execution may not merge these.
+        tasks = shuffle_partitions(rows.sparkSession)
+        rows = self._with_piece(rows).repartitionById(tasks, _PIECE)
+        in_pieces = self._with_piece(self.source.where(self.is_cut()))
         for measures in steps:
-            carried = {name: f"_carried_{name}" for name in measures}
-            if self.cuts:
-                rows = self._with_other_pieces(rows, measures, carried)
-            rows = rows.withColumns(
-                {
-                    name: measure.combine(
-                        measure.over(measure.value, window, self.order),
-                        F.col(carried[name]) if self.cuts else F.lit(None),
-                    )
-                    for name, measure in measures.items()
-                }
-            ).drop(*carried.values())
+            summary = self._other_pieces(in_pieces, measures)
+            in_pieces, rows = (
+                self._measure(table, measures, [_PIECE, *self.keys], summary)
+                for table in (in_pieces, rows)
+            )
         return rows.drop(_PIECE)
 
     def _group(self) -> Column:
         # A hash collision only cuts a small group needlessly; pieces are matched by the real keys.
-        return F.xxhash64(*self.keys) if self.keys else F.lit(0)
+        return F.hash(*self.keys) if self.keys else F.lit(0)
 
-    def _place(self) -> Column:
-        return F.struct(self._group().alias(_GROUP), *self.order)
+    def _place(self, group: Column) -> Column:
+        return F.struct(group.alias(_GROUP), *self.order)
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Number the pieces of cut groups in order. Rows of other groups get a null piece."""
-        placed = rows.withColumn(_PLACE, self._place())
-        cut_type = ArrayType(placed.schema[_PLACE].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.cuts)), cut_type))
-        place = F.col(_PLACE)
-        in_cut_group = place[_GROUP].isin(sorted({cut[_GROUP] for cut in self.cuts}))
-        piece = F.when(in_cut_group, _count_at_or_below(cuts, len(self.cuts), place))
-        return placed.withColumn(_PIECE, piece).drop(_PLACE)
-
-    def _with_other_pieces(
-        self, rows: DataFrame, measures: Mapping[str, Measure], carried: Mapping[str, str]
-    ) -> DataFrame:
-        """Give each row of a cut group what the group's other pieces add to each measure."""
-        identity = [*self.keys, _PIECE]
-        pieces = (
-            rows.where(F.isnotnull(_PIECE))
-            .groupBy(*identity)
-            .agg(*[m.aggregate(m.value).alias(carried[name]) for name, m in measures.items()])
+        """Number the pieces of cut groups in order. Any other group is one piece: its hash.
+
+        This is a binary search over the cuts, unrolled so that it compiles: each projection takes
+        one step down the search tree and adds one bit to the piece number.
+        """
+        rows = rows.withColumns({_GROUP: self._group(), _PIECE: F.when(self.is_cut(), 0)})
+        place, piece = self._place(F.col(_GROUP)), F.col(_PIECE)
+        cut_type = ArrayType(rows.select(place).schema[0].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = self.cuts[2**bit - 1 :: 2 ** (bit + 1)]
+            level = F.from_json(F.lit(json.dumps(midpoints)), cut_type)
+            is_beyond = F.when(F.get(level, piece) <= place, 1).otherwise(0)
+            rows = rows.withColumn(_PIECE, piece * 2 + is_beyond)
+        return rows.withColumn(_PIECE, F.coalesce(_PIECE, _GROUP)).drop(_GROUP)
+
+    def _other_pieces(self, in_pieces: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        """For each piece of a cut group, what the group's other pieces add to each measure."""
+        pieces = in_pieces.groupBy(*self.keys, _PIECE).agg(
+            *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
         )
         # A partition of this window holds one row per piece, so at most MAX_PIECES rows.
-        group = Window.partitionBy(F.isnull(_PIECE), *self.keys)
+        group = Window.partitionBy(*self.keys)
         others = []
         for name, measure in measures.items():
-            value = measure.over(carried[name], group, [_PIECE])
+            value = measure.over(name, group, [_PIECE])
             if measure.frame == _WHOLE:
-                value -= F.zeroifnull(carried[name])
-            others.append(value.alias(carried[name]))
-        summary = stage(pieces.select(F.struct(*identity).alias("_of"), *others))
-        # At most two pieces per cut, and the number of cuts is bounded by MAX_PIECES.
-        same_piece = " AND ".join(f"`{name}` <=> _of.`{name}`" for name in identity)
-        return rows.join(F.broadcast(summary), F.expr(same_piece), "left").drop("_of")
-
-
-def _cuts_in(sample: Column, per_piece: int) -> Column:
+                value -= F.zeroifnull(name)
+            others.append(value.alias(f"_others_{name}"))
+        identity = [F.col(name).alias(f"_of_{name}") for name in (*self.keys, _PIECE)]
+        return stage(pieces.select(*identity, *others))
+
+    def _measure(
+        self,
+        rows: DataFrame,
+        measures: Mapping[str, Measure],
+        partition: Sequence[str],
+        summary: DataFrame | None = None,
+    ) -> DataFrame:
+        """Take each measure within the partition, and add what a `summary` has for the piece."""
+        window = Window.partitionBy(*partition)
+        columns = [
+            measure.combine(
+                measure.over(measure.value, window, self.order),
+                F.lit(None) if summary is None else F.col(f"_others_{name}"),
+            ).alias(name)
+            for name, measure in measures.items()
+        ]
+        if summary is None:
+            return rows.select("*", *columns)
+        # There are at most two pieces per cut, and at most MAX_PIECES cuts.
+        same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in partition))
+        joined = rows.join(F.broadcast(summary), same_piece, "left")
+        return joined.select("*", *columns).drop(*summary.columns)
+
+
+def _cuts_in(sample: str, per_piece: int) -> Column:
     """Every `per_piece`-th place of a sorted sample that has a piece of its group on both sides."""
-    return F.filter(
-        sample,
-        lambda _, i: (i % per_piece == 0)
-        & (F.get(sample, i - per_piece)[_GROUP] == F.get(sample, i + per_piece)[_GROUP]),
+    return F.expr(
+        f"""filter({sample}, (place, i) -> i % {per_piece} = 0
+        AND get({sample}, i - {per_piece}).{_GROUP} = get({sample}, i + {per_piece}).{_GROUP})"""
     )
 
 
-def _count_at_or_below(sorted_values: Column, length: int, value: Column) -> Column:
-    """Binary search: how many of the sorted values are not above `value`."""
-    strides = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda count, stride: F.when(
-            F.try_element_at(sorted_values, count + stride) <= value, count + stride
-        ).otherwise(count),
-    )
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Measure]
+) -> DataFrame:
+    """Plan one grouping of `rows` and scan it. Stage costly rows: they are read repeatedly."""
+    return OrderedGroups.plan(rows, [keys], order)[0].scan(rows, *steps)
 
 
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the rows of each group from 1, without gaps."""
-    numbered = OrderedGroups.of(rows, keys, order).scan(rows, {name: count_before()})
-    return numbered.withColumn(name, F.col(name) + 1)
+    return scan_groups(rows, keys, order, {name: count_before()}).withColumn(name, F.col(name) + 1)
 
 
 def number_across_blocks(
@@ -218,7 +229,7 @@ def number_across_blocks(
     blocks = stage(
         rows.groupBy(*keys, block).agg(F.count("*").alias("_rows"), F.min(sequence).alias("_first"))
     )
-    placed = OrderedGroups.of(blocks, keys, [block]).scan(blocks, {"_before": sum_before("_rows")})
+    placed = scan_groups(blocks, keys, [block], {"_before": sum_before("_rows")})
     shifts = placed.selectExpr(*keys, block, "_before + 1 - _first AS _shift")
     shifted = attach(rows, Lookup.of(shifts, *keys, block), spread_by=[sequence])
     return shifted.select(*rows.columns, (F.col(sequence) + F.col("_shift")).alias(name))

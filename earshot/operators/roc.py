@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.ordered import OrderedGroups, group_sum, sum_before
+from earshot.operators.ordered import group_sum, scan_groups, sum_before
 from earshot.storage.workspace import stage
 
 
@@ -38,9 +38,7 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> Dat
     `label` is 0 or 1. Rows without a score are left out.
     """
     counts = _counts_by_score(rows, keys, score, label)
-    ranked = OrderedGroups.of(counts, keys, [score]).scan(
-        counts, {"negatives_below": sum_before("negatives")}
-    )
+    ranked = scan_groups(counts, keys, [score], {"negatives_below": sum_before("negatives")})
     return ranked.groupBy(*keys).agg(
         F.expr("zeroifnull(sum(positives)) AS positives"),
         F.expr("zeroifnull(sum(negatives)) AS negatives"),
@@ -51,16 +49,13 @@ def roc_auc(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> Dat
 def threshold_curve(rows: DataFrame, value: str, label: str) -> DataFrame:
     """The quality of the rule "a `value` up to t means positive", for every t that occurs."""
     counts = _counts_by_score(rows, [], value, label)
-    running = OrderedGroups.of(counts, [], [value]).scan(
-        counts,
-        {
-            "positives_below": sum_before("positives"),
-            "negatives_below": sum_before("negatives"),
-            "all_positives": group_sum("positives"),
-            "all_negatives": group_sum("negatives"),
-        },
-    )
-    return running.selectExpr(
+    measures = {
+        "positives_below": sum_before("positives"),
+        "negatives_below": sum_before("negatives"),
+        "all_positives": group_sum("positives"),
+        "all_negatives": group_sum("negatives"),
+    }
+    return scan_groups(counts, [], [value], measures).selectExpr(
         value,
         "positives_below + positives AS true_positives",
         "negatives_below + negatives AS false_positives",

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from earshot.operators.balance import DEFAULT_MIN_PIECE_ROWS, MIN_PIECE_ROWS_SETTING
-
-# Each pass of `nth_lowest` counts the rows in at most 2 ** 12 + 1 ranges.
+# Each pass of `nth_lowest` counts rows in about 2 ** 12 ranges, until so few are left to sort.
 _RANGE_BITS = 12
+_FEW_ROWS = 1_000
 
 
 def top_ranked(rows: DataFrame, score: str, tie_break: str, k: int) -> DataFrame:
@@ -49,13 +48,12 @@ def nth_lowest(rows: DataFrame, order: Sequence[str], n: int, known: Row | None
     rows are left. Pass the column's `value_range` as `known` to save the first pass.
     """
     column = order[0]
-    few = int(rows.sparkSession.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
     left = known or value_range(rows, column)
     if not 1 <= n <= left.rows:
         raise ValueError(f"there is no row number {n} among {left.rows} rows")
     while True:
         candidates = rows.where(F.col(column).between(left.low, left.high)).select(*order)
-        if left.rows <= few or left.low == left.high:
+        if left.rows <= _FEW_ROWS or left.low == left.high:
             return candidates.orderBy(*order).offset(n - 1).first()
         shift = max(0, (left.high - left.low).bit_length() - _RANGE_BITS)
         ranges = candidates.groupBy(F.shiftright(column, shift)).agg(*_range_figures(column))

@@ -11,7 +11,24 @@ from earshot.reports import quality, titles
 from earshot.session import run_together
 from earshot.sources import catalogs, play_logs
 from earshot.sources.catalogs import KINDS, TRACKS, read_stored_catalogs, read_stored_documents
-from earshot.sources.stored import read_all_plays, read_table, read_training_plays
+from earshot.sources.stored import (
+    TABLES,
+    read_all_plays,
+    read_table,
+    read_training_plays,
+    table_path,
+)
+
+
+def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of each stored table: a first check that a delivery is complete."""
+
+    def size(name: str) -> DataFrame:
+        table = spark.read.parquet(table_path(data_dir, name))
+        columns = f"{len(table.columns)} AS n_columns"
+        return table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows", columns)
+
+    return union_all(run_together(spark, [partial(size, name) for name in TABLES]))
 
 
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

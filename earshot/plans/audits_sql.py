@@ -3,6 +3,15 @@
 from earshot.plans.features_sql import ENRICHED, JOINED_CATALOGS, over_all_plays
 from earshot.plans.loading_sql import FETCHED_FILES, OFFLINE_TIME, SKIPPED
 from earshot.schemas import PLAY_COLUMNS, REQUIRED_PLAY_COLUMNS
+from earshot.sources.stored import TABLES
+
+TABLE_SIZES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS n_rows,
+        (SELECT count(*)::INT FROM (DESCRIBE {name})) AS n_columns
+    FROM {name}"""
+    for name in TABLES
+)
 
 LOG_FILE_AUDIT = f"""
     SELECT file_name, len(names) AS n_columns, n_rows,
@@ -15,7 +24,8 @@ LOG_FILE_AUDIT = f"""
     FROM (
         SELECT file_name, string_split(arg_min(line, line_no), chr(9)) AS names,
             count(*) FILTER (place > 1 AND line != '') AS n_rows
-        FROM (SELECT *, rank() OVER (PARTITION BY file_name ORDER BY line_no) AS place FROM log_lines)
+        FROM (
+            SELECT *, rank() OVER (PARTITION BY file_name ORDER BY line_no) AS place FROM log_lines)
         GROUP BY file_name)"""
 
 CATALOG_FILE_AUDIT = f"""

@@ -59,6 +59,11 @@ def user_daypart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.daypart_profile(read_all_plays(spark, data_dir))
 
 
+def user_daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts with one row per listener and time of day, zeros included, for charts."""
+    return context.daypart_counts(read_all_plays(spark, data_dir))
+
+
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play's gap to the one before, its session, its place in it and the session's length."""
     sessions = history.add_sessions(read_all_plays(spark, data_dir))

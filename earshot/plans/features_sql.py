@@ -10,7 +10,8 @@ from earshot.reports.splits import NUMERIC_FEATURES
 # The fragments in this block read a table `plays`, which the query that uses them defines.
 
 LOCAL_TIMES = """
-    SELECT obs_id, local_ts, hour(local_ts)::INT AS hour, (isodow(local_ts) - 1)::INT AS day_of_week,
+    SELECT obs_id, local_ts, hour(local_ts)::INT AS hour,
+        (isodow(local_ts) - 1)::INT AS day_of_week,
         CASE WHEN isodow(local_ts) IN (6, 7) THEN 1 ELSE 0 END AS is_weekend,
         CASE WHEN hour(local_ts) BETWEEN 6 AND 11 THEN 'morning'
             WHEN hour(local_ts) BETWEEN 12 AND 14 THEN 'noon'
@@ -148,6 +149,11 @@ CATEGORY_DICTIONARY = over_all_plays(
     f"WITH described AS ({_DESCRIBED}) {dictionary('described', ALL_CATEGORIES)}"
 )
 
+USER_DAYPART_COUNTS = f"""
+    SELECT username, unnest(['morning', 'noon', 'afternoon', 'night']) AS time_of_day,
+        unnest([count_morning, count_noon, count_afternoon, count_night]) AS plays
+    FROM ({USER_DAYPART_PROFILE})"""
+
 FEATURE_TABLE = over_all_plays(f"""
     SELECT {", ".join(FEATURE_TABLE_COLUMNS)}
     FROM (SELECT *, {TARGET} AS target, reason_end IS NULL AS is_test {_DESCRIBED})

@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from earshot.features.context import add_labels, parse_offline_time
-from earshot.operators.reshape import union_all
+from earshot.operators.reshape import flatten, union_all
 from earshot.operators.sampling import sample_at_most, sample_fraction
 from earshot.schemas import OUTCOME, PLAY_ID, USER
 from earshot.session import run_together
@@ -49,6 +50,13 @@ def load_episode_catalog(
     return _load_catalog(spark, data_dir, catalogs.EPISODES, output_dir)
 
 
+def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every single-valued field of the stored track documents, ids and links too, as a column."""
+    flat = flatten(catalogs.read_stored_documents(spark, data_dir, catalogs.TRACKS))
+    lists = [field.name for field in flat.schema if isinstance(field.dataType, ArrayType)]
+    return flat.drop(*lists)
+
+
 def stack_play_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both logs in one table, with their source, parsed offline times and all three labels."""
     return add_labels(parse_offline_time(read_all_plays(spark, data_dir)))

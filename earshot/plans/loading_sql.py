@@ -28,6 +28,17 @@ STACK_PLAY_LOGS = f"""
         {TARGET} AS target, {SKIPPED} AS skipped, reason_end IS NULL AS is_test
     FROM ({ALL_PLAYS})"""
 
+FLATTEN_NESTED = """
+    SELECT file_name, id, uri, href, external_urls.web AS external_urls_web, type, name,
+        duration_ms, disc_number, track_number, popularity, explicit, is_local, preview_url,
+        external_ids.isrc AS external_ids_isrc, album.id AS album_id, album.uri AS album_uri,
+        album.href AS album_href, album.external_urls.web AS album_external_urls_web,
+        album.type AS album_type, album.name AS album_name,
+        album.release_date AS album_release_date,
+        album.release_date_precision AS album_release_date_precision,
+        album.album_type AS album_album_type, album.total_tracks AS album_total_tracks
+    FROM track_docs"""
+
 SORTED_LISTENING_HISTORY = f"""
     SELECT obs_id, row_number() OVER (ORDER BY username NULLS LAST, ts NULLS LAST, obs_id)
         AS position, username, ts
@@ -105,7 +116,8 @@ FETCHED_FILES = """
     SELECT file_name,
         CASE WHEN starts_with(file_name, 'api_track') THEN 'track'
             WHEN starts_with(file_name, 'api_episode') THEN 'episode' ELSE 'other' END AS kind,
-        CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN try_cast(body AS JSON) END AS doc
+        CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN try_cast(body AS JSON) END
+            AS doc
     FROM catalog_files"""
 
 NAMED_DOCUMENTS = f"""

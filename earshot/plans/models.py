@@ -36,7 +36,9 @@ def skip_prediction_job(
     lines, files = (read_table(spark, data_dir, name) for name in _RAW_INPUTS)
     output_dir = output_dir or new_folder(spark, "prediction")
     signature = _signature(spark, data_dir, _RAW_INPUTS)
-    return prediction.predict_from_files(spark, lines, files, output_dir, space, signature=signature)
+    return prediction.predict_from_files(
+        spark, lines, files, output_dir, space, signature=signature
+    )
 
 
 def train_and_predict(
@@ -73,7 +75,8 @@ def train_skip_model(
     folder = _model_folder(spark, output_dir)
     examples, model = _fitted(spark, data_dir, settings, folder)
     model.save(spark, folder)
-    return model.score(examples.split(TRAIN, VALID)).select(PLAY_ID, "split", "target", "pred_proba")
+    scored = model.score(examples.split(TRAIN, VALID))
+    return scored.select(PLAY_ID, "split", "target", "pred_proba")
 
 
 def tune_skip_model(
@@ -86,7 +89,8 @@ def tune_skip_model(
     output_dir = output_dir or new_folder(spark, "search")
     folder = _model_folder(spark, output_dir)
     examples = _examples(spark, data_dir, folder).staged()
-    progress = Progress(spark, f"{output_dir}/progress", _signature(spark, data_dir, _STORED_INPUTS))
+    signature = _signature(spark, data_dir, _STORED_INPUTS)
+    progress = Progress(spark, f"{output_dir}/progress", signature)
     found = search(examples.split(TRAIN), examples.split(VALID), examples.inputs, progress, space)
     found.model.save(spark, folder)
     return found.as_table(spark)
@@ -134,7 +138,7 @@ def feature_group_ablation(
 def rolling_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
 ) -> DataFrame:
-    """How the classifier would have done in each of the last three months, knowing only the past."""
+    """How a classifier that knew only the past would have done in the last three months."""
     return experiments.backtest(_examples(spark, data_dir).staged("ts"), settings)
 
 

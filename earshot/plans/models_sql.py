@@ -4,6 +4,7 @@ from earshot.plans.features_sql import SPLITS, over_all_plays
 
 BASELINE_PREDICTIONS = over_all_plays(f"""
     SELECT obs_id, coalesce(
-        if(username IS NULL, NULL, avg(target) FILTER (split = 'train') OVER (PARTITION BY username)),
+        if(username IS NULL, NULL,
+            avg(target) FILTER (split = 'train') OVER (PARTITION BY username)),
         avg(target) FILTER (split = 'train') OVER ()) AS pred_proba
     FROM plays JOIN ({SPLITS}) USING (obs_id) QUALIFY split = 'test'""")

@@ -30,7 +30,8 @@ SESSION_GAP_SENSITIVITY = over_all_plays("""
     GROUP BY gap_seconds""")
 
 SKIP_STREAKS = over_all_plays(f"""
-    SELECT arg_min(obs_id, session_pos) AS first_obs_id, arg_max(obs_id, session_pos) AS last_obs_id,
+    SELECT arg_min(obs_id, session_pos) AS first_obs_id,
+        arg_max(obs_id, session_pos) AS last_obs_id,
         username, session_id, min(session_pos) AS start_pos, count(*) AS skips
     FROM (
         SELECT *, sum(1 - {SKIPPED}) OVER (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs.report import report_from_files
 from earshot.reports import skip_rates
+from earshot.schemas import OUTCOME, PLAY_ID, USER
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_table, read_training_plays
 from earshot.storage.workspace import new_folder
@@ -62,6 +63,12 @@ def platform_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return skip_rates.platform_counts(read_training_plays(spark, data_dir))
 
 
+def filter_top_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays on the five most common platforms, to study the main devices on their own."""
+    plays = skip_rates.on_top_platforms(read_training_plays(spark, data_dir))
+    return plays.select(PLAY_ID, "ts", USER, "platform", OUTCOME)
+
+
 def skip_rate_by_platform_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skip rate through the day on each of the five most common platforms."""
     return skip_rates.by_platform_hour(read_training_plays(spark, data_dir))

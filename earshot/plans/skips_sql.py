@@ -40,7 +40,9 @@ USER_SKIP_HISTOGRAM = f"""
     SELECT bin::INT AS bin, lo + bin * (hi - lo) / 20 AS bin_start,
         lo + (bin + 1) * (hi - lo) / 20 AS bin_end,
         count(*) FILTER (least(19, floor(20 * (x - lo) / (hi - lo))) = bin) AS users
-    FROM (SELECT x, lowest - margin AS lo, highest + margin AS hi, unnest(range(20)) AS bin FROM rates)
+    FROM (
+        SELECT x, lowest - margin AS lo, highest + margin AS hi, unnest(range(20)) AS bin
+        FROM rates)
     GROUP BY bin, lo, hi"""
 
 USER_SKIP_DENSITY = f"""
@@ -64,6 +66,10 @@ PLATFORM_COUNTS = """
             row_number() OVER (ORDER BY count(*) DESC, platform) AS rank
         FROM train_plays WHERE platform IS NOT NULL GROUP BY platform)"""
 
+FILTER_TOP_PLATFORMS = f"""
+    SELECT obs_id, ts, username, platform, reason_end FROM ({TRAINING_PLAYS})
+    WHERE platform IN (SELECT platform FROM ({PLATFORM_COUNTS}) WHERE is_top)"""
+
 SKIP_RATE_BY_PLATFORM_HOUR = f"""
     SELECT platform, {_UTC_HOUR} AS hour, {SKIP_FIGURES} FROM train_plays
     WHERE ts IS NOT NULL AND platform IN (SELECT platform FROM ({PLATFORM_COUNTS}) WHERE is_top)
@@ -98,7 +104,8 @@ def _cells(rows: str, pairs: Iterable[tuple[str, str]]) -> str:
     """Every cell of each pair's table, empty ones included."""
     paired = " UNION ALL ".join(
         f"""
-        SELECT '{a}' AS column_a, '{b}' AS column_b, {a}::VARCHAR AS value_a, {b}::VARCHAR AS value_b
+        SELECT '{a}' AS column_a, '{b}' AS column_b,
+            {a}::VARCHAR AS value_a, {b}::VARCHAR AS value_b
         FROM ({rows}) WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
         for a, b in pairs
     )

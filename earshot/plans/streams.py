@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import TRAIN
+from earshot.features.table import CATALOG_COLUMNS
 from earshot.model.classifier import QUICK_FIT, Settings, fit
 from earshot.model.inputs import Examples
 from earshot.schemas import ARTIST, OUTCOME, PLAY_ID, TRACK, USER
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays, read_feed, read_table, read_training_plays
+from earshot.storage.progress import Progress
 from earshot.storage.workspace import new_folder
 from earshot.streaming import aggregates, histories, landing
 from earshot.streaming.backfill import backfill, in_order_of, in_whole_files
 
 
-def stream_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_log_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load raw log files as they arrive, and return how each file fared."""
     output_dir = output_dir or new_folder(spark, "stream")
     deliveries = in_whole_files(read_table(spark, data_dir, "log_lines"))
@@ -57,7 +61,7 @@ def stream_catalog_lookup(
 def stream_hourly_skip_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow the feed's skip rate by clock hour and platform; late plays count in their own hour."""
+    """Follow the feed's skip rate by clock hour and platform, late plays included."""
     output_dir = output_dir or new_folder(spark, "stream")
     backfill(_feed_as_sent(spark, data_dir), aggregates.track_hourly_skip_rates, output_dir)
     return aggregates.hourly_skip_rates(spark, output_dir).read()
@@ -99,11 +103,16 @@ def stream_score_plays(
     """Save a model of what is known when a play arrives, and score the feed's new plays with it."""
     output_dir = output_dir or new_folder(spark, "stream")
     model_folder = f"{output_dir}/model"
-    logged = read_all_plays(spark, data_dir)
-    examples = Examples.build(logged, *read_stored_catalogs(spark, data_dir), model_folder).staged()
-    inputs = examples.inputs.without(histories.NOT_KNOWN_ON_ARRIVAL)
-    fit(examples.split(TRAIN), inputs, settings).save(spark, model_folder)
-    scorer = histories.ArrivalScorer(model_folder, logged, examples.catalogs)
+    logged, catalogs = read_all_plays(spark, data_dir), read_stored_catalogs(spark, data_dir)
+
+    def save_model() -> None:
+        examples = Examples.build(logged, *catalogs, model_folder)
+        known = examples.without(histories.NOT_KNOWN_ON_ARRIVAL).staged()
+        fit(known.split(TRAIN), known.inputs, settings).save(spark, model_folder)
+
+    # A resumed stream keeps the model it started with.
+    Progress(spark, f"{output_dir}/progress").once("model", save_model)
+    scorer = histories.ArrivalScorer(model_folder, logged, Catalogs.of(*catalogs, CATALOG_COLUMNS))
     backfill(_feed_as_sent(spark, data_dir), scorer.start, output_dir)
     return histories.predictions(spark, output_dir).read()
 

@@ -56,7 +56,9 @@ def incremental_artist_skip_rates(
     """Adjust the stored per-artist totals by the export, and show them before and after."""
     plays = read_training_plays(spark, data_dir)
     totals = _follow_export(ArtistTotals, plays, data_dir, output_dir, "artist_totals").table
-    before = totals.read(START).selectExpr("artist", "plays AS plays_before", "skips AS skips_before")
+    before = totals.read(START).selectExpr(
+        "artist", "plays AS plays_before", "skips AS skips_before"
+    )
     return totals.read().join(before, "artist", "left").fillna(0, ["plays_before", "skips_before"])
 
 
@@ -91,7 +93,9 @@ def extend_category_dictionary(
     return saved.selectExpr(*columns, "false AS is_new").union(added.selectExpr(*columns, "true"))
 
 
-def encode_new_plays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_new_plays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Encode the export with the codes saved from the logs, counting the values these lack."""
     plays = read_all_plays(spark, data_dir)
     folder = f"{output_dir or new_folder(spark, 'codes')}/encoder"

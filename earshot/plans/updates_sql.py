@@ -45,7 +45,8 @@ UPSERT_CATALOGS = f"""
     new AS (FROM old ANTI JOIN fetched USING (kind, file_name) UNION ALL FROM fetched)
     SELECT new.*, {_change("file_name")},
         new.name IS NOT NULL
-            AND new.file_name = min(new.file_name) OVER (PARTITION BY new.kind, new.name) AS is_first
+            AND new.file_name = min(new.file_name) OVER (PARTITION BY new.kind, new.name)
+            AS is_first
     FROM new LEFT JOIN old ON old.kind = new.kind AND old.file_name = new.file_name"""
 
 INCREMENTAL_ARTIST_SKIP_RATES = f"""

@@ -1,11 +1,10 @@
 """Faults and gaps in the stored play logs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from earshot.features.enrichment import Catalogs
 from earshot.functions.clock import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, SECONDS_PER_DAY
-from earshot.operators.ordered import OrderedGroups, max_before
+from earshot.operators.ordered import max_before, scan_groups
 from earshot.operators.reshape import null_counts
 from earshot.schemas import EPISODE, FLAGS, PLAY_COLUMNS, PLAY_ID, TRACK, USER
 from earshot.sources.catalogs import EPISODES, TRACKS, Kind
@@ -39,13 +38,11 @@ def rule_violations(plays: DataFrame) -> DataFrame:
         *[f"zeroifnull(sum(IF({rule}, count, 0))) AS {name}" for name, rule in ROW_RULES.items()],
     )
     times = plays.where("ts IS NOT NULL").selectExpr(PLAY_ID, "unix_micros(ts) AS micros")
-    late = (
-        OrderedGroups.of(times, [], [PLAY_ID])
-        .scan(times, {"latest": max_before("micros")})
-        .selectExpr(f"count_if(micros < latest - {LATE_AFTER_SECONDS * MICROS_PER_SECOND})")
+    late = scan_groups(times, [], [PLAY_ID], {"latest": max_before("micros")}).selectExpr(
+        f"count_if(micros < latest - {LATE_AFTER_SECONDS * MICROS_PER_SECOND})"
     )
-    long = counts.withColumn("late_play", late.scalar()).unpivot("total", None, "rule", "violations")
-    return long.select("rule", "violations", "total")
+    wide = counts.withColumn("late_play", late.scalar())
+    return wide.unpivot("total", None, "rule", "violations").select("rule", "violations", "total")
 
 
 def enriched_null_counts(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def gap_quantiles(plays: DataFrame, percentiles: Sequence[int] = GAP_PERCENTILES
             F.percentile_approx("ts_diff", levels, QUANTILE_ACCURACY).alias("gaps"),
         )
     )
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "gaps")
-    long = sketched.select(OUTCOME, "n", F.explode(by_percentile).alias("percentile", "gap_seconds"))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "gaps"))
+    long = sketched.select(OUTCOME, "n", by_percentile.alias("percentile", "gap_seconds"))
     return long.select(OUTCOME, "percentile", "n", "gap_seconds")
 
 
@@ -98,4 +98,5 @@ def frequent_values(
 def gap_auc_by_system(plays: DataFrame) -> DataFrame:
     """Per operating system, the estimated AUC of a short gap as a score for the target."""
     scored = add_platform_os(labeled_gaps(plays)).withColumn("score", F.expr("-gap_micros"))
-    return sketched_roc_auc(scored.where("platform_os IS NOT NULL"), ["platform_os"], "score", "target")
+    on_known_system = scored.where("platform_os IS NOT NULL")
+    return sketched_roc_auc(on_known_system, ["platform_os"], "score", "target")

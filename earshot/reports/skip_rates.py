@@ -105,12 +105,21 @@ def platform_counts(plays: DataFrame, top: int = TOP_PLATFORMS) -> DataFrame:
     return ranked.selectExpr("platform", "plays", "rank", f"rank <= {top} AS is_top")
 
 
+def on_top_platforms(
+    rows: DataFrame, top: int = TOP_PLATFORMS, weight: str | None = None
+) -> DataFrame:
+    """The rows of the `top` most common platforms. For counted rows, `weight` names the count."""
+    totals = rows.where("platform IS NOT NULL").groupBy("platform").agg(
+        F.sum(weight or F.lit(1)).alias("total")
+    )
+    leaders = totals.orderBy(F.desc("total"), "platform").limit(top)
+    return rows.join(F.broadcast(leaders), "platform", "left_semi").select(*rows.columns)
+
+
 def by_platform_hour(plays: DataFrame, top: int = TOP_PLATFORMS) -> DataFrame:
     """By UTC hour on the `top` most common platforms, from a single pass over the plays."""
     hourly = stage(plays.groupBy("platform", utc_hour("ts").alias("hour")).agg(*skip_counts()))
-    totals = hourly.where("platform IS NOT NULL").groupBy("platform").agg(*summed_counts())
-    leaders = totals.orderBy(F.desc("plays"), "platform").limit(top).select("platform")
-    return with_skip_rate(hourly.dropna().join(F.broadcast(leaders), "platform", "left_semi"))
+    return with_skip_rate(on_top_platforms(hourly, top, weight="plays").dropna())
 
 
 def by_catalog_traits(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -167,10 +176,10 @@ def cramers_v_matrix(plays: DataFrame) -> DataFrame:
 
 
 def target_association(plays: DataFrame) -> DataFrame:
-    """How strongly each categorical play column goes with the model's target, over labeled plays."""
+    """How strongly each categorical play column goes with the target, over the labeled plays."""
     pairs = [(name, "target") for name in PLAY_CATEGORIES]
     labeled = plays.where(labels.is_labeled()).withColumn("target", labels.target())
-    statistics = association.association_statistics(association.observed_cells(labeled, pairs), pairs)
-    return statistics.selectExpr(
+    cells = association.observed_cells(labeled, pairs)
+    return association.association_statistics(cells, pairs).selectExpr(
         "column_a AS column_name", "n", "r AS n_values", "chi_square", "cramers_v"
     )

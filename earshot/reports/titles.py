@@ -109,7 +109,10 @@ def assign_songs(track_docs: DataFrame) -> DataFrame:
 
     firsts = run_together(
         track_docs.sparkSession,
-        [lambda: first_file("by_code", "isrc"), lambda: first_file("by_title", "title", "artist_id")],
+        [
+            lambda: first_file("by_code", "isrc"),
+            lambda: first_file("by_title", "title", "artist_id"),
+        ],
     )
     linked = stage(
         attach(identities, *firsts, spread_by=["file_name"]).selectExpr(
@@ -123,7 +126,7 @@ def assign_songs(track_docs: DataFrame) -> DataFrame:
 
 
 def recording_groups(plays: DataFrame, track_docs: DataFrame) -> DataFrame:
-    """Each track document with the first file, the size, the plays and the skip rate of its song."""
+    """Each track document with the first file, size, plays and skip rate of its song."""
     members = stage(assign_songs(track_docs))
     by_uri = Lookup.of(plays.groupBy(F.col("track_uri").alias("uri")).agg(*skip_counts()), "uri")
     releases = members.groupBy("song", "uri").agg(

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from earshot import schemas
 from earshot.functions.parsing import STRICT_JSON, is_json_object
+from earshot.operators.balance import on_all_cores
 from earshot.operators.reshape import flatten
 from earshot.session import run_together
 from earshot.sources.folders import read_whole_files
@@ -92,27 +93,30 @@ def flat_catalog(documents: DataFrame, kind: Kind) -> DataFrame:
 def parse_bodies(files: DataFrame, schema: StructType | str) -> DataFrame:
     """Add `readable` and the fields of `schema`, which are null for an unreadable body."""
     document = F.when(F.col("readable"), F.from_json("body", schema, STRICT_JSON))
-    # Generators keep later filters from being pushed down, which would parse each body again.
-    checked = files.withColumn("readable", F.explode(F.array(is_json_object("body"))))
-    return checked.select("*", F.inline(F.array(document)))
+    return _with_readable(files).select("*", F.inline(F.array(document)))
+
+
+def _with_readable(files: DataFrame) -> DataFrame:
+    # A generator keeps later filters from being pushed down, which would parse each body again.
+    return files.withColumn("readable", F.explode(F.array(is_json_object("body"))))
 
 
 def parse_documents(files: DataFrame, kind: Kind) -> DataFrame:
     """The readable files of one kind as nested documents."""
-    parsed = parse_bodies(files.where(kind.has_file()), kind.document)
+    parsed = parse_bodies(on_all_cores(files).where(kind.has_file()), kind.document)
     return parsed.where("readable").select(*kind.stored_schema.names)
 
 
 def load_catalog(
     spark: SparkSession, source: DataFrame | str, kind: Kind, output_dir: str
 ) -> DataFrame:
-    """Write the flat table `<kind>_catalog`, and set the `unreadable_<kind>_files` aside."""
+    """Write the flat table `<kind>_catalog`, and set the `unreadable_<kind>s` aside."""
     files = read_catalog_files(spark, source)
     catalog = flat_catalog(parse_documents(files, kind), kind)
-    unreadable = files.where(kind.has_file() & ~is_json_object("body"))
+    unreadable = _with_readable(on_all_cores(files).where(kind.has_file())).where("NOT readable")
     writes = (
         lambda: write_table(catalog, f"{output_dir}/{kind.name}_catalog"),
-        lambda: write_table(unreadable, f"{output_dir}/unreadable_{kind.name}_files"),
+        lambda: write_table(unreadable.drop("readable"), f"{output_dir}/unreadable_{kind.name}s"),
     )
     return run_together(spark, writes)[0]
 
@@ -131,7 +135,7 @@ def mark_first_per_name(documents: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Each file's `kind` and `status`: ignored, unreadable, nameless, shadowed or used."""
-    named = parse_bodies(files.withColumn("kind", kind_of_file(kinds)), "name string")
+    named = parse_bodies(on_all_cores(files).withColumn("kind", kind_of_file(kinds)), "name string")
     return mark_first_per_name(stage(named.drop("body"))).selectExpr(
         "file_name",
         "kind",
@@ -175,7 +179,7 @@ def field_coverage(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame
                     list(map(pa.array, columns, types)), ["kind", "path", "present", "filled"]
                 )
 
-    documents = files.select(kind_of_file(kinds).alias("kind"), "body").where(
+    documents = on_all_cores(files).select(kind_of_file(kinds).alias("kind"), "body").where(
         (F.col("kind") != OTHER_KIND) & is_json_object("body")
     )
     counts = stage(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions import parsing
+from earshot.operators.balance import on_all_cores
 from earshot.operators.lookup import Lookup, attach
 from earshot.operators.ordered import number_across_blocks
 from earshot.schemas import (
@@ -36,6 +37,7 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_LINE_KEY = ("file_name", "line_no")
 _PARSERS = {
     PLAY_ID: parsing.parse_integer,
     "ts": parsing.parse_timestamp,
@@ -117,15 +119,13 @@ def check_lines(
         .agg(F.expr("min(struct(file_name, line_no)) AS first_line"), F.count("*").alias("lines"))
         .where("lines > 1")
     )
-    judged = attach(
-        checked, Lookup.of(repeated_ids, *identity), spread_by=["file_name", "line_no"]
-    ).withColumn(
-        "reason",
-        F.expr("coalesce(reason, IF(struct(file_name, line_no) > first_line, 'duplicate_id', NULL))"),
+    duplicate = "IF(struct(file_name, line_no) > first_line, 'duplicate_id', NULL)"
+    judged = attach(checked, Lookup.of(repeated_ids, *identity), spread_by=_LINE_KEY).withColumn(
+        "reason", F.expr(f"coalesce(reason, {duplicate})")
     )
     return CheckedLog(
-        plays=judged.where("reason IS NULL").select(*PLAY_COLUMNS, "file_name", "line_no"),
-        rejected=judged.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line"),
+        plays=judged.where("reason IS NULL").select(*PLAY_COLUMNS, *_LINE_KEY),
+        rejected=judged.where("reason IS NOT NULL").select(*_LINE_KEY, "reason", "line"),
     )
 
 
@@ -205,7 +205,7 @@ def _layouts(lines: DataFrame, log_format: LogFormat) -> Lookup:
 
 def _typed_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
     """The non-empty lines after the headers, with each play column typed and as `raw_` text."""
-    laid_out = attach(lines, _layouts(lines, log_format), spread_by=["file_name", "line_no"])
+    laid_out = attach(on_all_cores(lines), _layouts(lines, log_format), spread_by=_LINE_KEY)
     # Passing the fields through a generator keeps later filters from splitting the line again.
     split = laid_out.where("line != '' AND line_no > header_no").withColumn(
         "fields", F.explode(F.array(parsing.split_fields(F.col("line"))))

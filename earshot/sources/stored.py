@@ -14,6 +14,7 @@ SCHEMAS: dict[str, StructType] = {
     "log_lines": schemas.LOG_LINE,
     "catalog_files": schemas.CATALOG_FILE,
 }
+TABLES = (*SCHEMAS, "track_docs", "episode_docs")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,7 +47,8 @@ def read_training_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_all_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and the test log, stacked."""
-    return stack_logs(read_training_plays(spark, data_dir), read_table(spark, data_dir, "test_plays"))
+    test = read_table(spark, data_dir, "test_plays")
+    return stack_logs(read_training_plays(spark, data_dir), test)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running aggregates. Spark keeps the state, and each batch's changed rows are merged into a table."""
+"""Running aggregates. Spark keeps the state; each batch's changed rows go into a table."""
 
 from collections.abc import Sequence
 
@@ -19,7 +19,8 @@ from earshot.streaming.batches import UNTIL_CAUGHT_UP, Trigger, each_play_once,
 
 def hourly_skip_rates(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = "window_start timestamp, platform string, plays bigint, skips bigint, skip_rate double"
-    return KeyedTable(spark, f"{output_dir}/hourly_skip_rates", schema, ["window_start", "platform"])
+    keys = ["window_start", "platform"]
+    return KeyedTable(spark, f"{output_dir}/hourly_skip_rates", schema, keys)
 
 
 def track_hourly_skip_rates(

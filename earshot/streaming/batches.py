@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from types import MappingProxyType
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,18 +17,21 @@ from earshot.storage.workspace import staging_scope
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-# State never expires here, so it is kept on disk and checkpointed by its changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def each_play_once(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries, however far apart. The state holds one id per play."""
-    return feed.dropDuplicates([PLAY_ID])
+    """Drop repeated deliveries, however far apart. The state holds one id per play.
+
+    Spark's streaming deduplication shuffles every copy to one task. So that a storm of retries
+    cannot swamp that task, copies are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[PLAY_ID].to_numpy(), return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([PLAY_ID])
 
 
 def start_batches(
@@ -50,13 +55,21 @@ def start_batches(
             write_batch(rows, number)
 
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{table.path}/checkpoint")
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, while a stream copies them at its start."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, while a starting stream copies them.
+
+    State never expires here, so it is kept on disk and checkpointed by its changes.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+    }
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

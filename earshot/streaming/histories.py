@@ -20,7 +20,7 @@ from earshot.features.history import (
 from earshot.features.table import Encoder
 from earshot.functions.clock import MICROS_PER_SECOND
 from earshot.model.classifier import SkipModel
-from earshot.operators.lookup import Lookup, attach, having_key_in
+from earshot.operators.lookup import having_key_in
 from earshot.operators.ordered import OrderedGroups, sum_before
 from earshot.operators.reshape import union_all
 from earshot.reports.skip_rates import skip_counts, summed_counts
@@ -76,14 +76,14 @@ def _session_changes(stored: DataFrame, plays: DataFrame, gap_seconds: int) -> D
     both = union_all([spans, nearby.select(*stored.columns, F.lit(True).alias("is_stored"))])
 
     in_time = Window.partitionBy(USER).orderBy("started_at", "is_stored")
-    reached = F.max(F.unix_micros("ended_at")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_spans = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.unix_micros("ended_at")).over(earlier_spans)
     opening = F.expr(f"IF(unix_micros(started_at) - reached <= {gap}, NULL, started_at)")
     chained = both.withColumn("reached", reached).withColumn("start", F.max(opening).over(in_time))
 
-    # Each span counts towards its session, and a stored one also stands for its own former key.
-    keyed = chained.selectExpr(
-        "*", "explode(IF(is_stored AND started_at != start, array(start, started_at), array(start))) AS key"
-    )
+    # Each span counts towards its session. An absorbed session also removes its own former key.
+    keys = "IF(is_stored AND started_at != start, array(start, started_at), array(start))"
+    keyed = chained.selectExpr("*", f"explode({keys}) AS key")
     return keyed.groupBy(USER, F.col("key").alias("started_at")).agg(
         F.max("ended_at").alias("ended_at"),
         *summed_counts(),
@@ -112,10 +112,11 @@ def count_repeats(
         # Stored totals have no id, so they sort ahead of the new plays and start the running sums.
         together = counted = stage(union_all([new, earlier]))
         groupings = [[USER, column] for column in REPEAT_COUNTS.values()]
-        for name, groups in zip(REPEAT_COUNTS, OrderedGroups.several(together, groupings, [PLAY_ID])):
+        for name, groups in zip(REPEAT_COUNTS, OrderedGroups.plan(together, groupings, [PLAY_ID])):
             counted = groups.scan(counted, {name: sum_before("plays")})
-        summed = together.groupBy(*item).agg(F.sum("plays").alias("plays"), F.count(PLAY_ID).alias("new"))
-        totals.merge(summed.where(f"new > 0 AND {USER} IS NOT NULL"), number)
+        sums = F.sum("plays").alias("plays"), F.count(PLAY_ID).alias("new_plays")
+        summed = together.dropna(subset=USER).groupBy(*item).agg(*sums)
+        totals.merge(summed.where("new_plays > 0"), number)
         table.append(null_without_listener(counted.dropna(subset=PLAY_ID), REPEAT_COUNTS), number)
 
     return start_batches(plays.select(PLAY_ID, *item), write_batch, table, trigger)
@@ -140,7 +141,7 @@ class ArrivalScorer:
         self.catalogs = catalogs
         unknowable = sorted(set(self.model.inputs.scalars) & set(NOT_KNOWN_ON_ARRIVAL))
         if unknowable:
-            raise ValueError(f"the model needs features that a stream lacks: {', '.join(unknowable)}")
+            raise ValueError(f"the model needs features that a stream lacks: {unknowable}")
 
     def start(
         self, feed: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -148,7 +149,9 @@ class ArrivalScorer:
         """Append one prediction for each play of the feed that is not among the logged plays."""
         spark = feed.sparkSession
         table = predictions(spark, output_dir)
-        latest = KeyedTable(spark, f"{output_dir}/latest_times", f"{USER} string, ts timestamp", [USER])
+        schema = f"{USER} string, ts timestamp"
+        latest = KeyedTable(spark, f"{output_dir}/latest_times", schema, [USER])
+        # Version n of this table is the state before batch n.
         latest.replace(_latest_times(self.logged), version=0)
 
         def write_batch(batch: DataFrame, number: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, StructType
 from earshot.features.context import add_local_time, add_platform_os, parse_offline_time
 from earshot.features.enrichment import Catalogs
 from earshot.functions.clock import utc_date
+from earshot.operators.balance import cluster_by
 from earshot.operators.reshape import union_all
 from earshot.schemas import EPISODE, INTEGER, OUTCOME, PLAY, PLAY_ID, TEXT, TIME, TRACK, record
 from earshot.session import run_together
@@ -22,7 +23,8 @@ ENRICHING_COLUMNS = ("track_file", "episode_file", "duration_ms", "explicit", "p
 
 
 def _typed_play(**more: DataType) -> StructType:
-    return record(**{field.name: field.dataType for field in PLAY} | {"offline_timestamp": TIME}, **more)
+    fields = {field.name: field.dataType for field in PLAY} | {"offline_timestamp": TIME}
+    return record(**fields, **more)
 
 
 @dataclass(frozen=True)
@@ -94,8 +96,8 @@ def ingest_plays(
     table = ingested_plays(feed.sparkSession, output_dir)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # Ranges give a day with a few late plays one file, and spread a busy day over many tasks.
-        table.append(stage(batch).repartitionByRange("play_date", PLAY_ID), number)
+        # A day with a few late plays gets one file, while a busy day is written by many tasks.
+        table.append(cluster_by(stage(batch), ["play_date"], spread_by=[PLAY_ID]), number)
 
     plays = parse_offline_time(each_play_once(feed)).withColumn("play_date", utc_date("ts"))
     return start_batches(plays, write_batch, table, trigger)

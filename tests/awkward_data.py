@@ -13,17 +13,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from earshot.schemas import ALBUM, ARTIST, EPISODE, PLAY_COLUMNS, REQUIRED_PLAY_COLUMNS, SHOW, TRACK
-from earshot.sources.catalogs import EPISODES, TRACKS
+from earshot.sources.catalogs import KINDS
 from earshot.sources.stored import SCHEMAS
 from tests.helpers import arrow_table, at
 
 LISTENERS = ["shared"] * 9 + [None] * 3 + ["", "ana", "Ana", "ana ", "\U0001f3a7", "\uffee", "bo"]
-TITLES = ["Hit"] * 8 + [None] * 3 + ["", "hit", "Caf\u00e9", "Cafe\u0301", "None", 'a "b"\tc', "Lost"]
+RARE_TITLES = ["", "hit", "Caf\u00e9", "Cafe\u0301", "None", 'a "b"\tc', "Lost"]
+TITLES = ["Hit"] * 8 + [None] * 3 + RARE_TITLES
 PERFORMERS = ["Band"] * 6 + [None, None, "", "band", *[f"Solo {n}" for n in range(10)]]
 EPISODE_NAMES = [None] * 8 + ["Trailer", "Trailer", "", "Hit", "Unheard"]
 PLATFORMS = [
     "android", "android", "android", "Android OS 9", " \tiOS 15", "\u00a0WebPlayer\u00a0(ws)",
-    "web_player linux", "X-WebPlayer", "", " ", None, "NaN box", "a.b`c,d (1)", "\u00c9cran\u3000tv",
+    "web_player linux", "X-WebPlayer", "", " ", None, "NaN box", "a.b`c,d (1)",
+    "\u00c9cran\u3000tv",
 ]
 COUNTRIES = ["AR", "AU", "MX", "ES", "GB", "ZZ", "JP", "ar", "", None]
 OUTCOMES = ["fwdbtn"] * 5 + ["trackdone"] * 4 + ["unknown", "FWDBTN", "fwdbtn ", "", None]
@@ -37,10 +39,12 @@ BAD_TEXTS = {
     "shuffle": ["yes", "1", " true", "#N/A"],
     "offline_timestamp": ["never", "1700000000.5", "1700000000000.0", " 5", "inf"],
 }
-BROKEN_BODIES = [
+UNREADABLE_BODIES = [
     "", "null", "[]", "<html></html>", '{"name": "Hit"', '{"name": "Hit"} x', '[{"name": "Hit"}]',
-    "{'name': 'Hit'}", "{}", '{"error": {"status": 404}}', '{"name": null, "a.b": 1, "a": {"b": null}}',
+    "{'name': 'Hit'}",
 ]
+NAMELESS_BODIES = ["{}", '{"error": {"status": 404}}', '{"name": null, "a.b": 1, "a": {"b": null}}']
+BROKEN_BODIES = UNREADABLE_BODIES + NAMELESS_BODIES
 
 
 def make_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -67,13 +71,25 @@ def make_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every stored table; those not given are empty."""
-    schemas = {**SCHEMAS, "track_docs": TRACKS.stored_schema, "episode_docs": EPISODES.stored_schema}
+    schemas = SCHEMAS | {f"{kind.name}_docs": kind.stored_schema for kind in KINDS}
     folder.mkdir(exist_ok=True)
     for name, schema in schemas.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_raw_files(folder: Path, tables: dict[str, list[dict]]) -> Path:
+    """Write `log_lines` and `catalog_files` as real files, in the folders `logs` and `catalog`."""
+    (folder / "logs").mkdir()
+    for line in sorted(tables["log_lines"], key=lambda line: line["line_no"]):
+        with open(folder / "logs" / line["file_name"], "a", encoding="utf-8") as log:
+            print(line["line"], file=log)
+    (folder / "catalog").mkdir()
+    for file in tables["catalog_files"]:
+        (folder / "catalog" / file["file_name"]).write_text(file["body"], encoding="utf-8")
+    return folder
+
+
 def _plays(draw: random.Random, count: int) -> list[dict]:
     ids = sorted(draw.sample(range(-1000, 10**6), count - 2)) + [2**62, 2**63 - 1]
     clocks: dict[str | None, datetime] = {}
@@ -137,7 +153,7 @@ def _log_lines(draw: random.Random, plays: list[dict]) -> list[dict]:
     headers = {
         "train_data_a.txt": list(PLAY_COLUMNS),
         "train_data_B.txt": ["build", *draw.sample(PLAY_COLUMNS, len(PLAY_COLUMNS)), "", "build"],
-        "train_data_short.txt": [name for name in PLAY_COLUMNS if name not in ("ip_addr", "shuffle")],
+        "train_data_short.txt": [c for c in PLAY_COLUMNS if c not in ("ip_addr", "shuffle")],
         "test_data 1+%.txt": list(reversed(REQUIRED_PLAY_COLUMNS)),
     }
     files = {"train_data_only_header.txt": ["\t".join(PLAY_COLUMNS)]}
@@ -207,7 +223,8 @@ def _episode(draw: random.Random, number: int) -> dict:
 
 
 def _catalog_files(draw: random.Random, tracks: list[dict], episodes: list[dict]) -> list[dict]:
-    edits = [{}, {}, {"popularity": 1}, {"name": "Caf\u00e9"}, {"extra": {"deep": {"er": 1}, "no": {}}}]
+    undeclared = {"extra": {"deep": {"deeper": 1}, "empty": {}}}
+    edits = [{}, {}, {"popularity": 1}, {"name": "Caf\u00e9"}, undeclared]
     files = []
     for number, document in enumerate([*tracks[:50], *episodes]):
         fields = {key: value for key, value in document.items() if draw.random() < 0.95}
@@ -216,7 +233,7 @@ def _catalog_files(draw: random.Random, tracks: list[dict], episodes: list[dict]
             fields | draw.choice(edits), indent=draw.choice([None, 2]), ensure_ascii=number % 2 == 0
         )
         stored = document["file_name"]
-        name = draw.choice([stored, stored, stored, f"{stored}.new", stored.upper(), f"old_{stored}"])
+        name = draw.choice([stored] * 3 + [f"{stored}.new", stored.upper(), f"old_{stored}"])
         is_broken = number < len(BROKEN_BODIES)
         files.append(
             {"file_name": stored, "body": BROKEN_BODIES[number]}

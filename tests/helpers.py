@@ -1,14 +1,18 @@
 """Building small inputs and comparing results."""
 
+import importlib.util
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +76,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sql_beside(query: Callable) -> str | None:
+    """The constant named after a query in the `_sql` module next to it, if there is one."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of stored tables."""
     with duckdb.connect() as connection:
@@ -105,3 +117,27 @@ def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     return type(a) is type(b) and a == b
+
+
+def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float | None:
+    """The AUC by its definition, from every pair of a positive and a negative."""
+    scores, labels = np.array(list(scored), dtype=float).reshape(-1, 2).T
+    margins = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float((np.sign(margins).mean() + 1) / 2) if margins.size else None
+
+
+def largest_task_share(rows: DataFrame, needing: str) -> float:
+    """The share of the rows that end up in the busiest task when column `needing` is computed."""
+    placed = rows.select(F.spark_partition_id().alias("task"), needing)
+    tasks = Counter(row["task"] for row in records(placed))
+    return max(tasks.values()) / tasks.total()
+
+
+def csv_rows(folder: Path) -> list[tuple[int, float]]:
+    """The rows of a predictions folder, in file order. Every file must have the header."""
+    rows = []
+    for path in sorted(folder.glob("part-*.csv")):
+        header, *lines = path.read_text().splitlines()
+        assert header == "obs_id,pred_proba"
+        rows += [(int(line.split(",")[0]), float(line.split(",")[1])) for line in lines]
+    return rows

@@ -1,33 +1,18 @@
 """Every query whose result can be stated exactly must equal its plain SQL, run in DuckDB."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from earshot.plans.registry import named_queries
-from tests.helpers import assert_same_rows, run_sql
-
-
-def _sql_beside(query) -> str | None:
-    module = f"{query.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), query.__name__.upper(), None)
-
+from tests.helpers import assert_same_rows, run_sql, sql_beside
 
-EXACT_QUERIES = [
-    pytest.param(query, sql, id=name)
-    for name, query in named_queries().items()
-    if (sql := _sql_beside(query))
-]
+EXACT_QUERIES = [query for query in named_queries().values() if sql_beside(query)]
 
 
-@pytest.mark.parametrize(("query", "sql"), EXACT_QUERIES)
-def test_on_the_sample_tables(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, sql))
+@pytest.mark.parametrize("query", EXACT_QUERIES)
+def test_on_the_sample_tables(spark, sample_dir, query):
+    assert_same_rows(query(spark, sample_dir), run_sql(sample_dir, sql_beside(query)))
 
 
-@pytest.mark.parametrize(("query", "sql"), EXACT_QUERIES)
-def test_on_awkward_tables_with_hot_keys_split(strained, awkward_dir, query, sql):
-    assert_same_rows(query(strained, awkward_dir), run_sql(awkward_dir, sql))
+@pytest.mark.parametrize("query", EXACT_QUERIES)
+def test_on_awkward_tables_with_hot_keys_split(strained, awkward_dir, query):
+    assert_same_rows(query(strained, awkward_dir), run_sql(awkward_dir, sql_beside(query)))
