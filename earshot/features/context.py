@@ -42,17 +42,22 @@ def add_platform_os(plays: DataFrame) -> DataFrame:
     return plays.withColumn("platform_os", platform_os())
 
 
-def daypart_indicators() -> dict[str, Column]:
-    """For each `count_` column, what one play adds to it. Needs `time_of_day`."""
+def add_context(plays: DataFrame) -> DataFrame:
+    """Add the local time and the operating system."""
+    return add_platform_os(add_local_time(plays))
+
+
+def daypart_indicators() -> dict[str, str]:
+    """For each `count_` column, what one play adds to it, as SQL. Needs `time_of_day`."""
     return {
-        name: F.expr(f"int(time_of_day = '{daypart}')")
+        name: f"int(time_of_day = '{daypart}')"
         for name, daypart in zip(DAYPART_COUNTS, clock.DAYPARTS)
     }
 
 
 def daypart_profile(plays: DataFrame, *more: Column) -> DataFrame:
     """Per listener, the plays in each local time of day, and any `more` aggregates."""
-    counts = [F.sum(indicator).alias(name) for name, indicator in daypart_indicators().items()]
+    counts = [F.expr(f"sum({value}) AS {name}") for name, value in daypart_indicators().items()]
     known = add_local_time(plays.where("username IS NOT NULL"))
     return known.groupBy("username").agg(*counts, *more)
 

@@ -6,6 +6,7 @@ grow with the data; it is never gathered in one place.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -127,28 +128,42 @@ class CategoryCodes:
         catalogs: Catalogs | None = None,
         source: DataFrame | None = None,
     ) -> DataFrame:
-        """Add `int_<column>` for each column.
+        """Add `int_<column>` for each column, with `source` as in `attach`.
 
-        If `catalogs` are given the plays are enriched on the way, with `source` as in `attach`.
+        If `catalogs` are given the plays are enriched on the way. Catalog columns are coded once
+        per document, before the join, so only their codes reach the plays.
         """
-        rows, pending = plays, [name for name in columns if self._few_values(name) is None]
-        if catalogs is not None:
-            own = [self._lookup(name) for name in pending if name not in CATALOG_CATEGORIES]
-            rows = catalogs.enrich(plays, *own, source=source)
-            pending = [name for name in pending if name in CATALOG_CATEGORIES]
-        joined = attach(rows, *map(self._lookup, pending), spread_by=[PLAY_ID])
-        return joined.withColumns({code_column(name): self._code(name) for name in columns})
+        own = [name for name in columns if name not in CATALOG_CATEGORIES]
+        if catalogs is None:
+            joined = attach(plays, *self._lookups(own), spread_by=[PLAY_ID], source=source)
+        else:
+            coded = Catalogs(self._coded(catalogs.tracks), self._coded(catalogs.episodes))
+            joined = coded.enrich(plays, *self._lookups(own), source=source)
+        return joined.withColumns(self._expressions(own)).fillna(0, list(map(code_column, columns)))
+
+    def _coded(self, catalog: Lookup) -> Lookup:
+        """A code takes no more room than its value, so the catalog's measured size still holds."""
+        names = [name for name in catalog.rows.columns if name in CATALOG_CATEGORIES]
+        joined = attach(catalog.rows, *self._lookups(names), spread_by=catalog.keys)
+        return replace(catalog, rows=joined.withColumns(self._expressions(names)).drop(*names))
 
     def _few_values(self, name: str) -> list[str] | None:
         return self._columns[name].values if name in self._columns else []
 
-    def _lookup(self, name: str) -> Lookup:
-        entries = self.entries.where(f"column_name = '{name}'")
-        codes = entries.selectExpr(f"value AS {name}", f"code AS {code_column(name)}")
-        return Lookup(codes, (name,), self._columns[name].size)
+    def _lookups(self, names: Sequence[str]) -> list[Lookup]:
+        """For those of the columns that have many values."""
 
-    def _code(self, name: str) -> Column:
-        values = self._few_values(name)
-        if values is None:
-            return F.zeroifnull(code_column(name))
-        return F.zeroifnull(F.array_position(text_array(values), F.expr(f"string({name})")))
+        def lookup(name: str) -> Lookup:
+            entries = self.entries.where(F.col("column_name") == name)
+            codes = entries.selectExpr(f"value AS {name}", f"code AS {code_column(name)}")
+            return Lookup(codes, (name,), self._columns[name].size)
+
+        return [lookup(name) for name in names if self._few_values(name) is None]
+
+    def _expressions(self, names: Sequence[str]) -> dict[str, Column]:
+        """For those of the columns that have few values."""
+        return {
+            code_column(name): F.array_position(text_array(values), F.expr(f"string({name})"))
+            for name in names
+            if (values := self._few_values(name)) is not None
+        }

@@ -1,11 +1,11 @@
-"""Joining plays to the catalogs by title.
+"""Joining plays to the catalogs, by title or by URI.
 
-Titles are not unique, so each catalog is first reduced to one document per title: the one with
-the lowest file name. No play is lost or doubled, and a null title matches nothing.
+Neither is unique, so each catalog is first reduced to one document per value: the one with the
+lowest file name. No play is lost or doubled, and null matches nothing.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,40 +17,51 @@ from earshot.schemas import EPISODE, PLAY_ID, TRACK
 from earshot.session import run_together
 
 
-def first_document_per_name(documents: DataFrame, *also_by: str) -> DataFrame:
-    """For each non-null `name`, the row with the lowest `file_name`, and `n_docs`."""
-    named = documents.where("name IS NOT NULL")
-    return first_per_key(named, [*also_by, "name"], "file_name", count_as="n_docs")
+@dataclass(frozen=True)
+class Link:
+    """The document field that a play refers to, and the play's columns that hold its value."""
+
+    field: str
+    track_column: str
+    episode_column: str
+
+
+BY_TITLE = Link("name", TRACK, EPISODE)
+BY_URI = Link("uri", "track_uri", "episode_uri")
+
+
+def first_document_per(documents: DataFrame, *keys: str) -> DataFrame:
+    """For each combination of non-null keys, the row with the lowest `file_name`, and `n_docs`."""
+    return first_per_key(documents.dropna(subset=keys), keys, "file_name", count_as="n_docs")
 
 
 @dataclass(frozen=True)
 class Catalogs:
-    """Both catalogs as lookups by title. `shared` names the columns that both supply."""
+    """Both catalogs as lookups for plays."""
 
     tracks: Lookup
     episodes: Lookup
-    shared: tuple[str, ...]
 
     @classmethod
-    def of(cls, tracks: DataFrame, episodes: DataFrame, columns: Sequence[str]) -> "Catalogs":
+    def of(
+        cls, tracks: DataFrame, episodes: DataFrame, columns: Sequence[str], link: Link = BY_TITLE
+    ) -> "Catalogs":
         """Prepare flat catalogs to supply `columns`.
 
         Besides catalog fields these may be `track_file` and `episode_file`, the matched files.
         """
-        shared = tuple(c for c in columns if c in tracks.columns and c in episodes.columns)
 
-        def by_title(catalog: DataFrame, kind: str, title: str) -> Lookup:
+        def lookup(catalog: DataFrame, kind: str, key: str) -> Lookup:
             offered = catalog.withColumn(f"{kind}_file", F.col("file_name"))
             wanted = [name for name in columns if name in offered.columns]
-            first = first_document_per_name(offered.select("name", "file_name", *wanted))
-            names = [f"{name} AS {name}_{kind}" if name in shared else name for name in wanted]
-            return Lookup.of(first.selectExpr(f"name AS {title}", *names), title)
+            keyed = offered.select(F.col(link.field).alias(key), "file_name", *wanted)
+            return Lookup.of(first_document_per(keyed, key).select(key, *wanted), key)
 
         both = (
-            partial(by_title, tracks, "track", TRACK),
-            partial(by_title, episodes, "episode", EPISODE),
+            partial(lookup, tracks, "track", link.track_column),
+            partial(lookup, episodes, "episode", link.episode_column),
         )
-        return cls(*run_together(tracks.sparkSession, both), shared)
+        return cls(*run_together(tracks.sparkSession, both))
 
     def enrich(
         self,
@@ -59,13 +70,14 @@ class Catalogs:
         spread_by: Sequence[str] = (PLAY_ID,),
         source: DataFrame | None = None,
     ) -> DataFrame:
-        """Add the catalog columns. A shared one takes the track's value, else the episode's.
+        """Add the catalog columns. One that both have takes the track's value, else the episode's.
 
         Lookups passed `along` are attached in the same step, sharing any shuffle by title.
         `spread_by` and `source` are those of `attach`.
         """
-        lookups = self.tracks, self.episodes, *along
-        joined = attach(plays, *lookups, spread_by=spread_by, source=source)
-        halves = {name: (f"{name}_track", f"{name}_episode") for name in self.shared}
-        merged = joined.withColumns({name: F.coalesce(*both) for name, both in halves.items()})
-        return merged.drop(*[half for both in halves.values() for half in both])
+        of_tracks, of_episodes = self.tracks.rows.columns, self.episodes.rows.columns
+        fallbacks = {name: f"{name}_episode" for name in of_episodes if name in of_tracks}
+        episodes = replace(self.episodes, rows=self.episodes.rows.withColumnsRenamed(fallbacks))
+        joined = attach(plays, episodes, *along, self.tracks, spread_by=spread_by, source=source)
+        merged = {name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()}
+        return joined.withColumns(merged).drop(*fallbacks.values())

@@ -1,24 +1,24 @@
 """Features from a listener's history: gaps, sessions, repeats and time-of-day counts.
 
 A history is ordered by time, plays without a time last, and then by id. A play without a listener
-has a gap of 0 and no other history. Listeners with very many plays are worked on in pieces; see
-`earshot.operators.ordered`.
+has a gap of 0 and no other history. Each function shuffles the plays once, and works on listeners
+with very many plays in pieces; see `earshot.operators.ordered`.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.features.context import add_local_time, daypart_indicators
+from earshot.features.context import daypart_indicators
 from earshot.functions.clock import MICROS_PER_SECOND
 from earshot.operators.ordered import (
     Measure,
-    OrderedGroups,
+    Repeats,
     count_before,
     group_sum,
     max_before,
-    min_after,
+    next_rising,
     scan_groups,
     sum_before,
 )
@@ -28,21 +28,26 @@ from earshot.schemas import ARTIST, PLAY_ID, TRACK, USER
 SESSION_GAP_SECONDS = 1800
 
 SESSION_COLUMNS = ("ts_diff", "new_session", "session_id", "session_pos", "session_len")
-REPEAT_COUNTS = {"user_track_count": TRACK, "user_artist_count": ARTIST}
+REPEAT_COUNTS = {"user_track_count": Repeats(TRACK), "user_artist_count": Repeats(ARTIST)}
 
-_ORDER = ("_time", PLAY_ID)
 _AFTER_ALL_TIMES = 2**63 - 1
 _GAP_MICROS = f"IF({USER} IS NULL, 0, zeroifnull(unix_micros(ts) - unix_micros(_previous_ts)))"
 
 
+def scan_histories(
+    plays: DataFrame, *steps: Mapping[str, Measure], **repeats: Repeats
+) -> DataFrame:
+    """`scan_groups` over each listener's plays in the order of their history."""
+    timed = plays.withColumn("_time", F.expr(f"coalesce(unix_micros(ts), {_AFTER_ALL_TIMES})"))
+    return scan_groups(timed, [USER], ["_time", PLAY_ID], *steps, **repeats).drop("_time")
+
+
 def add_gaps(plays: DataFrame) -> DataFrame:
     """Add the pause before each play, in seconds (`ts_diff`) and as `gap_micros`.
 
     It is 0 for a listener's first play and where either time is unknown.
     """
-    timed = _with_sort_time(plays)
-    scanned = scan_groups(timed, [USER], _ORDER, {"_previous_ts": max_before("ts")})
-    return scanned.selectExpr(
+    return scan_histories(plays, {"_previous_ts": max_before("ts")}).selectExpr(
         *plays.columns,
         f"{_GAP_MICROS} AS gap_micros",
         f"gap_micros / {MICROS_PER_SECOND} AS ts_diff",
@@ -51,20 +56,15 @@ def add_gaps(plays: DataFrame) -> DataFrame:
 
 def add_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add `SESSION_COLUMNS`. Session ids count from 0 per listener, positions from 1."""
-    timed = _with_sort_time(plays)
-    (listeners,) = OrderedGroups.plan(timed, [[USER]], _ORDER)
-    return _scan_sessions(timed, listeners, gap_seconds, {}).drop("_time")
+    return _scan_sessions(plays, gap_seconds, {})
 
 
 def add_session_positions(plays: DataFrame, gaps: Mapping[str, int]) -> DataFrame:
     """Add the position in the session under several rules, one column per gap in seconds."""
-    timed = _with_sort_time(plays)
-    scanned = scan_groups(
-        timed,
-        [USER],
-        _ORDER,
+    scanned = scan_histories(
+        plays,
         {"_index": count_before(), "_previous_ts": max_before("ts")},
-        {f"_start_{name}": max_before(F.expr(_opening_index(gap))) for name, gap in gaps.items()},
+        {f"_start_{name}": max_before(_opening_index(gap)) for name, gap in gaps.items()},
     )
     positions = [
         f"_index - coalesce({_opening_index(gap)}, _start_{name}, 0) + 1 AS {name}"
@@ -78,50 +78,22 @@ def add_repeat_counts(plays: DataFrame) -> DataFrame:
 
     A null title or artist is a value of its own, so podcast plays repeat each other.
     """
-
-    def derive(rows: DataFrame, listeners: OrderedGroups, *items: OrderedGroups) -> DataFrame:
-        # Partitioning by listener serves both counts with a single shuffle.
-        whole = not any(groups.cuts for groups in (listeners, *items))
-        return _scan_repeats(rows.repartition(USER) if whole else rows, items)
-
-    return _light_and_heavy_listeners(plays, derive)
+    return null_without_listener(scan_histories(plays, **REPEAT_COUNTS), REPEAT_COUNTS)
 
 
-def add_sequence_features(plays: DataFrame, **per_listener: Measure) -> DataFrame:
-    """Add the session columns, the repeat counts and any further measures of the listener."""
-
-    def derive(rows: DataFrame, listeners: OrderedGroups, *items: OrderedGroups) -> DataFrame:
-        in_sessions = _scan_sessions(rows, listeners, SESSION_GAP_SECONDS, per_listener)
-        return _scan_repeats(in_sessions, items)
-
-    return _light_and_heavy_listeners(plays, derive)
+def add_sequence_features(plays: DataFrame) -> DataFrame:
+    """Add the session columns and the repeat counts."""
+    return _scan_sessions(plays, SESSION_GAP_SECONDS, {}, **REPEAT_COUNTS)
 
 
 def add_history_features(plays: DataFrame) -> DataFrame:
-    """Add local time, the sequence features and the listener's time-of-day counts."""
+    """Add the sequence features and the listener's time-of-day counts. Needs `time_of_day`."""
     counts = {name: group_sum(indicator) for name, indicator in daypart_indicators().items()}
-    return add_sequence_features(add_local_time(plays), **counts)
-
-
-def _light_and_heavy_listeners(plays: DataFrame, derive: Callable[..., DataFrame]) -> DataFrame:
-    """Apply `derive(rows, by listener, by listener and title, by listener and artist)`.
-
-    The three groupings of an ordinary listener share one shuffle, while those of a heavy listener
-    need one each. Treating the two apart keeps the extra shuffles to the heavy listeners' plays.
-    """
-    timed = _with_sort_time(plays)
-    groupings = [[USER], *[[USER, item] for item in REPEAT_COUNTS.values()]]
-    plans = OrderedGroups.plan(timed, groupings, _ORDER)
-    uncut = [plan.uncut() for plan in plans]
-    if not plans[0].cuts:
-        return derive(timed, *uncut).drop("_time")
-    is_heavy = plans[0].is_cut()
-    light, heavy = derive(timed.where(~is_heavy), *uncut), derive(timed.where(is_heavy), *plans)
-    return light.unionByName(heavy).drop("_time")
+    return _scan_sessions(plays, SESSION_GAP_SECONDS, counts, **REPEAT_COUNTS)
 
 
-def _with_sort_time(plays: DataFrame) -> DataFrame:
-    return plays.withColumn("_time", F.expr(f"coalesce(unix_micros(ts), {_AFTER_ALL_TIMES})"))
+def null_without_listener(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(f"IF({USER} IS NULL, NULL, {name})") for name in columns})
 
 
 def _opens_session(gap_seconds: int) -> str:
@@ -133,22 +105,18 @@ def _opening_index(gap_seconds: int) -> str:
 
 
 def _scan_sessions(
-    timed: DataFrame, listeners: OrderedGroups, gap_seconds: int, more: Mapping[str, Measure]
+    plays: DataFrame, gap_seconds: int, more: Mapping[str, Measure], **repeats: Repeats
 ) -> DataFrame:
     """A session reaches from the index of its opening play to that of the next opening play."""
     opens, opening_index = f"int({_opens_session(gap_seconds)})", _opening_index(gap_seconds)
-    places = {
-        "_index": count_before(),
-        "_plays": group_sum(F.lit(1)),
-        "_previous_ts": max_before("ts"),
-    }
+    places = {"_index": count_before(), "_plays": group_sum("1"), "_previous_ts": max_before("ts")}
     openings = {
-        "_earlier_openings": sum_before(F.expr(opens)),
-        "_last_opening": max_before(F.expr(opening_index)),
-        "_next_opening": min_after(F.expr(opening_index)),
+        "_earlier_openings": sum_before(opens),
+        "_last_opening": max_before(opening_index),
+        "_next_opening": next_rising(opening_index),
     }
     start = f"coalesce({opening_index}, _last_opening, 0)"
-    sessions = listeners.scan(timed, {**places, **more}, openings).selectExpr(
+    sessions = scan_histories(plays, {**places, **more}, openings, **repeats).selectExpr(
         "*",
         f"{_GAP_MICROS} / {MICROS_PER_SECOND} AS ts_diff",
         f"{opens} AS new_session",
@@ -156,15 +124,5 @@ def _scan_sessions(
         f"_index - {start} + 1 AS session_pos",
         f"coalesce(_next_opening, _plays) - {start} AS session_len",
     )
-    masked = null_without_listener(sessions, ["session_id", "session_pos", "session_len", *more])
-    return masked.drop(*places, *openings)
-
-
-def _scan_repeats(timed: DataFrame, items: Iterable[OrderedGroups]) -> DataFrame:
-    for name, groups in zip(REPEAT_COUNTS, items):
-        timed = groups.scan(timed, {name: count_before()})
-    return null_without_listener(timed, REPEAT_COUNTS)
-
-
-def null_without_listener(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"IF({USER} IS NULL, NULL, {name})") for name in columns})
+    of_listener = ["session_id", "session_pos", "session_len", *more, *repeats]
+    return null_without_listener(sessions, of_listener).drop(*places, *openings)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.features.context import DAYPART_COUNTS, add_labels, add_local_time, add_platform_os
+from earshot.features.context import DAYPART_COUNTS, add_context, add_labels, add_platform_os
 from earshot.features.dictionary import (
     CATALOG_CATEGORIES,
     CategoryCodes,
@@ -85,9 +85,8 @@ class Encoder:
     def encode(
         self, plays: DataFrame, catalogs: Catalogs, source: DataFrame | None = None
     ) -> DataFrame:
-        """Add catalog columns, codes and the one-hot array to plays that have their local time."""
-        coded = self.codes.encode(plays, CODED_COLUMNS, catalogs, source)
-        return self.systems.encode(add_platform_os(coded))
+        """Add catalog columns, codes and the one-hot array to plays that have their context."""
+        return self.systems.encode(self.codes.encode(plays, CODED_COLUMNS, catalogs, source))
 
 
 @dataclass(frozen=True)
@@ -125,7 +124,8 @@ def build_features(
         values = category_values(plays.withColumn(PLAY_ID, checked_id), CODED_COLUMNS, catalogs)
         return Encoder.fit(plays, values, encoder_folder), catalogs
 
+    described = add_context(add_labels(plays))
     (encoder, catalogs), history = run_together(
-        plays.sparkSession, [fit_encoder, lambda: add_history_features(add_labels(plays))]
+        plays.sparkSession, [fit_encoder, lambda: add_history_features(described)]
     )
-    return Features(encoder.encode(history, catalogs, add_local_time(plays)), encoder, catalogs)
+    return Features(encoder.encode(history, catalogs, source=described), encoder, catalogs)

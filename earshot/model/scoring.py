@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.features.context import add_labels
+from earshot.features.context import add_context, add_labels
 from earshot.features.enrichment import Catalogs
 from earshot.features.history import add_history_features
 from earshot.features.holdout import TEST, TRAIN, add_split
@@ -40,7 +40,7 @@ def score_export(
     new = stage(export.select(*PLAY_COLUMNS).distinct().join(logged, PLAY_ID, "left_anti"))
     histories = logged.select(PLAY_ID, "ts", USER, "conn_country", TRACK, ARTIST)
     earlier = having_key_in(histories, new.select(USER), spread_by=[PLAY_ID])
-    together = stage(union_all([new.withColumn("is_new", F.lit(True)), earlier]))
+    together = add_context(stage(union_all([new.withColumn("is_new", F.lit(True)), earlier])))
     described = add_history_features(together).where("is_new")
-    encoded = Encoder.load(spark, model_folder).encode(described, catalogs)
+    encoded = Encoder.load(spark, model_folder).encode(described, catalogs, add_context(new))
     return SkipModel.load(spark, model_folder).score(add_labels(encoded))

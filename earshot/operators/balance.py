@@ -38,21 +38,31 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def sample_by_pieces(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A uniform sample of `rows`, and how many sampled rows stand for one piece.
+@dataclass(frozen=True)
+class PieceSample:
+    """A uniform sample of a table that has work for so many `tasks`."""
+
+    rows: DataFrame
+    rows_per_piece: int
+    tasks: int
+
+
+def sample_by_pieces(rows: DataFrame) -> PieceSample | None:
+    """About `SAMPLES_PER_PIECE` of the rows for each of at most `MAX_PIECES` pieces.
 
-    The sample has about `SAMPLES_PER_PIECE` rows for each of at most `MAX_PIECES` pieces.
     Gives None if the whole table is so small that no group in it can be too large.
     """
     spark = rows.sparkSession
     total = rows.count()
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
-    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    partitions = shuffle_partitions(spark)
+    pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
     piece_rows = max(smallest, math.ceil(total / pieces))
     if total <= 2 * piece_rows:
         return None
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    return rows.sample(fraction=per_piece / piece_rows, seed=0), per_piece
+    sample = rows.sample(fraction=per_piece / piece_rows, seed=0)
+    return PieceSample(sample, per_piece, tasks=min(partitions, math.ceil(total / piece_rows)))
 
 
 @dataclass(frozen=True)
@@ -68,15 +78,14 @@ class Salting:
     @classmethod
     def plan(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list["Salting"]:
         """Find the hot values of any number of key sets, from a single sample."""
-        sampled = sample_by_pieces(rows) if key_sets else None
-        if sampled is None:
+        sample = sample_by_pieces(rows) if key_sets else None
+        if sample is None:
             return [cls(tuple(keys), None) for keys in key_sets]
-        sample, per_piece = sampled
         hashes = F.posexplode(F.array(*[F.xxhash64(*keys) for keys in key_sets]))
         hot = stage(
-            sample.select(hashes.alias("_set", "_hash"))
+            sample.rows.select(hashes.alias("_set", "_hash"))
             .groupBy("_set", "_hash")
-            .agg(F.expr(f"ceil(count(*) / {per_piece}) AS _salts"))
+            .agg(F.expr(f"ceil(count(*) / {sample.rows_per_piece}) AS _salts"))
             .where("_salts > 1")
         )
         return [cls(tuple(keys), hot.where(f"_set = {i}")) for i, keys in enumerate(key_sets)]

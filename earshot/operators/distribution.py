@@ -94,7 +94,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         counts,
         keys,
         ["x"],
-        {"below": sum_before("n"), "size": group_sum("n"), "total": group_sum(F.expr("x * n"))},
+        {"below": sum_before("n"), "size": group_sum("n"), "total": group_sum("x * n")},
     )
 
     def at_index(index: str) -> str:

@@ -2,8 +2,8 @@
 
 A plain window sends each group to one task, which fails when one listener holds a third of the
 plays or when the "group" is the whole table. Here a large group is cut into consecutive pieces.
-The window runs inside each piece, and a summary with one row per piece supplies what the other
-pieces of the group contribute. Groups of ordinary size take the plain window and pay nothing more.
+The window runs inside each piece, and aggregates by piece supply what the other pieces of the group
+contribute. Where no group is large, this comes down to the plain window.
 """
 
 import json
@@ -14,61 +14,71 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from earshot.operators.balance import sample_by_pieces, shuffle_partitions
+from earshot.operators.balance import sample_by_pieces
 from earshot.operators.lookup import Lookup, attach
+from earshot.operators.reshape import union_all
 from earshot.storage.workspace import stage
 
 _PIECE = "_piece"
-_PLACE = "_place"
 _GROUP = "_group"
+_CARRIED = "_carried"
 
 _BEFORE = (Window.unboundedPreceding, -1)
+_AFTER = (1, Window.unboundedFollowing)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over part of a row's group. Build one with the functions below."""
+    """An aggregate of a SQL expression over part of a row's group; see the functions below."""
 
-    value: Column | str
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[..., Column]
+    value: str
+    aggregate: str
+    combine: Callable[[Column, Column], Column]
     frame: tuple[int, int]
-    backwards: bool = False
 
-    def over(self, value: Column | str, partition: WindowSpec, order: Sequence[str]) -> Column:
-        direction = F.desc if self.backwards else F.asc
-        window = partition.orderBy(*map(direction, order)).rowsBetween(*self.frame)
-        return self.aggregate(value).over(window)
+    def over(self, value: str, window: WindowSpec) -> Column:
+        if self.frame == _AFTER:
+            # Aggregating the following rows takes quadratic time, and looking ahead does not.
+            return F.expr(f"lead({value}) IGNORE NULLS").over(window)
+        return F.expr(f"{self.aggregate}({value})").over(window.rowsBetween(*self.frame))
 
 
 def _add(first: Column, second: Column) -> Column:
     return F.zeroifnull(first) + F.zeroifnull(second)
 
 
-def sum_before(value: Column | str) -> Measure:
+def sum_before(value: str) -> Measure:
     """The sum over the group's earlier rows, 0 for its first row."""
-    return Measure(value, F.sum, _add, _BEFORE)
+    return Measure(value, "sum", _add, _BEFORE)
 
 
 def count_before() -> Measure:
     """The number of earlier rows in the group."""
-    return sum_before(F.lit(1))
+    return sum_before("1")
 
 
-def max_before(value: Column | str) -> Measure:
+def max_before(value: str) -> Measure:
     """The largest value among the group's earlier rows, null if there is none."""
-    return Measure(value, F.max, F.greatest, _BEFORE)
+    return Measure(value, "max", F.greatest, _BEFORE)
 
 
-def min_after(value: Column | str) -> Measure:
-    """The smallest value among the group's later rows, null if there is none."""
-    return Measure(value, F.min, F.least, _BEFORE, backwards=True)
+def next_rising(value: str) -> Measure:
+    """The next non-null value in the group, for a value that never falls along the order."""
+    return Measure(value, "min", F.least, _AFTER)
 
 
-def group_sum(value: Column | str) -> Measure:
+def group_sum(value: str) -> Measure:
     """The sum over the whole group."""
-    return Measure(value, F.sum, _add, _WHOLE)
+    return Measure(value, "sum", _add, _WHOLE)
+
+
+@dataclass(frozen=True)
+class Repeats:
+    """The total `weight` of the group's earlier rows with the same `column`, null included."""
+
+    column: str
+    weight: str = "1"
 
 
 @dataclass(frozen=True)
@@ -77,63 +87,68 @@ class OrderedGroups:
 
     Null is a key value like any other, and no keys make the whole table one group. The order is
     ascending with nulls first, and should identify a row within its group. The cuts only affect
-    how work is spread: any cuts give the same results.
+    how work is spread over the `tasks`: any cuts give the same results.
     """
 
     source: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[dict, ...] = ()
+    tasks: int = 1
 
     @classmethod
-    def plan(
-        cls, source: DataFrame, groupings: Sequence[Sequence[str]], order: Sequence[str]
-    ) -> list["OrderedGroups"]:
-        """Find the cuts for one or more groupings of the same rows, from a single sample."""
-        plans = [cls(source, tuple(keys), tuple(order)) for keys in groupings]
-        sampled = sample_by_pieces(source)
-        if sampled is None:
-            return plans
-        sample, per_piece = sampled
-        places = [F.sort_array(F.collect_list(plan._place(plan._group()))) for plan in plans]
-        in_order = sample.agg(*[place.alias(f"_{i}") for i, place in enumerate(places)])
-        found = in_order.select(
-            *[F.to_json(_cuts_in(name, per_piece)) for name in in_order.columns]
-        ).first()
-        return [replace(plan, cuts=tuple(json.loads(cuts))) for plan, cuts in zip(plans, found)]
+    def of(cls, source: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Find the cuts in a sample, whose size follows the cluster's settings and not the data."""
+        uncut = cls(source, tuple(keys), tuple(order))
+        sample = sample_by_pieces(source)
+        if sample is None:
+            return uncut
+        places = F.sort_array(F.collect_list(uncut._place(uncut._group()))).alias("places")
+        # A place becomes a cut if its group has a whole piece on either side of it.
+        step = sample.rows_per_piece
+        cuts = f"""filter(places, (place, i) -> i % {step} = 0
+            AND get(places, i - {step}).{_GROUP} = get(places, i + {step}).{_GROUP})"""
+        (found,) = sample.rows.agg(places).selectExpr(f"to_json({cuts})").first()
+        return replace(uncut, cuts=tuple(json.loads(found)), tasks=sample.tasks)
 
     def is_cut(self) -> Column:
         """Whether a row belongs to a group that is cut into pieces."""
         return self._group().isin(sorted({cut[_GROUP] for cut in self.cuts}))
 
-    def uncut(self) -> "OrderedGroups":
-        """The same grouping for rows that are known to hold no large group."""
-        return replace(self, cuts=())
-
-    def scan(self, rows: DataFrame, *steps: Mapping[str, Measure]) -> DataFrame:
-        """Add one column per measure to `rows`, with a single shuffle for all steps.
+    def scan(self, *steps: Mapping[str, Measure], **repeats: Repeats) -> DataFrame:
+        """Add one column per measure and per count of repeats, with one shuffle of the rows.
 
-        `rows` are whole groups of the source, possibly with further columns. Measures read the
-        columns of the source and of earlier steps. If a group is cut, each step reads the source
-        once more to summarise the pieces.
+        Measures read the columns of the source and of earlier steps. Counting repeats needs an
+        order that is not null throughout for any row. If a group is cut, the source is read once
+        more for each step, and once for all repeats, to aggregate the pieces.
         """
+        rows = self.source.withColumns(
+            {name: F.expr(repeat.weight).cast("bigint") for name, repeat in repeats.items()}
+        )
         if not self.cuts:
             # Every group was found to fit a task; without keys, that goes for the whole table.
+            if repeats:
+                grouped = rows.repartition(*self.keys) if self.keys else rows
+                rows = self._count_repeats(grouped, repeats)
             for measures in steps:
-                rows = self._measure(rows, measures, self.keys)
+                rows = self._measure(rows, measures)
             return rows
 
-        # Consecutive pieces go to different tasks, and adaptive execution may not merge these.
-        tasks = shuffle_partitions(rows.sparkSession)
-        rows = self._with_piece(rows).repartitionById(tasks, _PIECE)
-        in_pieces = self._with_piece(self.source.where(self.is_cut()))
+        large = self._with_piece(rows.where(self.is_cut()))
+        rows = self._with_piece(rows)
+        if repeats:
+            together = self._spread(union_all([rows, self._carried_repeats(large, repeats)]))
+            rows = self._count_repeats(together, repeats).where(F.isnull(_CARRIED))
+        else:
+            rows = self._spread(rows)
         for measures in steps:
-            summary = self._other_pieces(in_pieces, measures)
-            in_pieces, rows = (
-                self._measure(table, measures, [_PIECE, *self.keys], summary)
-                for table in (in_pieces, rows)
-            )
-        return rows.drop(_PIECE)
+            others = self._other_pieces(large, measures)
+            large, rows = (self._measure(table, measures, others) for table in (large, rows))
+        return rows.drop(_PIECE, _CARRIED)
+
+    @property
+    def _partition(self) -> tuple[str, ...]:
+        return (_PIECE, *self.keys) if self.cuts else self.keys
 
     def _group(self) -> Column:
         # A hash collision only cuts a small group needlessly; pieces are matched by the real keys.
@@ -158,59 +173,81 @@ class OrderedGroups:
             rows = rows.withColumn(_PIECE, piece * 2 + is_beyond)
         return rows.withColumn(_PIECE, F.coalesce(_PIECE, _GROUP)).drop(_GROUP)
 
-    def _other_pieces(self, in_pieces: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    def _spread(self, in_pieces: DataFrame) -> DataFrame:
+        # Consecutive pieces go to different tasks, and adaptive execution may not merge these.
+        return in_pieces.repartitionById(self.tasks, _PIECE)
+
+    def _carried_repeats(self, large: DataFrame, repeats: Mapping[str, Repeats]) -> DataFrame:
+        """For each piece and each value in it, one row with the weight from the earlier pieces.
+
+        These rows grow with the data, so they travel with the piece instead of being broadcast.
+        They have no place in the order, which puts them ahead of the piece's own rows.
+        """
+        columns = [repeat.column for repeat in repeats.values()]
+        pairs = [f"{column}, {name}" for column, name in zip(columns, repeats)]
+        one_each = ", ".join(pair if pair == own else "NULL, NULL" for own in pairs for pair in pairs)
+        apart = f"stack({len(pairs)}, {one_each}) AS ({', '.join(pairs)})"
+        weights = (
+            large.selectExpr(*self._partition, apart)
+            .groupBy(*self._partition, *columns)
+            .agg(*[F.sum(name).alias(name) for name in repeats])
+        )
+        # A partition of this window holds one row per piece, so at most MAX_PIECES rows.
+        earlier = Window.partitionBy(*self.keys, *columns).orderBy(_PIECE).rowsBetween(*_BEFORE)
+        carried = weights.withColumns({name: F.sum(name).over(earlier) for name in repeats})
+        return carried.dropna(how="all", subset=list(repeats)).withColumn(_CARRIED, F.lit(True))
+
+    def _count_repeats(self, rows: DataFrame, repeats: Mapping[str, Repeats]) -> DataFrame:
+        """Replace each row's own weights by those of the earlier rows with its values."""
+        for name, repeat in repeats.items():
+            alike = Window.partitionBy(*self._partition, repeat.column).orderBy(*self.order)
+            earlier = F.sum(name).over(alike.rowsBetween(*_BEFORE))
+            rows = rows.withColumn(name, F.zeroifnull(earlier))
+        return rows
+
+    def _other_pieces(self, large: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """For each piece of a cut group, what the group's other pieces add to each measure."""
-        pieces = in_pieces.groupBy(*self.keys, _PIECE).agg(
-            *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+        pieces = large.groupBy(*self._partition).agg(
+            *[F.expr(f"{m.aggregate}({m.value}) AS {name}") for name, m in measures.items()]
         )
         # A partition of this window holds one row per piece, so at most MAX_PIECES rows.
-        group = Window.partitionBy(*self.keys)
+        group = Window.partitionBy(*self.keys).orderBy(_PIECE)
         others = []
         for name, measure in measures.items():
-            value = measure.over(name, group, [_PIECE])
+            value = measure.over(name, group)
             if measure.frame == _WHOLE:
                 value -= F.zeroifnull(name)
             others.append(value.alias(f"_others_{name}"))
-        identity = [F.col(name).alias(f"_of_{name}") for name in (*self.keys, _PIECE)]
+        identity = [F.col(name).alias(f"_of_{name}") for name in self._partition]
         return stage(pieces.select(*identity, *others))
 
     def _measure(
-        self,
-        rows: DataFrame,
-        measures: Mapping[str, Measure],
-        partition: Sequence[str],
-        summary: DataFrame | None = None,
+        self, rows: DataFrame, measures: Mapping[str, Measure], others: DataFrame | None = None
     ) -> DataFrame:
-        """Take each measure within the partition, and add what a `summary` has for the piece."""
-        window = Window.partitionBy(*partition)
-        columns = [
-            measure.combine(
-                measure.over(measure.value, window, self.order),
-                F.lit(None) if summary is None else F.col(f"_others_{name}"),
-            ).alias(name)
-            for name, measure in measures.items()
-        ]
-        if summary is None:
-            return rows.select("*", *columns)
+        """Take each measure within the row's piece, and add what the `others` contribute."""
+        window = Window.partitionBy(*self._partition).orderBy(*self.order)
+        rows = rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
+        if others is None:
+            return rows.withColumns(
+                {name: m.combine(F.col(name), F.lit(None)) for name, m in measures.items()}
+            )
         # There are at most two pieces per cut, and at most MAX_PIECES cuts.
-        same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in partition))
-        joined = rows.join(F.broadcast(summary), same_piece, "left")
-        return joined.select("*", *columns).drop(*summary.columns)
-
-
-def _cuts_in(sample: str, per_piece: int) -> Column:
-    """Every `per_piece`-th place of a sorted sample that has a piece of its group on both sides."""
-    return F.expr(
-        f"""filter({sample}, (place, i) -> i % {per_piece} = 0
-        AND get({sample}, i - {per_piece}).{_GROUP} = get({sample}, i + {per_piece}).{_GROUP})"""
-    )
+        same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in self._partition))
+        joined = rows.join(F.broadcast(others), same_piece, "left")
+        return joined.withColumns(
+            {name: m.combine(F.col(name), F.col(f"_others_{name}")) for name, m in measures.items()}
+        ).drop(*others.columns)
 
 
 def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *steps: Mapping[str, Measure],
+    **repeats: Repeats,
 ) -> DataFrame:
-    """Plan one grouping of `rows` and scan it. Stage costly rows: they are read repeatedly."""
-    return OrderedGroups.plan(rows, [keys], order)[0].scan(rows, *steps)
+    """`OrderedGroups.scan` in one call. Stage costly rows first: they are read repeatedly."""
+    return OrderedGroups.of(rows, keys, order).scan(*steps, **repeats)
 
 
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

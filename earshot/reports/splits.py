@@ -70,7 +70,7 @@ def numeric_features(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) -
             lambda: add_sequence_features(add_local_time(labeled)),
         ],
     )
-    return holdout.assign(catalogs.enrich(sequenced))
+    return holdout.assign(catalogs.enrich(sequenced, source=plays))
 
 
 def _long_form(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.features.enrichment import first_document_per_name
+from earshot.features.enrichment import first_document_per
 from earshot.operators.components import connected_components
 from earshot.operators.lookup import Lookup, attach
 from earshot.operators.reshape import union_all
@@ -22,7 +22,7 @@ def title_lookup(track_docs: DataFrame, episode_docs: DataFrame) -> DataFrame:
     episodes = episode_docs.selectExpr(
         "'episode' AS kind", *common, "show.name AS parent_name", "release_date"
     )
-    return first_document_per_name(union_all([tracks, episodes]), "kind").select(
+    return first_document_per(union_all([tracks, episodes]), "kind", "name").select(
         "kind", "name", "file_name", "n_docs", "duration_ms", "explicit", "popularity",
         "parent_name", "release_date",
     )
@@ -71,7 +71,7 @@ def missing_titles(plays: DataFrame, track_docs: DataFrame, episode_docs: DataFr
 def ambiguous_titles(plays: DataFrame, track_docs: DataFrame) -> DataFrame:
     """Per title that documents share: how many plays get a document of another URI or artist."""
     documents = track_docs.selectExpr("name", "file_name", "uri", "artists.name AS performers")
-    chosen = Lookup.of(first_document_per_name(documents).where("n_docs > 1"), "name")
+    chosen = Lookup.of(first_document_per(documents, "name").where("n_docs > 1"), "name")
     versions = plays.groupBy(F.col(TRACK).alias("name"), "track_uri", ARTIST).count()
     other_artist = f"{ARTIST} IS NOT NULL AND array_contains(performers, {ARTIST}) IS NOT TRUE"
     counts = (

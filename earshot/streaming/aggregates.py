@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.features.context import DAYPART_COUNTS, daypart_profile
-from earshot.features.enrichment import first_document_per_name
+from earshot.features.enrichment import first_document_per
 from earshot.functions import labels
 from earshot.functions.clock import utc_hour_start
 from earshot.reports.skip_rates import skip_counts, with_skip_rate
@@ -71,5 +71,5 @@ def track_title_lookup(
     table = title_lookup(files.sparkSession, output_dir)
     ours = files.withColumn("kind", kind_of_file(kinds)).where(F.col("kind") != OTHER_KIND)
     documents = parse_bodies(ours, "name string, duration_ms bigint, explicit boolean")
-    firsts = first_document_per_name(documents.drop("body", "readable"), "kind")
+    firsts = first_document_per(documents.drop("body", "readable"), "kind", "name")
     return start_batches(firsts, table.merge, table, trigger)

@@ -5,11 +5,13 @@ A per-key state function would hand all of a heavy listener's plays to one task,
 session windows give up late plays.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.features.context import DAYPART_COUNTS, add_local_time
+from earshot.features.context import DAYPART_COUNTS, add_context
 from earshot.features.enrichment import Catalogs
 from earshot.features.history import (
     REPEAT_COUNTS,
@@ -21,7 +23,7 @@ from earshot.features.table import Encoder
 from earshot.functions.clock import MICROS_PER_SECOND
 from earshot.model.classifier import SkipModel
 from earshot.operators.lookup import having_key_in
-from earshot.operators.ordered import OrderedGroups, sum_before
+from earshot.operators.ordered import scan_groups
 from earshot.operators.reshape import union_all
 from earshot.reports.skip_rates import skip_counts, summed_counts
 from earshot.schemas import ARTIST, OUTCOME, PLAY_ID, TRACK, USER
@@ -105,15 +107,15 @@ def count_repeats(
     item = [USER, TRACK, ARTIST]
     schema = ", ".join([*[f"{name} string" for name in item], "plays bigint"])
     totals = KeyedTable(spark, f"{output_dir}/repeat_totals", schema, item)
+    repeats = {name: replace(count, weight="plays") for name, count in REPEAT_COUNTS.items()}
 
     def write_batch(batch: DataFrame, number: int) -> None:
         new = batch.withColumn("plays", F.lit(1))
         earlier = having_key_in(totals.read(number - 1), batch.select(USER), spread_by=item)
         # Stored totals have no id, so they sort ahead of the new plays and start the running sums.
-        together = counted = stage(union_all([new, earlier]))
-        groupings = [[USER, column] for column in REPEAT_COUNTS.values()]
-        for name, groups in zip(REPEAT_COUNTS, OrderedGroups.plan(together, groupings, [PLAY_ID])):
-            counted = groups.scan(counted, {name: sum_before("plays")})
+        # The hash gives them an order too, in which those of a heavy listener can be cut.
+        together = stage(union_all([new, earlier])).withColumn("tie", F.xxhash64(TRACK, ARTIST))
+        counted = scan_groups(together, [USER], [PLAY_ID, "tie"], **repeats)
         sums = F.sum("plays").alias("plays"), F.count(PLAY_ID).alias("new_plays")
         summed = together.dropna(subset=USER).groupBy(*item).agg(*sums)
         totals.merge(summed.where("new_plays > 0"), number)
@@ -161,8 +163,9 @@ class ArrivalScorer:
             earlier = latest.read(number).join(arrived.select(USER).distinct(), USER, "left_semi")
             together = stage(union_all([arrived.join(resent, PLAY_ID, "left_anti"), earlier]))
             latest.merge(_latest_times(together), number + 1)
-            new = add_local_time(add_gaps(together).dropna(subset=PLAY_ID))
-            table.append(self.model.score(self.encoder.encode(new, self.catalogs)), number)
+            new = add_context(add_gaps(together).dropna(subset=PLAY_ID))
+            encoded = self.encoder.encode(new, self.catalogs, source=add_context(arrived))
+            table.append(self.model.score(encoded), number)
 
         return start_batches(each_play_once(feed.drop(OUTCOME)), write_batch, table, trigger)
 

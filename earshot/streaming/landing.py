@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, DateType, StructType
 
-from earshot.features.context import add_local_time, add_platform_os, parse_offline_time
+from earshot.features.context import add_context, parse_offline_time
 from earshot.features.enrichment import Catalogs
 from earshot.functions.clock import utc_date
 from earshot.operators.balance import cluster_by
@@ -119,7 +119,7 @@ def enrich_plays(
     table = enriched_plays(feed.sparkSession, output_dir)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.append(add_platform_os(add_local_time(catalogs.enrich(stage(batch)))), number)
+        table.append(add_context(catalogs.enrich(stage(batch))), number)
 
     needed = feed.select(PLAY_ID, "ts", "conn_country", "platform", TRACK, EPISODE)
     return start_batches(each_play_once(needed), write_batch, table, trigger)

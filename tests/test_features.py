@@ -74,7 +74,15 @@ def test_sessions_and_repeats(either_way):
 
 
 def test_all_history_features_of_ordinary_listeners_share_one_shuffle(spark):
-    assert physical_plan(history.add_history_features(eight_plays(spark))).count("Exchange") == 1
+    described = history.add_history_features(add_local_time(eight_plays(spark)))
+    assert physical_plan(described).count("Exchange") == 1
+
+
+def test_the_plays_of_a_heavy_listener_are_shuffled_only_once_too(strained):
+    plays = frame(strained, [{"obs_id": n, USER: "radio", "ts": at(n)} for n in range(640)])
+    plan = physical_plan(history.add_history_features(add_local_time(plays)))
+    after_the_shuffle, _ = plan.split("Exchange shufflepartitionidpassthrough")
+    assert "Exchange" not in after_the_shuffle and after_the_shuffle.count("Sort [") == 3
 
 
 @pytest.mark.parametrize("time_of", [at, lambda _: at(0), lambda _: None])

@@ -1,17 +1,18 @@
 """Running aggregates must be exact, and balanced, however large one group is."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from earshot.operators.ordered import (
     OrderedGroups,
+    Repeats,
     count_before,
     group_sum,
     max_before,
-    min_after,
+    next_rising,
     scan_groups,
     sum_before,
     with_rank,
@@ -48,23 +49,50 @@ def test_measures_equal_a_plain_loop(either_way, hot_key, keys):
             before = [other[3] for other in members[:index] if other[3] is not None]
             after = [other[3] for other in members[index + 1 :] if other[3] is not None]
             total = sum(before) + (row[3] or 0) + sum(after)
-            extremes = max(before, default=None), min(after, default=None)
-            expected[row[0]] = (index, sum(before), *extremes, total, sum(range(index)))
+            largest = max(before, default=None)
+            filled = (n for n in range(index + 1, len(members)) if members[n][3] is not None)
+            second_step = sum(range(index)), next(filled, None)
+            expected[row[0]] = (index, sum(before), largest, total, *second_step)
 
     first = {
         "index": count_before(),
         "sum": sum_before("value"),
         "max": max_before("value"),
-        "min": min_after("value"),
         "total": group_sum("value"),
     }
-    second = {"sum_of_indexes": sum_before("index")}
+    second = {
+        "sum_of_indexes": sum_before("index"),
+        "next_filled": next_rising("IF(value IS NULL, NULL, index)"),
+    }
     table = local_frame(either_way, rows, SCHEMA)
     scanned = scan_groups(table, keys, ["time", "id"], first, second)
     assert scanned.columns == [*table.columns, *first, *second]
     assert by_key(scanned, "id", *first, *second) == expected
 
 
+@pytest.mark.parametrize(("hot_key", "keys"), [("hot", ["key"]), (None, ["key"]), ("hot", [])])
+def test_repeats_equal_a_plain_loop(either_way, hot_key, keys):
+    rows = skewed_rows(hot_key)
+    times, values, expected = Counter(), Counter(), {}
+    for number, key, time, value in sorted(rows):
+        group = key if keys else "all"
+        expected[number] = times[group, time], values[group, value]
+        times[group, time] += 1
+        values[group, value] += number
+
+    table = local_frame(either_way, rows, SCHEMA)
+    counted = scan_groups(table, keys, ["id"], times=Repeats("time"), ids=Repeats("value", "id"))
+    assert counted.columns == [*table.columns, "times", "ids"]
+    assert by_key(counted, "id", "times", "ids") == expected
+
+
+def test_looking_ahead_in_pieces_that_outgrow_the_window_buffer(spark):
+    table = spark.range(100_000).selectExpr("id", "IF(id % 30000 = 0, id, NULL) AS mark")
+    scanned = scan_groups(table, [], ["id"], {"next_mark": next_rising("mark")})
+    expected = "IF(id < 90000, (id DIV 30000 + 1) * 30000, NULL)"
+    assert scanned.where(f"next_mark <=> {expected}").count() == 100_000
+
+
 @pytest.mark.parametrize(("hot_key", "keys"), [("hot", ["key"]), (None, ["key"]), ("hot", [])])
 def test_a_hot_group_is_spread_over_the_tasks(strained, hot_key, keys):
     table = local_frame(strained, skewed_rows(hot_key), SCHEMA)
@@ -73,24 +101,23 @@ def test_a_hot_group_is_spread_over_the_tasks(strained, hot_key, keys):
 
 def test_only_large_groups_are_cut(strained):
     table = local_frame(strained, skewed_rows("hot"), SCHEMA)
-    (groups,) = OrderedGroups.plan(table, [["key"]], ["time", "id"])
-    assert [row.key for row in table.where(groups.is_cut()).select("key").distinct().collect()] == [
-        "hot"
-    ]
+    groups = OrderedGroups.of(table, ["key"], ["time", "id"])
+    assert set(by_key(table.where(groups.is_cut()), "id", "key").values()) == {"hot"}
 
 
 def test_any_cuts_give_the_same_result(strained):
     table = local_frame(strained, skewed_rows("hot"), SCHEMA)
-    (groups,) = OrderedGroups.plan(table, [["key"]], ["time", "id"])
-    results = [
-        by_key(replace(groups, cuts=cuts).scan(table, {"n": count_before()}), "id", "n")
+    groups = OrderedGroups.of(table, ["key"], ["time", "id"])
+    scans = [
+        replace(groups, cuts=cuts).scan({"n": count_before()}, alike=Repeats("value"))
         for cuts in ((), groups.cuts[:1], groups.cuts[::-1] * 2)
     ]
+    results = [by_key(scanned, "id", "n", "alike") for scanned in scans]
     assert results[0] == results[1] == results[2]
 
 
 def test_ordinary_groups_take_one_shuffle_and_no_join(spark):
     table = local_frame(spark, skewed_rows("hot"), SCHEMA)
-    steps = {"n": count_before()}, {"m": sum_before(F.col("n") * 2)}
+    steps = {"n": count_before()}, {"m": sum_before("n * 2")}
     plan = physical_plan(scan_groups(table, ["key"], ["id"], *steps))
     assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
