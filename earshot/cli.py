@@ -18,6 +18,8 @@ from earshot.sources.play_logs import LogFormat
 from earshot.sources.sinks import write_table
 from earshot.storage.progress import input_signature
 
+_FLAG_VALUES = {"null": None, "true": True, "false": False}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -33,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     space = replace(FULL_SEARCH, trials=options.trials, n_trees=tuple(options.trees))
     loading = Loading(
-        log_format=LogFormat(renames=dict(options.rename)),
+        log_format=_log_format(options),
         kinds=(
             replace(TRACKS, file_prefix=options.track_prefix),
             replace(EPISODES, file_prefix=options.episode_prefix),
@@ -48,8 +50,11 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    log_format = LogFormat(renames=dict(options.rename))
-    return report_from_files(spark, options.logs, options.output, log_format)
+    return report_from_files(spark, options.logs, options.output, _log_format(options))
+
+
+def _log_format(options: argparse.Namespace) -> LogFormat:
+    return LogFormat(renames=dict(options.rename), missing_flag=_FLAG_VALUES[options.missing_flag])
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,6 +82,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("HEADER", "COLUMN"),
         help="read the header name HEADER as the play column COLUMN; may be repeated",
     )
+    from_logs.add_argument(
+        "--missing-flag",
+        choices=_FLAG_VALUES,
+        default="null",
+        help="what an empty shuffle, offline or incognito_mode stands for",
+    )
 
     parser = argparse.ArgumentParser(prog="earshot")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -54,6 +54,16 @@ def add_gaps(plays: DataFrame) -> DataFrame:
     )
 
 
+def add_previous_play(plays: DataFrame, *columns: str) -> DataFrame:
+    """Add the struct `previous`, with these columns of the play before in the same session."""
+    before = max_before(f"struct(_time, {PLAY_ID}, ts, struct({', '.join(columns)}) AS play)")
+    scanned = scan_histories(plays, {"_before": before}).withColumn(
+        "_previous_ts", F.col("_before.ts")
+    )
+    is_first = f"{USER} IS NULL OR {_opens_session(SESSION_GAP_SECONDS)}"
+    return scanned.selectExpr(*plays.columns, f"IF({is_first}, NULL, _before.play) AS previous")
+
+
 def add_sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add `SESSION_COLUMNS`. Session ids count from 0 per listener, positions from 1."""
     return _scan_sessions(plays, gap_seconds, {})

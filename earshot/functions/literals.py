@@ -7,6 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def text_array(values: Iterable[str]) -> Column:
+def text_array(values: Iterable[str | None]) -> Column:
     """A constant list of texts. Unlike `lit`, it reaches the JVM in one call however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

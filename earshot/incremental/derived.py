@@ -136,8 +136,10 @@ class SequenceFeatures(DerivedTable):
         # A play that was merely sent again is both withdrawn and added, and so occurs twice.
         changed = withdrawn.union(added).groupBy(*self.log_columns).count().where("count = 1")
         histories = having_key_in(self.log.read(), changed.select(USER), spread_by=[PLAY_ID])
-        affected = histories.union(added.where(F.isnull(USER))).select(*self.log_columns)
+        affected = stage(histories.union(added.where(F.isnull(USER))).select(*self.log_columns))
         values = f"struct({', '.join(self.values)})"
-        stored = self.table.read().selectExpr(PLAY_ID, f"{values} AS stored")
-        compared = self.build(stage(affected)).join(stored, PLAY_ID, "left")
+        # With few affected plays, the semi-join keeps the other stored rows out of the shuffle.
+        of_affected = self.table.read().join(affected, PLAY_ID, "left_semi")
+        stored = of_affected.selectExpr(PLAY_ID, f"{values} AS stored")
+        compared = self.build(affected).join(stored, PLAY_ID, "left")
         return compared.where(f"NOT stored <=> {values}")

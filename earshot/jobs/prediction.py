@@ -29,6 +29,7 @@ from earshot.sources.play_logs import STANDARD_FORMAT, LogFormat, is_training_fi
 from earshot.sources.sinks import write_predictions
 from earshot.storage import files
 from earshot.storage.progress import Progress
+from earshot.storage.workspace import staging_scope
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +105,7 @@ def train_and_predict(
     progress = _progress(spark, output_dir, signature)
     features_dir, model_dir = f"{output_dir}/features", f"{output_dir}/model"
 
+    @staging_scope()
     def write_features() -> dict:
         steps = (
             lambda: Holdout.of(add_labels(plays)),

@@ -11,7 +11,7 @@ from earshot.schemas import ARTIST, FLAGS, OUTCOME, USER
 from earshot.session import run_together
 from earshot.sources import play_logs
 from earshot.sources.sinks import write_table
-from earshot.storage.workspace import stage
+from earshot.storage.workspace import stage, staging_scope
 
 _NONE = "''"
 
@@ -29,6 +29,7 @@ _FIGURES = {
 }
 
 
+@staging_scope()
 def report_from_files(
     spark: SparkSession,
     logs: DataFrame | str,

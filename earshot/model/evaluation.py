@@ -10,14 +10,16 @@ from earshot.model.classifier import FEATURES, SkipModel
 from earshot.operators.reshape import union_all
 from earshot.operators.roc import roc_auc
 from earshot.schemas import USER
-from earshot.storage.workspace import stage
+from earshot.storage.workspace import stage, staging_scope
 
 SMALLEST_PROBABILITY = 1e-15
+CALIBRATION_BINS = 10
 
 # How many trees one query plan evaluates when a model is followed tree by tree.
 TREES_PER_PASS = 25
 
 
+@staging_scope()
 def overall_auc(model: SkipModel, rows: DataFrame) -> float | None:
     """The model's AUC on labeled feature rows, None if they lack a class."""
     return roc_auc(model.score(rows), [], "pred_proba", "target").first().auc
@@ -34,6 +36,20 @@ def quality_by_split(model: SkipModel, labeled: DataFrame) -> DataFrame:
     return joined.select("split", "plays", "positives", "auc", "log_loss")
 
 
+def calibration(model: SkipModel, labeled: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per split and equal-width `bin` of the probability: its mean, and the rate that came true."""
+    number = F.least(F.floor(F.col("pred_proba") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        model.score(labeled)
+        .groupBy("split", number.alias("bin"))
+        .agg(
+            F.count("*").alias("plays"),
+            F.avg("pred_proba").alias("mean_proba"),
+            F.avg("target").alias("target_rate"),
+        )
+    )
+
+
 def quality_by_listener(model: SkipModel, train: DataFrame, valid: DataFrame) -> DataFrame:
     """Per listener of `valid`: how well the model ranks their plays, and its mean probability."""
     scored = stage(model.score(valid.where(F.isnotnull(USER))).select(USER, "target", "pred_proba"))

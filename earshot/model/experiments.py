@@ -1,5 +1,7 @@
-"""Experiments that refit the classifier: without a group of features, and at earlier dates."""
+"""Experiments that refit the classifier: with fewer or more features, and at earlier dates."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,11 +12,12 @@ from earshot.features.context import DAYPART_COUNTS
 from earshot.features.dictionary import CATALOG_CATEGORIES, code_column
 from earshot.features.history import REPEAT_COUNTS
 from earshot.features.holdout import TRAIN, VALID
+from earshot.features.skip_history import SKIP_HISTORY_FEATURES, add_skip_history
 from earshot.features.table import CATALOG_NUMBERS, SESSION_FEATURES
 from earshot.functions.clock import utc_date
 from earshot.model.classifier import Settings, fit
 from earshot.model.evaluation import overall_auc
-from earshot.model.inputs import Examples
+from earshot.model.inputs import Examples, ModelInputs
 from earshot.session import local_frame, run_together
 
 FEATURE_GROUPS = {
@@ -27,22 +30,41 @@ FEATURE_GROUPS = {
 BACKTEST_MONTHS = 3
 
 
-def ablation(examples: Examples, settings: Settings, at_once: int = 5) -> DataFrame:
+def ablation(examples: Examples, settings: Settings) -> DataFrame:
     """The validation AUC without each of the `FEATURE_GROUPS`, and what that loses."""
-    spark = examples.rows.sparkSession
-
-    def auc_without(dropped: tuple[str, ...]) -> float | None:
-        model = fit(examples.split(TRAIN), examples.inputs.without(dropped), settings)
-        return overall_auc(model, examples.split(VALID))
-
-    fits = [partial(auc_without, dropped) for dropped in FEATURE_GROUPS.values()]
-    aucs = dict(zip(FEATURE_GROUPS, run_together(spark, fits, at_once)))
+    variants = {name: examples.inputs.without(group) for name, group in FEATURE_GROUPS.items()}
+    aucs = _valid_aucs(examples, variants, settings)
     rows = [
         (group, len(FEATURE_GROUPS[group]), auc, None if auc is None else aucs["none"] - auc)
         for group, auc in aucs.items()
     ]
     schema = "dropped_group string, n_dropped int, valid_auc double, auc_loss double"
-    return local_frame(spark, rows, schema)
+    return local_frame(examples.rows.sparkSession, rows, schema)
+
+
+def skip_history_gain(examples: Examples, settings: Settings) -> DataFrame:
+    """The validation AUC without and with the `SKIP_HISTORY_FEATURES`, and what they gain.
+
+    The examples must have kept the listener, the time, the title and the artist.
+    """
+    inputs = examples.inputs.plus(SKIP_HISTORY_FEATURES)
+    extended = replace(examples, rows=add_skip_history(examples.rows), inputs=inputs).staged()
+    aucs = _valid_aucs(extended, {"none": examples.inputs, "skip_history": inputs}, settings)
+    rows = [(name, auc, None if auc is None else auc - aucs["none"]) for name, auc in aucs.items()]
+    schema = "added_group string, valid_auc double, auc_gain double"
+    return local_frame(examples.rows.sparkSession, rows, schema)
+
+
+def _valid_aucs(
+    examples: Examples, variants: Mapping[str, ModelInputs], settings: Settings
+) -> dict[str, float | None]:
+    """Fit one model for each choice of inputs, side by side and with equal settings."""
+
+    def judge(inputs: ModelInputs) -> float | None:
+        return overall_auc(fit(examples.split(TRAIN), inputs, settings), examples.split(VALID))
+
+    fits = [partial(judge, inputs) for inputs in variants.values()]
+    return dict(zip(variants, run_together(examples.rows.sparkSession, fits)))
 
 
 def backtest(

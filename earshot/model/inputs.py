@@ -39,6 +39,9 @@ class ModelInputs:
     def without(self, dropped: Iterable[str]) -> "ModelInputs":
         return replace(self, scalars=tuple(sorted(set(self.scalars) - set(dropped))))
 
+    def plus(self, added: Iterable[str]) -> "ModelInputs":
+        return replace(self, scalars=tuple(sorted({*self.scalars, *added})))
+
     def array(self) -> Column:
         scalars = ", ".join(f"coalesce(double({name}), {MISSING}D)" for name in self.scalars)
         return F.expr(f"concat(array({scalars}), CAST({ONE_HOT_FEATURE} AS array<double>))")

@@ -9,7 +9,7 @@ from earshot.features.history import add_history_features
 from earshot.features.holdout import TEST, TRAIN, add_split
 from earshot.features.table import Encoder
 from earshot.model.classifier import SkipModel
-from earshot.operators.lookup import Lookup, attach, having_key_in
+from earshot.operators.lookup import Lookup, attach, having_key_in, not_among
 from earshot.operators.reshape import union_all
 from earshot.schemas import ARTIST, PLAY_COLUMNS, PLAY_ID, TRACK, USER
 from earshot.storage.workspace import stage
@@ -37,10 +37,11 @@ def score_export(
     histories of listeners with a new play are shuffled.
     """
     spark = export.sparkSession
-    new = stage(export.select(*PLAY_COLUMNS).distinct().join(logged, PLAY_ID, "left_anti"))
+    new = not_among(stage(export.select(*PLAY_COLUMNS).distinct()), logged, PLAY_ID)
     histories = logged.select(PLAY_ID, "ts", USER, "conn_country", TRACK, ARTIST)
     earlier = having_key_in(histories, new.select(USER), spread_by=[PLAY_ID])
     together = add_context(stage(union_all([new.withColumn("is_new", F.lit(True)), earlier])))
     described = add_history_features(together).where("is_new")
-    encoded = Encoder.load(spark, model_folder).encode(described, catalogs, add_context(new))
+    encoder = Encoder.load(spark, model_folder)
+    encoded = encoder.encode(described, catalogs, together.where("is_new"))
     return SkipModel.load(spark, model_folder).score(add_labels(encoded))

@@ -1,10 +1,10 @@
-"""Describing how a number is distributed: histogram, density curve and exact summary."""
+"""Describing how a number is distributed: histogram, density, exact summary and drift."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.ordered import group_sum, scan_groups, sum_before
@@ -110,3 +110,51 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.expr(f"({at_index('(size - 1) DIV 2')} + {at_index('size DIV 2')}) / 2 AS median"),
         F.expr("max(x) AS maximum"),
     )
+
+
+def stability_index(
+    rows: DataFrame, keys: Sequence[str], value: str, sample: str, base: str, bins: int = 10
+) -> DataFrame:
+    """Per group, the population stability index `psi` of each `sample` against the sample `base`.
+
+    The bins are exact quantiles of the base: a value's bin follows from the share of the base that
+    lies below it. Null is a bin of its own. Every bin that any sample fills counts half a row more
+    in all samples, which keeps the index finite. `n` is the number of rows in the sample.
+    """
+    counts = stage(
+        rows.groupBy(*keys, value, sample).agg(
+            F.count("*").alias("n"), (F.col(sample) == base).alias("is_base")
+        )
+    )
+    # The base comes last among equal values, so all of them get the same bin.
+    in_base = f"IF(is_base AND {value} IS NOT NULL, n, 0)"
+    measures = {"below": sum_before(in_base), "size": group_sum(in_base)}
+    quantile = f"least({bins} * below DIV greatest(size, 1), {bins - 1})"
+    cells = (
+        scan_groups(counts, keys, [value, "is_base", sample], measures)
+        .groupBy(*keys, sample, F.expr(f"IF({value} IS NULL, -1, {quantile}) AS bin"))
+        .agg(F.sum("n").alias("n"))
+    )
+    histograms = cells.groupBy(*keys, sample).agg(
+        F.sum("n").alias("n"), F.expr("map_from_entries(collect_list(struct(bin, n))) AS counts")
+    )
+    # A group now has one row per sample.
+    group = Window.partitionBy(*keys)
+    own = F.struct("n", "counts")
+    compared = histograms.withColumns(
+        {
+            "filled": F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts")).over(group))),
+            "base": F.first(F.when(F.col(sample) == base, own), ignorenulls=True).over(group),
+        }
+    )
+
+    def share(histogram: Column, number: Column) -> Column:
+        count = F.zeroifnull(histogram["counts"][number])
+        return (count + 0.5) / (histogram["n"] + 0.5 * F.size("filled"))
+
+    def add_bin(total: Column, number: Column) -> Column:
+        found, expected = share(own, number), share(F.col("base"), number)
+        return total + (found - expected) * F.log(found / expected)
+
+    psi = F.aggregate(F.sort_array("filled"), F.lit(0.0), add_bin)
+    return compared.where(F.col(sample) != base).select(sample, *keys, "n", psi.alias("psi"))

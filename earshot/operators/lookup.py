@@ -74,3 +74,12 @@ def having_key_in(facts: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -
     """The facts that match a row of `keys` in all of its columns: a semi-join by `attach`."""
     wanted = Lookup.of(keys.distinct().withColumn("_wanted", F.lit(True)), *keys.columns)
     return attach(facts, wanted, spread_by=spread_by).where("_wanted").select(*facts.columns)
+
+
+def not_among(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The `new` rows whose unique `key` is not `stored`. Stage them first: they are read twice.
+
+    A plain anti-join shuffles every stored key. Looking from the stored side first lets Spark
+    broadcast the new keys instead, whenever they turn out to be few.
+    """
+    return new.join(stored.select(key).join(new, key, "left_semi"), key, "left_anti")

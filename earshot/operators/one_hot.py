@@ -48,14 +48,10 @@ class OneHot:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the 0/1 array `<column>_onehot`, which is all zeros for an unknown value."""
-        known = text_array(value for value in self.values if value is not None)
-        null_place = len(self.values) if None in self.values else 0
-        place = F.coalesce(F.array_position(known, F.col(self.column)), F.lit(null_place))
-        size = len(self.values)
-        entries = f"""IF(_place = 0, array_repeat(0, {size}),
-            concat(array_repeat(0, _place - 1), array(1), array_repeat(0, {size} - _place)))"""
-        placed = rows.withColumn("_place", place.cast("int"))
-        return placed.withColumn(self.array_name, F.expr(entries)).drop("_place")
+        vocabulary = text_array(self.values)
+        copies = F.array_repeat(self.column, len(self.values))
+        entries = F.transform(copies, lambda value, i: value.eqNullSafe(vocabulary[i]).cast("int"))
+        return rows.withColumn(self.array_name, entries)
 
     def to_columns(self, rows: DataFrame) -> DataFrame:
         """Replace the array by one named 0/1 column per value."""

@@ -185,8 +185,9 @@ class OrderedGroups:
         """
         columns = [repeat.column for repeat in repeats.values()]
         pairs = [f"{column}, {name}" for column, name in zip(columns, repeats)]
-        one_each = ", ".join(pair if pair == own else "NULL, NULL" for own in pairs for pair in pairs)
-        apart = f"stack({len(pairs)}, {one_each}) AS ({', '.join(pairs)})"
+        # Each row becomes one row per column, with that column's value and weight and no others.
+        one_each = [pair if pair == own else "NULL, NULL" for own in pairs for pair in pairs]
+        apart = f"stack({len(pairs)}, {', '.join(one_each)}) AS ({', '.join(pairs)})"
         weights = (
             large.selectExpr(*self._partition, apart)
             .groupBy(*self._partition, *columns)

@@ -1,9 +1,9 @@
 """Changing the shape of a table: nested to flat, and wide to long."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
@@ -18,6 +18,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), tables)
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a generator of one row.
+
+    The optimizer copies an ordinary expression into every filter that uses it, but not this one.
+    """
+    return F.explode(F.array(value))
+
+
 def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
     """The path of every field that is not a struct. Lists are not entered."""
     for field in schema:
@@ -27,6 +35,18 @@ def leaf_paths(schema: StructType) -> Iterator[tuple[str, ...]]:
             yield (field.name,)
 
 
+def only_fields(schema: StructType, flat_names: Collection[str], prefix: str = "") -> StructType:
+    """The part of a nested schema that `flatten` turns into the columns `flat_names`."""
+    kept = StructType()
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            if nested := only_fields(field.dataType, flat_names, f"{prefix}{field.name}_"):
+                kept.add(field.name, nested)
+        elif prefix + field.name in flat_names:
+            kept.add(field)
+    return kept
+
+
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """One column per nested field, named by its path: `album.type` becomes `album_type`."""
     return rows.selectExpr(

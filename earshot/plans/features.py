@@ -12,15 +12,16 @@ from earshot.features.dictionary import (
     category_values,
     code_column,
 )
-from earshot.features.enrichment import Catalogs
+from earshot.features.enrichment import BY_URI, Catalogs
 from earshot.features.holdout import add_split
+from earshot.features.skip_history import SKIP_HISTORY_FEATURES, add_skip_history
 from earshot.features.table import build_features, fit_operating_systems
 from earshot.model.inputs import Examples
 from earshot.reports import splits
 from earshot.schemas import PLAY_ID
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays
-from earshot.storage.workspace import new_folder
+from earshot.storage.workspace import new_folder, staging_scope
 
 ENRICHED_COLUMNS = (
     "track_file", "episode_file", "duration_ms", "explicit", "disc_number", "track_number",
@@ -36,6 +37,13 @@ def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.enrich(read_all_plays(spark, data_dir)).select(PLAY_ID, *ENRICHED_COLUMNS)
 
 
+def enrich_plays_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with the fields of the documents that bear its URI, so namesakes stay apart."""
+    stored = read_stored_catalogs(spark, data_dir, BY_URI.field)
+    catalogs = Catalogs.of(*stored, ENRICHED_COLUMNS, BY_URI)
+    return catalogs.enrich(read_all_plays(spark, data_dir)).select(PLAY_ID, *ENRICHED_COLUMNS)
+
+
 def local_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each play happened on the listener's own clock."""
     local = context.add_local_time(read_all_plays(spark, data_dir))
@@ -76,6 +84,12 @@ def repetition_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.select(PLAY_ID, *history.REPEAT_COUNTS)
 
 
+def skip_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each play, what its listener had skipped before, as far as the train split tells."""
+    assigned = add_split(context.add_labels(read_all_plays(spark, data_dir)))
+    return add_skip_history(assigned).select(PLAY_ID, *SKIP_HISTORY_FEATURES)
+
+
 def category_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -99,8 +113,9 @@ def encode_categories(
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and write the table with one model-ready row per play."""
     output_dir = output_dir or new_folder(spark, "features")
-    features = build_features(*_inputs(spark, data_dir), f"{output_dir}/encoder")
-    return features.write(f"{output_dir}/features")
+    with staging_scope():
+        features = build_features(*_inputs(spark, data_dir), f"{output_dir}/encoder")
+        return features.write(f"{output_dir}/features")
 
 
 def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,6 +140,11 @@ def feature_summary_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.feature_summary(splits.numeric_features(*_inputs(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature has moved from the train split, to tell when to refit."""
+    return splits.feature_drift(splits.numeric_features(*_inputs(spark, data_dir)))
+
+
 def roc_auc_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone tells skips from other plays."""
     return splits.feature_auc(splits.numeric_features(*_inputs(spark, data_dir)))

@@ -90,16 +90,16 @@ JOINED_CATALOGS = """
         ON t.name = p.master_metadata_track_name
     LEFT JOIN (FROM episode_docs QUALIFY file_name = min(file_name) OVER (PARTITION BY name)) e
         ON e.name = p.episode_name"""
-ENRICHED = f"""
-    SELECT obs_id, t.file_name AS track_file, e.file_name AS episode_file,
+_ENRICHED_COLUMNS = """
+        obs_id, t.file_name AS track_file, e.file_name AS episode_file,
         coalesce(t.duration_ms, e.duration_ms) AS duration_ms,
         coalesce(t.explicit, e.explicit) AS explicit,
         t.disc_number, t.track_number, t.popularity, t.is_local, t.album.name AS album_name,
         t.album.type AS album_type, t.album.album_type AS album_album_type,
         t.album.total_tracks AS album_total_tracks, t.album.release_date AS album_release_date,
         e.type, e.language, e.release_date_precision, e.is_playable, e."show".name AS show_name,
-        e."show".publisher AS show_publisher, e."show".media_type AS show_media_type
-    FROM {JOINED_CATALOGS}"""
+        e."show".publisher AS show_publisher, e."show".media_type AS show_media_type"""
+ENRICHED = f"SELECT {_ENRICHED_COLUMNS} FROM {JOINED_CATALOGS}"
 
 SPLITS = f"""
     SELECT obs_id, CASE
@@ -149,6 +149,28 @@ CATEGORY_DICTIONARY = over_all_plays(
     f"WITH described AS ({_DESCRIBED}) {dictionary('described', ALL_CATEGORIES)}"
 )
 
+ENRICH_PLAYS_BY_URI = over_all_plays(f"""
+    SELECT {_ENRICHED_COLUMNS} FROM plays p
+    LEFT JOIN (FROM track_docs QUALIFY file_name = min(file_name) OVER (PARTITION BY uri)) t
+        ON t.uri = p.track_uri
+    LEFT JOIN (FROM episode_docs QUALIFY file_name = min(file_name) OVER (PARTITION BY uri)) e
+        ON e.uri = p.episode_uri""")
+
+_EARLIER = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+SKIP_HISTORY_FEATURES = over_all_plays(f"""
+    SELECT obs_id,
+        if(username IS NULL, NULL, coalesce(sum(known) OVER earlier, 0))::BIGINT AS user_skips,
+        if(username IS NULL, NULL, avg(known) OVER earlier) AS user_skip_rate,
+        if(username IS NULL, NULL, coalesce(sum(known) OVER of_track, 0))::BIGINT
+            AS user_track_skips,
+        if(username IS NULL, NULL, coalesce(sum(known) OVER of_artist, 0))::BIGINT
+            AS user_artist_skips
+    FROM (SELECT *, if(split = 'train', target, NULL) AS known FROM ({SPLITS}))
+    JOIN plays USING (obs_id)
+    WINDOW earlier AS (PARTITION BY username {_EARLIER}),
+        of_track AS (PARTITION BY username, master_metadata_track_name {_EARLIER}),
+        of_artist AS (PARTITION BY username, master_metadata_album_artist_name {_EARLIER})""")
+
 USER_DAYPART_COUNTS = f"""
     SELECT username, unnest(['morning', 'noon', 'afternoon', 'night']) AS time_of_day,
         unnest([count_morning, count_noon, count_afternoon, count_night]) AS plays
@@ -192,6 +214,29 @@ FEATURE_SUMMARY_BY_SPLIT = f"""
         stddev_samp(x) AS stddev, min(x) AS minimum, median(x) AS median, max(x) AS maximum
     FROM ({_FEATURE_VALUES}) GROUP BY split, feature"""
 
+FEATURE_DRIFT = f"""
+    WITH ranked AS (
+        SELECT split, feature, x, (split = 'train' AND x IS NOT NULL)::INT AS in_train,
+            sum(in_train) OVER (PARTITION BY feature ORDER BY x)
+                - sum(in_train) OVER (PARTITION BY feature, x) AS below,
+            sum(in_train) OVER (PARTITION BY feature) AS size
+        FROM ({_FEATURE_VALUES})
+    ), cells AS (
+        SELECT split, feature, if(x IS NULL, -1, least(10 * below // greatest(size, 1), 9)) AS bin,
+            count(*) AS n
+        FROM ranked GROUP BY ALL
+    ), shares AS (
+        SELECT split, feature, bin, coalesce(n, 0) AS plays,
+            (plays + 0.5) / sum(plays + 0.5) OVER (PARTITION BY split, feature) AS share
+        FROM (SELECT DISTINCT split, feature FROM cells)
+        JOIN (SELECT DISTINCT feature, bin FROM cells) USING (feature)
+        LEFT JOIN cells USING (split, feature, bin)
+    )
+    SELECT s.split, feature, sum(s.plays)::BIGINT AS n,
+        sum((s.share - t.share) * ln(s.share / t.share)) AS psi
+    FROM shares s JOIN shares t USING (feature, bin)
+    WHERE s.split != 'train' AND t.split = 'train' GROUP BY ALL"""
+
 # The AUC as the Mann-Whitney statistic, from the mean ranks of tied values.
 ROC_AUC_BY_FEATURE = f"""
     SELECT split, feature, count(x) FILTER (target = 1) AS positives,

@@ -14,7 +14,7 @@ from earshot.model.classifier import QUICK_FIT, Settings, SkipModel, fit
 from earshot.model.inputs import Examples
 from earshot.model.search import QUICK_SEARCH, SearchSpace, search
 from earshot.model.segments import segment_listeners
-from earshot.schemas import PLAY_ID, USER
+from earshot.schemas import ARTIST, PLAY_ID, TRACK, USER
 from earshot.session import local_frame
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.sinks import write_predictions
@@ -104,6 +104,14 @@ def evaluate_skip_model(
     return evaluation.quality_by_split(model, examples.split(TRAIN, VALID))
 
 
+def model_calibration(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+) -> DataFrame:
+    """Whether the probabilities can be taken at face value: predicted against real skip rates."""
+    examples, model = _fitted(spark, data_dir, settings)
+    return evaluation.calibration(model, examples.split(TRAIN, VALID))
+
+
 def feature_importances(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
 ) -> DataFrame:
@@ -135,6 +143,14 @@ def feature_group_ablation(
     return experiments.ablation(_examples(spark, data_dir).staged(), settings)
 
 
+def skip_history_gain(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+) -> DataFrame:
+    """Whether the classifier would do better if it knew what each listener has skipped before."""
+    examples = _examples(spark, data_dir).staged(USER, "ts", TRACK, ARTIST)
+    return experiments.skip_history_gain(examples, settings)
+
+
 def rolling_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
 ) -> DataFrame:

@@ -33,6 +33,12 @@ def skip_rate_by_familiarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.skip_rate_by_familiarity(plays, counted=plays.source == "train")
 
 
+def skip_rate_by_previous_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skip rate of training plays by the previous outcome and whether the artist stayed."""
+    plays = read_all_plays(spark, data_dir)
+    return sessions.skip_rate_by_previous_play(plays, counted=plays.source == "train")
+
+
 def gap_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a short gap since the last play detects a skip, at every possible threshold."""
     return sessions.gap_roc_curve(read_all_plays(spark, data_dir))

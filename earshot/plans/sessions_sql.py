@@ -20,7 +20,7 @@ SESSION_GAP_SENSITIVITY = over_all_plays("""
         FROM plays WHERE username IS NOT NULL
         WINDOW history AS (PARTITION BY username ORDER BY ts NULLS LAST, obs_id)
     ), numbered AS (
-        SELECT gap_seconds, username, count(*) FILTER (gap > to_seconds(gap_seconds)) OVER (
+        SELECT gap_seconds, username, sum(if(gap > to_seconds(gap_seconds), 1, 0)) OVER (
             PARTITION BY gap_seconds, username ORDER BY place) AS number
         FROM (SELECT *, unnest((SELECT list(gap_seconds) FROM rules)) AS gap_seconds FROM gaps)
     )
@@ -55,6 +55,16 @@ SKIP_RATE_BY_FAMILIARITY = over_all_plays(f"""
         AND master_metadata_album_artist_name IS NOT NULL
     GROUP BY 1, 2""")
 
+SKIP_RATE_BY_PREVIOUS_PLAY = over_all_plays(f"""
+    SELECT previous_reason, coalesce(previous_artist = artist, false) AS same_artist, {SKIP_FIGURES}
+    FROM (
+        SELECT source, reason_end, master_metadata_album_artist_name AS artist,
+            lag(reason_end) OVER session AS previous_reason,
+            lag(artist) OVER session AS previous_artist
+        FROM {_IN_SESSIONS} WHERE username IS NOT NULL
+        WINDOW session AS (PARTITION BY username, session_id ORDER BY session_pos))
+    WHERE source = 'train' AND previous_reason IS NOT NULL GROUP BY 1, 2""")
+
 LABELED_GAPS = over_all_plays(f"""
     SELECT *, {TARGET} AS target FROM {_IN_SESSIONS} WHERE reason_end IS NOT NULL""")
 

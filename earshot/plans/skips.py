@@ -31,6 +31,11 @@ def top_artists_by_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return skip_rates.top_artists(read_training_plays(spark, data_dir))
 
 
+def top_artists_by_skip_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists who are most surely skipped: one skipped play does not top this list."""
+    return skip_rates.surely_skipped_artists(read_training_plays(spark, data_dir))
+
+
 def skip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skip rate in each UTC hour of the day."""
     return skip_rates.by_hour(read_training_plays(spark, data_dir))

@@ -22,6 +22,16 @@ TOP_ARTISTS_BY_SKIP_RATE = f"""
         skip_rate
     FROM ({SKIP_RATE_BY_ARTIST}) QUALIFY rank <= 10"""
 
+TOP_ARTISTS_BY_SKIP_CONFIDENCE = f"""
+    SELECT artist, row_number() OVER (ORDER BY lower_bound DESC, artist)::INT AS rank, plays, skips,
+        skip_rate, lower_bound
+    FROM (
+        SELECT *, pow(1.96, 2) / plays AS shrink, if(skips = 0, 0,
+            (skip_rate + shrink / 2 - sqrt(shrink * (skip_rate * (1 - skip_rate) + shrink / 4)))
+                / (1 + shrink)) AS lower_bound
+        FROM ({SKIP_RATE_BY_ARTIST}))
+    QUALIFY rank <= 10"""
+
 SKIP_RATE_BY_HOUR = f"""
     SELECT {_UTC_HOUR} AS hour, {SKIP_FIGURES} FROM train_plays WHERE ts IS NOT NULL GROUP BY 1"""
 

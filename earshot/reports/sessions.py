@@ -92,6 +92,16 @@ def skip_rate_by_familiarity(plays: DataFrame, counted: Column) -> DataFrame:
     )
 
 
+def skip_rate_by_previous_play(plays: DataFrame, counted: Column) -> DataFrame:
+    """By how the play before in the session ended, and whether it was by the same artist."""
+    marked = _with_listener(plays).withColumn("counted", counted)
+    return skip_rates(
+        history.add_previous_play(marked, OUTCOME, ARTIST).where("counted"),
+        F.expr(f"previous.{OUTCOME} AS previous_reason"),
+        F.expr(f"(previous.{ARTIST} = {ARTIST}) IS TRUE AS same_artist"),
+    )
+
+
 def labeled_gaps(plays: DataFrame) -> DataFrame:
     """The labeled plays with their `target` and their gap, which unlabeled plays help decide."""
     return history.add_gaps(plays).where(labels.is_labeled()).withColumn("target", labels.target())

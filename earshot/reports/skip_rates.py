@@ -21,6 +21,9 @@ TOP_PLATFORMS = 5
 HISTOGRAM_BINS = 20
 DENSITY_POINTS = 200
 
+# The normal quantile of a two-sided 95% interval.
+CONFIDENCE_Z = 1.96
+
 # The columns whose pairwise association is reported. Only the first has more than two values.
 ASSOCIATED_COLUMNS = ("platform", "offline", "incognito_mode", "shuffle", "skipped")
 ASSOCIATED_PAIRS = tuple(combinations(ASSOCIATED_COLUMNS, 2))
@@ -72,6 +75,19 @@ def top_artists(plays: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
     return ranked.select("artist", "rank", "plays", "skips", "skip_rate")
 
 
+def surely_skipped_artists(plays: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
+    """The `k` artists whose rate has the highest `lower_bound` in Wilson's (1927) 95% interval."""
+    pseudo_plays = CONFIDENCE_Z**2
+    spread = F.sqrt(F.expr("skips * (1 - skip_rate)") + pseudo_plays / 4)
+    fewest_skips = F.col("skips") + pseudo_plays / 2 - CONFIDENCE_Z * spread
+    bound = F.when(F.col("skips") == 0, 0.0).otherwise(
+        fewest_skips / (F.col("plays") + pseudo_plays)
+    )
+    bounded = by_artist(plays).withColumn("lower_bound", bound)
+    ranked = top_ranked(bounded, "lower_bound", "artist", k)
+    return ranked.select("artist", "rank", "plays", "skips", "skip_rate", "lower_bound")
+
+
 def by_hour(plays: DataFrame) -> DataFrame:
     """By hour of the day in UTC, not in the listener's local time."""
     return skip_rates(plays, utc_hour("ts").alias("hour"))

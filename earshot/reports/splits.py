@@ -10,7 +10,7 @@ from earshot.features.context import add_labels, add_local_time
 from earshot.features.enrichment import Catalogs
 from earshot.features.history import add_sequence_features
 from earshot.features.holdout import TEST, TRAIN, VALID, Holdout, add_split
-from earshot.operators.distribution import summarize
+from earshot.operators.distribution import stability_index, summarize
 from earshot.operators.roc import roc_auc
 from earshot.schemas import PLAY_ID, USER
 from earshot.session import local_frame, run_together
@@ -82,6 +82,14 @@ def feature_summary(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES)
     return summarize(_long_form(rows, features), ["split", "feature"], "value")
 
 
+def feature_drift(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """The stability index of each feature in the valid and test splits, against the train split.
+
+    By the usual rule of thumb a `psi` under 0.1 is stable, and one over 0.25 calls for a refit.
+    """
+    return stability_index(_long_form(rows, features), ["feature"], "value", "split", base=TRAIN)
+
+
 def feature_auc(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """The exact AUC of each feature as a score on its own, on both labeled splits."""
     keys = ["split", "feature"]

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from earshot import schemas
 from earshot.functions.parsing import STRICT_JSON, is_json_object
 from earshot.operators.balance import on_all_cores
-from earshot.operators.reshape import flatten
+from earshot.operators.reshape import evaluated_once, flatten, only_fields
 from earshot.session import run_together
 from earshot.sources.folders import read_whole_files
 from earshot.sources.sinks import write_table
@@ -80,14 +80,15 @@ def read_stored_documents(spark: SparkSession, data_dir: str, kind: Kind) -> Dat
     return spark.read.schema(kind.stored_schema).parquet(table_path(data_dir, f"{kind.name}_docs"))
 
 
-def read_stored_catalogs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The stored tracks and episodes as flat catalogs."""
-    return [flat_catalog(read_stored_documents(spark, data_dir, kind), kind) for kind in KINDS]
+def read_stored_catalogs(spark: SparkSession, data_dir: str, *also: str) -> list[DataFrame]:
+    """The stored tracks and episodes as flat catalogs, with `also` as in `flat_catalog`."""
+    stored = [read_stored_documents(spark, data_dir, kind) for kind in KINDS]
+    return [flat_catalog(documents, kind, *also) for documents, kind in zip(stored, KINDS)]
 
 
-def flat_catalog(documents: DataFrame, kind: Kind) -> DataFrame:
-    """Flatten nested documents, dropping ids, links, descriptions and images."""
-    return flatten(documents).select("file_name", "name", *kind.fields)
+def flat_catalog(documents: DataFrame, kind: Kind, *also: str) -> DataFrame:
+    """Flatten nested documents. Ids, links, descriptions and images go, unless named in `also`."""
+    return flatten(documents).select("file_name", "name", *kind.fields, *also)
 
 
 def parse_bodies(files: DataFrame, schema: StructType | str) -> DataFrame:
@@ -97,8 +98,7 @@ def parse_bodies(files: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def _with_readable(files: DataFrame) -> DataFrame:
-    # A generator keeps later filters from being pushed down, which would parse each body again.
-    return files.withColumn("readable", F.explode(F.array(is_json_object("body"))))
+    return files.withColumn("readable", evaluated_once(is_json_object("body")))
 
 
 def parse_documents(files: DataFrame, kind: Kind) -> DataFrame:
@@ -112,7 +112,8 @@ def load_catalog(
 ) -> DataFrame:
     """Write the flat table `<kind>_catalog`, and set the `unreadable_<kind>s` aside."""
     files = read_catalog_files(spark, source)
-    catalog = flat_catalog(parse_documents(files, kind), kind)
+    needed = replace(kind, document=only_fields(kind.document, ["name", *kind.fields]))
+    catalog = flat_catalog(parse_documents(files, needed), kind)
     unreadable = _with_readable(on_all_cores(files).where(kind.has_file())).where("NOT readable")
     writes = (
         lambda: write_table(catalog, f"{output_dir}/{kind.name}_catalog"),

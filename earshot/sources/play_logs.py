@@ -15,6 +15,7 @@ from earshot.functions import parsing
 from earshot.operators.balance import on_all_cores
 from earshot.operators.lookup import Lookup, attach
 from earshot.operators.ordered import number_across_blocks
+from earshot.operators.reshape import evaluated_once
 from earshot.schemas import (
     FLAGS,
     LOG_LINE,
@@ -27,7 +28,7 @@ from earshot.session import run_together
 from earshot.sources.folders import file_name
 from earshot.sources.sinks import write_table
 from earshot.sources.stored import conform
-from earshot.storage.workspace import stage
+from earshot.storage.workspace import stage, staging_scope
 
 TRAINING_FILE_PREFIX = "train_data"
 
@@ -57,10 +58,18 @@ _FAULTS = {
 
 @dataclass(frozen=True)
 class LogFormat:
-    """How an exporter writes its logs. `renames` maps its header names to play columns."""
+    """How an exporter writes its logs.
+
+    `renames` maps its header names to play columns. `missing_flag` is what a flag without a value
+    means, if it means anything.
+    """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
     renames: Mapping[str, str] = field(default_factory=dict)
+    missing_flag: bool | None = None
+
+    def fill_flags(self, plays: DataFrame) -> DataFrame:
+        return plays if self.missing_flag is None else plays.fillna(self.missing_flag, list(FLAGS))
 
 
 STANDARD_FORMAT = LogFormat()
@@ -123,12 +132,14 @@ def check_lines(
     judged = attach(checked, Lookup.of(repeated_ids, *identity), spread_by=_LINE_KEY).withColumn(
         "reason", F.expr(f"coalesce(reason, {duplicate})")
     )
+    accepted = judged.where("reason IS NULL").select(*PLAY_COLUMNS, *_LINE_KEY)
     return CheckedLog(
-        plays=judged.where("reason IS NULL").select(*PLAY_COLUMNS, *_LINE_KEY),
+        plays=log_format.fill_flags(accepted),
         rejected=judged.where("reason IS NOT NULL").select(*_LINE_KEY, "reason", "line"),
     )
 
 
+@staging_scope()
 def load_logs(
     spark: SparkSession,
     source: DataFrame | str,
@@ -150,7 +161,8 @@ def tolerant_plays(lines: DataFrame, log_format: LogFormat = STANDARD_FORMAT) ->
     Absent columns and unreadable values are null, and repeated lines all count.
     """
     usable = f"NOT ({_FAULTS['field_count']} OR {_FAULTS['bad_id']})"
-    return _typed_lines(lines, log_format).where(usable).select(*PLAY_COLUMNS)
+    plays = _typed_lines(lines, log_format).where(usable).select(*PLAY_COLUMNS)
+    return log_format.fill_flags(plays)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -204,26 +216,21 @@ def _layouts(lines: DataFrame, log_format: LogFormat) -> Lookup:
 
 
 def _typed_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
-    """The non-empty lines after the headers, with each play column typed and as `raw_` text."""
+    """The non-empty lines after the headers, with the play columns and their `raw_` texts."""
     laid_out = attach(on_all_cores(lines), _layouts(lines, log_format), spread_by=_LINE_KEY)
-    # Passing the fields through a generator keeps later filters from splitting the line again.
-    split = laid_out.where("line != '' AND line_no > header_no").withColumn(
-        "fields", F.explode(F.array(parsing.split_fields(F.col("line"))))
-    )
-    raw_names = [f"raw_{name}" for name in PLAY_COLUMNS]
-    raw = split.selectExpr(
-        *LOG_LINE.names,
-        "header_complete",
-        "n_columns",
-        "size(fields) AS n_fields",
-        *[f"get(fields, indexes[{index}]) AS {name}" for index, name in enumerate(raw_names)],
-    )
     tokens = [F.lit(token) for token in log_format.null_tokens]
-    text = {name: F.col(name) for name in raw_names}
-    nulled = raw.withColumns({name: F.when(~c.isin(tokens), c) for name, c in text.items()})
-    return nulled.withColumns(
-        {
-            name: _PARSERS[name](value) if name in _PARSERS else value
-            for name, value in zip(PLAY_COLUMNS, text.values())
-        }
+
+    def text_at(index: Column) -> Column:
+        text = F.get("fields", index)
+        return F.when(~text.isin(tokens), text)
+
+    # With one loop for all columns, the generated code stays small enough for the JVM to compile.
+    split = (
+        laid_out.where("line != '' AND line_no > header_no")
+        .withColumn("fields", evaluated_once(parsing.split_fields(F.col("line"))))
+        .withColumn("n_fields", F.size("fields"))
+        .withColumn("texts", evaluated_once(F.transform("indexes", text_at)))
     )
+    texts = {name: F.get("texts", index) for index, name in enumerate(PLAY_COLUMNS)}
+    typed = texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()}
+    return split.withColumns(typed | {f"raw_{name}": texts[name] for name in _PARSERS})

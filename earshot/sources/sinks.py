@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.ordered import number_across_blocks
 from earshot.schemas import PLAY_ID, USER
-from earshot.storage.workspace import stage
+from earshot.storage.workspace import stage, staging_scope
 
 PREDICTION_SCHEMA = f"{PLAY_ID} bigint, pred_proba double"
 
@@ -18,6 +18,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@staging_scope()
 def write_predictions(scored: DataFrame, path: str) -> DataFrame:
     """Write `obs_id,pred_proba` as CSV files with headers, in id order from file to file."""
     # A global sort reads its input twice, and scoring is costly.

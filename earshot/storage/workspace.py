@@ -8,7 +8,7 @@ true size.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -18,7 +18,7 @@ from earshot.storage.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,12 +48,12 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "staged")
     rows.write.parquet(path)
-    scope = _staged_in_scope.get()
+    file_system, location = hadoop_path(spark, path)
+    scope = _scope.get()
     if scope is None:
-        file_system, location = hadoop_path(spark, path)
         file_system.deleteOnExit(location)
     else:
-        scope.append(path)
+        scope.callback(file_system.delete, location, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -66,14 +66,11 @@ def stage_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, di
 
 
 @contextmanager
-def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that `stage` makes inside the block, so that long runs do not pile up."""
-    staged: list[str] = []
-    token = _staged_in_scope.set(staged)
-    try:
+def staging_scope() -> Iterator[None]:
+    """Remove the tables that `stage` makes inside a block, or inside a decorated function.
+
+    Steps that write their result use this, so that intermediate tables do not pile up.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _staged_in_scope.reset(token)
-        for path in staged:
-            file_system, location = hadoop_path(spark, path)
-            file_system.delete(location, True)

@@ -1,6 +1,7 @@
 """Feeding a stored table to a streaming job, to fill its tables from history or to rehearse it."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,18 @@ DELIVERIES = 3
 
 
 def in_order_of(rows: DataFrame, column: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """Divide rows into equal ranges of an id or time column that is never null."""
-    place = F.col(column).cast("double")
-    low, high = rows.agg(F.min(place), F.max(place)).first()
+    """Divide rows into equal ranges of an id or time column that is never null.
+
+    The ranges reach the scan, so a table that is stored in about this order is read about once.
+    """
+    place = F.col(column)
+    low, high = rows.agg(F.min(place).cast("double"), F.max(place).cast("double")).first()
     if low == high:
         return [rows]
-    number = F.least(F.floor((place - low) / (high - low) * deliveries), F.lit(deliveries - 1))
-    return [rows.where(number == delivery) for delivery in range(deliveries)]
+    limits = [low + (high - low) * number / deliveries for number in range(1, deliveries)]
+    reached = [place >= F.lit(limit).cast(rows.schema[column].dataType) for limit in limits]
+    ranges = pairwise([F.lit(True), *reached, F.lit(False)])
+    return [rows.where(start & ~end) for start, end in ranges]
 
 
 def in_whole_files(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:

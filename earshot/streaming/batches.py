@@ -51,7 +51,7 @@ def start_batches(
             # The rows are stored, but the stream's own state is only saved if they are read.
             rows.write.format("noop").mode("append").save()
             return
-        with staging_scope(rows.sparkSession):
+        with staging_scope():
             write_batch(rows, number)
 
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)

@@ -22,7 +22,7 @@ from earshot.features.history import (
 from earshot.features.table import Encoder
 from earshot.functions.clock import MICROS_PER_SECOND
 from earshot.model.classifier import SkipModel
-from earshot.operators.lookup import having_key_in
+from earshot.operators.lookup import having_key_in, not_among
 from earshot.operators.ordered import scan_groups
 from earshot.operators.reshape import union_all
 from earshot.reports.skip_rates import skip_counts, summed_counts
@@ -158,10 +158,8 @@ class ArrivalScorer:
 
         def write_batch(batch: DataFrame, number: int) -> None:
             arrived = stage(batch)
-            # Going from the log to the batch lets a small batch be broadcast past a large log.
-            resent = self.logged.select(PLAY_ID).join(arrived, PLAY_ID, "left_semi")
             earlier = latest.read(number).join(arrived.select(USER).distinct(), USER, "left_semi")
-            together = stage(union_all([arrived.join(resent, PLAY_ID, "left_anti"), earlier]))
+            together = stage(union_all([not_among(arrived, self.logged, PLAY_ID), earlier]))
             latest.merge(_latest_times(together), number + 1)
             new = add_context(add_gaps(together).dropna(subset=PLAY_ID))
             encoded = self.encoder.encode(new, self.catalogs, source=add_context(arrived))

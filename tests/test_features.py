@@ -10,6 +10,7 @@ from earshot.features.context import add_labels, add_local_time
 from earshot.features.dictionary import CategoryDictionary, category_values
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import Holdout
+from earshot.features.skip_history import SKIP_HISTORY_FEATURES, add_skip_history
 from earshot.features.table import ONE_HOT_FEATURE, SCALAR_FEATURES, build_features
 from earshot.operators.one_hot import OneHot
 from earshot.plans import features, features_sql
@@ -73,6 +74,22 @@ def test_sessions_and_repeats(either_way):
     }
 
 
+def test_skip_history_sees_neither_a_plays_own_outcome_nor_a_held_out_one(either_way):
+    plays = eight_plays(either_way).selectExpr(
+        "*", "IF(obs_id IN (4, 6), 'valid', 'train') AS split", "int(obs_id != 2) AS target"
+    )
+    assert by_key(add_skip_history(plays), "obs_id", *SKIP_HISTORY_FEATURES) == {
+        1: (0, None, 0, 0),
+        2: (1, 1, 0, 1),
+        3: (1, 1 / 2, 1, 1),
+        4: (2, 2 / 3, 0, 0),
+        5: (2, 2 / 3, 0, 0),
+        6: (1, 1, 1, 1),
+        7: (1, 1, 0, 1),
+        8: (0, None, 0, 0),
+    }
+
+
 def test_all_history_features_of_ordinary_listeners_share_one_shuffle(spark):
     described = history.add_history_features(add_local_time(eight_plays(spark)))
     assert physical_plan(described).count("Exchange") == 1
@@ -122,6 +139,17 @@ def test_codes_follow_first_appearance_and_survive_an_extension(spark, tmp_path)
     assert saved.table.read().count() == 4
 
 
+def test_catalog_columns_with_many_values_are_coded_too(either_way, tmp_path):
+    documents = [(str(n), f"Ep {n}", f"language {n // 2}") for n in range(200)]
+    episodes = local_frame(either_way, documents, "file_name string, name string, language string")
+    catalogs = Catalogs.of(episodes.drop("language").limit(0), episodes, ["language"])
+    plays = frame(either_way, [{"obs_id": n, EPISODE: f"Ep {n}"} for n in range(201)])
+    dictionary = CategoryDictionary(either_way, str(tmp_path))
+    dictionary.fit(category_values(plays, ["language"], catalogs))
+    coded = dictionary.codes().encode(plays, ["language"], catalogs)
+    assert by_key(coded, "obs_id", "int_language") == {n: n // 2 + 1 for n in range(200)} | {200: 0}
+
+
 def test_one_hot_tells_null_from_the_text_nan_and_gives_unknown_values_zeros(spark):
     def systems(*values):
         return local_frame(spark, [[value] for value in values], "os string")

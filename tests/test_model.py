@@ -15,7 +15,7 @@ from earshot.model.classifier import QUICK_FIT, SkipModel, fit
 from earshot.model.inputs import Examples
 from earshot.model.search import FULL_SEARCH
 from earshot.plans import models
-from earshot.schemas import USER
+from earshot.schemas import ARTIST, TRACK, USER
 from earshot.session import local_frame
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays
@@ -27,7 +27,8 @@ GOOD_AUC = 0.65
 @pytest.fixture(scope="module")
 def examples(spark, sample_dir, tmp_path_factory):
     plays, catalogs = read_all_plays(spark, sample_dir), read_stored_catalogs(spark, sample_dir)
-    return Examples.build(plays, *catalogs, tmp_path_factory.mktemp("encoder")).staged(USER, "ts")
+    built = Examples.build(plays, *catalogs, tmp_path_factory.mktemp("encoder"))
+    return built.staged(USER, "ts", TRACK, ARTIST)
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,17 @@ def test_quality_by_split(examples, model, scored):
         assert auc_of(plays) > GOOD_AUC and loss < math.log(2)
 
 
+def test_calibration(examples, model, scored):
+    bins = defaultdict(list)
+    for play in scored["valid"]:
+        bins[min(int(play["pred_proba"] * 10), 9)].append((play["pred_proba"], play["target"]))
+    table = evaluation.calibration(model, examples.split("valid"))
+    found = by_key(table, "bin", "plays", "mean_proba", "target_rate")
+    assert found.keys() == bins.keys() and len(bins) > 3
+    for number, plays in bins.items():
+        assert found[number] == pytest.approx((len(plays), *np.mean(plays, axis=0)))
+
+
 def test_quality_by_listener(examples, model, scored):
     listeners = defaultdict(list)
     for play in scored["valid"]:
@@ -107,6 +119,14 @@ def test_ablation_finds_the_session_features_most_valuable(examples, scored):
     assert max(losses, key=losses.get) == "session" and losses["none"] == 0
 
 
+def test_the_gain_from_skip_history_is_measured_against_the_plain_model(examples, scored):
+    table = experiments.skip_history_gain(examples, QUICK_FIT)
+    found = by_key(table, "added_group", "valid_auc", "auc_gain")
+    plain, (extended, gain) = auc_of(scored["valid"]), found["skip_history"]
+    assert found["none"] == pytest.approx((plain, 0))
+    assert extended > GOOD_AUC and gain != 0 and gain == pytest.approx(extended - plain)
+
+
 def test_the_backtest_trains_only_on_earlier_months(examples, scored):
     months = [p["ts"].date().replace(day=1) for ps in scored.values() for p in ps if p["ts"]]
     backtest = experiments.backtest(examples, QUICK_FIT)

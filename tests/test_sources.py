@@ -40,14 +40,18 @@ def test_compressed_logs_with_a_byte_order_mark_and_windows_line_ends(spark, tmp
     assert by_key(lines, "line_no", "line") == {1: "a", 2: "", 3: "b"}
 
 
-def test_another_exporters_column_names_and_null_tokens(spark):
+def test_another_exporters_column_names_null_tokens_and_missing_flags(spark):
     header = [{"track_uri": "their_uri"}.get(name, name) for name in PLAY_COLUMNS]
-    values = {"obs_id": "1", "their_uri": "track:1", "username": "None"}
+    values = {"obs_id": "1", "their_uri": "track:1", "username": "None", "offline": "false"}
     texts = ["\t".join(header), "\t".join(values.get(name, "-") for name in header)]
     rows = [{"file_name": "f", "line_no": n, "line": text} for n, text in enumerate(texts, start=7)]
     log_format = play_logs.LogFormat(null_tokens=("-",), renames={"their_uri": "track_uri"})
     plays = play_logs.check_lines(frame(spark, rows, LOG_LINE), log_format).plays
     assert by_key(plays, "obs_id", "track_uri", "username", "ts") == {1: ("track:1", "None", None)}
+    assert by_key(plays, "obs_id", "shuffle", "offline") == {1: (None, False)}
+    filling = replace(log_format, missing_flag=True)
+    filled = play_logs.tolerant_plays(frame(spark, rows, LOG_LINE), filling)
+    assert by_key(filled, "obs_id", "shuffle", "offline") == {1: (True, False)}
 
 
 def test_a_folder_of_documents_is_read_whole_with_its_empty_files(spark, raw_dir):

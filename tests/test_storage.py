@@ -102,7 +102,7 @@ def test_staged_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(
         return Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
 
     outer = staged_file()
-    with staging_scope(spark):
+    with staging_scope():
         inner = staged_file()
         assert inner.exists() and inner.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
     assert outer.exists() and not inner.exists()
