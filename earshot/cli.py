@@ -1,4 +1,4 @@
-"""The command line: `earshot predict`, `earshot report`, `earshot query` and `earshot list`."""
+"""The command line: `earshot` followed by `predict`, `score`, `report`, `query` or `list`."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs.prediction import Loading, predict_from_files
 from earshot.jobs.report import report_from_files
+from earshot.jobs.scoring import score_files
 from earshot.model.search import FULL_SEARCH
 from earshot.plans.registry import named_queries
 from earshot.session import build_session
@@ -49,6 +50,10 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return score_files(spark, options.logs, options.trained, options.output, _log_format(options))
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return report_from_files(spark, options.logs, options.output, _log_format(options))
 
@@ -115,6 +120,12 @@ def _parser() -> argparse.ArgumentParser:
         "--max-catalog-files", type=int, default=0, help="catalog files to use; 0 means all"
     )
 
+    score = commands.add_parser(
+        "score", parents=[from_logs], help="predict the new plays of later logs with a saved model"
+    )
+    score.set_defaults(run=_score)
+    score.add_argument("--trained", required=True, help="output folder of `earshot predict`")
+
     report = commands.add_parser(
         "report", parents=[from_logs], help="write the tables of the skip report"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from earshot.features.context import add_local_time
 from earshot.features.enrichment import Catalogs
 from earshot.functions.literals import text_array
-from earshot.operators.lookup import Lookup, attach, row_bytes
+from earshot.operators.lookup import Lookup, attach, attach_related, row_bytes
 from earshot.operators.ordered import with_rank
 from earshot.operators.reshape import text_values, union_all
 from earshot.schemas import ALBUM, ARTIST, EPISODE, PLAY_CATEGORIES, PLAY_ID, SHOW, TRACK
@@ -63,7 +63,7 @@ def category_values(
 
     by_content = reduced(plays, [TRACK, EPISODE, *content])
     if from_catalog:
-        by_content = catalogs.enrich(by_content, spread_by=["first_obs_id"])
+        by_content = catalogs.enrich_totals(by_content, spread_by=["first_obs_id"])
     by_context = reduced(add_local_time(plays) if "time_of_day" in context else plays, context)
     parts = [(by_content, [*content, *from_catalog]), (by_context, context)]
     long = [text_values(rows, names, ["first_obs_id", "plays"]) for rows, names in parts if names]
@@ -128,17 +128,22 @@ class CategoryCodes:
         catalogs: Catalogs | None = None,
         source: DataFrame | None = None,
     ) -> DataFrame:
-        """Add `int_<column>` for each column, with `source` as in `attach`.
+        """Add `int_<column>` for each column, with `source` as in `attach_related`.
 
-        If `catalogs` are given the plays are enriched on the way. Catalog columns are coded once
-        per document, before the join, so only their codes reach the plays.
+        However large the dictionary, the plays are shuffled at most twice: once by who played
+        where, and once by what was played. If `catalogs` are given the plays are enriched on the
+        way. Catalog columns are coded once per document, so only their codes reach the plays.
         """
+        source = plays if source is None else source
         own = [name for name in columns if name not in CATALOG_CATEGORIES]
+        content = self._lookups([name for name in own if name in _CONTENT_CATEGORIES])
+        context = self._lookups([name for name in own if name not in _CONTENT_CATEGORIES])
+        joined = attach_related(plays, *context, spread_by=[PLAY_ID], source=source)
         if catalogs is None:
-            joined = attach(plays, *self._lookups(own), spread_by=[PLAY_ID], source=source)
+            joined = attach_related(joined, *content, spread_by=[PLAY_ID], source=source)
         else:
             coded = Catalogs(self._coded(catalogs.tracks), self._coded(catalogs.episodes))
-            joined = coded.enrich(plays, *self._lookups(own), source=source)
+            joined = coded.enrich(joined, *content, source=source)
         return joined.withColumns(self._expressions(own)).fillna(0, list(map(code_column, columns)))
 
     def _coded(self, catalog: Lookup) -> Lookup:

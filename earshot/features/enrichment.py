@@ -4,14 +4,14 @@ Neither is unique, so each catalog is first reduced to one document per value: t
 lowest file name. No play is lost or doubled, and null matches nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.lookup import Lookup, attach
+from earshot.operators.lookup import Lookup, attach, attach_related
 from earshot.operators.selection import first_per_key
 from earshot.schemas import EPISODE, PLAY_ID, TRACK
 from earshot.session import run_together
@@ -64,20 +64,23 @@ class Catalogs:
         return cls(*run_together(tracks.sparkSession, both))
 
     def enrich(
-        self,
-        plays: DataFrame,
-        *along: Lookup,
-        spread_by: Sequence[str] = (PLAY_ID,),
-        source: DataFrame | None = None,
+        self, plays: DataFrame, *along: Lookup, source: DataFrame | None = None
     ) -> DataFrame:
         """Add the catalog columns. One that both have takes the track's value, else the episode's.
 
-        Lookups passed `along` are attached in the same step, sharing any shuffle by title.
-        `spread_by` and `source` are those of `attach`.
+        Other lookups by what was played may be passed `along`; the plays are shuffled at most once
+        for all of them. `source` is that of `attach_related`.
         """
+        join = partial(attach_related, plays, *along, spread_by=[PLAY_ID], source=source)
+        return self._join(join)
+
+    def enrich_totals(self, totals: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """`enrich` for plays that have already been aggregated by what was played."""
+        return self._join(partial(attach, totals, spread_by=spread_by))
+
+    def _join(self, join: Callable[[Lookup, Lookup], DataFrame]) -> DataFrame:
         of_tracks, of_episodes = self.tracks.rows.columns, self.episodes.rows.columns
         fallbacks = {name: f"{name}_episode" for name in of_episodes if name in of_tracks}
         episodes = replace(self.episodes, rows=self.episodes.rows.withColumnsRenamed(fallbacks))
-        joined = attach(plays, episodes, *along, self.tracks, spread_by=spread_by, source=source)
         merged = {name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()}
-        return joined.withColumns(merged).drop(*fallbacks.values())
+        return join(episodes, self.tracks).withColumns(merged).drop(*fallbacks.values())

@@ -63,7 +63,5 @@ def merged_rows(table: KeyedTable, since: int, compared: Sequence[str]) -> DataF
 
 def all_rows_with_change(table: KeyedTable, since: int, compared: Sequence[str]) -> DataFrame:
     """`merged_rows` and, as `kept`, all others of a table from which nothing is ever removed."""
-    _, after = table.changes_since(since)
-    untouched = table.read(since).join(after, list(table.keys), "left_anti")
-    kept = untouched.withColumn("change", F.lit("kept"))
+    kept = table.unchanged_since(since).withColumn("change", F.lit("kept"))
     return merged_rows(table, since, compared).unionByName(kept)

@@ -1 +1 @@
-"""The end-to-end batch jobs: skip prediction and the skip report."""
+"""The end-to-end batch jobs: skip prediction, scoring later logs, and the skip report."""

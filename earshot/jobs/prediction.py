@@ -71,7 +71,7 @@ def predict_from_files(
     loaded_dir = f"{output_dir}/loaded"
     progress = _progress(spark, output_dir, signature).depending_on(loading)
     row_counts = progress.once("load", partial(_load, spark, logs, catalog, loaded_dir, loading))
-    plays, tracks, episodes = (spark.read.parquet(f"{loaded_dir}/{name}") for name in _LOADED)
+    plays, tracks, episodes = read_loaded(spark, output_dir)
     if loading.sample_fraction != 1:
         training, others = plays.where(is_training_file()), plays.where(~is_training_file())
         drawn = sample_fraction(training, PLAY_ID, loading.sample_fraction, loading.seed)
@@ -148,6 +148,11 @@ def train_and_predict(
     return predictions
 
 
+def read_loaded(spark: SparkSession, output_dir: str) -> list[DataFrame]:
+    """The typed plays, tracks and episodes that `predict_from_files` has left."""
+    return [spark.read.parquet(f"{output_dir}/loaded/{name}") for name in _LOADED]
+
+
 def _load(
     spark: SparkSession,
     logs: DataFrame | str,

@@ -44,7 +44,9 @@ class ModelInputs:
 
     def array(self) -> Column:
         scalars = ", ".join(f"coalesce(double({name}), {MISSING}D)" for name in self.scalars)
-        return F.expr(f"concat(array({scalars}), CAST({ONE_HOT_FEATURE} AS array<double>))")
+        # Unlike a cast, `transform` keeps this wide expression out of its stage's generated loop,
+        # which would otherwise grow too large for the JVM to compile.
+        return F.expr(f"concat(array({scalars}), transform({ONE_HOT_FEATURE}, hot -> double(hot)))")
 
     def vector(self) -> Column:
         return array_to_vector(self.array())

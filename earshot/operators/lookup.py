@@ -1,14 +1,15 @@
 """Many-to-one left joins that broadcast only what has been measured and salt hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, DataType, StringType, StructType
 
 from earshot.operators.balance import SALT, Salting
-from earshot.storage.workspace import stage_and_measure
+from earshot.operators.reshape import quoted
+from earshot.storage.workspace import stage, stage_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.earshot.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
@@ -16,13 +17,19 @@ DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes in a hash table, whatever its size on disk."""
-    sizes = [f"{16 + 8 * len(rows.columns)}L"]
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"4 * zeroifnull(octet_length(CAST(`{field.name}` AS STRING)))")
-    return F.expr(" + ".join(sizes))
+
+    def parts(column: str, kind: DataType) -> Iterator[str]:
+        yield "8"
+        if isinstance(kind, StructType):
+            for field in kind:
+                yield from parts(f"{column}.{quoted(field.name)}", field.dataType)
+        elif isinstance(kind, StringType):
+            yield f"zeroifnull(octet_length({column}))"
+        elif not isinstance(kind, AtomicType):
+            yield f"4L * zeroifnull(octet_length(CAST({column} AS STRING)))"
+
+    sizes = [size for field in rows.schema for size in parts(quoted(field.name), field.dataType)]
+    return F.expr(" + ".join(["16L", *sizes]))
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,32 @@ def attach(
     return joined
 
 
+def attach_related(
+    facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
+    """`attach` for lookups whose keys go together, such as a title, its artist and its album.
+
+    Such keys form far fewer combinations than there are facts. The large lookups are joined to
+    these combinations first, so the facts are shuffled once instead of once per key. A `source`
+    must hold every combination that the facts have.
+    """
+    large = [lookup for lookup in lookups if not lookup.fits_broadcast()]
+    if len({lookup.keys for lookup in large}) < 2:
+        return attach(facts, *lookups, spread_by=spread_by, source=source)
+    keys = list(dict.fromkeys(key for lookup in large for key in lookup.keys))
+    source = facts if source is None else source
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        # Within a struct null equals null, so a fact that lacks some of the keys still matches.
+        return rows.withColumn("_keys", F.struct(*keys))
+
+    combinations = attach(stage(source.select(*keys).distinct()), *large, spread_by=keys)
+    combined = Lookup.of(keyed(combinations).drop(*keys), "_keys")
+    small = [lookup for lookup in lookups if lookup.fits_broadcast()]
+    joined = attach(keyed(facts), combined, *small, spread_by=spread_by, source=keyed(source))
+    return joined.drop("_keys")
+
+
 def having_key_in(facts: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The facts that match a row of `keys` in all of its columns: a semi-join by `attach`."""
     wanted = Lookup.of(keys.distinct().withColumn("_wanted", F.lit(True)), *keys.columns)

@@ -146,7 +146,7 @@ def by_catalog_traits(plays: DataFrame, tracks: DataFrame, episodes: DataFrame)
         F.expr(f"coalesce(string({bucket}), 'unknown') AS {trait}")
         for trait, bucket in _TRAIT_BUCKETS.items()
     ]
-    described = catalogs.enrich(by_title, spread_by=[TRACK, EPISODE])
+    described = catalogs.enrich_totals(by_title, spread_by=[TRACK, EPISODE])
     long = described.unpivot(["plays", "skips"], buckets, "trait", "bucket")
     return with_skip_rate(long.groupBy("trait", "bucket").agg(*summed_counts()))
 

@@ -24,6 +24,10 @@ def build_session(
         .config("spark.ui.showConsoleProgress", "false")
         # Recording the Python call site of each column expression slows down building wide plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The JVM only interprets methods above this size, so Spark had better not generate any.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # One job generates several hundred classes, and trials and batches need the same ones.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -143,6 +143,11 @@ class KeyedTable(_VersionedTable):
         before = self._by_keys_of(self.read(version), latest, "left_semi")
         return before, latest.where(~F.col(REMOVED)).select(*self.columns)
 
+    def unchanged_since(self, version: int) -> DataFrame:
+        """The rows at `version` whose keys have not been merged since."""
+        latest = self._latest_changes(self._changes_after(version))
+        return self._by_keys_of(self.read(version), latest, "left_anti")
+
     def replaced_since(self, version: int) -> bool:
         """Whether the whole content was replaced after `version`, which `changes_since` misses."""
         replacements = set(self._finished(SNAPSHOTS)) - set(self._finished(CHANGES))

@@ -12,6 +12,7 @@ from earshot.model.classifier import SkipModel, TrainingSet
 from earshot.model.search import QUICK_SEARCH
 from earshot.plans import features_sql, loading_sql, models, skips_sql, streams
 from earshot.plans.registry import named_queries
+from earshot.schemas import PLAY_COLUMNS
 from tests import awkward_data
 from tests.helpers import assert_same_rows, by_key, csv_rows, pairwise_auc, records, run_sql
 
@@ -92,7 +93,7 @@ def test_a_saved_model_predicts_plays_as_they_arrive_and_never_twice(spark, samp
     assert auc_on(new_targets(sample_dir), first) > 0.6 and again == first
 
 
-def test_predict_command_on_raw_folders(spark, awkward_dir, tmp_path):
+def test_predict_and_score_commands_on_raw_folders(spark, awkward_dir, tmp_path):
     raw = awkward_data.write_raw_files(tmp_path, awkward_data.make_tables())
     output = tmp_path / "output"
     folders = [f"--logs={raw / 'logs'}", f"--catalog={raw / 'catalog'}", f"--output={output}"]
@@ -107,6 +108,17 @@ def test_predict_command_on_raw_folders(spark, awkward_dir, tmp_path):
     assert report["row_counts"]["rejected_lines"] > 0
     assert report["null_counts"]["reason_end"] == len(unlabeled)
 
+    def line(play_id: int, listener: str) -> str:
+        values = {"obs_id": str(play_id), "username": listener, "ts": "2030-01-01 00:00:00"}
+        return "\t".join(values.get(column, "") for column in PLAY_COLUMNS)
+
+    later = [line(-5001, "shared"), line(-5002, "newcomer"), line(unlabeled[0], "ana"), "cut off"]
+    (tmp_path / "later.txt").write_text("\n".join(["\t".join(PLAY_COLUMNS), *later]))
+    scoring = [f"--logs={tmp_path / 'later.txt'}", f"--output={tmp_path / 'scores'}"]
+    cli.main(["score", f"--trained={output}", *scoring])
+    ids, probabilities = zip(*csv_rows(tmp_path / "scores" / "predictions"))
+    assert ids == (-5002, -5001) and all(0 <= p <= 1 for p in probabilities)
+
 
 def test_report_command_writes_every_section(spark, awkward_dir, tmp_path):
     raw = awkward_data.write_raw_files(tmp_path, awkward_data.make_tables())

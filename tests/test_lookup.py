@@ -5,7 +5,7 @@ import random
 import pytest
 
 from earshot.operators.balance import cluster_by
-from earshot.operators.lookup import Lookup, attach, having_key_in
+from earshot.operators.lookup import Lookup, attach, attach_related, having_key_in, not_among
 from earshot.session import local_frame
 from tests.helpers import by_key, configured, largest_task_share, physical_plan
 
@@ -48,11 +48,29 @@ def test_large_lookups_with_one_key_share_the_shuffle_of_the_facts(strained):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
-def test_size_counts_text_that_compresses_well_on_disk(spark):
-    table = spark.range(100).selectExpr("id", "repeat('x', 10000) AS text")
+def test_related_lookups_with_different_keys_share_the_shuffle_of_the_facts(strained):
+    keys, facts, lookup = facts_and_lookup(strained, None)
+    facts = facts.selectExpr("*", "IF(id % 3 = 0, NULL, concat('key ', id % 7)) AS other_key")
+    other = Lookup.of(lookup.rows.toDF("other_key", "other"), "other_key")
+    joined = attach_related(facts, lookup, other, spread_by=["id"])
+    assert physical_plan(joined).count("Exchange hashpartitioning") == 2
+    assert by_key(joined, "id", "value", "other") == {
+        n: (VALUES.get(key), n % 7 if n % 3 else None) for n, key in enumerate(keys)
+    }
+
+
+@pytest.mark.parametrize("wrapped", ["{}", "struct({})", "array({})"])
+def test_size_counts_text_that_compresses_well_on_disk(spark, wrapped):
+    table = spark.range(100).selectExpr("id", wrapped.format("repeat('x', 10000)") + " AS text")
     assert Lookup.of(table, "id").size > 1_000_000
 
 
+def test_a_few_new_keys_are_broadcast_past_many_stored_ones(spark):
+    unknown = not_among(spark.range(-2, 3), spark.range(10_000_000), "id")
+    assert sorted(row.id for row in unknown.collect()) == [-2, -1]
+    assert "LeftSemi, BuildRight" in physical_plan(unknown)
+
+
 def test_semi_join_ignores_repeated_and_null_keys(either_way):
     keys, facts, _ = facts_and_lookup(either_way, None)
     wanted = local_frame(either_way, [[key] for key in [*VALUES, *VALUES, None]], "key string")
