@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.features.context import add_labels
 from earshot.features.holdout import TEST, TRAIN, VALID, Holdout
 from earshot.features.table import Encoder, build_features, read_feature_table
-from earshot.model.classifier import SEED
+from earshot.model.classifier import SEED, SkipModel
 from earshot.model.evaluation import overall_auc
 from earshot.model.inputs import ModelInputs
 from earshot.model.search import FULL_SEARCH, SearchSpace, search
@@ -107,6 +107,7 @@ def train_and_predict(
 
     @staging_scope()
     def write_features() -> dict:
+        SkipModel.withdraw(spark, model_dir)
         steps = (
             lambda: Holdout.of(add_labels(plays)),
             lambda: build_features(plays, tracks, episodes, model_dir).write(features_dir),
@@ -129,7 +130,7 @@ def train_and_predict(
     _, train_auc, predictions = run_together(
         spark,
         [
-            lambda: with_winner.once("model", lambda: found.model.save(spark, model_dir)),
+            lambda: found.model.save(spark, model_dir),
             lambda: with_winner.once("train-auc", lambda: overall_auc(found.model, train)),
             lambda: write_predictions(found.model.score(test), f"{output_dir}/predictions"),
         ],

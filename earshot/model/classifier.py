@@ -80,9 +80,16 @@ class SkipModel:
         description = {"settings": asdict(self.settings), "inputs": asdict(self.inputs)}
         files.write_json(spark, f"{folder}/model.json", description)
 
+    @staticmethod
+    def withdraw(spark: SparkSession, folder: str) -> None:
+        """Keep a saved model from being loaded, because the codes beside it are about to change."""
+        files.write_json(spark, f"{folder}/model.json", None)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SkipModel":
         description = files.read_json(spark, f"{folder}/model.json")
+        if description is None:
+            raise ValueError(f"the run that writes the model in {folder} has not finished")
         return cls(
             GBTClassificationModel.read().session(spark).load(f"{folder}/classifier"),
             ModelInputs(**{part: tuple(names) for part, names in description["inputs"].items()}),
@@ -119,6 +126,8 @@ def training_set(rows: DataFrame, inputs: ModelInputs) -> Iterator[TrainingSet]:
     vectors = placed.select("target", inputs.vector().alias(FEATURES, metadata=length))
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Fits that start side by side would otherwise each compute the same partitions.
+        vectors.count()
         yield TrainingSet(vectors, inputs)
     finally:
         vectors.unpersist()

@@ -26,7 +26,9 @@ SALT = "_salt"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def sample_by_pieces(rows: DataFrame) -> PieceSample | None:
         return None
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
     sample = rows.sample(fraction=per_piece / piece_rows, seed=0)
-    return PieceSample(sample, per_piece, tasks=min(partitions, math.ceil(total / piece_rows)))
+    return PieceSample(sample, per_piece, tasks=min(partitions, math.ceil(total / smallest)))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from earshot.session import run_together
 from earshot.sources.folders import read_whole_files
 from earshot.sources.sinks import write_table
 from earshot.sources.stored import conform, table_path
-from earshot.storage.workspace import stage
+from earshot.storage.workspace import stage, staging_scope
 
 OTHER_KIND = "other"
 
@@ -107,17 +107,22 @@ def parse_documents(files: DataFrame, kind: Kind) -> DataFrame:
     return parsed.where("readable").select(*kind.stored_schema.names)
 
 
+@staging_scope()
 def load_catalog(
     spark: SparkSession, source: DataFrame | str, kind: Kind, output_dir: str
 ) -> DataFrame:
-    """Write the flat table `<kind>_catalog`, and set the `unreadable_<kind>s` aside."""
-    files = read_catalog_files(spark, source)
-    needed = replace(kind, document=only_fields(kind.document, ["name", *kind.fields]))
-    catalog = flat_catalog(parse_documents(files, needed), kind)
-    unreadable = _with_readable(on_all_cores(files).where(kind.has_file())).where("NOT readable")
+    """Write the flat table `<kind>_catalog`, and set the `unreadable_<kind>s` aside.
+
+    Each file is read once, and only the fields that the flat table keeps are parsed.
+    """
+    files = on_all_cores(read_catalog_files(spark, source)).where(kind.has_file())
+    documents = parse_bodies(files, only_fields(kind.document, ["name", *kind.fields]))
+    parsed = stage(documents.withColumn("body", F.expr("IF(readable, NULL, body)")))
+    catalog = flat_catalog(parsed.where("readable"), kind)
+    unreadable = parsed.where("NOT readable").select("file_name", "body")
     writes = (
         lambda: write_table(catalog, f"{output_dir}/{kind.name}_catalog"),
-        lambda: write_table(unreadable.drop("readable"), f"{output_dir}/unreadable_{kind.name}s"),
+        lambda: write_table(unreadable, f"{output_dir}/unreadable_{kind.name}s"),
     )
     return run_together(spark, writes)[0]
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from earshot.session import local_frame
 
+# Left alone, Spark starts a task for every 32 small files, and each task writes a tiny file.
+FILES_PER_TASK = 2_000
+
 
 def file_name() -> Column:
     """`file_name`: the name of the file a row was read from, without Spark's percent-encoding."""
@@ -14,15 +17,15 @@ def file_name() -> Column:
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `body` of every file in a folder.
+    """`file_name` and `body` of every file in a folder of small files.
 
-    Spark lists empty files but does not scan them. They are added here, because an empty file is
-    a failed download that someone has to learn about.
+    Spark lists empty files but does not scan them. They are added from that listing, because an
+    empty file is a failed download that someone has to learn about.
     """
     scan = spark.read.text(folder, wholetext=True)
     listed = [[unquote(path.rpartition("/")[2])] for path in scan.inputFiles()]
-    scanned = spark.read.format("binaryFile").load(folder).select(file_name())
+    tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
+    filled = scan.select(file_name(), F.col("value").alias("body")).coalesce(tasks)
+    scanned = spark.read.format("binaryFile").load(folder).select(file_name()).coalesce(tasks)
     empty = local_frame(spark, listed, "file_name string").join(scanned, "file_name", "left_anti")
-    return scan.select(file_name(), F.col("value").alias("body")).union(
-        empty.withColumn("body", F.lit(""))
-    )
+    return filled.union(empty.withColumn("body", F.lit("")))

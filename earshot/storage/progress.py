@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 def input_signature(spark: SparkSession, *paths: str) -> str:
     """A digest of the names, sizes and modification times of all files at or under the paths."""
     listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(listing.coalesce(spark.sparkContext.defaultParallelism).agg(digest).first()[0])
 
 
 @dataclass(frozen=True)

@@ -45,6 +45,8 @@ def test_a_stopped_prediction_run_goes_on_without_redoing_anything(
     monkeypatch.setattr(TrainingSet, "fit", fit_but_fail_once)
     with pytest.raises(OSError, match="power"):
         models.train_and_predict(spark, sample_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="has not finished"):
+        SkipModel.load(spark, str(tmp_path / "model"))
     feature_files = set((tmp_path / "features").iterdir())
     returned = models.train_and_predict(spark, sample_dir, str(tmp_path))
     assert fits[3:] == [unlucky] and set((tmp_path / "features").iterdir()) == feature_files
