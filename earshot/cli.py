@@ -1,4 +1,4 @@
-"""The command line: `earshot` followed by `predict`, `score`, `report`, `query` or `list`."""
+"""The command line: `earshot` followed by a command; see `earshot --help`."""
 
 import argparse
 import inspect
@@ -18,6 +18,8 @@ from earshot.sources.catalogs import EPISODES, TRACKS
 from earshot.sources.play_logs import LogFormat
 from earshot.sources.sinks import write_table
 from earshot.storage.progress import input_signature
+from earshot.streaming.batches import UNTIL_CAUGHT_UP
+from earshot.streaming.landing import load_log_files, log_tables, watch_log_folder
 
 _FLAG_VALUES = {"null": None, "true": True, "false": False}
 
@@ -58,6 +60,13 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return report_from_files(spark, options.logs, options.output, _log_format(options))
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    trigger = {"processingTime": options.every} if options.every else UNTIL_CAUGHT_UP
+    lines = watch_log_folder(spark, options.logs)
+    load_log_files(lines, options.output, trigger, _log_format(options)).awaitTermination()
+    return log_tables(spark, options.output).files.read()
+
+
 def _log_format(options: argparse.Namespace) -> LogFormat:
     return LogFormat(renames=dict(options.rename), missing_flag=_FLAG_VALUES[options.missing_flag])
 
@@ -131,6 +140,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     report.set_defaults(run=_report)
 
+    watch = commands.add_parser(
+        "watch", parents=[from_logs], help="load the log files that are new since the last run"
+    )
+    watch.set_defaults(run=_watch)
+    watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
+
     query = commands.add_parser("query", parents=[on_spark], help="run one named query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see `earshot list`")

@@ -99,18 +99,23 @@ class SkipModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labeled vectors that are held ready for any number of fits."""
+    """Labeled feature rows that are held ready for any number of fits.
 
-    vectors: DataFrame
+    They are cached as columns, which compress far better than the vectors made from them.
+    """
+
+    rows: DataFrame
     inputs: ModelInputs
 
     def fit(self, settings: Settings) -> SkipModel:
-        return SkipModel(settings.learner().fit(self.vectors), self.inputs, settings)
+        length = {"ml_attr": {"num_attrs": len(self.inputs.names)}}
+        vectors = self.rows.select("target", self.inputs.vector().alias(FEATURES, metadata=length))
+        return SkipModel(settings.learner().fit(vectors), self.inputs, settings)
 
 
 @contextmanager
 def training_set(rows: DataFrame, inputs: ModelInputs) -> Iterator[TrainingSet]:
-    """Hold stored feature rows ready for fitting.
+    """Hold stored feature rows ready for fitting, on all of the `inputs` or on some.
 
     The learner draws rows by their place in a partition. Placing them by id makes a fit
     repeatable however the input is divided, also when a lost partition is computed again.
@@ -122,15 +127,13 @@ def training_set(rows: DataFrame, inputs: ModelInputs) -> Iterator[TrainingSet]:
     busy = min(spark.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK)
     tasks = max(1, busy, math.ceil(size / MAX_ROWS_PER_TASK))
     placed = rows.repartition(tasks, PLAY_ID).sortWithinPartitions(PLAY_ID)
-    length = {"ml_attr": {"num_attrs": len(inputs.names)}}
-    vectors = placed.select("target", inputs.vector().alias(FEATURES, metadata=length))
-    vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    held = placed.select("target", *inputs.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Fits that start side by side would otherwise each compute the same partitions.
-        vectors.count()
-        yield TrainingSet(vectors, inputs)
+        held.count()
+        yield TrainingSet(held, inputs)
     finally:
-        vectors.unpersist()
+        held.unpersist()
 
 
 def fit(rows: DataFrame, inputs: ModelInputs, settings: Settings) -> SkipModel:

@@ -15,7 +15,7 @@ from earshot.features.holdout import TRAIN, VALID
 from earshot.features.skip_history import SKIP_HISTORY_FEATURES, add_skip_history
 from earshot.features.table import CATALOG_NUMBERS, SESSION_FEATURES
 from earshot.functions.clock import utc_date
-from earshot.model.classifier import Settings, fit
+from earshot.model.classifier import Settings, fit, training_set
 from earshot.model.evaluation import overall_auc
 from earshot.model.inputs import Examples, ModelInputs
 from earshot.session import local_frame, run_together
@@ -58,13 +58,15 @@ def skip_history_gain(examples: Examples, settings: Settings) -> DataFrame:
 def _valid_aucs(
     examples: Examples, variants: Mapping[str, ModelInputs], settings: Settings
 ) -> dict[str, float | None]:
-    """Fit one model for each choice of inputs, side by side and with equal settings."""
+    """Fit one model for each choice among the examples' inputs, side by side on the same rows."""
+    with training_set(examples.split(TRAIN), examples.inputs) as training:
 
-    def judge(inputs: ModelInputs) -> float | None:
-        return overall_auc(fit(examples.split(TRAIN), inputs, settings), examples.split(VALID))
+        def judge(inputs: ModelInputs) -> float | None:
+            model = replace(training, inputs=inputs).fit(settings)
+            return overall_auc(model, examples.split(VALID))
 
-    fits = [partial(judge, inputs) for inputs in variants.values()]
-    return dict(zip(variants, run_together(examples.rows.sparkSession, fits)))
+        fits = [partial(judge, inputs) for inputs in variants.values()]
+        return dict(zip(variants, run_together(examples.rows.sparkSession, fits)))
 
 
 def backtest(

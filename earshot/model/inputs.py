@@ -36,6 +36,11 @@ class ModelInputs:
         """The feature names in vector order."""
         return (*self.scalars, *self.systems)
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of the feature table that the vector is made from."""
+        return (*self.scalars, ONE_HOT_FEATURE)
+
     def without(self, dropped: Iterable[str]) -> "ModelInputs":
         return replace(self, scalars=tuple(sorted(set(self.scalars) - set(dropped))))
 
@@ -80,8 +85,7 @@ class Examples:
 
     def staged(self, *also: str) -> "Examples":
         """Compute the inputs once for repeated use, keeping the play columns in `also`."""
-        kept = PLAY_ID, "target", "is_test", *self.inputs.scalars, ONE_HOT_FEATURE, *also
-        stored = stage(self.rows.select(*kept))
+        stored = stage(self.rows.select(PLAY_ID, "target", "is_test", *self.inputs.columns, *also))
         return replace(self, rows=self.holdout.assign(stored))
 
     def split(self, *names: str) -> DataFrame:

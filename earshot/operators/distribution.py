@@ -79,15 +79,16 @@ class Distribution:
         )
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """Per group: `n`, `nulls`, `mean`, sample `stddev`, `minimum`, exact `median` and `maximum`.
 
     Spark's exact percentile gathers a group's distinct values in one task. Here the middle is
-    located by a running count instead.
+    located by a running count instead. Each row counts `weight` times.
     """
     counts = stage(
         rows.groupBy(*keys, F.col(value).cast("double").alias("x")).agg(
-            F.count(value).alias("n"), F.count_if(F.isnull(value)).alias("nulls")
+            F.expr(f"sum(IF({value} IS NULL, 0, {weight})) AS n"),
+            F.expr(f"sum(IF({value} IS NULL, {weight}, 0)) AS nulls"),
         )
     )
     placed = scan_groups(
@@ -113,17 +114,23 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def stability_index(
-    rows: DataFrame, keys: Sequence[str], value: str, sample: str, base: str, bins: int = 10
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    sample: str,
+    base: str,
+    weight: str = "1",
+    bins: int = 10,
 ) -> DataFrame:
     """Per group, the population stability index `psi` of each `sample` against the sample `base`.
 
     The bins are exact quantiles of the base: a value's bin follows from the share of the base that
     lies below it. Null is a bin of its own. Every bin that any sample fills counts half a row more
-    in all samples, which keeps the index finite. `n` is the number of rows in the sample.
+    in all samples, which keeps the index finite. `n` is the total `weight` of the sample's rows.
     """
     counts = stage(
         rows.groupBy(*keys, value, sample).agg(
-            F.count("*").alias("n"), (F.col(sample) == base).alias("is_base")
+            F.expr(f"sum({weight}) AS n"), (F.col(sample) == base).alias("is_base")
         )
     )
     # The base comes last among equal values, so all of them get the same bin.

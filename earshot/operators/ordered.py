@@ -4,6 +4,13 @@ A plain window sends each group to one task, which fails when one listener holds
 plays or when the "group" is the whole table. Here a large group is cut into consecutive pieces.
 The window runs inside each piece, and aggregates by piece supply what the other pieces of the group
 contribute. Where no group is large, this comes down to the plain window.
+
+For `sum_before` over one group that is cut into three pieces:
+
+    value             4  1  2 | 3  5 | 1  1
+    within its piece  0  4  5 | 0  3 | 0  1
+    earlier pieces    0  0  0 | 7  7 | 15 15
+    result            0  4  5 | 7 10 | 15 16
 """
 
 import json

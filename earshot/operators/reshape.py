@@ -63,13 +63,16 @@ def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
     return rows.unpivot(list(keep), as_text, "column_name", "value")
 
 
-def null_counts(rows: DataFrame) -> DataFrame:
-    """For every column, in one pass: `column_name`, `null_count` (NaN included) and `total`."""
+def null_counts(rows: DataFrame, weight: str = "1") -> DataFrame:
+    """For every column, in one pass: `column_name`, `null_count` (NaN included) and `total`.
+
+    If the rows have been counted before, `weight` names the count.
+    """
     counts = []
-    for field in rows.schema:
+    for field in rows.drop(weight).schema:
         name = quoted(field.name)
         or_nan = f" OR isnan({name})" if isinstance(field.dataType, DoubleType | FloatType) else ""
-        counts.append(f"count_if({name} IS NULL{or_nan}) AS {name}")
-    wide = rows.selectExpr("count(*) AS _total", *counts)
+        counts.append(f"zeroifnull(sum(IF({name} IS NULL{or_nan}, {weight}, 0))) AS {name}")
+    wide = rows.selectExpr(f"zeroifnull(sum({weight})) AS _total", *counts)
     long = wide.unpivot("_total", None, "column_name", "null_count")
     return long.selectExpr("column_name", "null_count", "_total AS total")

@@ -12,15 +12,18 @@ from earshot.operators.ordered import group_sum, scan_groups, sum_before
 from earshot.storage.workspace import stage
 
 
-def _class_counts(label: str) -> list[Column]:
+def _class_counts(label: str, weight: str = "1") -> list[Column]:
     return [
-        F.expr(f"count_if({label} = 1) AS positives"),
-        F.expr(f"count_if({label} = 0) AS negatives"),
+        F.expr(f"sum(IF({label} = 1, {weight}, 0)) AS positives"),
+        F.expr(f"sum(IF({label} = 0, {weight}, 0)) AS negatives"),
     ]
 
 
-def _counts_by_score(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
-    return stage(rows.where(F.isnotnull(score)).groupBy(*keys, score).agg(*_class_counts(label)))
+def _counts_by_score(
+    rows: DataFrame, keys: Sequence[str], score: str, label: str, weight: str = "1"
+) -> DataFrame:
+    scored = rows.where(F.isnotnull(score))
+    return stage(scored.groupBy(*keys, score).agg(*_class_counts(label, weight)))
 
 
 def _share_of_pairs_won() -> Column:
@@ -32,12 +35,14 @@ def _share_of_pairs_won() -> Column:
     )
 
 
-def roc_auc(rows: DataFrame, keys: Sequence[str], score: str, label: str) -> DataFrame:
+def roc_auc(
+    rows: DataFrame, keys: Sequence[str], score: str, label: str, weight: str = "1"
+) -> DataFrame:
     """Per group: `positives`, `negatives` and the exact `auc`, null if a class is absent.
 
-    `label` is 0 or 1. Rows without a score are left out.
+    `label` is 0 or 1. Rows without a score are left out. Each row counts `weight` times.
     """
-    counts = _counts_by_score(rows, keys, score, label)
+    counts = _counts_by_score(rows, keys, score, label, weight)
     ranked = scan_groups(counts, keys, [score], {"negatives_below": sum_before("negatives")})
     return ranked.groupBy(*keys).agg(
         F.expr("zeroifnull(sum(positives)) AS positives"),

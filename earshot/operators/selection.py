@@ -1,10 +1,13 @@
 """Picking rows by their place in an order, without sorting the table."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from earshot.storage.workspace import stage, staging_scope
+
 # Each pass of `nth_lowest` counts rows in about 2 ** 12 ranges, until so few are left to sort.
 _RANGE_BITS = 12
 _FEW_ROWS = 1_000
@@ -40,6 +43,7 @@ def value_range(rows: DataFrame, column: str) -> Row:
     return rows.agg(*_range_figures(column)).first()
 
 
+@staging_scope()
 def nth_lowest(rows: DataFrame, order: Sequence[str], n: int, known: Row | None = None) -> Row:
     """The `order` values of the n-th row in that order, counting from 1.
 
@@ -51,10 +55,13 @@ def nth_lowest(rows: DataFrame, order: Sequence[str], n: int, known: Row | None
     left = known or value_range(rows, column)
     if not 1 <= n <= left.rows:
         raise ValueError(f"there is no row number {n} among {left.rows} rows")
-    while True:
+    for passes in count():
         candidates = rows.where(F.col(column).between(left.low, left.high)).select(*order)
         if left.rows <= _FEW_ROWS or left.low == left.high:
             return candidates.orderBy(*order).offset(n - 1).first()
+        if passes == 1:
+            # One range is left, and further passes need not read the whole table for it.
+            rows = candidates = stage(candidates)
         shift = max(0, (left.high - left.low).bit_length() - _RANGE_BITS)
         ranges = candidates.groupBy(F.shiftright(column, shift)).agg(*_range_figures(column))
         for left in sorted(ranges.collect(), key=lambda found: found.low):

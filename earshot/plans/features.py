@@ -137,17 +137,17 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact median of the numeric features, split by split."""
-    return splits.feature_summary(splits.numeric_features(*_inputs(spark, data_dir)))
+    return splits.feature_summary(splits.feature_values(*_inputs(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature has moved from the train split, to tell when to refit."""
-    return splits.feature_drift(splits.numeric_features(*_inputs(spark, data_dir)))
+    return splits.feature_drift(splits.feature_values(*_inputs(spark, data_dir)))
 
 
 def roc_auc_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature alone tells skips from other plays."""
-    return splits.feature_auc(splits.numeric_features(*_inputs(spark, data_dir)))
+    return splits.feature_auc(splits.feature_values(*_inputs(spark, data_dir)))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -1,6 +1,7 @@
 """Faults and gaps in the stored play logs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.features.enrichment import Catalogs
 from earshot.functions.clock import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, SECONDS_PER_DAY
@@ -29,13 +30,17 @@ def rule_violations(plays: DataFrame) -> DataFrame:
     """Per `rule`, its `violations` among the `total` plays of one log.
 
     Besides the `ROW_RULES` there are `repeated_play`, a copy of an earlier play under a new id,
-    and `late_play`.
+    and `late_play`. Copies are found by the SHA-256 of all their values, so that the plays' texts
+    stay out of the shuffle.
     """
-    copies = plays.groupBy(*[name for name in plays.columns if name != PLAY_ID]).count()
+    values = F.struct(F.unix_micros("ts"), *plays.drop(PLAY_ID, "ts").columns)
+    digest = F.unhex(F.sha2(F.to_json(values), 256))
+    broken = [F.expr(rule).alias(name) for name, rule in ROW_RULES.items()]
+    copies = plays.groupBy(digest, *broken).count()
     counts = copies.selectExpr(
         "zeroifnull(sum(count)) AS total",
         "zeroifnull(sum(count - 1)) AS repeated_play",
-        *[f"zeroifnull(sum(IF({rule}, count, 0))) AS {name}" for name, rule in ROW_RULES.items()],
+        *[f"zeroifnull(sum(IF({name}, count, 0))) AS {name}" for name in ROW_RULES],
     )
     times = plays.where("ts IS NOT NULL").selectExpr(PLAY_ID, "unix_micros(ts) AS micros")
     late = scan_groups(times, [], [PLAY_ID], {"latest": max_before("micros")}).selectExpr(
@@ -48,7 +53,7 @@ def rule_violations(plays: DataFrame) -> DataFrame:
 def enriched_null_counts(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) -> DataFrame:
     """The nulls in every column of the plays joined to both flat catalogs.
 
-    Only whether a field is filled matters, so the catalogs are reduced to flags before the join.
+    No play is really joined: the catalogs, reduced to flags, meet the number of plays per title.
     """
 
     def filled(catalog: DataFrame, kind: Kind) -> DataFrame:
@@ -57,4 +62,6 @@ def enriched_null_counts(plays: DataFrame, tracks: DataFrame, episodes: DataFram
 
     fields = list(dict.fromkeys([*TRACKS.fields, *EPISODES.fields]))
     catalogs = Catalogs.of(filled(tracks, TRACKS), filled(episodes, EPISODES), fields)
-    return null_counts(catalogs.enrich(plays.select(*PLAY_COLUMNS)))
+    by_title = catalogs.enrich_totals(plays.groupBy(TRACK, EPISODE).count(), [TRACK, EPISODE])
+    of_catalogs = null_counts(by_title.drop(TRACK, EPISODE), weight="count")
+    return null_counts(plays.select(*PLAY_COLUMNS)).union(of_catalogs)

@@ -1,6 +1,5 @@
 """Checks of the splits and their features that come before any model."""
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -8,23 +7,18 @@ from pyspark.sql import functions as F
 
 from earshot.features.context import add_labels, add_local_time
 from earshot.features.enrichment import Catalogs
-from earshot.features.history import add_sequence_features
+from earshot.features.history import REPEAT_COUNTS, add_sequence_features
 from earshot.features.holdout import TEST, TRAIN, VALID, Holdout, add_split
+from earshot.features.table import SESSION_FEATURES
 from earshot.operators.distribution import stability_index, summarize
+from earshot.operators.reshape import union_all
 from earshot.operators.roc import roc_auc
-from earshot.schemas import PLAY_ID, USER
+from earshot.schemas import EPISODE, PLAY_ID, TRACK, USER
 from earshot.session import local_frame, run_together
 
-NUMERIC_FEATURES = (
-    "hour",
-    "ts_diff",
-    "session_pos",
-    "session_len",
-    "user_track_count",
-    "user_artist_count",
-    "popularity",
-    "duration_ms",
-)
+_OF_PLAY = ("hour", *SESSION_FEATURES, *REPEAT_COUNTS)
+_OF_TITLE = ("popularity", "duration_ms")
+NUMERIC_FEATURES = (*_OF_PLAY, *_OF_TITLE)
 
 
 def split_summary(plays: DataFrame) -> DataFrame:
@@ -59,42 +53,48 @@ def split_summary(plays: DataFrame) -> DataFrame:
     )
 
 
-def numeric_features(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) -> DataFrame:
-    """Plays with `split`, `target` and the `NUMERIC_FEATURES`, which need no dictionaries."""
+def feature_values(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The `NUMERIC_FEATURES` in long form: `split`, `target`, `feature`, `value` and its `plays`.
+
+    The catalog's features are joined to counts by title, so the plays are shuffled only once.
+    """
     labeled = add_labels(plays)
     holdout, catalogs, sequenced = run_together(
         plays.sparkSession,
         [
             lambda: Holdout.of(labeled),
-            lambda: Catalogs.of(tracks, episodes, ["popularity", "duration_ms"]),
+            lambda: Catalogs.of(tracks, episodes, _OF_TITLE),
             lambda: add_sequence_features(add_local_time(labeled)),
         ],
     )
-    return holdout.assign(catalogs.enrich(sequenced, source=plays))
-
-
-def _long_form(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.unpivot(["split", "target"], list(features), "feature", "value")
+    keys = ["split", "target"]
+    by_play = holdout.assign(sequenced).withColumn("plays", F.lit(1))
+    totals = holdout.assign(labeled).groupBy(*keys, TRACK, EPISODE).agg(F.count("*").alias("plays"))
+    by_title = catalogs.enrich_totals(totals, spread_by=[TRACK, EPISODE])
+    return union_all(
+        rows.unpivot([*keys, "plays"], list(features), "feature", "value")
+        for rows, features in ((by_play, _OF_PLAY), (by_title, _OF_TITLE))
+    )
 
 
-def feature_summary(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Exact summary statistics per split and feature, to spot drift between the splits."""
-    return summarize(_long_form(rows, features), ["split", "feature"], "value")
+def feature_summary(values: DataFrame) -> DataFrame:
+    """Exact summary statistics of the `feature_values`, per split and feature."""
+    return summarize(values, ["split", "feature"], "value", weight="plays")
 
 
-def feature_drift(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_drift(values: DataFrame) -> DataFrame:
     """The stability index of each feature in the valid and test splits, against the train split.
 
     By the usual rule of thumb a `psi` under 0.1 is stable, and one over 0.25 calls for a refit.
     """
-    return stability_index(_long_form(rows, features), ["feature"], "value", "split", base=TRAIN)
+    return stability_index(values, ["feature"], "value", "split", base=TRAIN, weight="plays")
 
 
-def feature_auc(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_auc(values: DataFrame) -> DataFrame:
     """The exact AUC of each feature as a score on its own, on both labeled splits."""
-    keys = ["split", "feature"]
-    found = roc_auc(_long_form(rows.where("NOT is_test"), features), keys, "value", "target")
+    keys, splits = ["split", "feature"], [TRAIN, VALID]
+    found = roc_auc(values.where(values.split.isin(splits)), keys, "value", "target", "plays")
     expected = local_frame(
-        rows.sparkSession, product((TRAIN, VALID), features), "split string, feature string"
+        values.sparkSession, product(splits, NUMERIC_FEATURES), "split string, feature string"
     )
     return expected.join(found, keys, "left").fillna(0, ["positives", "negatives"])

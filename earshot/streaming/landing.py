@@ -71,7 +71,8 @@ def load_log_files(
             lambda: tables.rejected.append(checked.rejected, number),
         )
         run_together(batch.sparkSession, appends)
-        everything = union_all([checked.plays, checked.rejected, numbered.select("file_name")])
+        written = [table.appended_since(number - 1) for table in (tables.plays, tables.rejected)]
+        everything = union_all([*written, numbered.select("file_name")])
         figures = everything.groupBy("file_name").agg(
             F.count(PLAY_ID).alias("accepted"),
             F.count("reason").alias("rejected"),

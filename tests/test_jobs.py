@@ -10,9 +10,10 @@ import pytest
 from earshot import cli
 from earshot.model.classifier import SkipModel, TrainingSet
 from earshot.model.search import QUICK_SEARCH
-from earshot.plans import features_sql, loading_sql, models, skips_sql, streams
+from earshot.plans import features_sql, loading_sql, models, skips_sql, streams, streams_sql
 from earshot.plans.registry import named_queries
 from earshot.schemas import PLAY_COLUMNS
+from earshot.streaming.landing import log_tables
 from tests import awkward_data
 from tests.helpers import assert_same_rows, by_key, csv_rows, pairwise_auc, records, run_sql
 
@@ -130,6 +131,14 @@ def test_report_command_writes_every_section(spark, awkward_dir, tmp_path):
     assert written == {name: sections.count(name) for name in sections}
 
 
+def test_watch_command_loads_each_file_once(spark, awkward_dir, tmp_path):
+    raw = awkward_data.write_raw_files(tmp_path, awkward_data.make_tables())
+    for _ in range(2):
+        cli.main(["watch", f"--logs={raw / 'logs'}", f"--output={tmp_path / 'landed'}"])
+    loaded = log_tables(spark, str(tmp_path / "landed")).files.read()
+    assert_same_rows(loaded, run_sql(awkward_dir, streams_sql.STREAM_LOG_FILES))
+
+
 def test_query_command_writes_the_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "skip_rate_by_hour", f"--data={awkward_dir}", f"--output={tmp_path}"])
     written = spark.read.parquet(str(tmp_path / "result"))

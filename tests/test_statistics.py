@@ -1,12 +1,13 @@
 """Association, distributions and ROC, against values worked out by hand or by brute force."""
 
+import math
 import random
 import statistics
 
 import pytest
 
 from earshot.operators import association
-from earshot.operators.distribution import Distribution, summarize
+from earshot.operators.distribution import Distribution, stability_index, summarize
 from earshot.operators.reshape import null_counts
 from earshot.operators.roc import roc_auc, sketched_roc_auc
 from earshot.session import local_frame
@@ -110,6 +111,16 @@ def test_sketched_auc_keeps_its_error_bound(spark):
     assert by_key(sketched, "key", "approx_auc") == pytest.approx(expected, abs=2 / 500)
 
 
+def test_the_stability_index_is_zero_for_a_copy_and_counts_nulls_as_a_bin(either_way):
+    samples = {"base": [1, 1, 2, 2], "copy": [2, 1, 2, 1], "moved": [2, 2, 2, None]}
+    rows = [(name, "f", value) for name, values in samples.items() for value in values]
+    table = local_frame(either_way, rows, "part string, feature string, x int")
+    found = by_key(stability_index(table, ["feature"], "x", "part", "base"), "part", "psi")
+    shares = [((a + 0.5) / 5.5, (b + 0.5) / 5.5) for a, b in [(0, 2), (3, 2), (1, 0)]]
+    moved = sum((a - b) * math.log(a / b) for a, b in shares)
+    assert found == pytest.approx({"copy": 0, "moved": moved})
+
+
 def test_null_counts_include_nan_but_not_empty_values(spark):
     rows = [(float("nan"), "", []), (None, None, None), (1.0, "a", ["b"])]
     table = local_frame(spark, rows, "number double, `odd.name` string, list array<string>")
