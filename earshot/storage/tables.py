@@ -137,11 +137,14 @@ class KeyedTable(_VersionedTable):
         live = latest.where(~F.col(REMOVED)).select(*self.columns)
         return self._by_keys_of(rows, latest, "left_anti").union(live) if snapshot else live
 
+    def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """`read` for only the keys that occur in `keys`. With few, the table is not shuffled."""
+        return self._by_keys_of(self.read(version), keys, "left_semi")
+
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """For the keys merged after `version`: their rows at that version, and their rows now."""
         latest = self._latest_changes(self._changes_after(version))
-        before = self._by_keys_of(self.read(version), latest, "left_semi")
-        return before, latest.where(~F.col(REMOVED)).select(*self.columns)
+        return self.read_keys(latest, version), latest.where(~F.col(REMOVED)).select(*self.columns)
 
     def unchanged_since(self, version: int) -> DataFrame:
         """The rows at `version` whose keys have not been merged since."""

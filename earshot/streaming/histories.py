@@ -22,11 +22,11 @@ from earshot.features.history import (
 from earshot.features.table import Encoder
 from earshot.functions.clock import MICROS_PER_SECOND
 from earshot.model.classifier import SkipModel
-from earshot.operators.lookup import having_key_in, not_among
+from earshot.operators.lookup import not_among
 from earshot.operators.ordered import scan_groups
 from earshot.operators.reshape import union_all
 from earshot.reports.skip_rates import skip_counts, summed_counts
-from earshot.schemas import ARTIST, OUTCOME, PLAY_ID, TRACK, USER
+from earshot.schemas import ARTIST, INTEGER, OUTCOME, PLAY_ID, TEXT, TRACK, USER, record
 from earshot.sources.sinks import PREDICTION_SCHEMA
 from earshot.storage.tables import REMOVED, AppendTable, KeyedTable
 from earshot.storage.workspace import stage
@@ -35,6 +35,8 @@ from earshot.streaming.batches import UNTIL_CAUGHT_UP, Trigger, each_play_once,
 # The features that look ahead, or that would take a listener's whole history to compute.
 NOT_KNOWN_ON_ARRIVAL = ("session_pos", "session_len", *DAYPART_COUNTS, *REPEAT_COUNTS)
 
+_ITEM = (USER, TRACK, ARTIST)
+
 
 def sessions(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = f"{USER} string, started_at timestamp, ended_at timestamp, plays bigint, skips bigint"
@@ -101,27 +103,36 @@ def repeat_counts(spark: SparkSession, output_dir: str) -> AppendTable:
 def count_repeats(
     plays: DataFrame, output_dir: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """For plays that arrive in id order, append how often each title and artist came before."""
+    """For plays that arrive in id order, append how often each title and artist came before.
+
+    A batch takes from the stored totals, and writes back, only those that its own plays add to.
+    """
     spark = plays.sparkSession
     table = repeat_counts(spark, output_dir)
-    item = [USER, TRACK, ARTIST]
-    schema = ", ".join([*[f"{name} string" for name in item], "plays bigint"])
-    totals = KeyedTable(spark, f"{output_dir}/repeat_totals", schema, item)
-    repeats = {name: replace(count, weight="plays") for name, count in REPEAT_COUNTS.items()}
+    schema = record(**dict.fromkeys(_ITEM, TEXT), **dict.fromkeys(REPEAT_COUNTS, INTEGER))
+    totals = KeyedTable(spark, f"{output_dir}/repeat_totals", schema, _ITEM)
+    repeats = {name: replace(count, weight=name) for name, count in REPEAT_COUNTS.items()}
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        new = batch.withColumn("plays", F.lit(1))
-        earlier = having_key_in(totals.read(number - 1), batch.select(USER), spread_by=item)
+        new = batch.withColumns(dict.fromkeys(REPEAT_COUNTS, F.lit(1)))
+        earlier = totals.read_keys(_repeat_totals(new), number - 1)
         # Stored totals have no id, so they sort ahead of the new plays and start the running sums.
         # The hash gives them an order too, in which those of a heavy listener can be cut.
         together = stage(union_all([new, earlier])).withColumn("tie", F.xxhash64(TRACK, ARTIST))
         counted = scan_groups(together, [USER], [PLAY_ID, "tie"], **repeats)
-        sums = F.sum("plays").alias("plays"), F.count(PLAY_ID).alias("new_plays")
-        summed = together.dropna(subset=USER).groupBy(*item).agg(*sums)
-        totals.merge(summed.where("new_plays > 0"), number)
+        totals.merge(_repeat_totals(together), number)
         table.append(null_without_listener(counted.dropna(subset=PLAY_ID), REPEAT_COUNTS), number)
 
-    return start_batches(plays.select(PLAY_ID, *item), write_batch, table, trigger)
+    return start_batches(plays.select(PLAY_ID, *_ITEM), write_batch, table, trigger)
+
+
+def _repeat_totals(rows: DataFrame) -> DataFrame:
+    """Each listener's totals by title, with a null artist, and by artist, with a null title."""
+    apart = union_all(
+        rows.select(USER, count.column, name).dropna(subset=[USER, name])
+        for name, count in REPEAT_COUNTS.items()
+    )
+    return apart.groupBy(*_ITEM).agg(*[F.sum(name).alias(name) for name in REPEAT_COUNTS])
 
 
 def predictions(spark: SparkSession, output_dir: str) -> AppendTable:
@@ -158,7 +169,7 @@ class ArrivalScorer:
 
         def write_batch(batch: DataFrame, number: int) -> None:
             arrived = stage(batch)
-            earlier = latest.read(number).join(arrived.select(USER).distinct(), USER, "left_semi")
+            earlier = latest.read_keys(arrived.select(USER).distinct(), number)
             together = stage(union_all([not_among(arrived, self.logged, PLAY_ID), earlier]))
             latest.merge(_latest_times(together), number + 1)
             new = add_context(add_gaps(together).dropna(subset=PLAY_ID))

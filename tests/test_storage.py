@@ -42,6 +42,9 @@ def test_merges_insert_replace_and_remove(spark, table):
     table.merge(changes(spark, {"a": 100, "b": 200, "e": None}))
     assert content(table.read()) == {"a": 100, "b": 200, None: 30, "d": 4}
     assert content(table.read(1)) == {"a": 10, None: 30, "d": 4, "e": 5}
+    wanted = changes(spark, {None: 0, "b": 0, "e": 0})
+    assert content(table.read_keys(wanted)) == {None: 30, "b": 200}
+    assert content(table.unchanged_since(1)) == {None: 30, "d": 4}
     before, after = table.changes_since(1)
     assert (content(before), content(after)) == ({"a": 10, "e": 5}, {"a": 100, "b": 200})
 
