@@ -95,14 +95,20 @@ def read_log_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """Each `line` of a text scan or stream, with the `file_name` and the `block` it lies in."""
-    block = F.col("_metadata.file_block_start")
-    return text.select(file_name(), block.alias("block"), F.col("value").alias("line"))
+    """Each `line` of a text scan or stream, with its `file_name`, `file_path` and `block`."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text.select(file_name(), "_metadata.file_path", block, F.col("value").alias("line"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines `with_origin`, still in the order they were read, their `line_no` in the file."""
+    """Give lines `with_origin`, still in the order they were read, their `line_no` in the file.
+
+    From here on a file is known by its name alone, so two files of one name are an error.
+    """
     in_sequence = stage(lines.withColumn("sequence", F.monotonically_increasing_id()))
+    paths = in_sequence.groupBy("file_name").agg(F.count_distinct("file_path").alias("paths"))
+    if shared := paths.where("paths > 1").first():
+        raise ValueError(f"{shared.paths} log files have the name {shared.file_name}")
     numbered = number_across_blocks(in_sequence, "line_no", ["file_name"], "block", "sequence")
     return numbered.select(*LOG_LINE.names)
 

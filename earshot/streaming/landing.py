@@ -50,8 +50,9 @@ def log_tables(spark: SparkSession, output_dir: str) -> LogTables:
 
 
 def watch_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the raw log files that appear in a folder, as a stream for `load_log_files`."""
-    return play_logs.with_origin(spark.readStream.text(folder))
+    """The lines of the log files that are moved into a folder, as a stream for `load_log_files`."""
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    return play_logs.with_origin(spark.readStream.option("maxFileAge", "36500d").text(folder))
 
 
 def load_log_files(

@@ -40,6 +40,14 @@ def test_compressed_logs_with_a_byte_order_mark_and_windows_line_ends(spark, tmp
     assert by_key(lines, "line_no", "line") == {1: "a", 2: "", 3: "b"}
 
 
+def test_two_log_files_of_one_name_are_refused_rather_than_read_with_one_header(spark, tmp_path):
+    for day, header in {"monday": "obs_id\tts", "tuesday": "ts\tobs_id"}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "train_data.txt").write_text(header)
+    with pytest.raises(ValueError, match="train_data.txt"):
+        play_logs.read_log_lines(spark, tmp_path / "*")
+
+
 def test_another_exporters_column_names_null_tokens_and_missing_flags(spark):
     header = [{"track_uri": "their_uri"}.get(name, name) for name in PLAY_COLUMNS]
     values = {"obs_id": "1", "their_uri": "track:1", "username": "None", "offline": "false"}

@@ -1,6 +1,8 @@
 """Streams must give the same tables whatever the batches are and wherever they fail."""
 
+import os
 import shutil
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -82,6 +84,18 @@ def test_raw_files_are_loaded_once_as_they_appear_in_a_folder(spark, awkward_dir
     assert tables.rejected.read().count() == sum(expected["rejected"].to_pylist())
 
 
+def test_a_file_that_arrives_with_an_old_date_is_loaded_too(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    for name, days_old in {"fresh.txt": 0, "restored.txt": 400}.items():
+        (inbox / name).write_text("obs_id\n1\n")
+        os.utime(inbox / name, (0, time.time() - days_old * 86_400))
+        arriving = landing.watch_log_folder(spark, str(inbox))
+        landing.load_log_files(arriving, output).awaitTermination()
+    loaded = landing.log_tables(spark, output).files.read()
+    assert by_key(loaded, "file_name", "rejected") == {"fresh.txt": 1, "restored.txt": 1}
+
+
 def test_a_job_can_keep_running_and_leaves_the_session_settings_alone(spark, tmp_path):
     inbox, settings = str(tmp_path / "inbox"), spark.conf.getAll
 
