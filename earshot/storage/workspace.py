@@ -57,7 +57,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_and_measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_and_measure(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`stage`, together with aggregates over all rows that are taken in the same pass."""
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
