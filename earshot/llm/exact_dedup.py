@@ -5,7 +5,6 @@ only digests and ids are shuffled.
 """
 
 import hashlib
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +35,7 @@ class DigestIndex:
         file_system.mkdirs(location)
         path = file_system.makeQualified(location).toString()
         self.table = f"digests_{hashlib.sha256(path.encode()).hexdigest()[:32]}_{self.buckets}"
-        escaped = re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", path)
+        escaped = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.table}
                 (digest BINARY, keeper STRUCT<doc_id BIGINT, text_hash BIGINT>) USING parquet
