@@ -63,7 +63,8 @@ def test_the_matcher_finds_exactly_what_the_full_table_finds(error_rate):
 @pytest.mark.parametrize("block_chars", [300, 1_000_000])
 def test_leaks_are_found_in_odd_documents_whatever_the_blocks(either_way, block_chars):
     first, second = prose(1, 40), prose(2, 40)
-    items = [(7, first), (7, first), (5, first), (None, second), (8, None), (9, "ba"), (3, " " * 40)]
+    items = [(7, first), (7, first), (5, first), (None, second)]
+    items += [(8, None), (9, "ba"), (3, " " * 40)]
     benchmark = local_frame(either_way, items, ITEM)
     rows = [
         (1, prose(3) + "\n" + first.upper().replace(" ", " \n ")),

@@ -15,7 +15,8 @@ VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_stored_documents_equal_sql(either_way, sample_dir):
-    assert_same_rows(queries.exact_copies(either_way, sample_dir), run_sql(sample_dir, EXACT_COPIES))
+    found = queries.exact_copies(either_way, sample_dir)
+    assert_same_rows(found, run_sql(sample_dir, EXACT_COPIES))
 
 
 def test_odd_documents(either_way, tmp_path):

@@ -61,9 +61,11 @@ def test_the_template_separates_articles_from_all_around_them(either_way):
     for layout in LAYOUTS:
         for number in range(12):
             # Some articles are shorter than their page's comments, teaser and legal text.
-            paragraphs = [prose(number * 10 + i, 60 if number % 4 else 4) for i in range(number % 3 + 1)]
+            words = 60 if number % 4 else 4
+            paragraphs = [prose(number * 10 + i, words) for i in range(number % 3 + 1)]
             expected[len(rows)] = "\n".join([f"Story {number}", *paragraphs])
-            rows.append((len(rows), f"https://{layout}.test/{number}", page(layout, number, paragraphs)))
+            url = f"https://{layout}.test/{number}"
+            rows.append((len(rows), url, page(layout, number, paragraphs)))
     pages = local_frame(either_way, rows, PAGE).repartition(4)
     assert by_key(extract_text(pages), "page_id", "text") == expected
 
@@ -73,7 +75,7 @@ def test_copies_of_an_article_are_not_mistaken_for_template(spark):
     text = "\n".join(["Same", prose(1), prose(2), prose(3)])
     rows = [(i, f"http://some.test/{i}", page("obscure", i, shared, "Same")) for i in range(5)]
     rows += [(i, f"http://some.test/{i}", page("obscure", i, [prose(i)])) for i in range(5, 12)]
-    rows += [(i, f"http://all.test/{i}", f"<article><p>{prose(4)}</article>") for i in range(20, 26)]
+    rows += [(i, f"http://all.test/{i}", f"<article><p>{prose(4)}") for i in range(20, 26)]
     found = by_key(extract_text(local_frame(spark, rows, PAGE)), "page_id", "text")
     assert {found[i] for i in range(5)} == {text}
     assert {found[i] for i in range(20, 26)} == {prose(4)}
@@ -83,7 +85,8 @@ def test_tokens_without_a_common_order_form_no_template(spark):
     def pages(turning: bool):
         lines = [f"<p>line {i}</p>" for i in range(6)]
         bodies = ["".join(lines[i * turning :] + lines[: i * turning]) for i in range(6)]
-        return local_frame(spark, [(i, f"http://a.test/{i}", b) for i, b in enumerate(bodies)], PAGE)
+        rows = [(i, f"http://a.test/{i}", body) for i, body in enumerate(bodies)]
+        return local_frame(spark, rows, PAGE)
 
     assert len(json.loads(deduce_templates(pages(False)).rows.first().template)) == 8
     unordered = json.loads(deduce_templates(pages(True)).rows.first().template)
@@ -100,7 +103,7 @@ def test_tokens_without_a_common_order_form_no_template(spark):
         ("<script>x = '</p>'</script><style>p{}</style><!-- <p>no --><p>1 < 2", "1 < 2"),
         ("<p title='a > b'>quoted</p><p>cut off<a href='", "quoted\ncut off"),
         ("<p>kept<script>never closed", "kept"),
-        ("<p>read <span class=ad>buy <span>it</span> now</span>on <a href=x>here</a>", "read on here"),
+        ("<p>go <span class=ad>buy <span>it</span> now</span>on <a href=x>here</a>", "go on here"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</div></form>", "Title\nBody"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>e", "a\nb\nc\nd"),
@@ -115,7 +118,8 @@ def test_a_page_on_its_own(markup, text):
 def test_odd_pages(spark):
     long = [prose(i, 200) for i in range(1500)]
     twice = (3, "http://a.test/", "<p>twice</p>")
-    rows = [(None, None, None), (1, "no host", ""), (2, None, "<p>" + "<p>".join(long)), twice, twice]
+    rows = [(None, None, None), (1, "no host", ""), (2, None, "<p>" + "<p>".join(long))]
+    rows += [twice, twice]
     pages = with_clashing_columns(local_frame(spark, rows, PAGE)).selectExpr("*", "0 AS Text")
     found = extract_text(pages)
     expected = [(None, ""), (1, ""), (2, "\n".join(long)), (3, "twice"), (3, "twice")]
@@ -130,5 +134,6 @@ def test_stored_pages_give_their_articles(spark, sample_dir):
         blocks = [" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside)]
         return (text := "\n".join(filter(None, blocks))), len(text)
 
-    expected = {key: article(markup) for key, markup in stored(sample_dir, "pages", "page_id", "html")}
+    pages = stored(sample_dir, "pages", "page_id", "html")
+    expected = {page_id: article(markup) for page_id, markup in pages}
     assert by_key(queries.page_texts(spark, sample_dir), "page_id", "text", "n_chars") == expected

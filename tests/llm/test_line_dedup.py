@@ -43,7 +43,8 @@ def test_odd_pages_equal_brute_force(either_way):
     sites = ["hot"] * 8 + ["a", "b", "", None]
     rows = [(i, "\n".join(draw.choices(lines, k=5)), draw.choice(sites)) for i in range(300)]
     long = "\n".join(f"long {i}" for i in range(30_000))
-    rows += [(None, None, "a"), (300, "", "a"), (301, "footer\n" * 9, "tiny"), *[(302, long, "c")] * 3]
+    rows += [(None, None, "a"), (300, "", "a"), (301, "footer\n" * 9, "tiny")]
+    rows += [(302, long, "c")] * 3
     pages = with_clashing_columns(documents(either_way, rows))
     found = drop_boilerplate_lines(pages, site=F.col("source"))
     assert tuples(found, "doc_id", "text", "n_dropped") == cleaned(rows)
@@ -56,18 +57,21 @@ def test_a_line_must_exceed_the_ratio_on_its_own_host(spark):
     rows += [("http://b.test/", "more")]
     found = drop_boilerplate_lines(local_frame(spark, rows, "url string, text string"), 0.5)
     found = by_key(found, "url", "text", "n_lines")
-    assert [found[url] for url, _ in rows[2:]] == [("half", 2), ("", 1), ("", 0), ("", 0), ("more", 1)]
+    expected = [("half", 2), ("", 1), ("", 0), ("", 0), ("more", 1)]
+    assert [found[url] for url, _ in rows[2:]] == expected
 
 
 def test_visible_lines(spark):
     expected = {
         None: None,
         "": "",
-        "<title>t</title><script>'</p>'</script><!-- <p> --><li> a<B>b</B> <li>1 < 2<br>": "ab\n1 < 2",
+        "<title>t</title><script>'</p>'</script><!-- <p> -->": "",
+        "<li> a<B>b</B> <li>1 < 2<br>": "ab\n1 < 2",
         "&amp;lt; &copy;&#65;&#x1F600; &unknown; &#xD800; & &": "&lt; ©A😀 &unknown; &#xD800; & &",
     }
     pages = local_frame(spark, zip(expected), "html string").repartition(1)
-    assert by_key(pages.withColumn("text", visible_lines(F.col("html"))), "html", "text") == expected
+    shown = pages.withColumn("text", visible_lines(F.col("html")))
+    assert by_key(shown, "html", "text") == expected
 
 
 def test_stored_pages_equal_brute_force(spark, sample_dir):

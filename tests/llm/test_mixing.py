@@ -53,7 +53,8 @@ def test_rates_are_a_tilt_that_meets_the_targets(either_way, recipe):
 
     for source, target in shared_out(sizes, weights, recipe).items():
         found = by_source[source]
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in found)
+        ((source_size, its_target),) = {(row.source_size, row.target) for row in found}
+        assert (source_size, its_target) == (sizes[source], pytest.approx(target))
         assert sum(row.rate * row.size for row in found) == pytest.approx(target, rel=1e-4)
         assert all(abs(r.copies - r.rate) < 1 and r.copies <= recipe.max_copies for r in found)
         taken = sum(row.copies * row.size for row in found)

@@ -28,7 +28,8 @@ def test_every_stage_takes_effect(spark, sample_dir):
     assert kept[0] <= 1 and kept[1] > 0.75 * sum(quality for _, quality in labels)
     assert len(set(texts.values())) == len(texts)
     corpus = "\n".join(map(normalised, texts.values()))
-    assert not any(normalised(item) in corpus for (item,) in stored(sample_dir, "benchmark", "text"))
+    items = stored(sample_dir, "benchmark", "text")
+    assert not any(normalised(item) in corpus for (item,) in items)
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
     assert sorted(row.slot * 24 + row.shard for row in rows) == list(range(len(rows)))
 
@@ -36,7 +37,8 @@ def test_every_stage_takes_effect(spark, sample_dir):
 @pytest.mark.parametrize("name", STAGES)
 def test_a_stage_takes_odd_documents_and_none(spark, sample_dir, name):
     texts = dict(stored(sample_dir, "documents", "doc_id", "text"))
-    good = [texts[key] for key, quality in stored(sample_dir, "labels", "doc_id", "quality") if quality]
+    labels = stored(sample_dir, "labels", "doc_id", "quality")
+    good = [texts[doc_id] for doc_id, quality in labels if quality]
     rows = [(None, None, None), (1, "", "a"), (None, good[0], "a"), (2, "\n".join(good), None)]
     rows += [(3, good[1], "b"), (3, good[1], "b"), (3, good[2], "b"), (4, good[3], None)]
     docs = with_clashing_columns(documents(spark, rows))

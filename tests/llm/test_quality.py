@@ -85,7 +85,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     found = queries.quality_scores(spark, sample_dir)
     found = by_key(found, "doc_id", "held_out", "score", "predicted")
     for doc_id, (held_out, score, predicted) in found.items():
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) and predicted == (score >= 0.5)
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
+        assert predicted == (score >= 0.5)
     labels = [row for row in stored(sample_dir, "labels", "doc_id", "quality") if found[row[0]][0]]
     assert pairwise_auc((found[doc_id][1], label) for doc_id, label in labels) > 0.97
     assert np.mean([found[doc_id][2] == label for doc_id, label in labels]) > 0.97

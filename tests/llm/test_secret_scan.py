@@ -63,7 +63,8 @@ def test_only_rules_without_trigrams_look_beyond_the_candidates(spark):
     docs = documents(spark, [(1, f"token={'0a' * 12}")])
     found = find_secrets(docs, index=postings(docs).limit(0))
     assert scanned(found) == [(1, [("hex", 6, 30)])]
-    assert not re.search("Python|Arrow|Pandas", physical_plan(found) + physical_plan(postings(docs)))
+    plans = physical_plan(found) + physical_plan(postings(docs))
+    assert not re.search("Python|Arrow|Pandas", plans)
     assert tuples(postings(documents(spark, [(1, "😀AB😀ab")])), "trigram") == in_order(
         [("😀ab",), ("ab😀",), ("b😀a",)]
     )
@@ -89,7 +90,8 @@ def test_mandatory_trigrams(pattern, trigrams):
 
 def test_a_query_never_excludes_a_matching_text():
     draw = random.Random(0)
-    parts = "a b c ab bca [ab] [^a] . a? b* c+ (ab|c) (abc)+ (a|bc){2} (?=ab) (?!c) ^ (abc.*|ca)".split()
+    parts = "a b c ab bca [ab] [^a] . a? b* c+ ^".split()
+    parts += "(ab|c) (abc)+ (a|bc){2} (?=ab) (?!c) (abc.*|ca)".split()
     texts = ["".join(draw.choices("abcB", k=12)) for _ in range(200)]
     pruned = 0
     for _ in range(500):

@@ -25,7 +25,8 @@ def all_places(rows: int, shards: int) -> list[tuple[int, int]]:
 
 
 def positions(spark, total: int, seed: int) -> list[int]:
-    return [row[0] for row in spark.range(total).select(permuted(F.col("id"), total, seed)).collect()]
+    rows = spark.range(total).select(permuted(F.col("id"), total, seed))
+    return [position for (position,) in rows.collect()]
 
 
 @pytest.mark.parametrize("total", [1, 2, 5, 64, 65, 1000])
@@ -71,7 +72,8 @@ def test_shard_files_are_in_slot_order(spark, tmp_path):
     write_shards(sharded, str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [s for file in files for s in pq.read_table(file)["slot"].to_pylist()] == [*range(30)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(30))
 
 
 def test_stored_documents(spark, sample_dir):
@@ -81,4 +83,5 @@ def test_stored_documents(spark, sample_dir):
     assert by_key(layout, "doc_id", "size", "text_crc32") == expected
     assert tuples(layout, "shard", "slot") == all_places(len(texts), 24)
     plan = physical_plan(layout)
-    assert plan.count("Exchange hashpartitioning") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert not re.search("Python|Arrow|Pandas", plan)

@@ -31,7 +31,8 @@ def plain_fingerprint(text: str) -> int:
 
 def close_pairs(prints: dict, max_distance: int) -> list[tuple]:
     pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= max_distance]
+    distances = {(a, b): ((prints[a] ^ prints[b]) % 2**64).bit_count() for a, b in pairs}
+    return [pair for pair, distance in distances.items() if distance <= max_distance]
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -67,7 +68,8 @@ def test_every_close_pair_shares_a_key_and_survives_its_chains(max_distance):
 def test_links_connect_what_all_pairs_would(spark, max_distance, bucket_rows):
     draw = random.Random(1)
     values = {draw.getrandbits(64) for _ in range(100)}
-    for centre, varying, size in [(0, 64, 100), (2**64 - 1, 16, 400), (draw.getrandbits(64), 30, 300)]:
+    clusters = [(0, 64, 100), (2**64 - 1, 16, 400), (draw.getrandbits(64), 30, 300)]
+    for centre, varying, size in clusters:
         bits = draw.sample(range(64), varying)
         for _ in range(size):
             values.add(centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(1, 6))))

@@ -25,7 +25,8 @@ def examples(spark, seed: int, count: int):
             site += draw.choice(["casino", "pills"])
         elif blocked:
             folder += "-jackpot"
-        rows.append((f"https://{site}.{draw.choice(['test', 'example'])}/{folder}/{number}", blocked))
+        host = f"{site}.{draw.choice(['test', 'example'])}"
+        rows.append((f"https://{host}/{folder}/{number}", blocked))
     return local_frame(spark, rows, LABELLED)
 
 
@@ -60,7 +61,8 @@ def test_parts_and_rules(spark):
 def test_a_rule_beats_the_model_and_the_first_of_equal_rules_wins(spark, model):
     urls = local_frame(spark, [["http://casino.test/a"], ["http://casino.test/b"]], "url string")
     rules = [UrlRule("allow", "test", "/a"), UrlRule("block", "test", "/a")]
-    assert by_key(judge_urls(urls, model, rules), "path", "verdict") == {"/a": "allow", "/b": "block"}
+    judged = judge_urls(urls, model, rules)
+    assert by_key(judged, "path", "verdict") == {"/a": "allow", "/b": "block"}
 
 
 def test_odd_rows(spark, model):
@@ -78,6 +80,7 @@ def test_nothing_is_learned_without_both_classes(spark):
 
 
 def test_every_stored_page_gets_a_verdict(spark, sample_dir):
-    found = by_key(queries.url_verdicts(spark, sample_dir, examples(spark, 1, 50)), "page_id", "verdict")
+    judged = queries.url_verdicts(spark, sample_dir, examples(spark, 1, 50))
+    found = by_key(judged, "page_id", "verdict")
     assert sorted(zip(found)) == sorted(stored(sample_dir, "pages", "page_id"))
     assert set(found.values()) == {"allow", "block"}
