@@ -23,6 +23,8 @@ MAX_PIECES = 50_000
 SAMPLES_PER_PIECE = 20
 
 SALT = "_salt"
+# A table with this column holds totals, and each of its rows stands for that many.
+WEIGHT = "_weight"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -55,7 +57,8 @@ def sample_by_pieces(rows: DataFrame) -> PieceSample | None:
     Gives None if the whole table is so small that no group in it can be too large.
     """
     spark = rows.sparkSession
-    total = rows.count()
+    is_counted = WEIGHT in rows.columns
+    total = rows.agg(F.zeroifnull(F.sum(WEIGHT))).first()[0] if is_counted else rows.count()
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
     partitions = shuffle_partitions(spark)
     pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
@@ -63,7 +66,11 @@ def sample_by_pieces(rows: DataFrame) -> PieceSample | None:
     if total <= 2 * piece_rows:
         return None
     per_piece = min(SAMPLES_PER_PIECE, piece_rows)
-    sample = rows.sample(fraction=per_piece / piece_rows, seed=0)
+    if is_counted:
+        times = F.floor(F.col(WEIGHT) * per_piece / piece_rows + F.rand(0)).cast("int")
+        sample = rows.withColumn(WEIGHT, F.explode(F.array_repeat(F.lit(1), times)))
+    else:
+        sample = rows.sample(fraction=per_piece / piece_rows, seed=0)
     return PieceSample(sample, per_piece, tasks=min(partitions, math.ceil(total / smallest)))
 
 

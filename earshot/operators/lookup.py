@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from earshot.operators.balance import SALT, Salting
 from earshot.operators.reshape import quoted
@@ -18,18 +18,19 @@ DEFAULT_BROADCAST_BYTES = 96 * 1024 * 1024
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row takes in a hash table, whatever its size on disk."""
 
-    def parts(column: str, kind: DataType) -> Iterator[str]:
-        yield "8"
+    def parts(column: str, kind: DataType) -> Iterator[int | Column]:
+        yield 8
         if isinstance(kind, StructType):
             for field in kind:
                 yield from parts(f"{column}.{quoted(field.name)}", field.dataType)
-        elif isinstance(kind, StringType):
-            yield f"zeroifnull(octet_length({column}))"
+        elif isinstance(kind, StringType | BinaryType):
+            yield F.zeroifnull(F.octet_length(column))
         elif not isinstance(kind, AtomicType):
-            yield f"4L * zeroifnull(octet_length(CAST({column} AS STRING)))"
+            yield 4 * F.zeroifnull(F.octet_length(F.col(column).cast("string"))).cast("bigint")
 
     sizes = [size for field in rows.schema for size in parts(quoted(field.name), field.dataType)]
-    return F.expr(" + ".join(["16L", *sizes]))
+    fixed = F.lit(16 + sum(size for size in sizes if isinstance(size, int))).cast("bigint")
+    return sum((size for size in sizes if not isinstance(size, int)), fixed)
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def attach(
     key, null included, are spread over several tasks by the hash of the `spread_by` columns,
     which should identify a fact. Large lookups with the same keys share one shuffle of the facts.
     Hot keys are found in a sample of the facts, or of a `source` that has the same keys and is
-    cheaper to read.
+    cheaper to read, such as their totals with a `balance.WEIGHT`.
     """
     large = [lookup for lookup in lookups if not lookup.fits_broadcast()]
     key_sets = list(dict.fromkeys(lookup.keys for lookup in large))
@@ -104,8 +105,10 @@ def attach_related(
 
 
 def having_key_in(facts: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """The facts that match a row of `keys` in all of its columns: a semi-join by `attach`."""
+    """The facts that match a row of `keys` in all of its columns: a semi-join that stays even."""
     wanted = Lookup.of(keys.distinct().withColumn("_wanted", F.lit(True)), *keys.columns)
+    if wanted.fits_broadcast():
+        return facts.join(F.broadcast(wanted.rows), keys.columns, "left_semi").select(facts.columns)
     return attach(facts, wanted, spread_by=spread_by).where("_wanted").select(*facts.columns)
 
 

@@ -14,6 +14,7 @@ For `sum_before` over one group that is cut into three pieces:
 """
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -127,7 +128,7 @@ class OrderedGroups:
 
         Measures read the columns of the source and of earlier steps. Counting repeats needs an
         order that is not null throughout for any row. If a group is cut, the source is read once
-        more for each step, and once for all repeats, to aggregate the pieces.
+        more, to aggregate the pieces.
         """
         rows = self.source.withColumns(
             {name: F.expr(repeat.weight).cast("bigint") for name, repeat in repeats.items()}
@@ -142,6 +143,11 @@ class OrderedGroups:
             return rows
 
         large = self._with_piece(rows.where(self.is_cut()))
+        if len(steps) + bool(repeats) > 1:
+            values = [measure.value for measures in steps for measure in measures.values()]
+            read = {*re.findall(r"\w+", " ".join(values)), *self._partition, *self.order}
+            read |= {*repeats, *[repeat.column for repeat in repeats.values()]}
+            large = stage(large.select([name for name in large.columns if name in read]))
         rows = self._with_piece(rows)
         if repeats:
             together = self._spread(union_all([rows, self._carried_repeats(large, repeats)]))

@@ -9,7 +9,10 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 
 def quoted(name: str) -> str:
-    """A column name as SQL, whatever characters it holds."""
+    """A column name for `col`, whatever characters it holds.
+
+    It is not safe within SQL text, where Spark expands `${...}` even between backticks.
+    """
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -49,17 +52,15 @@ def only_fields(schema: StructType, flat_names: Collection[str], prefix: str = "
 
 def flatten(rows: DataFrame, separator: str = "_") -> DataFrame:
     """One column per nested field, named by its path: `album.type` becomes `album_type`."""
-    return rows.selectExpr(
-        *[
-            f"{'.'.join(map(quoted, path))} AS {quoted(separator.join(path))}"
-            for path in leaf_paths(rows.schema)
-        ]
+    paths = leaf_paths(rows.schema)
+    return rows.select(
+        *[F.col(".".join(map(quoted, path))).alias(separator.join(path)) for path in paths]
     )
 
 
 def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row per row and column, as `column_name` and the `value` in text form."""
-    as_text = [F.expr(f"CAST({quoted(name)} AS STRING) AS {quoted(name)}") for name in columns]
+    as_text = [F.col(quoted(name)).cast("string").alias(name) for name in columns]
     return rows.unpivot(list(keep), as_text, "column_name", "value")
 
 
@@ -68,11 +69,13 @@ def null_counts(rows: DataFrame, weight: str = "1") -> DataFrame:
 
     If the rows have been counted before, `weight` names the count.
     """
-    counts = []
+    each, counts = F.expr(weight), []
     for field in rows.drop(weight).schema:
-        name = quoted(field.name)
-        or_nan = f" OR isnan({name})" if isinstance(field.dataType, DoubleType | FloatType) else ""
-        counts.append(f"zeroifnull(sum(IF({name} IS NULL{or_nan}, {weight}, 0))) AS {name}")
-    wide = rows.selectExpr(f"zeroifnull(sum({weight})) AS _total", *counts)
+        value = F.col(quoted(field.name))
+        missing = value.isNull()
+        if isinstance(field.dataType, DoubleType | FloatType):
+            missing |= value.isNaN()
+        counts.append(F.zeroifnull(F.sum(F.when(missing, each))).alias(field.name))
+    wide = rows.select(F.zeroifnull(F.sum(each)).alias("_total"), *counts)
     long = wide.unpivot("_total", None, "column_name", "null_count")
     return long.selectExpr("column_name", "null_count", "_total AS total")
