@@ -1,5 +1,7 @@
 """Turning raw text into typed values. Text that does not fit gives null, never an error."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,3})?\z"
 _DATE_AND_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 _ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})"
+_ZONE_LETTERS = frozenset("OVXZxz")
+_BEYOND_MICROS = r"(?<=\.[0-9]{6})[0-9]+"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -38,12 +42,25 @@ def parse_flag(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?i:true|false)\z"), text.try_cast("boolean"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """An ISO date and time of day, with an optional fraction. Without a zone it is UTC."""
+def parse_timestamp(text: Column, patterns: Sequence[str] = ()) -> Column:
+    """An ISO date and time of day, with an optional fraction. Without a zone it is UTC.
+
+    Other text is tried with each of the `patterns`, in Spark's notation for dates and times.
+    """
     zoned = F.when(text.rlike(rf"{_DATE_AND_TIME}{_ZONE}\z"), text).when(
         text.rlike(rf"{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z"))
     )
-    return zoned.try_cast("timestamp")
+    to_micros = F.regexp_replace(text, _BEYOND_MICROS, "")
+    others = [_parse_by_pattern(to_micros, pattern) for pattern in patterns]
+    return F.coalesce(zoned.try_cast("timestamp"), *others)
+
+
+def _parse_by_pattern(text: Column, pattern: str) -> Column:
+    letters = "".join(pattern.split("'")[::2])
+    if _ZONE_LETTERS.isdisjoint(letters):
+        # Spark would assume the session's zone.
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    return F.try_to_timestamp(text, F.lit(pattern))
 
 
 def parse_epoch_seconds(text: Column) -> Column:
@@ -54,10 +71,15 @@ def parse_epoch_seconds(text: Column) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object.
 
-    Spark's readers stop at the end of the first value and overlook what follows. Inside an
-    envelope, anything after the value breaks the envelope too.
+    Spark's readers stop at the end of the first value and overlook what follows, so the text is
+    read inside envelopes. Whatever follows the value may go on with a list or with an object, but
+    never with both, and so breaks one of the two.
     """
-    envelope = F.concat(F.lit('[{"values":['), text, F.lit('],"closed":true}]'))
-    outline = "array<struct<values: array<struct<>>, closed: boolean>>"
-    parsed = F.from_json(envelope, outline, STRICT_JSON)
-    return F.equal_null(F.to_json(parsed), F.lit('[{"values":[{}],"closed":true}]'))
+
+    def fits(slot: str, value_type: str) -> Column:
+        before, after = f'[{{"value":{slot},"closed":true}}]'.split("{}")
+        outline = f"array<struct<value: {value_type}, closed: boolean>>"
+        parsed = F.from_json(F.concat(F.lit(before), text, F.lit(after)), outline, STRICT_JSON)
+        return F.equal_null(F.to_json(parsed), F.lit(before + "{}" + after))
+
+    return fits("[{}]", "array<struct<>>") & fits("{}", "struct<>")

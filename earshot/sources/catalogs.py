@@ -159,16 +159,25 @@ def field_coverage(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame
     """Per `kind` and dotted `path`: in how many documents it is `present` and `filled`.
 
     No schema is assumed and objects are followed to any depth, which no column expression can do
-    in one pass. Each task therefore counts the paths of its own documents in Python.
+    in one pass. Each task therefore parses its own documents, once, and counts their paths.
     """
 
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     # Defined here so that it is shipped with the job and executors need not have the package.
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             present, filled = Counter(), Counter()
             for kind, body in zip(batch["kind"].to_pylist(), batch["body"].to_pylist()):
+                try:
+                    document = json.loads(body, parse_constant=refuse)
+                except (ValueError, TypeError, RecursionError):
+                    continue
+                if not isinstance(document, dict):
+                    continue
                 has_value = {(kind, None): True}
-                objects = [("", json.loads(body))]
+                objects = [("", document)]
                 for prefix, members in objects:
                     for key, value in members.items():
                         path = prefix + key.encode(errors="replace").decode()
@@ -185,9 +194,8 @@ def field_coverage(files: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame
                     list(map(pa.array, columns, types)), ["kind", "path", "present", "filled"]
                 )
 
-    documents = on_all_cores(files).select(kind_of_file(kinds).alias("kind"), "body").where(
-        (F.col("kind") != OTHER_KIND) & is_json_object("body")
-    )
+    documents = on_all_cores(files).select(kind_of_file(kinds).alias("kind"), "body")
+    documents = documents.where(F.col("kind") != OTHER_KIND)
     counts = stage(
         documents.mapInArrow(count_paths, "kind string, path string, present long, filled long")
         .groupBy("kind", "path")

@@ -1,31 +1,35 @@
 """Folders of raw files."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.session import local_frame
-
 # Left alone, Spark starts a task for every 32 small files, and each task writes a tiny file.
 FILES_PER_TASK = 2_000
 
 
-def file_name() -> Column:
+def file_name(encoded: str = "_metadata.file_name") -> Column:
     """`file_name`: the name of the file a row was read from, without Spark's percent-encoding."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    return F.expr(f"url_decode(replace({encoded}, '+', '%2B')) AS file_name")
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `body` of every file in a folder of small files.
+    """`file_name` and `body` of every file in a folder of small, uncompressed UTF-8 files.
 
     Spark lists empty files but does not scan them. They are added from that listing, because an
     empty file is a failed download that someone has to learn about.
     """
-    scan = spark.read.text(folder, wholetext=True)
-    listed = [[unquote(path.rpartition("/")[2])] for path in scan.inputFiles()]
-    tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
-    filled = scan.select(file_name(), F.col("value").alias("body")).coalesce(tasks)
-    scanned = spark.read.format("binaryFile").load(folder).select(file_name()).coalesce(tasks)
-    empty = local_frame(spark, listed, "file_name string").join(scanned, "file_name", "left_anti")
+    scan = spark.read.format("binaryFile").load(folder)
+    listed, count = _listing(scan)
+    tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
+    filled = scan.select(file_name(), F.col("content").cast("string").alias("body")).coalesce(tasks)
+    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
     return filled.union(empty.withColumn("body", F.lit("")))
+
+
+def _listing(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The names that Spark has listed for a scan, made a table within the JVM, and how many."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(table.toDF(), spark).select(file_name("substring_index(value, '/', -1)"))
+    return names, paths.size()

@@ -7,6 +7,7 @@ table of headers is joined to them. No file has to fit into one task.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,9 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_LINE_KEY = ("file_name", "line_no")
+LINE_KEY = ("file_name", "line_no")
 _PARSERS = {
     PLAY_ID: parsing.parse_integer,
-    "ts": parsing.parse_timestamp,
     "offline_timestamp": parsing.parse_epoch_seconds,
     **dict.fromkeys(FLAGS, parsing.parse_flag),
 }
@@ -61,12 +61,15 @@ class LogFormat:
     """How an exporter writes its logs.
 
     `renames` maps its header names to play columns. `missing_flag` is what a flag without a value
-    means, if it means anything.
+    means, if it means anything. `time_patterns` are accepted besides ISO times, such as
+    `dd/MM/yyyy HH:mm`. A header must name the `required_columns`; other absent ones are null.
     """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
     renames: Mapping[str, str] = field(default_factory=dict)
     missing_flag: bool | None = None
+    time_patterns: tuple[str, ...] = ()
+    required_columns: tuple[str, ...] = REQUIRED_PLAY_COLUMNS
 
     def fill_flags(self, plays: DataFrame) -> DataFrame:
         return plays if self.missing_flag is None else plays.fillna(self.missing_flag, list(FLAGS))
@@ -124,7 +127,10 @@ def check_lines(
     reason = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in _FAULTS.items())
     checked = stage(
         _typed_lines(lines, log_format).selectExpr(
-            *PLAY_COLUMNS, *LOG_LINE.names, f"CASE {reason} END AS reason"
+            *PLAY_COLUMNS,
+            *LINE_KEY,
+            f"CASE {reason} END AS reason",
+            "IF(reason IS NULL, NULL, line) AS line",
         )
     )
     identity = ["file_name", PLAY_ID] if ids_per_file else [PLAY_ID]
@@ -135,13 +141,16 @@ def check_lines(
         .where("lines > 1")
     )
     duplicate = "IF(struct(file_name, line_no) > first_line, 'duplicate_id', NULL)"
-    judged = attach(checked, Lookup.of(repeated_ids, *identity), spread_by=_LINE_KEY).withColumn(
+    judged = attach(checked, Lookup.of(repeated_ids, *identity), spread_by=LINE_KEY).withColumn(
         "reason", F.expr(f"coalesce(reason, {duplicate})")
     )
-    accepted = judged.where("reason IS NULL").select(*PLAY_COLUMNS, *_LINE_KEY)
+    accepted = judged.where("reason IS NULL").select(*PLAY_COLUMNS, *LINE_KEY)
+    faulty = checked.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "line")
+    # Sound lines were staged without their text, so that of the duplicates is fetched again.
+    duplicates = judged.where("reason = 'duplicate_id'").select(*LINE_KEY, "reason")
     return CheckedLog(
         plays=log_format.fill_flags(accepted),
-        rejected=judged.where("reason IS NOT NULL").select(*_LINE_KEY, "reason", "line"),
+        rejected=faulty.unionByName(duplicates.join(lines.select(*LOG_LINE.names), list(LINE_KEY))),
     )
 
 
@@ -189,6 +198,11 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Those of the lines that are the first of their file."""
+    return _headers(lines).toDF(*LOG_LINE.names)
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's first line. Line numbers are looked at first, so that little text is read."""
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
@@ -210,20 +224,20 @@ def _layouts(lines: DataFrame, log_format: LogFormat) -> Lookup:
         "names", F.transform(parsing.split_fields(F.col("header")), play_column)
     )
     indexes = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in PLAY_COLUMNS)
-    complete = " AND ".join(f"array_contains(names, '{name}')" for name in REQUIRED_PLAY_COLUMNS)
+    required = [f"array_contains(names, '{name}')" for name in log_format.required_columns]
     layouts = named.selectExpr(
         "file_name",
         "header_no",
         "size(names) AS n_columns",
         f"array({indexes}) AS indexes",
-        f"{complete} AS header_complete",
+        f"{' AND '.join(['true', *required])} AS header_complete",
     )
     return Lookup.of(layouts, "file_name")
 
 
 def _typed_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
     """The non-empty lines after the headers, with the play columns and their `raw_` texts."""
-    laid_out = attach(on_all_cores(lines), _layouts(lines, log_format), spread_by=_LINE_KEY)
+    laid_out = attach(on_all_cores(lines), _layouts(lines, log_format), spread_by=LINE_KEY)
     tokens = [F.lit(token) for token in log_format.null_tokens]
 
     def text_at(index: Column) -> Column:
@@ -238,5 +252,6 @@ def _typed_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
         .withColumn("texts", evaluated_once(F.transform("indexes", text_at)))
     )
     texts = {name: F.get("texts", index) for index, name in enumerate(PLAY_COLUMNS)}
-    typed = texts | {name: parse(texts[name]) for name, parse in _PARSERS.items()}
-    return split.withColumns(typed | {f"raw_{name}": texts[name] for name in _PARSERS})
+    parsers = _PARSERS | {"ts": partial(parsing.parse_timestamp, patterns=log_format.time_patterns)}
+    typed = texts | {name: parse(texts[name]) for name, parse in parsers.items()}
+    return split.withColumns(typed | {f"raw_{name}": texts[name] for name in parsers})

@@ -41,7 +41,7 @@ BAD_TEXTS = {
 }
 UNREADABLE_BODIES = [
     "", "null", "[]", "<html></html>", '{"name": "Hit"', '{"name": "Hit"} x', '[{"name": "Hit"}]',
-    "{'name': 'Hit'}",
+    "{'name': 'Hit'}", '{"name":"bad"}],"more":[1',
 ]
 NAMELESS_BODIES = ["{}", '{"error": {"status": 404}}', '{"name": null, "a.b": 1, "a": {"b": null}}']
 BROKEN_BODIES = UNREADABLE_BODIES + NAMELESS_BODIES

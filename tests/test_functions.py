@@ -75,6 +75,7 @@ def test_is_json_object_agrees_with_a_strict_parser_on_damaged_documents(spark):
     draw = random.Random(6)
     sound = '{"name": "a\\"\\u00e9", "n": [1, -2.5e3, {"x": null}], "album": {"ok": true}}'
     texts = {sound[:end] for end in range(len(sound) + 1)} | {"null", "[]", f"[{sound}]", "{},{}"}
+    texts |= {sound + rest for rest in ('],"more":[1', ',"more":1', '],"closed":true}]', "}]")}
     for _ in range(3000):
         place = draw.randrange(len(sound) + 1)
         noise = "".join(draw.choices("{}[],:\"'\\ \tx0", k=draw.randrange(3)))
