@@ -6,7 +6,7 @@ exactly which changes it has yet to apply, and is safe to repeat after a stop at
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.features.history import add_sequence_features
@@ -14,12 +14,16 @@ from earshot.functions.clock import utc_date
 from earshot.operators.lookup import having_key_in
 from earshot.reports.skip_rates import by_artist, skip_counts, summed_counts, with_skip_rate
 from earshot.schemas import ARTIST, OUTCOME, PLAY_ID, TRACK, USER
+from earshot.storage.layouts import by_listener, by_month
 from earshot.storage.tables import NO_VERSION, REMOVED, KeyedTable
 from earshot.storage.workspace import stage
 
 
 class DerivedTable(ABC):
-    """Subclasses declare their table and the `log_columns` they read, and say how to compute it."""
+    """Subclasses declare their table and the `log_columns` they read, and say how to compute it.
+
+    The log is either undivided or divided by `log_part`.
+    """
 
     log_columns: tuple[str, ...]
     schema: str
@@ -30,6 +34,15 @@ class DerivedTable(ABC):
         self.log = log
         self.table = KeyedTable(log.spark, path, self.schema, [self.key], self.partition_by)
 
+    @staticmethod
+    def log_part() -> Column | None:
+        """How to divide the log so that a changed play concerns only plays of its own part."""
+        return None
+
+    def plays_around(self, changed: DataFrame) -> DataFrame:
+        """The parts of the log that hold `changed` plays."""
+        return self.log.read(parts=None if self.log.part is None else self.log.parts_of(changed))
+
     def refresh(self) -> None:
         """Bring the table up to the log's latest version."""
         reflected, latest = self.table.version(), self.log.version()
@@ -89,17 +102,25 @@ class DailyRollup(DerivedTable):
     key = "play_date"
     partition_by = ("play_date",)
 
+    @staticmethod
+    def log_part() -> Column:
+        return by_month("ts")
+
     def build(self, plays: DataFrame) -> DataFrame:
-        days = self._count(self._dated(plays)).withColumn("rewritten", F.lit(False))
-        # Each day is a file of its own, which one task would write one after the other.
-        return days.repartition(plays.sparkSession.sparkContext.defaultParallelism)
+        return self._spread(self._count(self._dated(plays)).withColumn("rewritten", F.lit(False)))
 
     def changes(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-        days = stage(self._dated(withdrawn.union(added)).select("play_date").distinct())
-        plays = having_key_in(self._dated(self.log.read()), days, spread_by=[PLAY_ID])
-        return days.join(self._count(plays), "play_date", "left").selectExpr(
-            "*", "true AS rewritten", f"plays IS NULL AS {REMOVED}"
-        )
+        changed = self._dated(withdrawn.union(added))
+        touched = stage(changed.groupBy("play_date").agg(F.min("ts").alias("ts")))
+        days = touched.select("play_date")
+        plays = having_key_in(self._dated(self.plays_around(touched)), days, spread_by=[PLAY_ID])
+        counted = self._spread(days.join(self._count(plays), "play_date", "left"))
+        return counted.selectExpr("*", "true AS rewritten", f"plays IS NULL AS {REMOVED}")
+
+    @staticmethod
+    def _spread(days: DataFrame) -> DataFrame:
+        """Each day is a file of its own, which one task would write one after the other."""
+        return days.repartition(days.sparkSession.sparkContext.defaultParallelism)
 
     @staticmethod
     def _dated(plays: DataFrame) -> DataFrame:
@@ -125,6 +146,10 @@ class SequenceFeatures(DerivedTable):
     )
     key = PLAY_ID
 
+    @staticmethod
+    def log_part() -> Column:
+        return by_listener()
+
     @property
     def values(self) -> list[str]:
         return self.table.columns[1:]
@@ -135,7 +160,8 @@ class SequenceFeatures(DerivedTable):
     def changes(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
         # A play that was merely sent again is both withdrawn and added, and so occurs twice.
         changed = withdrawn.union(added).groupBy(*self.log_columns).count().where("count = 1")
-        histories = having_key_in(self.log.read(), changed.select(USER), spread_by=[PLAY_ID])
+        listeners = stage(changed.select(USER).distinct())
+        histories = having_key_in(self.plays_around(listeners), listeners, spread_by=[PLAY_ID])
         affected = stage(histories.union(added.where(F.isnull(USER))).select(*self.log_columns))
         values = f"struct({', '.join(self.values)})"
         # With few affected plays, the semi-join keeps the other stored rows out of the shuffle.

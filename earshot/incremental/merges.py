@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +13,15 @@ from earshot.sources.sinks import write_table
 from earshot.storage.tables import KeyedTable
 
 
-def play_log(spark: SparkSession, path: str, columns: Sequence[str] = PLAY_COLUMNS) -> KeyedTable:
+def play_log(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = PLAY_COLUMNS,
+    part: Column | None = None,
+) -> KeyedTable:
     """The stored play log, by id. A log that serves one purpose may keep only some columns."""
-    return KeyedTable(spark, path, StructType([PLAY[name] for name in columns]), [PLAY_ID])
+    schema = StructType([PLAY[name] for name in columns])
+    return KeyedTable(spark, path, schema, [PLAY_ID], part=part)
 
 
 def merge_export(log: KeyedTable, export: DataFrame) -> None:

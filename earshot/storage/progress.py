@@ -39,6 +39,9 @@ class Progress:
         digest = hashlib.sha256(repr((self.signature, settings)).encode()).hexdigest()
         return replace(self, signature=digest)
 
+    def has_finished(self, step: str) -> bool:
+        return self._read_note(f"{self.folder}/{step}.json").get("signature") == self.signature
+
     def once(self, step: str, action: Callable[[], Any]) -> Any:
         """Run `action` unless the step has finished before, and return its JSON-like result."""
         path = f"{self.folder}/{step}.json"

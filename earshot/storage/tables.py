@@ -4,17 +4,18 @@ Every write goes to a folder of its own, `snapshots/version=N` or `changes/versi
 once Spark has put its `_SUCCESS` marker there. A table is its latest snapshot plus the changes
 after it. So a write costs as much as the rows it changes, an interrupted write is invisible,
 and a write that names a version which already exists does nothing. One job at a time may write
-to a table. Old versions stay readable; expiring them is left to the owner of the storage.
+to a table. Nothing is deleted here: `superseded` tells the owner of the storage what may expire.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from earshot.storage import files
 
@@ -22,13 +23,14 @@ SNAPSHOTS = "snapshots"
 CHANGES = "changes"
 VERSION = "version"
 REMOVED = "_removed"
+PART = "part"
 NO_VERSION = -1
 
 # A keyed table is rewritten as a snapshot when this many change sets lie on top of the last one.
 COMPACT_AFTER = 16
 
 
-class _VersionedTable:
+class _VersionedTable(ABC):
     def __init__(
         self,
         spark: SparkSession,
@@ -53,6 +55,29 @@ class _VersionedTable:
         """Make `rows` the whole content of the table."""
         self._write(rows.select(*self.columns), SNAPSHOTS, version, self.partition_by)
 
+    @abstractmethod
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of `version`, by default the latest."""
+
+    def compact(self) -> None:
+        """Write the latest version as a snapshot, which any Parquet reader can read on its own."""
+        if self.exists():
+            self.replace(self.read(), self.version())
+
+    def superseded(self, oldest_needed: int | None = None) -> list[str]:
+        """The folders that no version from `oldest_needed` on, by default the latest, is made of.
+
+        A stream needs the version before its latest, and a derived table the one it reflects.
+        """
+        snapshot, _ = self._layers(oldest_needed)
+        base = max(snapshot, default=NO_VERSION)
+        return [
+            f"{self.path}/{kind}/{VERSION}={number}"
+            for kind, last in ((SNAPSHOTS, base - 1), (CHANGES, base))
+            for number in self._finished(kind)
+            if number <= last
+        ]
+
     def _finished(self, kind: str) -> list[int]:
         markers = files.matching(self.spark, f"{self.path}/{kind}/{VERSION}=*/_SUCCESS")
         return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
@@ -90,7 +115,6 @@ class AppendTable(_VersionedTable):
         self._write(rows.select(*self.columns), CHANGES, version, self.partition_by)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of `version`, by default the latest."""
         snapshot, changes = self._layers(version)
         rows = self._load(SNAPSHOTS, snapshot).select(*self.columns)
         if not changes:
@@ -103,7 +127,11 @@ class AppendTable(_VersionedTable):
 
 
 class KeyedTable(_VersionedTable):
-    """A table with one row per key, in which null is a key value like any other."""
+    """A table with one row per key, in which null is a key value like any other.
+
+    History piles up in the snapshots. With a `part`, a small non-null number that is computed from
+    a row, they are divided by it, and a reader can leave out the parts that it does not need.
+    """
 
     def __init__(
         self,
@@ -112,9 +140,18 @@ class KeyedTable(_VersionedTable):
         schema: StructType | str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
+        part: Column | None = None,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = tuple(keys)
+        self.part = part
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+        if self.part is None:
+            super().replace(rows, version)
+        else:
+            divided = rows.select(*self.columns, self.part.alias(PART)).hint("rebalance", PART)
+            self._write(divided, SNAPSHOTS, version, [PART, *self.partition_by])
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key at most once.
@@ -122,24 +159,36 @@ class KeyedTable(_VersionedTable):
         If they have the boolean column `REMOVED`, a row where it is true removes its key.
         """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        self._write(rows.select(*self.columns, removed.alias(REMOVED)), CHANGES, version)
+        marked = rows.select(*self.columns, removed.alias(REMOVED))
+        self._write(marked, CHANGES, version, self.partition_by)
         _, changes = self._layers(None)
         if len(changes) >= COMPACT_AFTER:
-            self.replace(self.read(), changes[-1])
+            self.compact()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of `version`, by default the latest."""
+    def read(self, version: int | None = None, parts: Column | None = None) -> DataFrame:
+        """The rows as of `version`, or only those whose `PART` meets the condition `parts`."""
         snapshot, changes = self._layers(version)
-        rows = self._load(SNAPSHOTS, snapshot).select(*self.columns)
+        latest = self._latest_changes(changes)
+        live = latest.where(~F.col(REMOVED))
+        if parts is None:
+            rows = self._load(SNAPSHOTS, snapshot)
+        else:
+            rows = self._load(SNAPSHOTS, snapshot, StructField(PART, IntegerType())).where(parts)
+            live = live.withColumn(PART, self.part).where(parts)
+        rows, live = rows.select(*self.columns), live.select(*self.columns)
         if not changes:
             return rows
-        latest = self._latest_changes(changes)
-        live = latest.where(~F.col(REMOVED)).select(*self.columns)
         return self._by_keys_of(rows, latest, "left_anti").union(live) if snapshot else live
 
-    def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> Column:
+        """The condition for `read` that picks the parts into which `rows` would fall."""
+        return F.col(PART).isin([part for (part,) in rows.select(self.part).distinct().collect()])
+
+    def read_keys(
+        self, keys: DataFrame, version: int | None = None, parts: Column | None = None
+    ) -> DataFrame:
         """`read` for only the keys that occur in `keys`. With few, the table is not shuffled."""
-        return self._by_keys_of(self.read(version), keys, "left_semi")
+        return self._by_keys_of(self.read(version, parts), keys, "left_semi")
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """For the keys merged after `version`: their rows at that version, and their rows now."""

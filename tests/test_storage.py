@@ -1,5 +1,6 @@
 """Versioned tables, progress notes and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -70,6 +71,19 @@ def test_compaction_keeps_content_versions_and_changes(spark, table, monkeypatch
     assert table.replaced_since(2) and content(table.read()) == {"z": 9}
 
 
+def test_superseded_folders_can_expire(spark, table, tmp_path):
+    log = AppendTable(spark, str(tmp_path / "log"), SCHEMA)
+    for stored, write in ((table, table.merge), (log, log.append)):
+        stored.replace(changes(spark, {"a": 1}))
+        write(changes(spark, {"b": 2}))
+        stored.compact()
+        write(changes(spark, {"c": 3}))
+        assert stored.superseded(oldest_needed=0) == [] and len(stored.superseded()) == 2
+        for folder in stored.superseded():
+            shutil.rmtree(folder)
+        assert stored.version() == 2 and content(stored.read()) == {"a": 1, "b": 2, "c": 3}
+
+
 def test_appending_a_version_twice_adds_it_once(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), SCHEMA, partition_by=["value"])
     log.append(changes(spark, {}), version=0)
