@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.jobs.prediction import Loading, predict_from_files
 from earshot.jobs.report import report_from_files
 from earshot.jobs.scoring import score_files
-from earshot.model.search import FULL_SEARCH
+from earshot.model.classifier import Settings
+from earshot.model.search import FULL_SEARCH, SearchSpace
 from earshot.plans.registry import named_queries
 from earshot.session import build_session
 from earshot.sources.catalogs import EPISODES, TRACKS
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    space = replace(FULL_SEARCH, trials=options.trials, n_trees=tuple(options.trees))
+    space = _search_space(options)
     loading = Loading(
         log_format=_log_format(options),
         kinds=(
@@ -68,16 +69,28 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _log_format(options: argparse.Namespace) -> LogFormat:
-    return LogFormat(renames=dict(options.rename), missing_flag=_FLAG_VALUES[options.missing_flag])
+    return LogFormat(
+        renames=dict(options.rename),
+        missing_flag=_FLAG_VALUES[options.missing_flag],
+        time_patterns=tuple(options.time_pattern),
+    )
+
+
+def _search_space(options: argparse.Namespace) -> SearchSpace:
+    n_trees = min(options.trees), max(options.trees)
+    return SearchSpace(options.trials, n_trees, max_rows=options.max_training_rows)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.name]
-    if options.output is None:
-        return query(spark, options.data)
-    writes = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, options.data, **({"output_dir": options.output} if writes else {}))
-    return write_table(result, f"{options.output}/result")
+    offered = {
+        "output_dir": options.output,
+        "space": _search_space(options),
+        "settings": Settings(n_trees=min(options.trees), max_rows=options.max_training_rows),
+    }
+    taken = offered.keys() & inspect.signature(query).parameters
+    result = query(spark, options.data, **{name: offered[name] for name in taken})
+    return write_table(result, f"{options.output}/result") if options.output else result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -102,26 +115,38 @@ def _parser() -> argparse.ArgumentParser:
         default="null",
         help="what an empty shuffle, offline or incognito_mode stands for",
     )
+    from_logs.add_argument(
+        "--time-pattern",
+        action="append",
+        default=[],
+        help="also accept times like this, such as 'dd/MM/yyyy HH:mm'; may be repeated",
+    )
+
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--trials", type=int, default=FULL_SEARCH.trials, help="settings to try")
+    fitting.add_argument(
+        "--trees",
+        type=int,
+        nargs="+",
+        default=FULL_SEARCH.n_trees,
+        help="number of trees, or its range in a search; a single fit takes the fewest",
+    )
+    fitting.add_argument(
+        "--max-training-rows", type=int, help="fit on a sample of the feature rows, not on all"
+    )
 
     parser = argparse.ArgumentParser(prog="earshot")
     commands = parser.add_subparsers(dest="command", required=True)
 
     predict = commands.add_parser(
-        "predict", parents=[from_logs], help="predict a skip probability for every unlabeled play"
+        "predict",
+        parents=[from_logs, fitting],
+        help="predict a skip probability for every unlabeled play",
     )
     predict.set_defaults(run=_predict)
     predict.add_argument("--catalog", required=True, help="folder of JSON documents")
     predict.add_argument("--track-prefix", default=TRACKS.file_prefix, help="of file names")
     predict.add_argument("--episode-prefix", default=EPISODES.file_prefix, help="of file names")
-    predict.add_argument("--trials", type=int, default=FULL_SEARCH.trials, help="settings to try")
-    predict.add_argument(
-        "--trees",
-        type=int,
-        nargs=2,
-        default=FULL_SEARCH.n_trees,
-        metavar=("FEWEST", "MOST"),
-        help="range of the number of trees",
-    )
     predict.add_argument(
         "--sample-fraction", type=float, default=1.0, help="share of the training plays to use"
     )
@@ -146,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.set_defaults(run=_watch)
     watch.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
 
-    query = commands.add_parser("query", parents=[on_spark], help="run one named query")
+    query = commands.add_parser("query", parents=[on_spark, fitting], help="run one named query")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see `earshot list`")
     query.add_argument("--data", required=True, help="folder of stored tables")

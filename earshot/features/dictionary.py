@@ -6,8 +6,8 @@ grow with the data; it is never gathered in one place.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from earshot.features.context import add_local_time
 from earshot.features.enrichment import Catalogs
 from earshot.functions.literals import text_array
+from earshot.operators.balance import WEIGHT
 from earshot.operators.lookup import Lookup, attach, attach_related, row_bytes
+from earshot.operators.one_hot import FEW_VALUES
 from earshot.operators.ordered import with_rank
 from earshot.operators.reshape import text_values, union_all
 from earshot.schemas import ALBUM, ARTIST, EPISODE, PLAY_CATEGORIES, PLAY_ID, SHOW, TRACK
+from earshot.session import run_together
 from earshot.storage.tables import AppendTable
 from earshot.storage.workspace import stage
 
@@ -34,8 +37,6 @@ CATALOG_CATEGORIES = (
 )
 ALL_CATEGORIES = (*PLAY_CATEGORIES, *CATALOG_CATEGORIES, "time_of_day")
 
-FEW_VALUES = 64
-
 _CONTENT_CATEGORIES = (TRACK, ARTIST, ALBUM, EPISODE, SHOW)
 _SCHEMA = "column_name string, value string, code bigint, first_obs_id bigint, plays bigint"
 
@@ -44,28 +45,46 @@ def code_column(column: str) -> str:
     return f"int_{column}"
 
 
-def category_values(
-    plays: DataFrame, columns: Sequence[str], catalogs: Catalogs | None = None
-) -> DataFrame:
-    """One row per `column_name` and non-null `value`, with its `first_obs_id` and its `plays`.
+@dataclass(frozen=True)
+class PlayTotals:
+    """Plays reduced by what was played and, separately, by who played it where and when.
 
-    Plays are first reduced by what was played and, separately, by who played it where and when.
-    Only these much smaller tables are joined to the catalogs and turned into long form.
+    Each row has its `first_obs_id` and its number of `plays`. Dictionaries, lookup combinations
+    and hot keys all come from these two much smaller tables, so they cost two passes in all.
     """
 
-    def reduced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        figures = F.min(PLAY_ID).alias("first_obs_id"), F.count("*").alias("plays")
-        return rows.groupBy(*dict.fromkeys(keys)).agg(*figures)
+    by_content: DataFrame
+    by_context: DataFrame
+
+    @classmethod
+    def of(cls, plays: DataFrame, columns: Sequence[str]) -> "PlayTotals":
+        def reduced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            figures = F.min(PLAY_ID).alias("first_obs_id"), F.count("*").alias("plays")
+            return stage(rows.groupBy(*dict.fromkeys(keys)).agg(*figures))
+
+        _, content, context = _by_origin(columns)
+        timed = add_local_time(plays) if "time_of_day" in context else plays
+        both = partial(reduced, plays, [TRACK, EPISODE, *content]), partial(reduced, timed, context)
+        return cls(*run_together(plays.sparkSession, both))
 
+
+def _by_origin(columns: Sequence[str]) -> tuple[list[str], list[str], list[str]]:
+    """The columns that come from a catalog, those that say what was played, and all others."""
     from_catalog = [name for name in columns if name in CATALOG_CATEGORIES]
     content = [name for name in columns if name in _CONTENT_CATEGORIES]
-    context = [name for name in columns if name not in (*from_catalog, *content)]
+    return from_catalog, content, [name for name in columns if name not in from_catalog + content]
+
 
-    by_content = reduced(plays, [TRACK, EPISODE, *content])
+def category_values(
+    plays: DataFrame | PlayTotals, columns: Sequence[str], catalogs: Catalogs | None = None
+) -> DataFrame:
+    """One row per `column_name` and non-null `value`, with its `first_obs_id` and its `plays`."""
+    totals = plays if isinstance(plays, PlayTotals) else PlayTotals.of(plays, columns)
+    from_catalog, content, context = _by_origin(columns)
+    by_content = totals.by_content
     if from_catalog:
         by_content = catalogs.enrich_totals(by_content, spread_by=["first_obs_id"])
-    by_context = reduced(add_local_time(plays) if "time_of_day" in context else plays, context)
-    parts = [(by_content, [*content, *from_catalog]), (by_context, context)]
+    parts = [(by_content, [*content, *from_catalog]), (totals.by_context, context)]
     long = [text_values(rows, names, ["first_obs_id", "plays"]) for rows, names in parts if names]
     return (
         union_all(long)
@@ -126,24 +145,28 @@ class CategoryCodes:
         plays: DataFrame,
         columns: Sequence[str],
         catalogs: Catalogs | None = None,
-        source: DataFrame | None = None,
+        source: DataFrame | PlayTotals | None = None,
     ) -> DataFrame:
-        """Add `int_<column>` for each column, with `source` as in `attach_related`.
+        """Add `int_<column>` for each column. `source` is as in `attach_related`, or the totals.
 
         However large the dictionary, the plays are shuffled at most twice: once by who played
         where, and once by what was played. If `catalogs` are given the plays are enriched on the
         way. Catalog columns are coded once per document, so only their codes reach the plays.
         """
-        source = plays if source is None else source
-        own = [name for name in columns if name not in CATALOG_CATEGORIES]
-        content = self._lookups([name for name in own if name in _CONTENT_CATEGORIES])
-        context = self._lookups([name for name in own if name not in _CONTENT_CATEGORIES])
-        joined = attach_related(plays, *context, spread_by=[PLAY_ID], source=source)
+        if isinstance(source, PlayTotals):
+            of_content = source.by_content.withColumnRenamed("plays", WEIGHT)
+            of_context = source.by_context.withColumnRenamed("plays", WEIGHT)
+        else:
+            of_content = of_context = plays if source is None else source
+        _, content, context = _by_origin(columns)
+        own, along = content + context, self._lookups(content)
+        join = partial(attach_related, spread_by=[PLAY_ID])
+        joined = join(plays, *self._lookups(context), source=of_context)
         if catalogs is None:
-            joined = attach_related(joined, *content, spread_by=[PLAY_ID], source=source)
+            joined = join(joined, *along, source=of_content)
         else:
             coded = Catalogs(self._coded(catalogs.tracks), self._coded(catalogs.episodes))
-            joined = coded.enrich(joined, *content, source=source)
+            joined = coded.enrich(joined, *along, source=of_content)
         return joined.withColumns(self._expressions(own)).fillna(0, list(map(code_column, columns)))
 
     def _coded(self, catalog: Lookup) -> Lookup:

@@ -10,6 +10,7 @@ from earshot.features.dictionary import (
     CATALOG_CATEGORIES,
     CategoryCodes,
     CategoryDictionary,
+    PlayTotals,
     category_values,
     code_column,
 )
@@ -26,9 +27,9 @@ from earshot.schemas import (
     USER,
     require_columns,
 )
-from earshot.session import run_together
+from earshot.session import local_frame, run_together
 from earshot.sources.sinks import write_table
-from earshot.storage import files
+from earshot.storage.tables import AppendTable
 
 CALENDAR_FEATURES = ("hour", "day_of_week", "is_weekend")
 SESSION_FEATURES = ("ts_diff", "session_pos", "session_len")
@@ -47,13 +48,16 @@ SCALAR_FEATURES = (
     *CATALOG_NUMBERS,
     *map(code_column, CODED_COLUMNS),
 )
+SYSTEM_INDEX = "platform_os_index"
 ONE_HOT_FEATURE = "platform_os_onehot"
-FEATURE_TABLE_COLUMNS = (PLAY_ID, "target", "is_test", *SCALAR_FEATURES, ONE_HOT_FEATURE)
+FEATURE_TABLE_COLUMNS = (PLAY_ID, "target", "is_test", *SCALAR_FEATURES, SYSTEM_INDEX)
 
+_SYSTEMS_SCHEMA = f"{SYSTEM_INDEX} int, platform_os string"
 
-def fit_operating_systems(plays: DataFrame) -> OneHot:
-    """The vocabulary of `platform_os`. Each distinct device text is read only once."""
-    return OneHot.fit(add_platform_os(plays.select("platform").distinct()), "platform_os")
+
+def fit_operating_systems(plays: DataFrame, known: OneHot = OneHot("platform_os")) -> OneHot:
+    """The vocabulary of `platform_os`, after any `known` values. Each device text is read once."""
+    return known.extended(add_platform_os(plays.select("platform").distinct()))
 
 
 @dataclass(frozen=True)
@@ -64,29 +68,47 @@ class Encoder:
     systems: OneHot
 
     @classmethod
-    def fit(cls, plays: DataFrame, values: DataFrame, folder: str) -> "Encoder":
-        """Save codes for the `category_values` and the plays' operating systems in `folder`."""
+    def fit(
+        cls, plays: DataFrame, values: DataFrame, folder: str, keep_saved: bool = False
+    ) -> "Encoder":
+        """Save codes for the `category_values` and the plays' operating systems in `folder`.
+
+        They replace what is saved there, or with `keep_saved` are added after it.
+        """
         spark = plays.sparkSession
+        dictionary = CategoryDictionary(spark, f"{folder}/dictionary")
+        save_codes = dictionary.extend if keep_saved else dictionary.fit
 
-        def save_systems() -> None:
-            systems = fit_operating_systems(plays)
-            files.write_json(spark, f"{folder}/operating_systems.json", systems.values)
+        def save_systems() -> OneHot:
+            known = [_saved_systems(spark, folder)] if keep_saved else []
+            systems = fit_operating_systems(plays, *known)
+            rows = local_frame(spark, enumerate(systems.values), _SYSTEMS_SCHEMA)
+            _systems_table(spark, folder).replace(rows.coalesce(1))
+            return systems
 
-        dictionary = CategoryDictionary(spark, f"{folder}/dictionary")
-        run_together(spark, [lambda: dictionary.fit(values), save_systems])
-        return cls.load(spark, folder)
+        _, systems = run_together(spark, [lambda: save_codes(values), save_systems])
+        return cls(dictionary.codes(), systems)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoder":
-        systems = files.read_json(spark, f"{folder}/operating_systems.json")
         codes = CategoryDictionary(spark, f"{folder}/dictionary").codes()
-        return cls(codes, OneHot("platform_os", tuple(systems)))
+        return cls(codes, _saved_systems(spark, folder))
 
     def encode(
-        self, plays: DataFrame, catalogs: Catalogs, source: DataFrame | None = None
+        self, plays: DataFrame, catalogs: Catalogs, source: DataFrame | PlayTotals | None = None
     ) -> DataFrame:
-        """Add catalog columns, codes and the one-hot array to plays that have their context."""
-        return self.systems.encode(self.codes.encode(plays, CODED_COLUMNS, catalogs, source))
+        """Add catalog columns, codes and `SYSTEM_INDEX` to plays that have their context."""
+        coded = self.codes.encode(plays, CODED_COLUMNS, catalogs, source)
+        return self.systems.encode(coded, spread_by=[PLAY_ID])
+
+
+def _systems_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/operating_systems", _SYSTEMS_SCHEMA)
+
+
+def _saved_systems(spark: SparkSession, folder: str) -> OneHot:
+    rows = sorted(_systems_table(spark, folder).read().collect())
+    return OneHot("platform_os", tuple(value for _, value in rows))
 
 
 @dataclass(frozen=True)
@@ -98,34 +120,39 @@ class Features:
     catalogs: Catalogs
 
     def write(self, path: str) -> DataFrame:
-        """Write the feature table, with one named 0/1 column per operating system."""
+        """Write the table with one named 0/1 column per operating system; return them as one."""
         systems = self.encoder.systems
         table = systems.to_columns(self.rows.select(*FEATURE_TABLE_COLUMNS))
-        return systems.from_columns(write_table(table, path))
-
-
-def read_feature_table(spark: SparkSession, path: str, encoder: Encoder) -> DataFrame:
-    """A written feature table, with the operating systems as one array again."""
-    return encoder.systems.from_columns(spark.read.parquet(path))
+        return systems.to_array(systems.from_columns(write_table(table, path)))
 
 
 def build_features(
-    plays: DataFrame, tracks: DataFrame, episodes: DataFrame, encoder_folder: str
+    plays: DataFrame,
+    tracks: DataFrame,
+    episodes: DataFrame,
+    encoder_folder: str,
+    keep_codes: bool = False,
 ) -> Features:
     """Compute all features over labeled and unlabeled plays together, and save the encoder.
 
+    With `keep_codes`, the encoder that is saved in the folder is extended rather than replaced.
     Fails if a play column is missing or a play has no id.
     """
     require_columns(plays, PLAY_COLUMNS, "the play table")
+    spark = plays.sparkSession
     checked_id = F.expr(f"coalesce({PLAY_ID}, raise_error('a play has a null {PLAY_ID}'))")
-
-    def fit_encoder() -> tuple[Encoder, Catalogs]:
-        catalogs = Catalogs.of(tracks, episodes, CATALOG_COLUMNS)
-        values = category_values(plays.withColumn(PLAY_ID, checked_id), CODED_COLUMNS, catalogs)
-        return Encoder.fit(plays, values, encoder_folder), catalogs
-
-    described = add_context(add_labels(plays))
-    (encoder, catalogs), history = run_together(
-        plays.sparkSession, [fit_encoder, lambda: add_history_features(described)]
+    checked = plays.withColumn(PLAY_ID, checked_id)
+
+    def fit_encoder() -> tuple[Encoder, Catalogs, PlayTotals]:
+        steps = (
+            lambda: Catalogs.of(tracks, episodes, CATALOG_COLUMNS),
+            lambda: PlayTotals.of(checked, [*CODED_COLUMNS, "platform"]),
+        )
+        catalogs, totals = run_together(spark, steps)
+        values = category_values(totals, CODED_COLUMNS, catalogs)
+        return Encoder.fit(totals.by_context, values, encoder_folder, keep_codes), catalogs, totals
+
+    (encoder, catalogs, totals), history = run_together(
+        spark, [fit_encoder, lambda: add_history_features(add_context(add_labels(plays)))]
     )
-    return Features(encoder.encode(history, catalogs, source=described), encoder, catalogs)
+    return Features(encoder.encode(history, catalogs, totals), encoder, catalogs)

@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.features.context import add_labels
 from earshot.features.holdout import TEST, TRAIN, VALID, Holdout
-from earshot.features.table import Encoder, build_features, read_feature_table
+from earshot.features.table import FEATURE_TABLE_COLUMNS, Encoder, build_features
 from earshot.model.classifier import SEED, SkipModel
 from earshot.model.evaluation import overall_auc
 from earshot.model.inputs import ModelInputs
-from earshot.model.search import FULL_SEARCH, SearchSpace, search
+from earshot.model.search import FULL_SEARCH, SearchResult, SearchSpace, search
+from earshot.model.store import ModelStore
 from earshot.operators.sampling import sample_at_most, sample_fraction
 from earshot.reports.quality import enriched_null_counts
 from earshot.schemas import PLAY_ID
 from earshot.session import run_together
 from earshot.sources.catalogs import KINDS, Kind, load_catalog, read_catalog_files
 from earshot.sources.play_logs import STANDARD_FORMAT, LogFormat, is_training_file, load_logs
-from earshot.sources.sinks import write_predictions
+from earshot.sources.sinks import write_predictions, write_table
 from earshot.storage import files
 from earshot.storage.progress import Progress
 from earshot.storage.workspace import staging_scope
@@ -55,6 +56,48 @@ class Loading:
 LOAD_EVERYTHING = Loading()
 
 
+class TrainingRun:
+    """Writes features and codes to an output folder, unless `progress` says that they are there."""
+
+    def __init__(
+        self,
+        plays: DataFrame,
+        tracks: DataFrame,
+        episodes: DataFrame,
+        output_dir: str,
+        progress: Progress,
+    ):
+        spark, features_dir = plays.sparkSession, f"{output_dir}/features"
+        self.progress = progress
+        self.store = ModelStore(spark, f"{output_dir}/model")
+
+        def write_features() -> str:
+            codes_folder = self.store.new_codes_folder()
+            features = build_features(plays, tracks, episodes, codes_folder)
+            write_table(features.rows.select(*FEATURE_TABLE_COLUMNS), features_dir)
+            return codes_folder
+
+        @staging_scope()
+        def prepare() -> list:
+            steps = write_features, lambda: asdict(Holdout.of(add_labels(plays)))
+            return run_together(spark, steps)
+
+        self.codes_folder, holdout = progress.once("features", prepare)
+        self.holdout = Holdout(**holdout)
+        self.inputs = ModelInputs.of(Encoder.load(spark, self.codes_folder))
+        self.rows = self.holdout.assign(spark.read.parquet(features_dir))
+
+    def split(self, name: str) -> DataFrame:
+        return self.rows.where(self.rows.split == name)
+
+    def search(self, space: SearchSpace) -> SearchResult:
+        return search(self.split(TRAIN), self.split(VALID), self.inputs, self.progress, space)
+
+    def publish(self, model: SkipModel) -> None:
+        """Put a model that was fitted on these features into service, with their codes."""
+        self.store.publish(self.store.save(model, self.codes_folder))
+
+
 def predict_from_files(
     spark: SparkSession,
     logs: DataFrame | str,
@@ -103,41 +146,23 @@ def train_and_predict(
     """
     spark = plays.sparkSession
     progress = _progress(spark, output_dir, signature)
-    features_dir, model_dir = f"{output_dir}/features", f"{output_dir}/model"
-
-    @staging_scope()
-    def write_features() -> dict:
-        SkipModel.withdraw(spark, model_dir)
-        steps = (
-            lambda: Holdout.of(add_labels(plays)),
-            lambda: build_features(plays, tracks, episodes, model_dir).write(features_dir),
-        )
-        return asdict(run_together(spark, steps)[0])
-
-    holdout = Holdout(**progress.once("features", write_features))
-    encoder = Encoder.load(spark, model_dir)
-    rows = holdout.assign(read_feature_table(spark, features_dir, encoder))
-    train, valid, test = (rows.where(rows.split == name) for name in (TRAIN, VALID, TEST))
-
+    run = TrainingRun(plays, tracks, episodes, output_dir, progress)
+    train, test = run.split(TRAIN), run.split(TEST)
     found, description = run_together(
-        spark,
-        [
-            lambda: search(train, valid, ModelInputs.of(encoder), progress, space),
-            lambda: progress.once("inputs", describe_inputs),
-        ],
+        spark, [lambda: run.search(space), lambda: progress.once("inputs", describe_inputs)]
     )
     with_winner = progress.depending_on(found.best.settings)
     _, train_auc, predictions = run_together(
         spark,
         [
-            lambda: found.model.save(spark, model_dir),
+            lambda: run.publish(found.model),
             lambda: with_winner.once("train-auc", lambda: overall_auc(found.model, train)),
             lambda: write_predictions(found.model.score(test), f"{output_dir}/predictions"),
         ],
     )
     report = {
         **description,
-        "split_sizes": holdout.sizes,
+        "split_sizes": run.holdout.sizes,
         "best_trial": found.best.number,
         "best_settings": asdict(found.best.settings),
         "train_auc": train_auc,

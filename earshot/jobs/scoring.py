@@ -6,6 +6,7 @@ from earshot.features.enrichment import Catalogs
 from earshot.features.table import CATALOG_COLUMNS
 from earshot.jobs.prediction import read_loaded
 from earshot.model.scoring import score_export
+from earshot.model.store import ModelStore
 from earshot.sources.play_logs import STANDARD_FORMAT, LogFormat, load_logs
 from earshot.sources.sinks import write_predictions
 from earshot.storage.workspace import staging_scope
@@ -28,5 +29,5 @@ def score_files(
     logged, tracks, episodes = read_loaded(spark, run_dir)
     later = load_logs(spark, logs, f"{output_dir}/scored", log_format).plays
     catalogs = Catalogs.of(tracks, episodes, CATALOG_COLUMNS)
-    scored = score_export(later, logged, catalogs, f"{run_dir}/model")
+    scored = score_export(later, logged, catalogs, ModelStore(spark, f"{run_dir}/model"))
     return write_predictions(scored, f"{output_dir}/predictions")

@@ -3,14 +3,15 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.model.inputs import ModelInputs
+from earshot.model.inputs import VECTOR, ModelInputs
+from earshot.operators.sampling import sample_at_most
 from earshot.schemas import PLAY_ID
 from earshot.storage import files
 from earshot.storage.workspace import shared_folder
@@ -18,16 +19,20 @@ from earshot.storage.workspace import shared_folder
 SEED = 1234
 TOP_FEATURES = 20
 
-# Every tree level is one pass over all partitions, so tiny ones cost more than they gain.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-FEATURES = "_features"
+# Every tree level is one pass over all partitions, so tiny ones cost more than they gain. Their
+# number and their size therefore grow together, from this many rows in a single partition.
+SINGLE_PARTITION_ROWS = 5_000
+MAX_PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of one fit. `subsample` is a share of the rows, `colsample` of the features."""
+    """The settings of one fit. `subsample` is a share of the rows, `colsample` of the features.
+
+    `partitions` of the training rows follow from their number unless given; a fitted model's
+    settings say how many there were. `max_rows` fits on a repeatable sample of at most that many
+    feature rows instead of all of them.
+    """
 
     n_trees: int = 100
     max_depth: int = 5
@@ -37,10 +42,12 @@ class Settings:
     min_child_weight: int = 5
     max_bins: int = 64
     seed: int = SEED
+    partitions: int | None = None
+    max_rows: int | None = None
 
     def learner(self) -> GBTClassifier:
         return GBTClassifier(
-            featuresCol=FEATURES,
+            featuresCol=VECTOR,
             labelCol="target",
             lossType="logistic",
             maxIter=self.n_trees,
@@ -55,9 +62,6 @@ class Settings:
         )
 
 
-QUICK_FIT = Settings(n_trees=10)
-
-
 @dataclass(frozen=True)
 class SkipModel:
     classifier: GBTClassificationModel
@@ -66,7 +70,7 @@ class SkipModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `pred_proba`, the probability that the play is ended by the forward button."""
-        scored = self.classifier.transform(rows.withColumn(FEATURES, self.inputs.vector()))
+        scored = self.classifier.transform(self.inputs.with_vector(rows))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("pred_proba"))
 
     def importances(self, top: int = TOP_FEATURES) -> list[tuple[str, float]]:
@@ -80,16 +84,9 @@ class SkipModel:
         description = {"settings": asdict(self.settings), "inputs": asdict(self.inputs)}
         files.write_json(spark, f"{folder}/model.json", description)
 
-    @staticmethod
-    def withdraw(spark: SparkSession, folder: str) -> None:
-        """Keep a saved model from being loaded, because the codes beside it are about to change."""
-        files.write_json(spark, f"{folder}/model.json", None)
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SkipModel":
         description = files.read_json(spark, f"{folder}/model.json")
-        if description is None:
-            raise ValueError(f"the run that writes the model in {folder} has not finished")
         return cls(
             GBTClassificationModel.read().session(spark).load(f"{folder}/classifier"),
             ModelInputs(**{part: tuple(names) for part, names in description["inputs"].items()}),
@@ -106,37 +103,42 @@ class TrainingSet:
 
     rows: DataFrame
     inputs: ModelInputs
+    partitions: int
 
     def fit(self, settings: Settings) -> SkipModel:
-        length = {"ml_attr": {"num_attrs": len(self.inputs.names)}}
-        vectors = self.rows.select("target", self.inputs.vector().alias(FEATURES, metadata=length))
-        return SkipModel(settings.learner().fit(vectors), self.inputs, settings)
+        vectors = self.inputs.with_vector(self.rows).select("target", VECTOR)
+        used = replace(settings, partitions=self.partitions)
+        return SkipModel(settings.learner().fit(vectors), self.inputs, used)
 
 
 @contextmanager
-def training_set(rows: DataFrame, inputs: ModelInputs) -> Iterator[TrainingSet]:
+def training_set(rows: DataFrame, inputs: ModelInputs, settings: Settings) -> Iterator[TrainingSet]:
     """Hold stored feature rows ready for fitting, on all of the `inputs` or on some.
 
-    The learner draws rows by their place in a partition. Placing them by id makes a fit
-    repeatable however the input is divided, also when a lost partition is computed again.
+    The learner draws rows by their place in a partition. They are placed by id, in partitions whose
+    number follows from the rows alone. So a fit is repeatable on any cluster and however the input
+    is divided, also when a lost partition is computed again.
     """
-    spark = rows.sparkSession
     # The learner cuts its lineage every ten trees, provided the checkpoint folder is set up.
-    shared_folder(spark)
-    size = rows.count()
-    busy = min(spark.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK)
-    tasks = max(1, busy, math.ceil(size / MAX_ROWS_PER_TASK))
-    placed = rows.repartition(tasks, PLAY_ID).sortWithinPartitions(PLAY_ID)
+    shared_folder(rows.sparkSession)
+    if settings.max_rows:
+        rows = sample_at_most(rows, PLAY_ID, settings.max_rows, settings.seed)
+    partitions = settings.partitions or _partitions_for(rows.count())
+    placed = rows.repartition(partitions, PLAY_ID).sortWithinPartitions(PLAY_ID)
     held = placed.select("target", *inputs.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Fits that start side by side would otherwise each compute the same partitions.
         held.count()
-        yield TrainingSet(held, inputs)
+        yield TrainingSet(held, inputs, partitions)
     finally:
         held.unpersist()
 
 
 def fit(rows: DataFrame, inputs: ModelInputs, settings: Settings) -> SkipModel:
-    """Fit one model on all of `rows`."""
-    with training_set(rows, inputs) as training:
+    """Fit one model on `rows`."""
+    with training_set(rows, inputs, settings) as training:
         return training.fit(settings)
+
+
+def _partitions_for(rows: int) -> int:
+    return math.ceil(max(1, math.sqrt(rows / SINGLE_PARTITION_ROWS), rows / MAX_PARTITION_ROWS))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.features.holdout import TRAIN, VALID
-from earshot.model.classifier import FEATURES, SkipModel
+from earshot.model.classifier import SkipModel
+from earshot.model.inputs import VECTOR
 from earshot.operators.reshape import union_all
 from earshot.operators.roc import roc_auc
 from earshot.schemas import USER
@@ -73,16 +74,16 @@ def boosting_curve(
     Each tree is evaluated once. The weighted running sum of their outputs ranks plays exactly as
     the probability does.
     """
-    rows = labeled.select(
-        "split", "target", model.inputs.vector().alias(FEATURES), F.lit(0.0).alias("margin_0")
+    rows = model.inputs.with_vector(labeled).select(
+        "split", "target", VECTOR, F.lit(0.0).alias("margin_0")
     )
     weighted = enumerate(zip(model.classifier.trees, model.classifier.treeWeights), start=1)
     curves = []
     for trees in batched(weighted, trees_per_pass):
         if curves:
-            rows = stage(rows.select("split", "target", FEATURES, rows.columns[-1]))
+            rows = stage(rows.select("split", "target", VECTOR, rows.columns[-1]))
         for number, (tree, weight) in trees:
-            predicted = tree.transform(rows, {tree.featuresCol: FEATURES})
+            predicted = tree.transform(rows, {tree.featuresCol: VECTOR})
             margin = f"margin_{number - 1} + {weight!r}D * prediction AS margin_{number}"
             rows = predicted.selectExpr(*rows.columns, margin)
         margins = ", ".join(f"{number}, margin_{number}" for number, _ in trees)

@@ -59,7 +59,7 @@ def _valid_aucs(
     examples: Examples, variants: Mapping[str, ModelInputs], settings: Settings
 ) -> dict[str, float | None]:
     """Fit one model for each choice among the examples' inputs, side by side on the same rows."""
-    with training_set(examples.split(TRAIN), examples.inputs) as training:
+    with training_set(examples.split(TRAIN), examples.inputs, settings) as training:
 
         def judge(inputs: ModelInputs) -> float | None:
             model = replace(training, inputs=inputs).fit(settings)

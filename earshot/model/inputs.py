@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.features.context import add_labels
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import Holdout
-from earshot.features.table import ONE_HOT_FEATURE, SCALAR_FEATURES, Encoder, build_features
+from earshot.features.table import SCALAR_FEATURES, SYSTEM_INDEX, Encoder, build_features
 from earshot.schemas import PLAY_ID
 from earshot.session import run_together
 from earshot.storage.workspace import stage
@@ -18,6 +19,8 @@ from earshot.storage.workspace import stage
 # The learner takes no nulls. Features are not negative, so a tree can tell this stand-in apart.
 MISSING = -1.0
 
+VECTOR = "_features"
+
 
 @dataclass(frozen=True)
 class ModelInputs:
@@ -39,7 +42,7 @@ class ModelInputs:
     @property
     def columns(self) -> tuple[str, ...]:
         """The columns of the feature table that the vector is made from."""
-        return (*self.scalars, ONE_HOT_FEATURE)
+        return (*self.scalars, SYSTEM_INDEX)
 
     def without(self, dropped: Iterable[str]) -> "ModelInputs":
         return replace(self, scalars=tuple(sorted(set(self.scalars) - set(dropped))))
@@ -48,13 +51,33 @@ class ModelInputs:
         return replace(self, scalars=tuple(sorted({*self.scalars, *added})))
 
     def array(self) -> Column:
-        scalars = ", ".join(f"coalesce(double({name}), {MISSING}D)" for name in self.scalars)
-        # Unlike a cast, `transform` keeps this wide expression out of its stage's generated loop,
-        # which would otherwise grow too large for the JVM to compile.
-        return F.expr(f"concat(array({scalars}), transform({ONE_HOT_FEATURE}, hot -> double(hot)))")
-
-    def vector(self) -> Column:
-        return array_to_vector(self.array())
+        """The vector's entries in full."""
+        places = f"sequence(0, {len(self.systems) - 1})"
+        systems = f"transform({places}, place -> double(place <=> {SYSTEM_INDEX}))"
+        return F.concat(self._scalar_array(), F.expr(systems))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add `VECTOR`. It is sparse where that is smaller, so many systems cost nothing more."""
+        # An unknown system takes the place after the last, which the encoder leaves out.
+        places = {"ml_attr": {"type": "nominal", "num_vals": len(self.systems) + 1}}
+        place = F.coalesce(SYSTEM_INDEX, F.lit(len(self.systems))).alias("_place", metadata=places)
+        parts = rows.select("*", place, array_to_vector(self._scalar_array()).alias("_scalars"))
+        parts = OneHotEncoder(inputCol="_place", outputCol="_system").fit(parts).transform(parts)
+        parts = parts.withMetadata("_scalars", _numbers(len(self.scalars)))
+        assembler = VectorAssembler(inputCols=["_scalars", "_system"], outputCol=VECTOR)
+        joined = assembler.transform(parts).drop("_place", "_scalars", "_system")
+        return joined.withMetadata(VECTOR, _numbers(len(self.names)))
+
+    def _scalar_array(self) -> Column:
+        scalars = ", ".join(f"double({name})" for name in self.scalars)
+        # `transform` keeps this wide expression out of its stage's generated loop, which would
+        # otherwise grow too large for the JVM to compile.
+        return F.expr(f"transform(array({scalars}), value -> coalesce(value, {MISSING}D))")
+
+
+def _numbers(size: int) -> dict:
+    """The metadata of a vector of plain numbers, which saves MLlib a look at the data."""
+    return {"ml_attr": {"num_attrs": size}}
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,7 @@ from earshot.features.context import add_context, add_labels
 from earshot.features.enrichment import Catalogs
 from earshot.features.history import add_history_features
 from earshot.features.holdout import TEST, TRAIN, add_split
-from earshot.features.table import Encoder
-from earshot.model.classifier import SkipModel
+from earshot.model.store import ModelStore
 from earshot.operators.lookup import Lookup, attach, having_key_in, not_among
 from earshot.operators.reshape import union_all
 from earshot.schemas import ARTIST, PLAY_COLUMNS, PLAY_ID, TRACK, USER
@@ -29,19 +28,18 @@ def listener_baseline(plays: DataFrame) -> DataFrame:
 
 
 def score_export(
-    export: DataFrame, logged: DataFrame, catalogs: Catalogs, model_folder: str
+    export: DataFrame, logged: DataFrame, catalogs: Catalogs, store: ModelStore
 ) -> DataFrame:
-    """Score the plays of a later export that are not yet `logged`, with a saved model and codes.
+    """Score the plays of a later export that are not yet `logged`, with the live model and codes.
 
     Their history features are computed over the logged and the new plays together. Only the
     histories of listeners with a new play are shuffled.
     """
-    spark = export.sparkSession
     new = not_among(stage(export.select(*PLAY_COLUMNS).distinct()), logged, PLAY_ID)
     histories = logged.select(PLAY_ID, "ts", USER, "conn_country", TRACK, ARTIST)
     earlier = having_key_in(histories, new.select(USER), spread_by=[PLAY_ID])
     together = add_context(stage(union_all([new.withColumn("is_new", F.lit(True)), earlier])))
     described = add_history_features(together).where("is_new")
-    encoder = Encoder.load(spark, model_folder)
+    model, encoder = store.load()
     encoded = encoder.encode(described, catalogs, together.where("is_new"))
-    return SkipModel.load(spark, model_folder).score(add_labels(encoded))
+    return model.score(add_labels(encoded))

@@ -5,7 +5,8 @@ Trials do not depend on each other, so several run at once and a stopped search
 
 import logging
 import random
-from dataclasses import asdict, dataclass, replace
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass
 from functools import partial
 from operator import attrgetter
 
@@ -32,6 +33,7 @@ class SearchSpace:
     colsample: tuple[float, float] = (0.5, 1.0)
     min_child_weight: tuple[int, int] = (5, 14)
     seed: int = SEED
+    max_rows: int | None = None
 
     def draw(self) -> list[Settings]:
         """The settings of each trial. Asking for more trials keeps the earlier ones."""
@@ -49,13 +51,13 @@ class SearchSpace:
                 colsample=generator.uniform(*self.colsample),
                 min_child_weight=whole_number(*self.min_child_weight),
                 seed=self.seed,
+                max_rows=self.max_rows,
             )
             for _ in range(self.trials)
         ]
 
 
 FULL_SEARCH = SearchSpace()
-QUICK_SEARCH = replace(FULL_SEARCH, trials=3, n_trees=(5, 10))
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,10 @@ def search(
     def model_folder(number: int) -> str:
         return f"{progress.folder}/trial-{number}"
 
-    with training_set(train, inputs) as training:
+    drawn = dict(enumerate(space.draw(), start=1))
+    notes = {number: progress.depending_on(inputs, settings) for number, settings in drawn.items()}
+    is_over = all(note.has_finished(f"trial-{number}") for number, note in notes.items())
+    with nullcontext() if is_over else training_set(train, inputs, drawn[1]) as training:
 
         def fit_and_judge(number: int, settings: Settings) -> dict:
             fitted[number] = model = training.fit(settings)
@@ -114,11 +119,11 @@ def search(
 
         def run_trial(number: int, settings: Settings) -> Trial:
             step = partial(fit_and_judge, number, settings)
-            noted = progress.depending_on(inputs, settings).once(f"trial-{number}", step)
+            noted = notes[number].once(f"trial-{number}", step)
             log.info("trial %d: %s", number, noted)
             return Trial(number, settings, noted["valid_auc"])
 
-        planned = [partial(run_trial, *numbered) for numbered in enumerate(space.draw(), start=1)]
+        planned = [partial(run_trial, *numbered) for numbered in drawn.items()]
         trials = run_together(spark, planned, at_once)
 
     best = max(trials, key=lambda trial: -1.0 if trial.valid_auc is None else trial.valid_auc)

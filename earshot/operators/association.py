@@ -114,3 +114,12 @@ def symmetric_matrix(statistics: DataFrame, columns: Sequence[str]) -> DataFrame
     diagonal = [(name, name, 1.0) for name in columns]
     schema = "column_a string, column_b string, cramers_v double"
     return both_ways.union(local_frame(statistics.sparkSession, diagonal, schema))
+
+
+def wide_form(cells: DataFrame, headings: Sequence[str]) -> DataFrame:
+    """Cells as a grid: a row for each `value_a`, and a count for each `value_b` in `headings`."""
+    counts = [
+        F.zeroifnull(F.sum(F.when(F.col("value_b") == heading, F.col("n")))).alias(heading)
+        for heading in headings
+    ]
+    return cells.groupBy("value_a").agg(*counts) if counts else cells.select("value_a").distinct()

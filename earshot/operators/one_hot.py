@@ -1,42 +1,56 @@
-"""One-hot encoding of a text column over the values found in the data."""
+"""One-hot encoding of a text column over the values found in the data, however many they are.
 
+A row carries only the index of its value. The 0/1 array and the named columns, whose size follows
+the vocabulary, are made from that index by the outputs that need them.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.literals import text_array
+from earshot.operators.lookup import Lookup, attach
 from earshot.operators.reshape import quoted
+from earshot.session import local_frame
 
-# Each value becomes a column. Beyond this many, the input is wrong for one-hot encoding.
-MAX_VALUES = 20_000
+# A vocabulary up to this size is searched by an expression, and a larger one by a join.
+FEW_VALUES = 64
 
 
 @dataclass(frozen=True)
 class OneHot:
-    """A column's vocabulary: its values in code point order, followed by null if null occurs."""
+    """A column's vocabulary, in which null is a value like any other."""
 
     column: str
-    values: tuple[str | None, ...]
+    values: tuple[str | None, ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str, max_values: int = MAX_VALUES) -> "OneHot":
-        """Find every value. Too many are an error; none is ever left out."""
-        found = [row[0] for row in rows.select(column).distinct().take(max_values + 1)]
-        if len(found) > max_values:
-            raise ValueError(f"{column} has over {max_values} values; use ordinal codes for it")
-        return cls(column, tuple(sorted(found, key=lambda value: (value is None, value))))
+    def fit(cls, rows: DataFrame, column: str) -> "OneHot":
+        """Every value in code point order, followed by null if null occurs."""
+        return cls(column).extended(rows)
+
+    def extended(self, rows: DataFrame) -> "OneHot":
+        """This vocabulary, followed by the other values of `rows` in the order of `fit`."""
+        found = rows.select(self.column).distinct().toArrow()[self.column].to_pylist()
+        new = sorted(set(found) - set(self.values), key=lambda value: (value is None, value))
+        return OneHot(self.column, (*self.values, *new))
 
     @property
     def names(self) -> tuple[str, ...]:
-        """A distinct column name for each value, in order."""
-        names: dict[str, None] = {}
+        """A column name for each value, in order. They differ even where case is ignored."""
+        names: dict[str, str] = {}
         for value in self.values:
             name = f"{self.column}_{'nan' if value is None else value}"
-            while name in names:
+            while name.upper() in names:
                 name += "_"
-            names[name] = None
-        return tuple(names)
+            names[name.upper()] = name
+        return tuple(names.values())
+
+    @property
+    def index_name(self) -> str:
+        return f"{self.column}_index"
 
     @property
     def array_name(self) -> str:
@@ -46,19 +60,41 @@ class OneHot:
         """The column's name and the row's value, with `nan` for null."""
         return F.concat(F.lit(f"{self.column}_"), F.coalesce(self.column, F.lit("nan")))
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the 0/1 array `<column>_onehot`, which is all zeros for an unknown value."""
-        vocabulary = text_array(self.values)
-        copies = F.array_repeat(self.column, len(self.values))
-        entries = F.transform(copies, lambda value, i: value.eqNullSafe(vocabulary[i]).cast("int"))
-        return rows.withColumn(self.array_name, entries)
+    def encode(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add `<column>_index`, from 0, which is null for an unknown value."""
+        value = F.col(self.column)
+        if len(self.values) <= FEW_VALUES:
+            index = F.nullifzero(F.array_position(text_array(self.values), value)).cast("int") - 1
+        else:
+            schema = f"{self.index_name} int, {self.column} string"
+            table = local_frame(rows.sparkSession, enumerate(self.values), schema)
+            rows = attach(rows, Lookup.of(table, self.column), spread_by=spread_by)
+            index = F.col(self.index_name)
+        if None in self.values:
+            index = F.when(value.isNull(), self.values.index(None)).otherwise(index)
+        return rows.withColumn(self.index_name, index)
+
+    def to_array(self, rows: DataFrame) -> DataFrame:
+        """Replace the index by the 0/1 array `<column>_onehot`, all zeros for an unknown value."""
+        index, size, zero = F.col(self.index_name), len(self.values), F.lit(0)
+        before, after = F.array_repeat(zero, index), F.array_repeat(zero, size - 1 - index)
+        hot = F.concat(before, F.lit([1]), after)
+        entries = F.coalesce(hot, F.array_repeat(zero, size))
+        replaced = rows.withColumn(self.index_name, entries)
+        return replaced.withColumnRenamed(self.index_name, self.array_name)
 
     def to_columns(self, rows: DataFrame) -> DataFrame:
-        """Replace the array by one named 0/1 column per value."""
-        entries = [f"{self.array_name}[{i}] AS {quoted(name)}" for i, name in enumerate(self.names)]
-        return rows.selectExpr("*", *entries).drop(self.array_name)
+        """Replace the index by one named 0/1 column per value."""
+        entries = [
+            F.expr(f"int({self.index_name} <=> {index})").alias(name)
+            for index, name in enumerate(self.names)
+        ]
+        return rows.select("*", *entries).drop(self.index_name)
 
     def from_columns(self, rows: DataFrame) -> DataFrame:
         """The reverse of `to_columns`."""
-        entries = f"CAST(array({', '.join(map(quoted, self.names))}) AS array<int>)"
-        return rows.withColumn(self.array_name, F.expr(entries)).drop(*self.names)
+        names = dict.fromkeys(self.names)
+        entries = F.array(*map(quoted, names)).cast("array<int>")
+        index = F.nullifzero(F.array_position(entries, 1)).cast("int") - 1
+        others = [quoted(name) for name in rows.columns if name not in names]
+        return rows.select(*others, index.alias(self.index_name))

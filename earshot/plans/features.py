@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.features import context, history
+from earshot.features import context, history, point_in_time
 from earshot.features.dictionary import (
     ALL_CATEGORIES,
     CATALOG_CATEGORIES,
     CategoryCodes,
     CategoryDictionary,
+    PlayTotals,
     category_values,
     code_column,
 )
@@ -19,6 +20,7 @@ from earshot.features.table import build_features, fit_operating_systems
 from earshot.model.inputs import Examples
 from earshot.reports import splits
 from earshot.schemas import PLAY_ID
+from earshot.session import run_together
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays
 from earshot.storage.workspace import new_folder, staging_scope
@@ -54,7 +56,8 @@ def platform_os_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play's operating system, one-hot encoded; the array's metadata names its entries."""
     plays = read_all_plays(spark, data_dir)
     systems = fit_operating_systems(plays)
-    return systems.encode(context.add_platform_os(plays)).select(
+    indexed = systems.encode(context.add_platform_os(plays), spread_by=[PLAY_ID])
+    return systems.to_array(indexed).select(
         PLAY_ID,
         "platform_os",
         systems.label().alias("hot_column"),
@@ -84,6 +87,11 @@ def repetition_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.select(PLAY_ID, *history.REPEAT_COUNTS)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's habits and recent activity, as they were known at every play."""
+    return point_in_time.point_in_time_features(read_all_plays(spark, data_dir))
+
+
 def skip_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each play, what its listener had skipped before, as far as the train split tells."""
     assigned = add_split(context.add_labels(read_all_plays(spark, data_dir)))
@@ -95,7 +103,8 @@ def category_dictionary(
 ) -> DataFrame:
     """Number the values of every categorical column by first appearance, and save the codes."""
     catalogs = Catalogs.of(*read_stored_catalogs(spark, data_dir), CATALOG_CATEGORIES)
-    return _fit_codes(read_all_plays(spark, data_dir), catalogs, output_dir).entries
+    totals = PlayTotals.of(read_all_plays(spark, data_dir), ALL_CATEGORIES)
+    return _fit_codes(spark, totals, catalogs, output_dir).entries
 
 
 def encode_categories(
@@ -103,9 +112,13 @@ def encode_categories(
 ) -> DataFrame:
     """Each play with the code of every categorical column."""
     plays = read_all_plays(spark, data_dir)
-    catalogs = Catalogs.of(*read_stored_catalogs(spark, data_dir), CATALOG_CATEGORIES)
-    coded = _fit_codes(plays, catalogs, output_dir).encode(
-        context.add_local_time(plays), ALL_CATEGORIES, catalogs
+    steps = (
+        lambda: Catalogs.of(*read_stored_catalogs(spark, data_dir), CATALOG_CATEGORIES),
+        lambda: PlayTotals.of(plays, ALL_CATEGORIES),
+    )
+    catalogs, totals = run_together(spark, steps)
+    coded = _fit_codes(spark, totals, catalogs, output_dir).encode(
+        context.add_local_time(plays), ALL_CATEGORIES, catalogs, totals
     )
     return coded.select(PLAY_ID, *map(code_column, ALL_CATEGORIES))
 
@@ -154,8 +167,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_all_plays(spark, data_dir), *read_stored_catalogs(spark, data_dir)]
 
 
-def _fit_codes(plays: DataFrame, catalogs: Catalogs, output_dir: str | None) -> CategoryCodes:
-    spark = plays.sparkSession
+def _fit_codes(
+    spark: SparkSession, totals: PlayTotals, catalogs: Catalogs, output_dir: str | None
+) -> CategoryCodes:
     dictionary = CategoryDictionary(spark, f"{output_dir or new_folder(spark, 'codes')}/dictionary")
-    dictionary.fit(category_values(plays, ALL_CATEGORIES, catalogs))
+    dictionary.fit(category_values(totals, ALL_CATEGORIES, catalogs))
     return dictionary.codes()

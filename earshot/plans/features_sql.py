@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from earshot.features.dictionary import ALL_CATEGORIES
-from earshot.features.table import FEATURE_TABLE_COLUMNS, SCALAR_FEATURES
+from earshot.features.table import SCALAR_FEATURES
 from earshot.plans.loading_sql import ALL_PLAYS, TARGET
 from earshot.reports.splits import NUMERIC_FEATURES
 
@@ -125,7 +125,7 @@ def over_all_plays(query: str) -> str:
     return f"WITH plays AS ({ALL_PLAYS}) SELECT * FROM ({query})"
 
 
-_DESCRIBED = f"FROM plays JOIN ({ENRICHED}) USING (obs_id) JOIN ({LOCAL_TIMES}) USING (obs_id)"
+DESCRIBED = f"FROM plays JOIN ({ENRICHED}) USING (obs_id) JOIN ({LOCAL_TIMES}) USING (obs_id)"
 _FIRST_IDS = ", ".join(
     f"if({name} IS NULL, NULL, min(obs_id) OVER (PARTITION BY {name})) AS first_{name}"
     for name in ALL_CATEGORIES
@@ -135,7 +135,7 @@ _CODES = ", ".join(
     f" AS int_{name}"
     for name in ALL_CATEGORIES
 )
-_ENCODED = f"SELECT obs_id, {_CODES} FROM (SELECT obs_id, {_FIRST_IDS} {_DESCRIBED})"
+_ENCODED = f"SELECT obs_id, {_CODES} FROM (SELECT obs_id, {_FIRST_IDS} {DESCRIBED})"
 
 ENRICH_PLAYS = over_all_plays(ENRICHED)
 LOCAL_TIME_FEATURES = over_all_plays(LOCAL_TIMES)
@@ -146,7 +146,7 @@ REPETITION_FEATURES = over_all_plays(repeats())
 ORDERED_HOLDOUT = over_all_plays(SPLITS)
 ENCODE_CATEGORIES = over_all_plays(_ENCODED)
 CATEGORY_DICTIONARY = over_all_plays(
-    f"WITH described AS ({_DESCRIBED}) {dictionary('described', ALL_CATEGORIES)}"
+    f"WITH described AS ({DESCRIBED}) {dictionary('described', ALL_CATEGORIES)}"
 )
 
 ENRICH_PLAYS_BY_URI = over_all_plays(f"""
@@ -171,14 +171,34 @@ SKIP_HISTORY_FEATURES = over_all_plays(f"""
         of_track AS (PARTITION BY username, master_metadata_track_name {_EARLIER}),
         of_artist AS (PARTITION BY username, master_metadata_album_artist_name {_EARLIER})""")
 
+POINT_IN_TIME_FEATURES = over_all_plays(f"""
+    WITH known AS (
+        SELECT obs_id, username, epoch_us(ts) AS time, time_of_day,
+            master_metadata_track_name AS title, master_metadata_album_artist_name AS artist
+        FROM plays JOIN ({LOCAL_TIMES}) USING (obs_id)
+        WHERE username IS NOT NULL AND ts IS NOT NULL
+    ), pairs AS (
+        SELECT p.obs_id, e.time_of_day, e.artist, e.title = p.title AS same_title,
+            (p.time - e.time) / 1e6 AS age
+        FROM known p LEFT JOIN known e
+            ON e.username = p.username AND (e.time, e.obs_id) < (p.time, p.obs_id)
+    )
+    FROM (SELECT obs_id FROM plays) LEFT JOIN (
+        SELECT obs_id, {DAYPART_COUNTS.replace("count_", "prior_")},
+            count(*) FILTER (age <= 3600) AS plays_1h, count(*) FILTER (age <= 86400) AS plays_24h,
+            count(*) FILTER (age <= 604800) AS plays_7d,
+            count(DISTINCT artist) FILTER (age <= 604800) AS artists_7d,
+            min(age) FILTER (same_title) AS seconds_since_title
+        FROM pairs GROUP BY obs_id) USING (obs_id)""")
+
 USER_DAYPART_COUNTS = f"""
     SELECT username, unnest(['morning', 'noon', 'afternoon', 'night']) AS time_of_day,
         unnest([count_morning, count_noon, count_afternoon, count_night]) AS plays
     FROM ({USER_DAYPART_PROFILE})"""
 
 FEATURE_TABLE = over_all_plays(f"""
-    SELECT {", ".join(FEATURE_TABLE_COLUMNS)}
-    FROM (SELECT *, {TARGET} AS target, reason_end IS NULL AS is_test {_DESCRIBED})
+    SELECT obs_id, target, is_test, {", ".join(SCALAR_FEATURES)}, platform_os_onehot
+    FROM (SELECT *, {TARGET} AS target, reason_end IS NULL AS is_test {DESCRIBED})
     JOIN ({SESSIONS}) USING (obs_id)
     JOIN ({repeats()}) USING (obs_id)
     JOIN ({_ENCODED}) USING (obs_id)

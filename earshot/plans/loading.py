@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from earshot.features.context import add_labels, parse_offline_time
+from earshot.jobs.recovery import LENIENT_FORMAT, QuarantinedLog
 from earshot.operators.reshape import flatten, union_all
 from earshot.operators.sampling import sample_at_most, sample_fraction
 from earshot.schemas import OUTCOME, PLAY_ID, USER
 from earshot.session import run_together
 from earshot.sources import catalogs
-from earshot.sources.play_logs import load_logs
+from earshot.sources.play_logs import LINE_KEY, LogFormat, load_logs
 from earshot.sources.sinks import write_history
 from earshot.sources.stored import read_all_plays, read_table, read_training_plays, stack_logs
 from earshot.storage.workspace import new_folder
@@ -36,6 +37,24 @@ def rejected_log_lines(
     return load_logs(spark, lines, output_dir or new_folder(spark, "logs")).rejected
 
 
+def replay_quarantine_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_format: LogFormat = LENIENT_FORMAT,
+) -> DataFrame:
+    """Recover the quarantined lines that a more lenient format reads, and show how each fared."""
+    lines = read_table(spark, data_dir, "log_lines")
+    log = QuarantinedLog(spark, output_dir or new_folder(spark, "replay"))
+    log.load(lines)
+    log.replay(lines, log_format)
+    key = list(LINE_KEY)
+    before = log.quarantine.read(0).selectExpr(*key, "reason AS old_reason")
+    after = log.quarantine.read().selectExpr(*key, "reason AS new_reason")
+    recovered = log.plays.appended_since(0).select(*key, PLAY_ID, "ts", USER, OUTCOME)
+    return before.join(after, key, "left").join(recovered, key, "left")
+
+
 def load_track_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The loading queries in DuckDB's SQL, and the building blocks that the other SQL modules share."""
 
+from collections.abc import Sequence
+
 from earshot.schemas import FLAGS, PLAY_COLUMNS, REQUIRED_PLAY_COLUMNS
 from earshot.sources.play_logs import NULL_TOKENS
 
@@ -54,7 +56,9 @@ _TYPED_FLAGS = ", ".join(
 _ANY_BAD_FLAG = " OR ".join(f"lower({flag}) NOT IN ('true', 'false')" for flag in FLAGS)
 _DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
 
-TYPED_LINES = rf"""
+
+def _typed_lines(required: Sequence[str], iso_time: str) -> str:
+    return rf"""
     WITH split AS (
         SELECT *, [
             CASE WHEN f LIKE '"%"' || chr(9) THEN replace(f[2:-3], '""', '"') ELSE f[:-2] END
@@ -67,7 +71,7 @@ TYPED_LINES = rf"""
         FROM split WINDOW file AS (PARTITION BY file_name ORDER BY line_no)
     ), raw AS (
         SELECT {_RAW_VALUES}, file_name, line_no, line,
-            list_has_all(names, {list(REQUIRED_PLAY_COLUMNS)}) AS has_columns,
+            list_has_all(names, {list(required)}) AS has_columns,
             len(fields) = len(names) AS has_fields
         FROM headed WHERE place > 1 AND line != ''
     )
@@ -84,10 +88,13 @@ TYPED_LINES = rf"""
         END AS offline_timestamp,
         {_TYPED_FLAGS}
     ), raw.ts IS NOT NULL AS has_ts_text, {_ANY_BAD_FLAG} AS has_bad_flag
-    FROM raw"""
+    FROM (SELECT * REPLACE ({iso_time} AS ts) FROM raw) raw"""
+
 
+TYPED_LINES = _typed_lines(REQUIRED_PLAY_COLUMNS, "ts")
 
-def judged_lines(id_scope: str) -> str:
+
+def judged_lines(id_scope: str, typed_lines: str = TYPED_LINES) -> str:
     """The typed lines with the `reason` for rejecting them; ids repeat within `id_scope`."""
     return f"""
     SELECT *, coalesce(fault, CASE
@@ -101,7 +108,7 @@ def judged_lines(id_scope: str) -> str:
             WHEN has_ts_text AND ts IS NULL THEN 'bad_ts'
             WHEN has_bad_flag THEN 'bad_flag'
         END AS fault
-        FROM ({TYPED_LINES}))"""
+        FROM ({typed_lines}))"""
 
 
 LOAD_PLAY_LOGS = f"""
@@ -111,6 +118,23 @@ REJECTED_LOG_LINES = f"""
     SELECT file_name, line_no, reason, line FROM ({judged_lines("obs_id")})
     WHERE reason IS NOT NULL"""
 
+# Day-first dates turned around, missing seconds filled in, and a colon put into the offset.
+_MENDED_TIME = r"""
+    ts.regexp_replace('^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)$', '\3-\2-\1 \4')
+    .regexp_replace('^(.{11}\d\d:\d\d)($|[Z+-])', '\1:00\2')
+    .regexp_replace('([+-]\d\d)(\d\d)$', '\1:\2')"""
+_REPLAYED = f"""
+    SELECT l.*, r.reason AS old_reason FROM ({_typed_lines(["obs_id", "ts"], _MENDED_TIME)}) l
+    JOIN ({REJECTED_LOG_LINES}) r USING (file_name, line_no)"""
+REPLAY_QUARANTINE_JOB = f"""
+    WITH judged AS (
+        SELECT *, coalesce(reason, CASE WHEN obs_id IN (SELECT obs_id FROM ({LOAD_PLAY_LOGS}))
+            THEN 'duplicate_id' END) AS new_reason
+        FROM ({judged_lines("obs_id", _REPLAYED)}))
+    FROM (SELECT file_name, line_no, old_reason, new_reason FROM judged) LEFT JOIN (
+        SELECT file_name, line_no, obs_id, ts, username, reason_end FROM judged
+        WHERE new_reason IS NULL) USING (file_name, line_no)"""
+
 # Each fetched file with its kind, and with its `doc` if the body is one JSON object.
 FETCHED_FILES = """
     SELECT file_name,

@@ -1,21 +1,25 @@
 """The skip classifier, from fitting to predictions.
 
-So that they answer quickly, these queries default to a small model and a short search. Pass
-`Settings()` or `FULL_SEARCH`, the defaults of the command line, for a model to put into service.
+These queries default to a model of 100 trees and to the full search, which takes hours. For a
+first look, pass smaller `settings` or a smaller `space`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.features.holdout import TRAIN, VALID
+from earshot.features.holdout import TEST, TRAIN, VALID
+from earshot.incremental import merges
 from earshot.jobs import prediction
+from earshot.jobs.retraining import Contender, promote_better
 from earshot.model import evaluation, experiments, scoring
-from earshot.model.classifier import QUICK_FIT, Settings, SkipModel, fit
+from earshot.model.classifier import Settings, SkipModel, fit
+from earshot.model.explanation import explain
 from earshot.model.inputs import Examples
-from earshot.model.search import QUICK_SEARCH, SearchSpace, search
+from earshot.model.search import FULL_SEARCH, SearchSpace
 from earshot.model.segments import segment_listeners
+from earshot.model.store import ModelStore
 from earshot.schemas import ARTIST, PLAY_ID, TRACK, USER
-from earshot.session import local_frame
+from earshot.session import local_frame, run_together
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.sinks import write_predictions
 from earshot.sources.stored import read_all_plays, read_feed, read_table, table_path
@@ -30,7 +34,7 @@ def skip_prediction_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    space: SearchSpace = QUICK_SEARCH,
+    space: SearchSpace = FULL_SEARCH,
 ) -> DataFrame:
     """The main job: from raw log lines and catalog files to a CSV of skip probabilities."""
     lines, files = (read_table(spark, data_dir, name) for name in _RAW_INPUTS)
@@ -45,12 +49,11 @@ def train_and_predict(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    space: SearchSpace = QUICK_SEARCH,
+    space: SearchSpace = FULL_SEARCH,
 ) -> DataFrame:
     """From the stored logs and catalogs to a CSV of skip probabilities; resumes after a stop."""
     return prediction.train_and_predict(
-        read_all_plays(spark, data_dir),
-        *read_stored_catalogs(spark, data_dir),
+        *_inputs(spark, data_dir),
         output_dir or new_folder(spark, "prediction"),
         space,
         _signature(spark, data_dir, _STORED_INPUTS),
@@ -69,12 +72,10 @@ def train_skip_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = QUICK_FIT,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Fit the classifier on the train split, save it, and score every labeled play."""
-    folder = _model_folder(spark, output_dir)
-    examples, model = _fitted(spark, data_dir, settings, folder)
-    model.save(spark, folder)
+    examples, model = _fitted(spark, data_dir, settings, _store(spark, output_dir))
     scored = model.score(examples.split(TRAIN, VALID))
     return scored.select(PLAY_ID, "split", "target", "pred_proba")
 
@@ -83,21 +84,20 @@ def tune_skip_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    space: SearchSpace = QUICK_SEARCH,
+    space: SearchSpace = FULL_SEARCH,
 ) -> DataFrame:
     """Search for the settings with the best validation AUC, save the winner and list the trials."""
     output_dir = output_dir or new_folder(spark, "search")
-    folder = _model_folder(spark, output_dir)
-    examples = _examples(spark, data_dir, folder).staged()
     signature = _signature(spark, data_dir, _STORED_INPUTS)
     progress = Progress(spark, f"{output_dir}/progress", signature)
-    found = search(examples.split(TRAIN), examples.split(VALID), examples.inputs, progress, space)
-    found.model.save(spark, folder)
+    run = prediction.TrainingRun(*_inputs(spark, data_dir), output_dir, progress)
+    found = run.search(space)
+    run.publish(found.model)
     return found.as_table(spark)
 
 
 def evaluate_skip_model(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """The classifier's AUC and log loss on the plays it learned from and on those held out."""
     examples, model = _fitted(spark, data_dir, settings)
@@ -105,7 +105,7 @@ def evaluate_skip_model(
 
 
 def model_calibration(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Whether the probabilities can be taken at face value: predicted against real skip rates."""
     examples, model = _fitted(spark, data_dir, settings)
@@ -113,7 +113,7 @@ def model_calibration(
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """The 20 features from which the classifier gains most."""
     _, model = _fitted(spark, data_dir, settings)
@@ -121,14 +121,24 @@ def feature_importances(
     return local_frame(spark, ranked, "rank int, feature string, importance double")
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """For every unlabeled play, how much each input adds to the classifier's log-odds."""
+    examples, model = _fitted(spark, data_dir, settings)
+    return explain(model, examples.split(TEST))
+
+
+def boosting_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Train and validation AUC after each tree, to see when more trees stop helping."""
     examples, model = _fitted(spark, data_dir, settings)
     return evaluation.boosting_curve(model, examples.split(TRAIN, VALID))
 
 
 def model_quality_by_user(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """How well the classifier serves each listener of the validation split."""
     examples = _examples(spark, data_dir).staged(USER)
@@ -137,14 +147,14 @@ def model_quality_by_user(
 
 
 def feature_group_ablation(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """What each group of features is worth: the validation AUC lost by refitting without it."""
     return experiments.ablation(_examples(spark, data_dir).staged(), settings)
 
 
 def skip_history_gain(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Whether the classifier would do better if it knew what each listener has skipped before."""
     examples = _examples(spark, data_dir).staged(USER, "ts", TRACK, ARTIST)
@@ -152,7 +162,7 @@ def skip_history_gain(
 
 
 def rolling_backtest(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_FIT
+    spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
     """How a classifier that knew only the past would have done in the last three months."""
     return experiments.backtest(_examples(spark, data_dir).staged("ts"), settings)
@@ -162,21 +172,45 @@ def score_new_plays(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = QUICK_FIT,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Save a model fitted on the logs, and let the saved copy predict the export's new plays."""
     output_dir = output_dir or new_folder(spark, "scoring")
-    folder = _model_folder(spark, output_dir)
-    examples, model = _fitted(spark, data_dir, settings, folder)
-    model.save(spark, folder)
+    store = _store(spark, output_dir)
+    examples, _ = _fitted(spark, data_dir, settings, store)
     export, logged = read_feed(spark, data_dir), read_all_plays(spark, data_dir)
-    scored = scoring.score_export(export, logged, examples.catalogs, folder)
+    scored = scoring.score_export(export, logged, examples.catalogs, store)
     known_target = F.expr("IF(is_test, NULL, target) AS target")
     results = stage(scored.select(PLAY_ID, known_target, "pred_proba"))
     write_predictions(results, f"{output_dir}/predictions")
     return results
 
 
+def retrain_and_promote_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = Settings(max_depth=3),
+) -> DataFrame:
+    """Refit the classifier after the export, and replace the live one only if that ranks better."""
+    output_dir = output_dir or new_folder(spark, "retraining")
+    store, log = _store(spark, output_dir), merges.play_log(spark, f"{output_dir}/play_log")
+    plays, *catalogs = _inputs(spark, data_dir)
+
+    def current() -> Contender:
+        contender = Contender.train(plays, *catalogs, store, settings)
+        if store.live() is None:
+            store.publish(contender.release)
+        return contender
+
+    def candidate() -> Contender:
+        log.replace(plays, version=0)
+        merges.merge_export(log, read_feed(spark, data_dir))
+        return Contender.train(log.read(), *catalogs, store, settings)
+
+    return promote_better(store, *run_together(spark, [current, candidate]))
+
+
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of listeners who listen at similar times of day."""
     return segment_listeners(read_all_plays(spark, data_dir))
@@ -186,17 +220,25 @@ def _signature(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> s
     return input_signature(spark, *[table_path(data_dir, name) for name in tables])
 
 
-def _model_folder(spark: SparkSession, output_dir: str | None) -> str:
-    return f"{output_dir or new_folder(spark, 'training')}/model"
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_all_plays(spark, data_dir), *read_stored_catalogs(spark, data_dir)]
+
 
+def _store(spark: SparkSession, output_dir: str | None) -> ModelStore:
+    return ModelStore(spark, f"{output_dir or new_folder(spark, 'training')}/model")
 
-def _examples(spark: SparkSession, data_dir: str, folder: str | None = None) -> Examples:
-    plays, catalogs = read_all_plays(spark, data_dir), read_stored_catalogs(spark, data_dir)
-    return Examples.build(plays, *catalogs, folder or _model_folder(spark, None))
+
+def _examples(spark: SparkSession, data_dir: str, codes_folder: str | None = None) -> Examples:
+    return Examples.build(*_inputs(spark, data_dir), codes_folder or new_folder(spark, "codes"))
 
 
 def _fitted(
-    spark: SparkSession, data_dir: str, settings: Settings, folder: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings, store: ModelStore | None = None
 ) -> tuple[Examples, SkipModel]:
-    examples = _examples(spark, data_dir, folder).staged()
-    return examples, fit(examples.split(TRAIN), examples.inputs, settings)
+    """The stored plays' examples and a model of their train split, published in any `store`."""
+    codes_folder = store and store.new_codes_folder()
+    examples = _examples(spark, data_dir, codes_folder).staged()
+    model = fit(examples.split(TRAIN), examples.inputs, settings)
+    if store:
+        store.publish(store.save(model, codes_folder))
+    return examples, model

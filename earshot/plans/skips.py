@@ -1,11 +1,15 @@
 """The skip report and its parts. All run over the training log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.jobs.report import report_from_files
 from earshot.reports import skip_rates
 from earshot.schemas import OUTCOME, PLAY_ID, USER
+from earshot.session import run_together
 from earshot.sources.catalogs import read_stored_catalogs
+from earshot.sources.sinks import write_table
 from earshot.sources.stored import read_table, read_training_plays
 from earshot.storage.workspace import new_folder
 
@@ -106,6 +110,16 @@ def cramers_v_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return skip_rates.cramers_v_matrix(read_training_plays(spark, data_dir))
 
 
+def export_association_grids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the cross tables and the association matrix in wide form; return the platform's."""
+    output_dir = output_dir or new_folder(spark, "grids")
+    grids = skip_rates.association_grids(read_training_plays(spark, data_dir))
+    writes = [partial(write_table, grid, f"{output_dir}/{name}") for name, grid in grids.items()]
+    return dict(zip(grids, run_together(spark, writes)))["platform"]
+
+
 def category_target_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categorical play columns go with the model's target, to choose features by."""
     return skip_rates.target_association(read_training_plays(spark, data_dir))

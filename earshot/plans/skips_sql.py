@@ -186,3 +186,12 @@ SKIP_REPORT_JOB = f"""
     UNION ALL SELECT 'cramers_v_matrix', column_a, column_b, cramers_v FROM ({CRAMERS_V_MATRIX})
     UNION ALL SELECT 'skip_rate_by_platform_hour', platform, hour::VARCHAR, skip_rate
     FROM ({SKIP_RATE_BY_PLATFORM_HOUR})"""
+
+EXPORT_ASSOCIATION_GRIDS = f"""
+    SELECT platform,
+        count(*) FILTER (NOT offline) AS offline_false, count(*) FILTER (offline) AS offline_true,
+        count(*) FILTER (NOT incognito_mode) AS incognito_mode_false,
+        count(*) FILTER (incognito_mode) AS incognito_mode_true,
+        count(*) FILTER (NOT shuffle) AS shuffle_false, count(*) FILTER (shuffle) AS shuffle_true,
+        count(*) FILTER ({SKIPPED} = 0) AS skipped_0, count(*) FILTER ({SKIPPED} = 1) AS skipped_1
+    FROM train_plays WHERE platform IS NOT NULL GROUP BY platform"""

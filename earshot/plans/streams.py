@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from stored tables. Each query returns the job's table."""
+"""The streaming jobs, backfilled from stored tables. Each query returns the job's table.
+
+Run again on the same `output_dir`, a query delivers the plays or files that it has not delivered.
+"""
 
 from functools import partial
 
@@ -7,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import TRAIN
 from earshot.features.table import CATALOG_COLUMNS
-from earshot.model.classifier import QUICK_FIT, Settings, fit
+from earshot.model.classifier import Settings, fit
 from earshot.model.inputs import Examples
+from earshot.model.store import ModelStore
 from earshot.schemas import ARTIST, OUTCOME, PLAY_ID, TRACK, USER
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays, read_feed, read_table, read_training_plays
 from earshot.storage.progress import Progress
 from earshot.storage.workspace import new_folder
 from earshot.streaming import aggregates, histories, landing
-from earshot.streaming.backfill import backfill, in_order_of, in_whole_files
+from earshot.streaming.backfill import backfill, in_order_of, in_whole_files, undelivered
 
 
 def stream_log_files(
@@ -23,7 +27,7 @@ def stream_log_files(
 ) -> DataFrame:
     """Load raw log files as they arrive, and return how each file fared."""
     output_dir = output_dir or new_folder(spark, "stream")
-    deliveries = in_whole_files(read_table(spark, data_dir, "log_lines"))
+    deliveries = _new_files(read_table(spark, data_dir, "log_lines"), output_dir)
     backfill(deliveries, landing.load_log_files, output_dir)
     return landing.log_tables(spark, output_dir).files.read()
 
@@ -33,7 +37,7 @@ def stream_ingest_plays(
 ) -> DataFrame:
     """Land the feed in a table by day, each play once however often it is delivered."""
     output_dir = output_dir or new_folder(spark, "stream")
-    backfill(_feed_as_sent(spark, data_dir), landing.ingest_plays, output_dir)
+    backfill(_feed_as_sent(spark, data_dir, output_dir), landing.ingest_plays, output_dir)
     return landing.ingested_plays(spark, output_dir).read()
 
 
@@ -44,7 +48,7 @@ def stream_enrich_plays(
     output_dir = output_dir or new_folder(spark, "stream")
     catalogs = Catalogs.of(*read_stored_catalogs(spark, data_dir), landing.ENRICHING_COLUMNS)
     job = partial(landing.enrich_plays, catalogs=catalogs)
-    backfill(_feed_as_sent(spark, data_dir), job, output_dir)
+    backfill(_feed_as_sent(spark, data_dir, output_dir), job, output_dir)
     return landing.enriched_plays(spark, output_dir).read()
 
 
@@ -53,7 +57,7 @@ def stream_catalog_lookup(
 ) -> DataFrame:
     """Keep the lookup of one document per title current while catalog files arrive."""
     output_dir = output_dir or new_folder(spark, "stream")
-    deliveries = in_whole_files(read_table(spark, data_dir, "catalog_files"))
+    deliveries = _new_files(read_table(spark, data_dir, "catalog_files"), output_dir)
     backfill(deliveries, aggregates.track_title_lookup, output_dir)
     return aggregates.title_lookup(spark, output_dir).read()
 
@@ -63,7 +67,8 @@ def stream_hourly_skip_rates(
 ) -> DataFrame:
     """Follow the feed's skip rate by clock hour and platform, late plays included."""
     output_dir = output_dir or new_folder(spark, "stream")
-    backfill(_feed_as_sent(spark, data_dir), aggregates.track_hourly_skip_rates, output_dir)
+    deliveries = _feed_as_sent(spark, data_dir, output_dir)
+    backfill(deliveries, aggregates.track_hourly_skip_rates, output_dir)
     return aggregates.hourly_skip_rates(spark, output_dir).read()
 
 
@@ -72,7 +77,8 @@ def stream_user_profiles(
 ) -> DataFrame:
     """Keep a profile of each listener's times of day, skips and latest device over the feed."""
     output_dir = output_dir or new_folder(spark, "stream")
-    backfill(_feed_as_sent(spark, data_dir), aggregates.track_listener_profiles, output_dir)
+    deliveries = _feed_as_sent(spark, data_dir, output_dir)
+    backfill(deliveries, aggregates.track_listener_profiles, output_dir)
     return aggregates.listener_profiles(spark, output_dir).read()
 
 
@@ -80,7 +86,7 @@ def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Maintain sessions while training plays arrive in the order they were logged."""
     output_dir = output_dir or new_folder(spark, "stream")
     plays = read_training_plays(spark, data_dir).select(PLAY_ID, USER, "ts", OUTCOME)
-    backfill(in_order_of(plays, PLAY_ID), histories.track_sessions, output_dir)
+    backfill(_as_logged(plays, output_dir), histories.track_sessions, output_dir)
     return histories.sessions(spark, output_dir).read()
 
 
@@ -90,7 +96,7 @@ def stream_repetition_counts(
     """Tell each arriving training play how often its listener has had that title and artist."""
     output_dir = output_dir or new_folder(spark, "stream")
     plays = read_training_plays(spark, data_dir).select(PLAY_ID, USER, TRACK, ARTIST)
-    backfill(in_order_of(plays, PLAY_ID), histories.count_repeats, output_dir)
+    backfill(_as_logged(plays, output_dir), histories.count_repeats, output_dir)
     return histories.repeat_counts(spark, output_dir).read()
 
 
@@ -98,24 +104,33 @@ def stream_score_plays(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = QUICK_FIT,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Save a model of what is known when a play arrives, and score the feed's new plays with it."""
     output_dir = output_dir or new_folder(spark, "stream")
-    model_folder = f"{output_dir}/model"
+    store = ModelStore(spark, f"{output_dir}/model")
     logged, catalogs = read_all_plays(spark, data_dir), read_stored_catalogs(spark, data_dir)
 
     def save_model() -> None:
-        examples = Examples.build(logged, *catalogs, model_folder)
+        codes_folder = store.new_codes_folder()
+        examples = Examples.build(logged, *catalogs, codes_folder)
         known = examples.without(histories.NOT_KNOWN_ON_ARRIVAL).staged()
-        fit(known.split(TRAIN), known.inputs, settings).save(spark, model_folder)
+        store.publish(store.save(fit(known.split(TRAIN), known.inputs, settings), codes_folder))
 
     # A resumed stream keeps the model it started with.
     Progress(spark, f"{output_dir}/progress").once("model", save_model)
-    scorer = histories.ArrivalScorer(model_folder, logged, Catalogs.of(*catalogs, CATALOG_COLUMNS))
-    backfill(_feed_as_sent(spark, data_dir), scorer.start, output_dir)
+    scorer = histories.ArrivalScorer(store, logged, Catalogs.of(*catalogs, CATALOG_COLUMNS))
+    backfill(_feed_as_sent(spark, data_dir, output_dir), scorer.start, output_dir)
     return histories.predictions(spark, output_dir).read()
 
 
-def _feed_as_sent(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return in_order_of(read_feed(spark, data_dir), "sent_at")
+def _feed_as_sent(spark: SparkSession, data_dir: str, output_dir: str) -> list[DataFrame]:
+    return in_order_of(undelivered(read_feed(spark, data_dir), PLAY_ID, output_dir), "sent_at")
+
+
+def _as_logged(plays: DataFrame, output_dir: str) -> list[DataFrame]:
+    return in_order_of(undelivered(plays, PLAY_ID, output_dir), PLAY_ID)
+
+
+def _new_files(rows: DataFrame, output_dir: str) -> list[DataFrame]:
+    return in_whole_files(undelivered(rows, "file_name", output_dir))

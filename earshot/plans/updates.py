@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.features.context import add_platform_os
-from earshot.features.dictionary import CategoryDictionary, category_values, code_column
+from earshot.features.dictionary import CategoryDictionary, PlayTotals, category_values, code_column
 from earshot.features.table import ONE_HOT_FEATURE, Encoder
 from earshot.incremental import merges
 from earshot.incremental.derived import ArtistTotals, DailyRollup, DerivedTable, SequenceFeatures
+from earshot.jobs.refresh import FEATURE_VALUES, FeatureStore
 from earshot.operators.reshape import union_all
 from earshot.schemas import PLAY_CATEGORIES, PLAY_COLUMNS, PLAY_ID
 from earshot.session import run_together
@@ -97,11 +98,13 @@ def encode_new_plays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Encode the export with the codes saved from the logs, counting the values these lack."""
-    plays = read_all_plays(spark, data_dir)
+    totals = PlayTotals.of(read_all_plays(spark, data_dir), PLAY_CATEGORIES)
     folder = f"{output_dir or new_folder(spark, 'codes')}/encoder"
-    saved = Encoder.fit(plays, category_values(plays, PLAY_CATEGORIES), folder)
+    Encoder.fit(totals.by_context, category_values(totals, PLAY_CATEGORIES), folder)
+    saved = Encoder.load(spark, folder)
     export = read_feed(spark, data_dir).select(PLAY_ID, *PLAY_CATEGORIES).distinct()
-    coded = saved.systems.encode(add_platform_os(saved.codes.encode(export, PLAY_CATEGORIES)))
+    coded = add_platform_os(saved.codes.encode(export, PLAY_CATEGORIES))
+    coded = saved.systems.to_array(saved.systems.encode(coded, spread_by=[PLAY_ID]))
     unseen = [f"int({name} IS NOT NULL AND {code_column(name)} = 0)" for name in PLAY_CATEGORIES]
     return coded.selectExpr(
         PLAY_ID,
@@ -111,13 +114,25 @@ def encode_new_plays(
     )
 
 
+def refresh_features_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the stored feature table up to date with the export and the fetch; no code changes."""
+    store = FeatureStore(spark, output_dir or new_folder(spark, "refresh"))
+    documents = [read_stored_documents(spark, data_dir, kind) for kind in KINDS]
+    store.start(read_all_plays(spark, data_dir), *documents)
+    store.refresh(read_feed(spark, data_dir), read_table(spark, data_dir, "catalog_files"))
+    rows = merges.all_rows_with_change(store.features, START, FEATURE_VALUES)
+    return store.encoder().systems.to_array(rows)
+
+
 def _follow_export[Table: DerivedTable](
     kind: type[Table], plays: DataFrame, data_dir: str, output_dir: str | None, name: str
 ) -> Table:
     """Store `plays` as a log, derive a table from it, merge the export and let the table follow."""
     spark = plays.sparkSession
     output_dir = output_dir or new_folder(spark, name)
-    log = merges.play_log(spark, f"{output_dir}/{name}_log", kind.log_columns)
+    log = merges.play_log(spark, f"{output_dir}/{name}_log", kind.log_columns, kind.log_part())
     derived = kind(log, f"{output_dir}/{name}")
     log.replace(plays, START)
     derived.refresh()

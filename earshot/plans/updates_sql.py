@@ -1,12 +1,28 @@
 """The updates in DuckDB's SQL, each as a full recomputation from the merged data."""
 
-from earshot.plans.features_sql import SESSIONS, SYSTEM, VOCABULARY, dictionary, repeats
+import json
+
+from earshot.features.table import CODED_COLUMNS, SCALAR_FEATURES
+from earshot.plans.features_sql import (
+    CATEGORY_DICTIONARY,
+    DESCRIBED,
+    FEATURE_TABLE,
+    PROFILES,
+    SESSIONS,
+    SYSTEM,
+    VOCABULARY,
+    dictionary,
+    over_all_plays,
+    repeats,
+)
 from earshot.plans.loading_sql import (
     ALL_PLAYS,
     FEED_PLAYS,
+    FETCHED_FILES,
     NAMED_DOCUMENTS,
     PLAY_LIST,
     SKIP_FIGURES,
+    TARGET,
     TRAINING_PLAYS,
 )
 from earshot.plans.skips_sql import SKIP_RATE_BY_ARTIST
@@ -96,3 +112,63 @@ ENCODE_NEW_PLAYS = f"""
     FROM (
         SELECT *, {_LOOKED_UP}, {SYSTEM} AS platform_os, ({VOCABULARY}) AS vocabulary
         FROM ({FEED_PLAYS}))"""
+
+
+def _refetched(kind: str) -> str:
+    stored = f"main.{kind}_docs"
+    fetched = f"FROM ({FETCHED_FILES}) WHERE kind = '{kind}' AND (doc->>'name') IS NOT NULL"
+    named = "json_merge_patch(doc, json_object('file_name', file_name))"
+    return f"""
+    FROM {stored} ANTI JOIN ({fetched}) USING (file_name)
+    UNION ALL BY NAME SELECT unnest(json_transform({named}, '{json.dumps(_READ_FIELDS)}'))
+    FROM ({fetched})"""
+
+
+_READ_FIELDS = {
+    **dict.fromkeys(["file_name", "name", "type", "language", "release_date_precision"], "TEXT"),
+    **dict.fromkeys(["duration_ms", "disc_number", "track_number", "popularity"], "BIGINT"),
+    **dict.fromkeys(["explicit", "is_local", "is_playable"], "BOOLEAN"),
+    "album": {"type": "TEXT", "total_tracks": "BIGINT"},
+    "show": {"media_type": "TEXT"},
+}
+_KEPT_CODES = ", ".join(
+    f"coalesce((SELECT code FROM codes WHERE column_name = '{name}' AND value = {name}::TEXT), 0)"
+    f" AS int_{name}"
+    for name in CODED_COLUMNS
+)
+_SCALARS = ", ".join(["obs_id", "target", "is_test", *SCALAR_FEATURES])
+
+REFRESH_FEATURES_JOB = f"""
+    WITH old AS (
+        SELECT {_SCALARS}, list_position(platform_os_onehot, 1) AS place FROM ({FEATURE_TABLE})
+    ), old_codes AS ({CATEGORY_DICTIONARY}), old_systems AS ({over_all_plays(VOCABULARY)})
+    FROM (
+        WITH plays AS ({_merged(ALL_PLAYS)}),
+        track_docs AS ({_refetched("track")}), episode_docs AS ({_refetched("episode")}),
+        described AS ({DESCRIBED}),
+        codes AS (
+            SELECT column_name, value,
+                row_number() OVER (PARTITION BY column_name ORDER BY is_new, first_obs_id) AS code
+            FROM (
+                SELECT *, false AS is_new FROM old_codes UNION ALL
+                SELECT *, true FROM ({dictionary("described", CODED_COLUMNS)})
+                ANTI JOIN old_codes USING (column_name, value))
+        ), systems AS (
+            SELECT o.vocabulary || [
+                name FOR name IN n.vocabulary IF list_position(o.vocabulary, name) IS NULL
+            ] AS vocabulary
+            FROM old_systems o, ({VOCABULARY}) n
+        ), new AS (
+            SELECT {_SCALARS}, place
+            FROM (
+                SELECT *, {TARGET} AS target, reason_end IS NULL AS is_test, {_KEPT_CODES},
+                    list_position((FROM systems), {SYSTEM}) AS place
+                FROM described)
+            JOIN ({SESSIONS}) USING (obs_id) JOIN ({repeats()}) USING (obs_id)
+            LEFT JOIN ({PROFILES}) USING (username)
+        )
+        SELECT new.* EXCLUDE (place),
+            [(n = new.place)::INT FOR n IN generate_series(1, len(vocabulary))]
+                AS platform_os_onehot,
+            {_change("obs_id")}
+        FROM new LEFT JOIN old ON old.obs_id = new.obs_id, systems)"""

@@ -27,6 +27,11 @@ CONFIDENCE_Z = 1.96
 # The columns whose pairwise association is reported. Only the first has more than two values.
 ASSOCIATED_COLUMNS = ("platform", "offline", "incognito_mode", "shuffle", "skipped")
 ASSOCIATED_PAIRS = tuple(combinations(ASSOCIATED_COLUMNS, 2))
+PLATFORM_HEADINGS = (
+    *[f"{flag}_{value}" for flag in ASSOCIATED_COLUMNS[1:-1] for value in ("false", "true")],
+    "skipped_0",
+    "skipped_1",
+)
 
 # Each catalog trait and the bucket it gives a play, null if the value is unusable.
 _TRAIT_BUCKETS = {
@@ -146,7 +151,7 @@ def by_catalog_traits(plays: DataFrame, tracks: DataFrame, episodes: DataFrame)
         F.expr(f"coalesce(string({bucket}), 'unknown') AS {trait}")
         for trait, bucket in _TRAIT_BUCKETS.items()
     ]
-    described = catalogs.enrich_totals(by_title, spread_by=[TRACK, EPISODE])
+    described = catalogs.enrich_totals(stage(by_title), spread_by=[TRACK, EPISODE])
     long = described.unpivot(["plays", "skips"], buckets, "trait", "bucket")
     return with_skip_rate(long.groupBy("trait", "bucket").agg(*summed_counts()))
 
@@ -191,6 +196,38 @@ def cramers_v_matrix(plays: DataFrame) -> DataFrame:
     return association.symmetric_matrix(pair_statistics(plays), ASSOCIATED_COLUMNS)
 
 
+def association_grids(plays: DataFrame) -> dict[str, DataFrame]:
+    """The wide forms by name: each pair's cross table, `cramers_v`, and `platform`'s in one."""
+    cells = stage(_associated_cells(plays))
+    # One row per pair, with at most two values.
+    found = cells.groupBy("column_a", "column_b").agg(F.collect_set("value_b")).collect()
+    headings = {(a, b): sorted(values) for a, b, values in found}
+
+    def grid(a: str, b: str) -> DataFrame:
+        of_pair = cells.where((F.col("column_a") == a) & (F.col("column_b") == b))
+        wide = association.wide_form(of_pair, headings.get((a, b), []))
+        return wide.withColumnRenamed("value_a", a)
+
+    statistics = association.association_statistics(cells, ASSOCIATED_PAIRS)
+    place = F.array_position(F.lit(list(ASSOCIATED_COLUMNS)), F.col("column_name"))
+    matrix = (
+        association.symmetric_matrix(statistics, ASSOCIATED_COLUMNS)
+        .groupBy(F.col("column_a").alias("column_name"))
+        .pivot("column_b", list(ASSOCIATED_COLUMNS))
+        .max("cramers_v")
+        .coalesce(1)
+        .sortWithinPartitions(place)
+    )
+    of_platform = cells.where("column_a = 'platform'").withColumn(
+        "value_b", F.concat_ws("_", "column_b", "value_b")
+    )
+    platform = association.wide_form(of_platform, PLATFORM_HEADINGS)
+    return {f"{a}_by_{b}": grid(a, b) for a, b in ASSOCIATED_PAIRS} | {
+        "cramers_v": matrix,
+        "platform": platform.withColumnRenamed("value_a", "platform"),
+    }
+
+
 def target_association(plays: DataFrame) -> DataFrame:
     """How strongly each categorical play column goes with the target, over the labeled plays."""
     pairs = [(name, "target") for name in PLAY_CATEGORIES]

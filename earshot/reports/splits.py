@@ -15,6 +15,7 @@ from earshot.operators.reshape import union_all
 from earshot.operators.roc import roc_auc
 from earshot.schemas import EPISODE, PLAY_ID, TRACK, USER
 from earshot.session import local_frame, run_together
+from earshot.storage.workspace import stage
 
 _OF_PLAY = ("hour", *SESSION_FEATURES, *REPEAT_COUNTS)
 _OF_TITLE = ("popularity", "duration_ms")
@@ -70,7 +71,7 @@ def feature_values(plays: DataFrame, tracks: DataFrame, episodes: DataFrame) ->
     keys = ["split", "target"]
     by_play = holdout.assign(sequenced).withColumn("plays", F.lit(1))
     totals = holdout.assign(labeled).groupBy(*keys, TRACK, EPISODE).agg(F.count("*").alias("plays"))
-    by_title = catalogs.enrich_totals(totals, spread_by=[TRACK, EPISODE])
+    by_title = catalogs.enrich_totals(stage(totals), spread_by=[TRACK, EPISODE])
     return union_all(
         rows.unpivot([*keys, "plays"], list(features), "feature", "value")
         for rows, features in ((by_play, _OF_PLAY), (by_title, _OF_TITLE))

@@ -3,15 +3,28 @@
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.storage import files
+from earshot.storage.workspace import stage
 
 DELIVERIES = 3
 
 
+def undelivered(rows: DataFrame, key: str, output_dir: str) -> DataFrame:
+    """The rows whose `key` no earlier backfill into `output_dir` has delivered.
+
+    That is the rest of a stopped run, and whatever the table has gained since.
+    """
+    spark = rows.sparkSession
+    if not (earlier := _finished_deliveries(spark, output_dir)):
+        return rows
+    delivered = spark.read.parquet(*earlier).select(key).distinct()
+    return stage(rows.join(delivered, key, "left_anti").select(rows.columns))
+
+
 def in_order_of(rows: DataFrame, column: str, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Divide rows into equal ranges of an id or time column that is never null.
 
@@ -40,12 +53,16 @@ def backfill(
 ) -> None:
     """Put one delivery after the other into the job's inbox, and let the job catch up each time.
 
-    `start(stream, output_dir)` starts the job. A backfill that was stopped can be run again.
+    `start(stream, output_dir)` starts the job. The deliveries follow those that the inbox already
+    has; one that a stop left unfinished has never been read, and is replaced.
     """
     spark = deliveries[0].sparkSession
-    for number, rows in enumerate(deliveries):
-        path = f"{output_dir}/inbox/delivery-{number}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            rows.write.parquet(path, mode="overwrite")
+    for number, rows in enumerate(deliveries, start=len(_finished_deliveries(spark, output_dir))):
+        rows.write.parquet(f"{output_dir}/inbox/delivery-{number}", mode="overwrite")
         stream = spark.readStream.schema(rows.schema).parquet(f"{output_dir}/inbox/*")
         start(stream, output_dir).awaitTermination()
+
+
+def _finished_deliveries(spark: SparkSession, output_dir: str) -> list[str]:
+    markers = files.matching(spark, f"{output_dir}/inbox/delivery-*/_SUCCESS")
+    return [marker.removesuffix("/_SUCCESS") for marker in markers]

@@ -19,17 +19,17 @@ from earshot.features.history import (
     add_gaps,
     null_without_listener,
 )
-from earshot.features.table import Encoder
 from earshot.functions.clock import MICROS_PER_SECOND
-from earshot.model.classifier import SkipModel
+from earshot.model.store import ModelStore
 from earshot.operators.lookup import not_among
 from earshot.operators.ordered import scan_groups
 from earshot.operators.reshape import union_all
 from earshot.reports.skip_rates import skip_counts, summed_counts
 from earshot.schemas import ARTIST, INTEGER, OUTCOME, PLAY_ID, TEXT, TRACK, USER, record
 from earshot.sources.sinks import PREDICTION_SCHEMA
-from earshot.storage.tables import REMOVED, AppendTable, KeyedTable
-from earshot.storage.workspace import stage
+from earshot.storage.layouts import by_listener, by_month
+from earshot.storage.tables import PART, REMOVED, AppendTable, KeyedTable
+from earshot.storage.workspace import stage, stage_and_measure
 from earshot.streaming.batches import UNTIL_CAUGHT_UP, Trigger, each_play_once, start_batches
 
 # The features that look ahead, or that would take a listener's whole history to compute.
@@ -40,7 +40,8 @@ _ITEM = (USER, TRACK, ARTIST)
 
 def sessions(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = f"{USER} string, started_at timestamp, ended_at timestamp, plays bigint, skips bigint"
-    return KeyedTable(spark, f"{output_dir}/sessions", schema, [USER, "started_at"])
+    keys = [USER, "started_at"]
+    return KeyedTable(spark, f"{output_dir}/sessions", schema, keys, part=by_month("ended_at"))
 
 
 def track_sessions(
@@ -53,13 +54,13 @@ def track_sessions(
     table = sessions(plays.sparkSession, output_dir)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.merge(_session_changes(table.read(), batch, gap_seconds), number)
+        table.merge(_session_changes(table, batch, gap_seconds), number)
 
     timed = plays.select(USER, "ts", OUTCOME).dropna(subset=[USER, "ts"])
     return start_batches(timed, write_batch, table, trigger)
 
 
-def _session_changes(stored: DataFrame, plays: DataFrame, gap_seconds: int) -> DataFrame:
+def _session_changes(table: KeyedTable, plays: DataFrame, gap_seconds: int) -> DataFrame:
     """The sessions that new plays create or alter, and the stored ones that these absorb.
 
     Plays within one slot of the gap's length always share a session, so they are counted by slot
@@ -69,7 +70,15 @@ def _session_changes(stored: DataFrame, plays: DataFrame, gap_seconds: int) -> D
     gap = gap_seconds * MICROS_PER_SECOND
     slot = F.floor(F.unix_seconds("ts") / gap_seconds).alias("slot")
     figures = F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), *skip_counts()
-    spans = stage(plays.groupBy(USER, slot).agg(*figures).drop("slot"))
+    spans, times = stage_and_measure(
+        plays.groupBy(USER, slot).agg(*figures).drop("slot"),
+        first=F.min(F.unix_micros("started_at")) - gap,
+        last=F.max(F.unix_micros("ended_at")) + gap,
+    )
+    first, last = (F.timestamp_micros(F.lit(times[end] or 0)) for end in ("first", "last"))
+    stored = table.read(parts=F.col(PART) >= by_month(first)).where(
+        (F.col("ended_at") >= first) & (F.col("started_at") <= last)
+    )
     reach = spans.groupBy(USER).agg(
         F.expr(f"min(unix_micros(started_at)) - {gap} AS reach_from"),
         F.expr(f"max(unix_micros(ended_at)) + {gap} AS reach_to"),
@@ -106,16 +115,17 @@ def count_repeats(
     """For plays that arrive in id order, append how often each title and artist came before.
 
     A batch takes from the stored totals, and writes back, only those that its own plays add to.
+    Counts are never revised, so a play that arrives out of order counts as the latest.
     """
     spark = plays.sparkSession
     table = repeat_counts(spark, output_dir)
     schema = record(**dict.fromkeys(_ITEM, TEXT), **dict.fromkeys(REPEAT_COUNTS, INTEGER))
-    totals = KeyedTable(spark, f"{output_dir}/repeat_totals", schema, _ITEM)
+    totals = KeyedTable(spark, f"{output_dir}/repeat_totals", schema, _ITEM, part=by_listener())
     repeats = {name: replace(count, weight=name) for name, count in REPEAT_COUNTS.items()}
 
     def write_batch(batch: DataFrame, number: int) -> None:
         new = batch.withColumns(dict.fromkeys(REPEAT_COUNTS, F.lit(1)))
-        earlier = totals.read_keys(_repeat_totals(new), number - 1)
+        earlier = totals.read_keys(_repeat_totals(new), number - 1, totals.parts_of(new))
         # Stored totals have no id, so they sort ahead of the new plays and start the running sums.
         # The hash gives them an order too, in which those of a heavy listener can be cut.
         together = stage(union_all([new, earlier])).withColumn("tie", F.xxhash64(TRACK, ARTIST))
@@ -147,9 +157,8 @@ class ArrivalScorer:
     both gets the gap 0, like a first play.
     """
 
-    def __init__(self, model_folder: str, logged: DataFrame, catalogs: Catalogs):
-        self.model = SkipModel.load(logged.sparkSession, model_folder)
-        self.encoder = Encoder.load(logged.sparkSession, model_folder)
+    def __init__(self, store: ModelStore, logged: DataFrame, catalogs: Catalogs):
+        self.model, self.encoder = store.load()
         self.logged = logged
         self.catalogs = catalogs
         unknowable = sorted(set(self.model.inputs.scalars) & set(NOT_KNOWN_ON_ARRIVAL))
@@ -163,14 +172,16 @@ class ArrivalScorer:
         spark = feed.sparkSession
         table = predictions(spark, output_dir)
         schema = f"{USER} string, ts timestamp"
-        latest = KeyedTable(spark, f"{output_dir}/latest_times", schema, [USER])
+        latest = KeyedTable(spark, f"{output_dir}/latest_times", schema, [USER], part=by_listener())
         # Version n of this table is the state before batch n.
         latest.replace(_latest_times(self.logged), version=0)
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            arrived = stage(batch)
-            earlier = latest.read_keys(arrived.select(USER).distinct(), number)
-            together = stage(union_all([not_among(arrived, self.logged, PLAY_ID), earlier]))
+            arrived, ids = stage_and_measure(batch, low=F.min(PLAY_ID), high=F.max(PLAY_ID))
+            listeners = arrived.select(USER).distinct()
+            earlier = latest.read_keys(listeners, number, latest.parts_of(arrived))
+            logged = self.logged.where(F.col(PLAY_ID).between(ids["low"], ids["high"]))
+            together = stage(union_all([not_among(arrived, logged, PLAY_ID), earlier]))
             latest.merge(_latest_times(together), number + 1)
             new = add_context(add_gaps(together).dropna(subset=PLAY_ID))
             encoded = self.encoder.encode(new, self.catalogs, source=add_context(arrived))

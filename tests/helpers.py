@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from earshot.model.classifier import Settings
+from earshot.model.search import SearchSpace
 from earshot.operators.balance import MIN_PIECE_ROWS_SETTING
 from earshot.operators.lookup import BROADCAST_BYTES_SETTING
 from earshot.schemas import PLAY
@@ -27,6 +29,9 @@ STRAINED = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
+QUICK_FIT = Settings(n_trees=10)
+QUICK_SEARCH = SearchSpace(trials=3, n_trees=(5, 10))
+
 SATURDAY_MIDNIGHT = datetime(2024, 1, 6, tzinfo=UTC)
 
 
@@ -76,6 +81,25 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(rows: DataFrame) -> int:
+    """How many files the first scan of a plan has to open, once its partitions are pruned."""
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().totalNumberOfFiles()
+
+
+def fail_after(monkeypatch, owner: type, method: str, when: Callable = lambda *_: True) -> None:
+    """Let a method do its work and then raise, as if the job had been stopped there."""
+    really = getattr(owner, method)
+
+    def failing(*arguments):
+        result = really(*arguments)
+        if when(*arguments):
+            raise OSError("the power went off")
+        return result
+
+    monkeypatch.setattr(owner, method, failing)
+
+
 def sql_beside(query: Callable) -> str | None:
     """The constant named after a query in the `_sql` module next to it, if there is one."""
     module = f"{query.__module__}_sql"

@@ -11,13 +11,15 @@ from earshot.features.dictionary import CategoryDictionary, category_values
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import Holdout
 from earshot.features.skip_history import SKIP_HISTORY_FEATURES, add_skip_history
-from earshot.features.table import ONE_HOT_FEATURE, SCALAR_FEATURES, build_features
+from earshot.features.table import ONE_HOT_FEATURE, SCALAR_FEATURES, SYSTEM_INDEX, build_features
+from earshot.model.inputs import VECTOR, ModelInputs
 from earshot.operators.one_hot import OneHot
 from earshot.plans import features, features_sql
 from earshot.schemas import ARTIST, EPISODE, TRACK, USER
 from earshot.session import local_frame
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays
+from tests import awkward_data
 from tests.helpers import (
     assert_same_rows,
     at,
@@ -156,14 +158,37 @@ def test_one_hot_tells_null_from_the_text_nan_and_gives_unknown_values_zeros(spa
 
     vocabulary = OneHot.fit(systems("nan", None, "a.b", "nan"), "os")
     assert vocabulary.names == ("os_a.b", "os_nan", "os_nan_")
-    encoded = vocabulary.encode(systems("a.b", "nan", None, "new"))
+    encoded = vocabulary.encode(systems("a.b", "nan", None, "new"), ["os"])
     expected = {"a.b": [1, 0, 0], "nan": [0, 1, 0], None: [0, 0, 1], "new": [0, 0, 0]}
     there_and_back = vocabulary.from_columns(vocabulary.to_columns(encoded))
-    assert by_key(encoded, "os", "os_onehot") == expected
-    assert by_key(there_and_back, "os", "os_onehot") == expected
-    assert OneHot("os", ("a",)).encode(systems(None)).first().os_onehot == [0]
-    with pytest.raises(ValueError, match="over 1 values"):
-        OneHot.fit(systems("a", "b"), "os", max_values=1)
+    assert by_key(vocabulary.to_array(encoded), "os", "os_onehot") == expected
+    assert by_key(vocabulary.to_array(there_and_back), "os", "os_onehot") == expected
+    assert OneHot("os", ("a",)).encode(systems(None), ["os"]).first().os_index is None
+    assert vocabulary.extended(systems("z", "b", "nan")).values == ("a.b", "nan", None, "b", "z")
+
+
+def test_any_number_of_operating_systems_is_encoded(spark, tmp_path):
+    plays = [{"obs_id": number, "platform": f"os{number:05} 1.0"} for number in range(20_001)]
+    data_dir = awkward_data.write_tables(tmp_path, {"train_plays": plays})
+    encoded = features.platform_os_one_hot(spark, data_dir)
+    names = encoded.schema[-1].metadata["names"]
+    assert names == [f"platform_os_os{number:05}" for number in range(20_001)]
+    found = by_key(encoded.where("obs_id % 5000 = 0"), "obs_id", ONE_HOT_FEATURE)
+    assert found == {n: [int(i == n) for i in range(20_001)] for n in range(0, 20_001, 5000)}
+
+    row = local_frame(spark, [(None, 20_000)], f"hour int, {SYSTEM_INDEX} int")
+    vector = ModelInputs(("hour",), tuple(names)).with_vector(row).first()[VECTOR]
+    assert (vector.size, [*vector.indices], [*vector.values]) == (20_002, [0, 20_001], [-1, 1])
+
+
+def test_device_text_is_never_read_as_sql(spark, tmp_path):
+    plays = [{"obs_id": 1, "platform": "${os} 1.0"}, {"obs_id": 2, "platform": "${device} 2"}]
+    data_dir = awkward_data.write_tables(tmp_path, {"train_plays": plays})
+    table = features.feature_table(spark, data_dir, str(tmp_path / "out"))
+    assert table.columns == ["obs_id", "target", "is_test", *SCALAR_FEATURES, ONE_HOT_FEATURE]
+    assert by_key(table, "obs_id", ONE_HOT_FEATURE) == {1: [0, 1], 2: [1, 0]}
+    written = pq.read_table(tmp_path / "out" / "features").column_names
+    assert written == [*table.columns[:-1], "platform_os_${device}", "platform_os_${os}"]
 
 
 def test_the_holdout_is_the_last_tenth_of_the_labeled_ids(spark):
@@ -187,7 +212,8 @@ def test_no_feature_depends_on_an_outcome(spark, awkward_dir, tmp_path):
     without_outcomes = read_all_plays(spark, awkward_dir).withColumn("reason_end", F.lit("x"))
     built = build_features(without_outcomes, *read_stored_catalogs(spark, awkward_dir), tmp_path)
     expected = run_sql(awkward_dir, features_sql.FEATURE_TABLE).drop(["target", "is_test"])
-    assert_same_rows(built.rows.select(*expected.column_names), expected)
+    rows = built.encoder.systems.to_array(built.rows)
+    assert_same_rows(rows.select(*expected.column_names), expected)
     assert "Python" not in physical_plan(built.rows)
 
 

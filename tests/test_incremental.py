@@ -1,5 +1,6 @@
 """Updates must be repeatable, survive stops, and equal a full recomputation."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,18 @@ from earshot.incremental import merges
 from earshot.incremental.derived import ArtistTotals, DailyRollup, SequenceFeatures
 from earshot.plans import updates
 from earshot.schemas import ARTIST, USER
-from tests.helpers import assert_same_rows, at, by_key, frame, run_sql, sql_beside
+from earshot.storage.tables import AppendTable
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    by_key,
+    fail_after,
+    files_read,
+    frame,
+    physical_plan,
+    run_sql,
+    sql_beside,
+)
 
 DAY = 86_400
 PLAYS = [
@@ -20,7 +32,7 @@ PLAYS = [
 
 
 def follow(spark, folder, kind):
-    log = merges.play_log(spark, str(folder / "log"))
+    log = merges.play_log(spark, str(folder / "log"), part=kind.log_part())
     log.replace(frame(spark, PLAYS))
     derived = kind(log, str(folder / "derived"))
     derived.refresh()
@@ -73,6 +85,31 @@ def test_the_rollup_removes_an_emptied_day_and_leaves_written_days_alone(spark,
         date(2024, 1, 8): (1, 1, False),
     }
     assert len(written) == 3 and written == {path: path.stat().st_mtime_ns for path in written}
+    changed = sorted(path.name for path in tmp_path.glob("derived/changes/*/play_date=*"))
+    assert changed == ["play_date=2024-01-06", "play_date=2024-01-07"]
+
+
+@pytest.mark.parametrize("kind", [DailyRollup, SequenceFeatures])
+def test_only_the_touched_parts_of_the_log_are_read(spark, tmp_path, kind):
+    apart = [play | {"ts": at(40 * DAY * play["obs_id"])} for play in PLAYS[1:]]
+    log = merges.play_log(spark, str(tmp_path / "log"), part=kind.log_part())
+    log.replace(frame(spark, apart))
+    merges.merge_export(log, frame(spark, [apart[0] | {"obs_id": 3}, apart[1] | {"obs_id": 2}]))
+    plays = kind(log, str(tmp_path / "derived")).plays_around(frame(spark, apart[:1]))
+    assert re.search(r"PartitionFilters: \[[^]]*part", physical_plan(plays))
+    assert (files_read(plays), files_read(log.read())) == (1, 3)
+    assert by_key(plays, "obs_id", USER) == {3: "ana"}
+
+
+def test_a_stopped_and_a_repeated_refresh_give_the_same_features(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power"):
+        fail_after(patch, AppendTable, "append")
+        updates.refresh_features_job(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(awkward_dir, sql_beside(updates.refresh_features_job))
+    for _ in range(2):
+        assert_same_rows(updates.refresh_features_job(spark, awkward_dir, str(tmp_path)), expected)
 
 
 def test_a_late_play_joins_two_sessions_and_only_changed_rows_are_written(spark, tmp_path):

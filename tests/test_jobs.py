@@ -8,14 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from earshot import cli
-from earshot.model.classifier import SkipModel, TrainingSet
-from earshot.model.search import QUICK_SEARCH
+from earshot.model.classifier import TrainingSet
+from earshot.model.store import ModelStore
 from earshot.plans import features_sql, loading_sql, models, skips_sql, streams, streams_sql
 from earshot.plans.registry import named_queries
 from earshot.schemas import PLAY_COLUMNS
 from earshot.streaming.landing import log_tables
 from tests import awkward_data
-from tests.helpers import assert_same_rows, by_key, csv_rows, pairwise_auc, records, run_sql
+from tests.helpers import (
+    QUICK_FIT,
+    QUICK_SEARCH,
+    assert_same_rows,
+    by_key,
+    csv_rows,
+    pairwise_auc,
+    records,
+    run_sql,
+)
 
 NEW_PLAYS = f"""
     SELECT obs_id, CASE WHEN reason_end IS NOT NULL THEN {loading_sql.TARGET} END AS target
@@ -45,11 +54,11 @@ def test_a_stopped_prediction_run_goes_on_without_redoing_anything(
 
     monkeypatch.setattr(TrainingSet, "fit", fit_but_fail_once)
     with pytest.raises(OSError, match="power"):
-        models.train_and_predict(spark, sample_dir, str(tmp_path))
+        models.train_and_predict(spark, sample_dir, str(tmp_path), QUICK_SEARCH)
     with pytest.raises(ValueError, match="has not finished"):
-        SkipModel.load(spark, str(tmp_path / "model"))
+        ModelStore(spark, str(tmp_path / "model")).load()
     feature_files = set((tmp_path / "features").iterdir())
-    returned = models.train_and_predict(spark, sample_dir, str(tmp_path))
+    returned = models.train_and_predict(spark, sample_dir, str(tmp_path), QUICK_SEARCH)
     assert fits[3:] == [unlucky] and set((tmp_path / "features").iterdir()) == feature_files
 
     predictions = by_key(returned, "obs_id", "pred_proba")
@@ -63,12 +72,31 @@ def test_a_stopped_prediction_run_goes_on_without_redoing_anything(
     assert min(report["train_auc"], report["valid_auc"]) > 0.65
     assert len(report["feature_importances"]) == 20
     assert report["split_sizes"]["test"] == len(predictions)
-    saved = SkipModel.load(spark, str(tmp_path / "model"))
-    assert saved.settings == QUICK_SEARCH.draw()[report["best_trial"] - 1]
+    saved, _ = ModelStore(spark, str(tmp_path / "model")).load()
+    assert saved.settings == replace(QUICK_SEARCH.draw()[report["best_trial"] - 1], partitions=2)
 
 
-def test_the_search_marks_the_highest_auc(spark, awkward_dir):
-    trials = records(models.tune_skip_model(spark, awkward_dir))
+def test_the_main_job_ranks_well_and_distrusts_short_gaps(spark, data_root, tmp_path):
+    returned = models.skip_prediction_job(spark, f"{data_root}/sf0.1", str(tmp_path), QUICK_SEARCH)
+    predictions = by_key(returned, "obs_id", "pred_proba")
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["split_sizes"]["train"] > 5000 and report["valid_auc"] > 0.65
+    features = pq.read_table(tmp_path / "features", filters=[("is_test", "=", True)]).to_pylist()
+    hasty = {play["obs_id"] for play in features if 1 <= play["ts_diff"] <= 30}
+    assert predictions.keys() == {play["obs_id"] for play in features}
+    others = predictions.keys() - hasty
+    means = [statistics.mean(map(predictions.get, ids)) for ids in (hasty, others)]
+    assert means[0] > means[1]
+
+
+def test_the_search_marks_the_highest_auc_and_a_finished_one_computes_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    trials = records(models.tune_skip_model(spark, awkward_dir, str(tmp_path), QUICK_SEARCH))
+    monkeypatch.delattr("earshot.jobs.prediction.build_features")
+    monkeypatch.delattr("earshot.model.search.training_set")
+    again = models.tune_skip_model(spark, awkward_dir, str(tmp_path), QUICK_SEARCH)
+    assert records(again) == trials
     best = max(sorted(trials, key=lambda t: t["trial"]), key=lambda t: t["valid_auc"])
     assert len(trials) == 3 and [trial for trial in trials if trial["is_best"]] == [best]
 
@@ -81,7 +109,7 @@ def test_the_first_trial_wins_when_there_is_one_class_and_nothing_but_ids(spark,
 
 
 def test_a_saved_model_predicts_a_later_export(spark, sample_dir, tmp_path):
-    scored = models.score_new_plays(spark, sample_dir, str(tmp_path))
+    scored = models.score_new_plays(spark, sample_dir, str(tmp_path), QUICK_FIT)
     predictions = by_key(scored, "obs_id", "pred_proba")
     assert by_key(scored, "obs_id", "target") == new_targets(sample_dir)
     assert auc_on(new_targets(sample_dir), predictions) > 0.65
@@ -89,10 +117,8 @@ def test_a_saved_model_predicts_a_later_export(spark, sample_dir, tmp_path):
 
 
 def test_a_saved_model_predicts_plays_as_they_arrive_and_never_twice(spark, sample_dir, tmp_path):
-    first, again = (
-        by_key(streams.stream_score_plays(spark, sample_dir, str(tmp_path)), "obs_id", "pred_proba")
-        for _ in range(2)
-    )
+    runs = (streams.stream_score_plays(spark, sample_dir, str(tmp_path), QUICK_FIT) for _ in "12")
+    first, again = (by_key(scored, "obs_id", "pred_proba") for scored in runs)
     assert auc_on(new_targets(sample_dir), first) > 0.6 and again == first
 
 
@@ -145,6 +171,14 @@ def test_query_command_writes_the_result(spark, awkward_dir, tmp_path):
     assert_same_rows(written, run_sql(awkward_dir, skips_sql.SKIP_RATE_BY_HOUR))
 
 
+def test_query_command_passes_on_the_size_of_a_fit(spark, awkward_dir, tmp_path):
+    options = [f"--data={awkward_dir}", f"--output={tmp_path}", "--max-training-rows=100"]
+    cli.main(["query", "tune_skip_model", *options, "--trials=1", "--trees=2"])
+    settings = ModelStore(spark, str(tmp_path / "model")).load()[0].settings
+    assert pq.read_table(tmp_path / "result").num_rows == 1
+    assert (settings.n_trees, settings.max_rows) == (2, 100)
+
+
 def test_list_command_describes_every_query(capsys):
     cli.main(["list"])
     described = [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()]

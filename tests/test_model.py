@@ -8,10 +8,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from earshot.model import evaluation, experiments, segments
-from earshot.model.classifier import QUICK_FIT, SkipModel, fit
+from earshot.model.classifier import Settings, SkipModel, fit, training_set
 from earshot.model.inputs import Examples
 from earshot.model.search import FULL_SEARCH
 from earshot.plans import models
@@ -19,7 +20,7 @@ from earshot.schemas import ARTIST, TRACK, USER
 from earshot.session import local_frame
 from earshot.sources.catalogs import read_stored_catalogs
 from earshot.sources.stored import read_all_plays
-from tests.helpers import at, by_key, frame, pairwise_auc, records
+from tests.helpers import QUICK_FIT, at, by_key, configured, frame, pairwise_auc, records
 
 GOOD_AUC = 0.65
 
@@ -41,12 +42,26 @@ def scored(examples, model) -> dict[str, list[dict]]:
     return {name: records(model.score(examples.split(name))) for name in ("train", "valid")}
 
 
+@pytest.fixture(scope="module")
+def run(spark, sample_dir):
+    """Runs a named query with the settings of `model`, which it must therefore fit again."""
+    return lambda query: query(spark, sample_dir, settings=QUICK_FIT)
+
+
 def auc_of(plays: list[dict]) -> float | None:
     return pairwise_auc((play["pred_proba"], play["target"]) for play in plays)
 
 
-def test_quality_by_split(examples, model, scored):
-    quality = evaluation.quality_by_split(model, examples.split("train", "valid"))
+def test_training_scores_every_labeled_play(run, scored):
+    found = by_key(run(models.train_skip_model), "obs_id", "split", "target", "pred_proba")
+    plays = scored["train"] + scored["valid"]
+    assert found == {
+        p["obs_id"]: (p["split"], p["target"], pytest.approx(p["pred_proba"])) for p in plays
+    }
+
+
+def test_quality_by_split(run, scored):
+    quality = run(models.evaluate_skip_model)
     found = by_key(quality, "split", "plays", "positives", "auc", "log_loss")
     for split, plays in scored.items():
         loss = statistics.mean(-math.log(abs(1 - p["target"] - p["pred_proba"])) for p in plays)
@@ -55,24 +70,24 @@ def test_quality_by_split(examples, model, scored):
         assert auc_of(plays) > GOOD_AUC and loss < math.log(2)
 
 
-def test_calibration(examples, model, scored):
+def test_calibration(run, scored):
     bins = defaultdict(list)
     for play in scored["valid"]:
         bins[min(int(play["pred_proba"] * 10), 9)].append((play["pred_proba"], play["target"]))
-    table = evaluation.calibration(model, examples.split("valid"))
+    table = run(models.model_calibration).where("split = 'valid'")
     found = by_key(table, "bin", "plays", "mean_proba", "target_rate")
     assert found.keys() == bins.keys() and len(bins) > 3
     for number, plays in bins.items():
         assert found[number] == pytest.approx((len(plays), *np.mean(plays, axis=0)))
 
 
-def test_quality_by_listener(examples, model, scored):
+def test_quality_by_listener(run, scored):
     listeners = defaultdict(list)
     for play in scored["valid"]:
         listeners[play[USER]].append(play)
     listeners.pop(None, None)
     seen = {play[USER] for play in scored["train"]}
-    quality = evaluation.quality_by_listener(model, *map(examples.split, ["train", "valid"]))
+    quality = run(models.model_quality_by_user)
     found = by_key(quality, USER, "plays", "seen_in_train", "mean_proba", "auc")
     assert found.keys() == listeners.keys()
     for name, plays in listeners.items():
@@ -80,7 +95,7 @@ def test_quality_by_listener(examples, model, scored):
         assert found[name] == pytest.approx((len(plays), name in seen, mean, auc_of(plays)))
 
 
-def test_the_boosting_curve_passes_through_the_shorter_model(examples, model, scored):
+def test_the_boosting_curve_passes_through_the_shorter_model(run, examples, model, scored):
     curve = evaluation.boosting_curve(model, examples.split("train", "valid"), trees_per_pass=4)
     found = by_key(curve, "round", "train_auc", "valid_auc")
     shorter = fit(examples.split("train"), examples.inputs, replace(QUICK_FIT, n_trees=5))
@@ -88,9 +103,13 @@ def test_the_boosting_curve_passes_through_the_shorter_model(examples, model, sc
     assert found[5][1] == pytest.approx(evaluation.overall_auc(shorter, examples.split("valid")))
     assert found[10] == pytest.approx((auc_of(scored["train"]), auc_of(scored["valid"])))
     assert found[10][0] > found[1][0]
+    in_one_pass = by_key(run(models.boosting_curve), "round", "valid_auc")
+    assert in_one_pass == pytest.approx({number: aucs[1] for number, aucs in found.items()})
 
 
-def test_importances_are_shares_of_real_features_led_by_the_gap(model):
+def test_importances_are_shares_of_real_features_led_by_the_gap(run, model):
+    ranked = by_key(run(models.feature_importances), "rank", "feature")
+    assert ranked == {rank: name for rank, (name, _) in enumerate(model.importances(), start=1)}
     names, shares = zip(*model.importances(top=1000))
     assert sorted(names) == sorted(set(model.inputs.names))
     assert not {"obs_id", "target", "is_test"} & set(names)
@@ -110,8 +129,43 @@ def test_a_saved_model_and_a_refit_on_reshuffled_rows_predict_the_same(
         assert by_key(other.score(examples.split("valid")), "obs_id", "pred_proba") == expected
 
 
-def test_ablation_finds_the_session_features_most_valuable(examples, scored):
-    table = experiments.ablation(examples, QUICK_FIT)
+def test_a_longer_fit_is_the_same_on_a_cluster_of_another_size(spark, examples, monkeypatch):
+    monkeypatch.setattr("earshot.model.classifier.SINGLE_PARTITION_ROWS", 400)
+    results = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with configured(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            model = fit(examples.split("train"), examples.inputs, Settings(n_trees=30, max_depth=3))
+        assert (model.settings.partitions, model.classifier.getNumTrees) == (5, 30)
+        results.append(by_key(model.score(examples.split("valid")), "obs_id", "pred_proba"))
+    assert results[0] == pytest.approx(results[1], abs=1e-9)
+
+
+def test_a_bound_on_the_training_rows_is_met_exactly(examples):
+    with training_set(examples.split("train"), examples.inputs, Settings(max_rows=123)) as training:
+        assert training.rows.count() == 123
+
+
+def test_contributions_add_up_to_the_log_odds(run, examples, model):
+    explained = run(models.explain_predictions)
+    names, plays = explained.schema["contributions"].metadata["names"], records(explained)
+    gaps = by_key(examples.split("test"), "obs_id", "ts_diff")
+    credits = np.array([play["contributions"] for play in plays])
+    (base,) = {play["base"] for play in plays}
+    assert tuple(names) == model.inputs.names and len(plays) == len(gaps)
+    probabilities = 1 / (1 + np.exp(-base - credits.sum(axis=1)))
+    assert probabilities == pytest.approx([play["pred_proba"] for play in plays], abs=1e-9)
+    largest = abs(credits).argmax(axis=1)
+    assert [play["top_feature"] for play in plays] == [names[place] for place in largest]
+    assert not credits[:, model.classifier.featureImportances.toArray() == 0].any()
+
+    gap = names.index("ts_diff")
+    assert gap in abs(credits).mean(axis=0).argsort()[-5:]
+    assert credits[[1 <= gaps[play["obs_id"]] <= 30 for play in plays], gap].mean() > 0
+
+
+def test_ablation_finds_the_session_features_most_valuable(run, scored):
+    table = run(models.feature_group_ablation)
     dropped = {"none": 0, "session": 3, "repetition": 2, "profile": 4, "catalog": 13}
     aucs, losses = (by_key(table, "dropped_group", name) for name in ("valid_auc", "auc_loss"))
     assert by_key(table, "dropped_group", "n_dropped") == dropped
@@ -119,17 +173,17 @@ def test_ablation_finds_the_session_features_most_valuable(examples, scored):
     assert max(losses, key=losses.get) == "session" and losses["none"] == 0
 
 
-def test_the_gain_from_skip_history_is_measured_against_the_plain_model(examples, scored):
-    table = experiments.skip_history_gain(examples, QUICK_FIT)
+def test_the_gain_from_skip_history_is_measured_against_the_plain_model(run, scored):
+    table = run(models.skip_history_gain)
     found = by_key(table, "added_group", "valid_auc", "auc_gain")
     plain, (extended, gain) = auc_of(scored["valid"]), found["skip_history"]
     assert found["none"] == pytest.approx((plain, 0))
     assert extended > GOOD_AUC and gain != 0 and gain == pytest.approx(extended - plain)
 
 
-def test_the_backtest_trains_only_on_earlier_months(examples, scored):
+def test_the_backtest_trains_only_on_earlier_months(run, examples, scored):
     months = [p["ts"].date().replace(day=1) for ps in scored.values() for p in ps if p["ts"]]
-    backtest = experiments.backtest(examples, QUICK_FIT)
+    backtest = run(models.rolling_backtest)
     assert by_key(backtest, "month", "train_plays", "eval_plays") == {
         month: (sum(other < month for other in months), months.count(month))
         for month in sorted(set(months))[-3:]

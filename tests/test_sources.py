@@ -6,12 +6,25 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
-from earshot.plans import loading, loading_sql, models
+from earshot.jobs.recovery import QuarantinedLog
+from earshot.plans import loading, loading_sql, models, skips, skips_sql
+from earshot.reports.skip_rates import ASSOCIATED_COLUMNS, ASSOCIATED_PAIRS
 from earshot.schemas import LOG_LINE, PLAY, PLAY_COLUMNS
 from earshot.sources import catalogs, play_logs
 from earshot.sources.stored import conform
+from earshot.storage.tables import AppendTable
 from tests import awkward_data
-from tests.helpers import assert_same_rows, by_key, configured, csv_rows, frame, records, run_sql
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    by_key,
+    configured,
+    csv_rows,
+    fail_after,
+    frame,
+    records,
+    run_sql,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +75,56 @@ def test_another_exporters_column_names_null_tokens_and_missing_flags(spark):
     assert by_key(filled, "obs_id", "shuffle", "offline") == {1: (True, False)}
 
 
+def test_a_replay_recovers_what_other_time_formats_explain(strained, tmp_path, monkeypatch):
+    times = {
+        "2024-01-06T01:00": at(3600),
+        "2024-01-06 01:00Z": at(3600),
+        "2024-01-06 01:00+01:00": at(0),
+        "2024-01-06T01:00-0130": at(9000),
+        "2024-01-06 01:00:01.5000001234+0100": at(1.5),
+        "06/01/2024 00:01": at(60),
+        "30/02/2024 00:01": None,
+        "6/1/2024 00:01": None,
+        "2024-01-06T01:00.5": None,
+    }
+    stored = "\t".join({"obs_id": "99"}.get(name, "") for name in PLAY_COLUMNS)
+    short = ["ts\tobs_id", *[f"{text}\t{n}" for n, text in enumerate(times)], "\t0", "\t99"]
+    files = {"a": short, "b": ["\t".join(PLAY_COLUMNS), stored], "c": ["obs_id", "1"]}
+    lines = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, texts in files.items()
+        for number, line in enumerate(texts, start=1)
+    ]
+    data_dir, output = awkward_data.write_tables(tmp_path, {"log_lines": lines}), f"{tmp_path}/out"
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power"):
+        fail_after(patch, AppendTable, "append")
+        loading.replay_quarantine_job(strained, data_dir, output)
+    expected = [(None if ts else "bad_ts", ts) for ts in times.values()]
+    expected += [("duplicate_id", None), ("duplicate_id", None), ("missing_column", None)]
+    for _ in range(2):
+        replayed = loading.replay_quarantine_job(strained, data_dir, output)
+        rows = records(replayed.orderBy("file_name", "line_no"))
+        assert [(row["new_reason"], row["ts"]) for row in rows] == expected
+        log = QuarantinedLog(strained, output)
+        assert (log.plays.read().count(), log.quarantine.read().count()) == (7, 6)
+
+
+def test_the_grids_hold_the_cells_of_the_long_tables(spark, awkward_dir, tmp_path):
+    skips.export_association_grids(spark, awkward_dir, str(tmp_path))
+    cells = {
+        (a, b, row[a], heading, n)
+        for a, b in ASSOCIATED_PAIRS
+        for row in pq.read_table(tmp_path / f"{a}_by_{b}").to_pylist()
+        for heading, n in list(row.items())[1:]
+    }
+    long = run_sql(awkward_dir, skips_sql.CONTINGENCY_TABLES).to_pylist()
+    assert cells == {tuple(row.values()) for row in long}
+    matrix = pq.read_table(tmp_path / "cramers_v").to_pydict()
+    assert tuple(matrix.pop("column_name")) == tuple(matrix) == ASSOCIATED_COLUMNS
+    for a, b, v in map(dict.values, run_sql(awkward_dir, skips_sql.CRAMERS_V_MATRIX).to_pylist()):
+        assert matrix[b][ASSOCIATED_COLUMNS.index(a)] == pytest.approx(v)
+
+
 def test_a_folder_of_documents_is_read_whole_with_its_empty_files(spark, raw_dir):
     files = catalogs.read_catalog_files(spark, raw_dir / "catalog")
     expected = awkward_data.make_tables()["catalog_files"]

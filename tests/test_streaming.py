@@ -6,6 +6,7 @@ import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from earshot.plans import streams, streams_sql
 from earshot.schemas import FEED_PLAY, USER
@@ -14,7 +15,16 @@ from earshot.storage.tables import AppendTable, KeyedTable
 from earshot.streaming import aggregates, histories, landing
 from earshot.streaming.backfill import backfill, in_order_of
 from tests import awkward_data
-from tests.helpers import assert_same_rows, at, by_key, frame, run_sql, sql_beside
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    by_key,
+    fail_after,
+    files_read,
+    frame,
+    run_sql,
+    sql_beside,
+)
 
 
 @pytest.mark.parametrize(
@@ -44,6 +54,49 @@ def test_a_failure_between_a_write_and_its_commit_loses_and_doubles_nothing(
     assert_same_rows(resumed, run_sql(awkward_dir, sql_beside(query)))
 
 
+@pytest.mark.parametrize("is_stopped", [True, False], ids=["stopped", "finished"])
+@pytest.mark.parametrize(
+    ("query", "table", "is_early"),
+    [
+        (streams.stream_user_profiles, "play_feed", lambda row: row["obs_id"] % 3 == 0),
+        (streams.stream_repetition_counts, "train_plays", lambda row: row["obs_id"] < 250_000),
+        (streams.stream_catalog_lookup, "catalog_files", lambda row: "1" in row["file_name"]),
+    ],
+    ids=["by time of sending", "by id", "by whole files"],
+)
+def test_a_run_on_a_table_that_has_grown_since_equals_a_fresh_one(
+    spark, awkward_dir, tmp_path, monkeypatch, query, table, is_early, is_stopped
+):
+    early = {table: list(filter(is_early, awkward_data.make_tables()[table]))}
+    early_dir, output = awkward_data.write_tables(tmp_path / "early", early), str(tmp_path / "out")
+    if is_stopped:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power"):
+            fail_after(patch, StreamingQuery, "awaitTermination")
+            query(spark, early_dir, output)
+    else:
+        query(spark, early_dir, output)
+    assert_same_rows(query(spark, awkward_dir, output), run_sql(awkward_dir, sql_beside(query)))
+
+
+def test_a_batch_of_sessions_opens_only_the_months_it_can_reach(spark, tmp_path, monkeypatch):
+    def plays(*days: float):
+        return frame(spark, [{USER: "ana", "ts": at(day * 86_400)} for day in days])
+
+    table = histories.sessions(spark, str(tmp_path))
+    backfill([plays(0, 40, 80, 120)], histories.track_sessions, str(tmp_path))
+    table.compact()
+    really_read, opened = KeyedTable.read, []
+
+    def counting_read(self, *arguments, **options):
+        opened.append(files_read(rows := really_read(self, *arguments, **options)))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", counting_read)
+    backfill([plays(120.01)], histories.track_sessions, str(tmp_path))
+    assert sorted(by_key(table.read(), "started_at", "plays").values()) == [1, 1, 1, 2]
+    assert opened == [1, 4]
+
+
 def test_order_of_arrival_and_redelivery_make_no_difference(spark, awkward_dir, tmp_path):
     feed = read_feed(spark, awkward_dir)
     deliveries = [*reversed(in_order_of(feed, "sent_at", 2)), feed.limit(0), feed]
