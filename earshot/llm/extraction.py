@@ -34,9 +34,9 @@ def extract_text(pages: DataFrame, templates: Lookup | None = None) -> DataFrame
     is judged by its own structure. Null or empty `html` gives an empty text. Every row comes back,
     repeated ones too, and pages of any length are read whole.
     """
-    rows = packed(pages, host=url_host(), html=text_of("html"))
-    rows = attach(rows, templates or deduce_templates(pages), spread_by=["row.url", "html"])
-    return unpacked(rows, text=F.arrow_udf(_main_texts, "string")("html", "template"))
+    rows = packed(pages, host=url_host())
+    rows = attach(rows, templates or deduce_templates(pages), spread_by=["row.url", "row.html"])
+    return unpacked(rows, text=F.arrow_udf(_main_texts, "string")(text_of("row.html"), "template"))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> Lookup:

@@ -35,6 +35,10 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names that describe content, whichever of those words they hold.
+_CONTENT_NAME = re.compile(
+    r"\b(?:(?:category|has|no|tag|with)[-_]\S+|(?:article|entry|post|story)[-_]+header)"
+)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -123,10 +127,11 @@ def _element(tag: str, attributes: str, parent: Element | None = None) -> Elemen
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_marked = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    words = map(str.lower, _NAME_WORD.findall(_CONTENT_NAME.sub("", names)))
+    is_marked = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     # Further classes and trailing numbers tend to differ from page to page.
     name = "".join(names.split()[:1]).rstrip("0123456789")
-    return Element(tag, name, is_hidden or is_marked or tag in _FURNITURE_TAGS, parent)
+    return Element(tag, name, is_hidden or is_marked, parent)
 
 
 def _assign_roles(elements: list[Element]) -> None:
@@ -137,16 +142,19 @@ def _assign_roles(elements: list[Element]) -> None:
     for element in others:
         label = f"{element.tag}.{element.name}"
         is_box = element in parents and label in ("div.", "table.", "tbody.", "tr.", "td.")
-        if is_box and element.parent in unnamed_boxes:
+        if is_box and (element.parent in unnamed_boxes or element.tag != "div"):
             unnamed_boxes.update({element.parent: 1, element: 0})
             label += str(unnamed_boxes[element.parent])
         element.role = _hash(label, element.parent.role)
 
 
 def _spread_furniture(parts: list[Element | Block]) -> None:
-    """Mark all that lies within furniture, but for wrappers of the content and its headline."""
+    """Mark all that lies within furniture, but for wrappers of the content and its headline.
+
+    An article within an article is a comment on it.
+    """
     chars: Counter[Element] = Counter()
-    holds_main, holds_headline, in_article = set(), set(), set()
+    holds_main, holds_headline, landmarks = set(), set(), {}
     for part in reversed(parts):
         if isinstance(part, Block):
             chars[part.element] += (part.element.tag == "p") * (len(part.text) - part.link_chars)
@@ -157,9 +165,10 @@ def _spread_furniture(parts: list[Element | Block]) -> None:
                 holders.update((part, part.parent))
     for part in parts[1:]:
         if isinstance(part, Element):
-            if part.tag in ("article", "main") or part.parent in in_article:
-                in_article.add(part)
-            is_central = part in in_article or 2 * chars[part] > chars[parts[0]]
+            around = landmarks.get(part.parent)
+            landmarks[part] = part.tag if part.tag in ("article", "main") else around
+            part.is_furniture |= part.tag == around == "article"
+            is_central = landmarks[part] is not None or 2 * chars[part] > chars[parts[0]]
             is_content = part in holds_main or part in holds_headline and is_central
             part.is_furniture = part.parent.is_furniture or part.is_furniture and not is_content
 

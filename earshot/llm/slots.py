@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from earshot.llm.markup import ROOT_ROLE, Block, Element
@@ -21,6 +22,8 @@ _TEXT_PARTS = _PROSE | frozenset(
 _FIXED_WEIGHT = 0.05
 _RECORD_WEIGHT = 0.25
 _HEADLINED_WEIGHT = 3
+# A landmark with no headline and under this share of the heaviest weight is only a teaser.
+_LANDMARK_SHARE = 0.1
 # A slot of which links make up more than this share is a menu.
 _MENU_LINK_SHARE = 0.8
 
@@ -91,16 +94,22 @@ def main_text(parts: Sequence[Element | Block], template: dict[int, Token]) -> s
         is_fixed = block.token in template and not are_copies
         return not (block.element.is_furniture or is_menu or is_fixed)
 
-    headline, body = [], []
-    for block in parts:
-        if isinstance(block, Block) and is_content(block):
-            if block.element.role in region:
-                body.append(block)
-            elif block.element.tag == "h1" and not body:
-                headline = [block]
-    if any(block.element.tag == "h1" for block in body):
-        headline = []
-    return "\n".join(block.text for block in headline + body)
+    blocks = [part for part in parts if isinstance(part, Block) and is_content(part)]
+    body = [block for block in blocks if block.element.role in region]
+    if not any(block.element.tag == "h1" for block in body):
+        body[:0] = _opening(takewhile(lambda block: block.element.role not in region, blocks))
+    return "\n".join(block.text for block in body)
+
+
+def _opening(before: Iterable[Block]) -> list[Block]:
+    """Of the blocks before the main slot, the last headline and the prose that stands beside it."""
+    opening: list[Block] = []
+    for block in before:
+        if block.element.tag == "h1":
+            opening = [block]
+        elif opening and block.element.parent is opening[0].element.parent:
+            opening += [block] * (block.element.tag in _PROSE)
+    return opening
 
 
 def _container_weights(roles: dict[int, Token], fixed: Counter[int]) -> Counter[int]:
@@ -126,13 +135,18 @@ def _container_weights(roles: dict[int, Token], fixed: Counter[int]) -> Counter[
 
 
 def _main_element(elements: Sequence[Element], weights: Counter[int]) -> Element:
-    """The heaviest container; or the `article`, else the `main`, around the heaviest within one."""
+    """The heaviest container, looked for within an `article` first and within `main` second.
+
+    The whole landmark is then taken, except a `main` whose heaviest container has the headline.
+    """
     for tag in "article", "main":
         outermost: dict[Element, Element] = {}
         for element in elements:
             if element.parent in outermost or element.tag == tag:
                 outermost[element] = outermost.get(element.parent, element)
         best = max(outermost, key=lambda element: weights[element.role], default=None)
-        if best and weights[best.role]:
-            return outermost[best]
+        headlined = {element.parent for element in outermost if element.tag == "h1"}
+        needed = 0 if headlined else _LANDMARK_SHARE * max(weights.values())
+        if best and weights[best.role] > needed:
+            return best if best in headlined and tag == "main" else outermost[best]
     return max(elements, key=lambda element: weights[element.role])

@@ -107,6 +107,12 @@ def test_tokens_without_a_common_order_form_no_template(spark):
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         ("<form><div class=has-sidebar><h1>Title</h1><p>Body</div></form>", "Title\nBody"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><p hidden>e", "a\nb\nc\nd"),
+        ("<article><h1>Title</h1><p>Body<article><p>A longer reply</article>", "Title\nBody"),
+        ("<main><div class=x><h1>Title</h1><p>Body</div><div class=y>Buy this", "Title\nBody"),
+        ("<div id=x><h1>T</h1><p>Lead<div id=y><p>" + LEGAL, f"T\nLead\n{LEGAL}"),
+        ("<div class=post-header><h1>T</h1></div><div class=no-sidebar><p>Body", "T\nBody"),
+        ("<table id=x><tr><td><p>Teaser<td><h1>Title</h1><p>Body</table>", "Title\nBody"),
+        (f"<div id=x><p>{LEGAL}</div><article>Read next</article>", LEGAL),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
