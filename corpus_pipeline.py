@@ -6,15 +6,18 @@ whatever these are called. A null text counts as an empty one, texts of any leng
 and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.llm import settings
 from earshot.llm.decontamination import decontaminate
 from earshot.llm.mixing import mix
 from earshot.llm.quality import keep_good
-from earshot.llm.sharding import assign_shards
+from earshot.llm.sharding import assign_shards, write_shards
 from earshot.llm.simhash import drop_near_copies
-from earshot.storage.workspace import stage
+from earshot.session import build_session
+from earshot.storage.workspace import new_folder, staging_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents. Each result is written as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the stored documents.
+
+    Each result is written as Parquet under `work_dir`, by default a new shared folder, and reread.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
     docs = settings.read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    for name, function in STAGES:
+        with staging_scope():
+            function(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
+        docs = spark.read.parquet(f"{work_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("--data", required=True, help="folder of stored tables")
+    parser.add_argument("--output", required=True, help="new folder for the stages and the shards")
+    options = parser.parse_args()
+    sharded = run(build_session(), options.data, f"{options.output}/stages")
+    write_shards(sharded, f"{options.output}/shards")
+
+
+if __name__ == "__main__":
+    main()
