@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training.
 
 Documents are rows with a `doc_id` and a `text`; pages are rows with a `url` and an `html`. Any
-column may be null, and a null text counts as an empty one. An operator that adds columns keeps all
-others as they are, and replaces those that already have one of its names.
+column may be null, and a null text counts as an empty one. No rows in give no rows out. An operator
+that adds columns replaces those that already have one of its names, and keeps all others as they
+are, whatever they are called.
 """
 
 import sys

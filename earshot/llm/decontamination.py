@@ -54,7 +54,8 @@ def flag_contaminated(
 
     `benchmark` has an `item_id` and a `text`; repeated rows of it count once. Of equally close
     items, the lowest id is named. Texts of any length are searched whole. Null and empty texts are
-    clean, as is everything if the benchmark is empty. Every row comes back, repeated ones too.
+    clean, as is everything if the benchmark is empty. Every row comes back, repeated ones too,
+    with all its columns but those replaced; no documents give no rows.
     """
     return unpacked(
         _with_leaks(docs, benchmark, matching),

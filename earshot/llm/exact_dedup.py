@@ -63,7 +63,8 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     The columns are `doc_id`, `keep_id`, `group_size` (rows of this batch with that text), `kept`
     and `text_sha256`. A text that the index knows stays with the document that brought it.
     Otherwise the largest id stays, and a null id is the smallest. A null text is an empty one.
-    Repeats of a row share its verdict, so a batch that is run again gets the same result.
+    Repeats of a row share its verdict, so a batch that is run again gets the same result. Texts
+    of any length count whole, other columns are ignored, and no documents give no rows.
     """
     return _verdicts(docs, index).select(
         "key.doc_id",

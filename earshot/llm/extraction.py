@@ -32,7 +32,8 @@ def extract_text(pages: DataFrame, templates: Lookup | None = None) -> DataFrame
 
     `templates` default to those of these pages. A page whose host has none, or which has no host,
     is judged by its own structure. Null or empty `html` gives an empty text. Every row comes back,
-    repeated ones too, and pages of any length are read whole.
+    repeated ones too, with all its columns but an earlier `text`; no pages give no rows. Pages of
+    any length are read whole, and of equally heavy slots the first is the main one.
     """
     rows = packed(pages, host=url_host())
     rows = attach(rows, templates or deduce_templates(pages), spread_by=["row.url", "row.html"])

@@ -35,7 +35,8 @@ def drop_boilerplate_lines(
     and the lines that stay are not changed.
 
     A null text counts as a page without lines, and comes back empty. A page with a null or empty
-    site keeps all its lines. Every row counts and comes back, repeated ones too.
+    site keeps all its lines. Every row counts and comes back, repeated ones too, with all its
+    columns but those replaced. Texts of any length count whole, and no pages give no rows.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError(f"max_ratio must be above 0 and at most 1, not {max_ratio}")

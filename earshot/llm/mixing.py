@@ -49,6 +49,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Null is a source like any other. A source without a positive weight is left out, and so are
     null and empty texts, which have no words. Repeated rows each count, and are rounded alike.
+    Texts of any length count whole, other columns are ignored, and no documents give no rows.
     """
     sized = _sized(docs, recipe)
     return _with_copies(sized, _solve(sized, weights, recipe), recipe).select(

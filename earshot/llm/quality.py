@@ -119,7 +119,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the whole text and on nothing else.
 
     Null and empty texts are scored alike, as texts without words. Without a model, nothing speaks
-    against any document and all score 1. Every row comes back, repeated ones too.
+    against any document and all score 1. Every row comes back, repeated ones too, with all its
+    columns but an earlier `score`; no documents give no rows.
     """
     return docs.withColumn("score", _score(model))
 

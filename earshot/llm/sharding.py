@@ -29,7 +29,8 @@ def assign_shards(
 
     Row counts of shards are at most one apart. The result depends on the rows and the seed, and
     not on their order, their partitioning or the cluster. Every row gets a place of its own,
-    whatever its text, and even if its id is null or the row is repeated.
+    whatever its text, and even if its id is null or the row is repeated. All columns stay but an
+    earlier `shard` or `slot`, and no rows give none.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

@@ -44,7 +44,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     Texts of any length count whole. Null and empty ones have the fingerprint 0, which links like
     any other. A null id names a group only if the group has no other. Every row comes back,
-    repeated ones too.
+    repeated ones too. Other columns are ignored, and no documents give no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

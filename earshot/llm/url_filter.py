@@ -78,7 +78,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. Without one, `rule` is
     null and a score from `threshold` up blocks. Without a model every score is 0. A null URL, or
     one without `://`, has an empty host and path and is judged like any other. URLs of any length
-    are read whole, and every row comes back, repeated ones too.
+    are read whole. Every row comes back, repeated ones too, with all its columns but those
+    replaced; no rows give none.
     """
     parts = packed(rows, host=url_host(), path=url_path())
     host, path, score = F.col("host"), F.col("path"), F.lit(0.0)
