@@ -14,17 +14,19 @@ taken less the target. Sources, multipliers and Newton steps all stay in Spark t
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.corpus import document_key, packed, text_of, unpacked
 from earshot.operators.lookup import Lookup, attach, row_bytes
 from earshot.operators.ordered import scan_groups, sum_before
+from earshot.operators.reshape import union_all
 from earshot.storage.workspace import stage, stage_and_measure
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The share by which the rates may miss a target. Rounding makes up the rest.
 _TOLERANCE = 1e-4
+_BANDS = 256
 
 
 @dataclass(frozen=True)
@@ -101,20 +103,37 @@ def _solve(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> Lookup:
     # Documents of one source and size share their rate, so the iterations read only these totals.
     cells = stage(sized.groupBy("origin", "size").agg(F.sum("size").alias("words")))
     sources = _balance(cells, _targets(cells, weights, recipe), recipe)
-    queue = stage(
+    queue = (
         attach(sized, sources, spread_by=["draw"])
-        .groupBy("origin", "room", _priority(_rate(recipe)).alias("priority"))
-        .agg(F.sum("size").alias("words"))
-        .where(F.isnotnull("priority"))
-    )
-    last = (
-        scan_groups(queue, ["origin"], ["priority"], {"before": sum_before("words")})
-        .where("before + words / 2 <= room")
-        .groupBy("origin")
-        .agg(F.max("priority").alias("last_priority"))
+        .select("origin", "room", "size", _priority(_rate(recipe)).alias("priority"))
+        .dropna(subset="priority")
     )
     solved = sources.rows.select("origin", "source_size", "target", "tilt")
-    return Lookup.of(solved.join(last, "origin", "left"), "origin")
+    return Lookup.of(solved.join(_last_priorities(queue), "origin", "left"), "origin")
+
+
+def _last_priorities(queue: DataFrame) -> DataFrame:
+    """Per source, the priority up to which one more copy each comes closest to filling its `room`.
+
+    Totals by band of priority settle all bands but one, and only that one is sorted.
+    """
+    queue = queue.withColumn("band", F.floor(F.col("priority") * _BANDS))
+    before = F.sum("words").over(Window.partitionBy("origin").orderBy("band")) - F.col("words")
+    bands = stage(
+        queue.groupBy("origin", "room", "band")
+        .agg(F.sum("size").alias("words"), F.max("priority").alias("priority"))
+        .withColumn("left", F.col("room") - before)
+    )
+    open_bands = bands.where("0 <= left AND left < words").select("origin", "band", "left")
+    contested = stage(
+        attach(queue, Lookup.of(open_bands, "origin", "band"), spread_by=["priority"])
+        .dropna(subset="left")
+        .groupBy("origin", "left", "priority")
+        .agg(F.sum("size").alias("words"))
+    )
+    in_turn = scan_groups(contested, ["origin"], ["priority"], {"before": sum_before("words")})
+    fitting = union_all([bands.where("words <= left"), in_turn.where("before + words / 2 <= left")])
+    return fitting.groupBy("origin").agg(F.max("priority").alias("last_priority"))
 
 
 def _targets(cells: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
