@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from earshot.llm.corpus import packed, unpacked
-from earshot.operators.balance import MAX_PIECES, shuffle_partitions
+from earshot.operators.balance import shuffle_partitions
 from earshot.operators.ordered import with_rank
 from earshot.storage.workspace import stage, stage_and_measure
 
 _FEISTEL_STEPS = 8
-_RANGES_PER_PARTITION = 16
+# Each task gets many ranges of ids, so that chance gives none much more work than another.
+_RANGES_PER_PARTITION = 128
+_MAX_RANGE_BITS = 20
 # Hashing fills the ranges evenly, unless one id is repeated very often.
 _UNEVEN_FACTOR, _UNEVEN_ROWS = 8, 100
 
@@ -80,10 +82,10 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
 
     A pass over the ids alone counts each range of tickets. The rows are then shuffled once.
     """
-    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_PIECES)
-    bits = ranges.bit_length()
+    ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bits = min(ranges.bit_length(), _MAX_RANGE_BITS)
     rows = rows.withColumn("range", F.shiftright("ticket", 64 - bits))
-    # This window and the broadcast below see one row per range: fewer than twice MAX_PIECES.
+    # This window and the broadcast below see one row per range: at most 2 ** _MAX_RANGE_BITS.
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets, counts = stage_and_measure(
         rows.groupBy("range").count().withColumn("offset", F.sum("count").over(earlier)),
