@@ -18,6 +18,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(name, F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """`text_of` for Python, which refuses the invalid UTF-8 that Spark lets through."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, which no locale or Unicode version can change."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import document_key, packed, text_of, unpacked
+from earshot.llm.corpus import decodable_text, document_key, packed, unpacked
 from earshot.llm.edit_matching import ItemMatcher, normalised
 from earshot.operators.lookup import Lookup, attach
 from earshot.operators.ordered import scan_groups, sum_before
@@ -74,7 +74,7 @@ def decontaminate(
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), text_of().alias("text"))
+    texts = docs.select(document_key().alias("key"), decodable_text().alias("text"))
     schema = f"key {texts.schema['key'].dataType.simpleString()}, item_id bigint, distance bigint"
     passes = []
     for block in _blocks(benchmark, matching):

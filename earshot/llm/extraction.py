@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import packed, per_text, text_of, unpacked
+from earshot.llm.corpus import decodable_text, packed, per_text, unpacked
 from earshot.llm.markup import ROOT_ROLE, parse
 from earshot.llm.slots import TOKEN_FIELDS, Token, main_text, nest, page_tokens
 from earshot.llm.urls import url_host
@@ -37,7 +37,8 @@ def extract_text(pages: DataFrame, templates: Lookup | None = None) -> DataFrame
     """
     rows = packed(pages, host=url_host())
     rows = attach(rows, templates or deduce_templates(pages), spread_by=["row.url", "row.html"])
-    return unpacked(rows, text=F.arrow_udf(_main_texts, "string")(text_of("row.html"), "template"))
+    extracted = F.arrow_udf(_main_texts, "string")
+    return unpacked(rows, text=extracted(decodable_text("row.html"), "template"))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.05) -> Lookup:
@@ -52,7 +53,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
         .select(
             url_host().alias("host"),
             F.xxhash64("url", "html").alias("page"),
-            F.posexplode(tokens_of(text_of("html"))).alias("place", "found"),
+            F.posexplode(tokens_of(decodable_text("html"))).alias("place", "found"),
         )
         .select("host", "page", "place", "found.*")
     )

@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import per_text, text_of
+from earshot.llm.corpus import decodable_text, per_text
 from earshot.llm.text_statistics import STATISTICS, character_classes, statistics
 from earshot.operators.lookup import Lookup, attach
 from earshot.operators.sampling import sample_at_most
@@ -96,8 +96,9 @@ def fit_quality_model(
     chosen = Lookup.of(sample_at_most(labels, "doc_id", max_labels, kernel.seed), "doc_id")
     labelled = attach(docs.select("doc_id", "text"), chosen, spread_by=["text"])
     figures_of = per_text(partial(statistics, classes=character_classes()), "array<double>")
+    figures = figures_of(decodable_text()).alias("figures")
     examples, totals = stage_and_measure(
-        labelled.dropna(subset="label").select(figures_of(text_of()).alias("figures"), "label"),
+        labelled.dropna(subset="label").select(figures, "label"),
         rows=F.count("*"),
         prior=F.avg("label"),
         **{name: F.stddev_pop(F.col("figures")[i]) for i, name in enumerate(STATISTICS)},
@@ -131,7 +132,7 @@ def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.
 
 
 def _score(model: QualityModel | None) -> Column:
-    return model.score(text_of()) if model else F.lit(1.0)
+    return model.score(decodable_text()) if model else F.lit(1.0)
 
 
 def _design(batch: pa.RecordBatch, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray]:

@@ -48,3 +48,11 @@ def test_a_stage_takes_odd_documents_and_none(spark, sample_dir, name):
     assert has_clashing_columns_intact(result)
     assert set(tuples(result, "doc_id", "text", "source")) <= set(rows)
     assert stage(STAGES[name](spark, docs.limit(0), sample_dir)).isEmpty()
+
+
+def test_no_stage_stops_at_invalid_utf8(spark, sample_dir):
+    docs = documents(spark, [(1, "cut off")]).selectExpr(
+        "doc_id", "concat(text, string(X'E282')) AS text", "source"
+    )
+    for function in STAGES.values():
+        assert set(tuples(function(spark, docs, sample_dir), "doc_id")) <= {(1,)}
