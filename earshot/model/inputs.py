@@ -12,6 +12,7 @@ from earshot.features.context import add_labels
 from earshot.features.enrichment import Catalogs
 from earshot.features.holdout import Holdout
 from earshot.features.table import SCALAR_FEATURES, SYSTEM_INDEX, Encoder, build_features
+from earshot.operators.one_hot import FEW_VALUES
 from earshot.schemas import PLAY_ID
 from earshot.session import run_together
 from earshot.storage.workspace import stage
@@ -57,7 +58,10 @@ class ModelInputs:
         return F.concat(self._scalar_array(), F.expr(systems))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add `VECTOR`. It is sparse where that is smaller, so many systems cost nothing more."""
+        """Add `VECTOR`. With many systems it is sparse, so they cost no more than a few."""
+        metadata = _numbers(len(self.names))
+        if len(self.systems) <= FEW_VALUES:
+            return rows.select("*", array_to_vector(self.array()).alias(VECTOR, metadata=metadata))
         # An unknown system takes the place after the last, which the encoder leaves out.
         places = {"ml_attr": {"type": "nominal", "num_vals": len(self.systems) + 1}}
         place = F.coalesce(SYSTEM_INDEX, F.lit(len(self.systems))).alias("_place", metadata=places)
@@ -66,7 +70,7 @@ class ModelInputs:
         parts = parts.withMetadata("_scalars", _numbers(len(self.scalars)))
         assembler = VectorAssembler(inputCols=["_scalars", "_system"], outputCol=VECTOR)
         joined = assembler.transform(parts).drop("_place", "_scalars", "_system")
-        return joined.withMetadata(VECTOR, _numbers(len(self.names)))
+        return joined.withMetadata(VECTOR, metadata)
 
     def _scalar_array(self) -> Column:
         scalars = ", ".join(f"double({name})" for name in self.scalars)

@@ -33,8 +33,8 @@ class OneHot:
 
     def extended(self, rows: DataFrame) -> "OneHot":
         """This vocabulary, followed by the other values of `rows` in the order of `fit`."""
-        found = rows.select(self.column).distinct().toArrow()[self.column].to_pylist()
-        new = sorted(set(found) - set(self.values), key=lambda value: (value is None, value))
+        found = {value for (value,) in rows.select(self.column).distinct().collect()}
+        new = sorted(found - set(self.values), key=lambda value: (value is None, value))
         return OneHot(self.column, (*self.values, *new))
 
     @property

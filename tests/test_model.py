@@ -141,6 +141,13 @@ def test_a_longer_fit_is_the_same_on_a_cluster_of_another_size(spark, examples,
     assert results[0] == pytest.approx(results[1], abs=1e-9)
 
 
+def test_sparse_vectors_give_the_same_model(examples, scored, monkeypatch):
+    monkeypatch.setattr("earshot.model.inputs.FEW_VALUES", 0)
+    sparse = fit(examples.split("train"), examples.inputs, QUICK_FIT)
+    found = by_key(sparse.score(examples.split("valid")), "obs_id", "pred_proba")
+    assert found == pytest.approx({play["obs_id"]: play["pred_proba"] for play in scored["valid"]})
+
+
 def test_a_bound_on_the_training_rows_is_met_exactly(examples):
     with training_set(examples.split("train"), examples.inputs, Settings(max_rows=123)) as training:
         assert training.rows.count() == 123
