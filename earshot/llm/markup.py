@@ -16,6 +16,8 @@ _INLINE = frozenset(
     "i img input ins kbd label link mark meta nobr param picture q rp rt ruby s samp small source "
     "span strike strong sub sup time track tt u var wbr".split()
 )
+# Inline tags that may be furniture. Their text is then muted up to their end tag.
+_INLINE_WRAPPERS = frozenset({"a", "button", "label", "small", "span"})
 _BREAKS = frozenset({"br", "hr"})
 # Elements whose end tag may be left out, by the start tag that ends them. Any block ends a `p`.
 _ENDED_BY = {
@@ -49,6 +51,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
+# Python refuses to convert such a number, and it names no character.
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -88,7 +92,7 @@ def parse(html: str) -> list[Element | Block]:
         return tag
 
     # The added break ends the last block; unfinished markup that swallows it does the same.
-    html += "<br>"
+    html = _OVERLONG_NUMBER.sub("&#65533", html) + "<br>"
     for markup in _MARKUP.finditer(html):
         if position < markup.start() and not muted:
             runs.append(unescape(html[position : markup.start()]))
@@ -99,11 +103,12 @@ def parse(html: str) -> list[Element | Block]:
         if not tag:
             continue
         if tag in _INLINE:
-            in_link = not is_end if tag == "a" else in_link
-            if muted[-1:] == [tag]:
-                muted.pop() if is_end else muted.append(tag)
-            elif not muted and not is_end and _element(tag, attributes).is_furniture:
-                muted += [tag] * (tag in ("a", "button", "label", "small", "span"))
+            if tag == "a":
+                in_link = not is_end
+            if tag in muted:
+                muted = muted[1:] if is_end else [*muted, tag]
+            elif tag in _INLINE_WRAPPERS and not (muted or is_end):
+                muted = [tag] if _element(tag, attributes).is_furniture else []
             continue
         if text := " ".join("".join(runs).split()):
             parts.append(Block(current, text, min(link_chars, len(text))))
@@ -160,7 +165,8 @@ def _spread_furniture(parts: list[Element | Block]) -> None:
     holds_main, holds_headline, landmarks = set(), set(), {}
     for part in reversed(parts):
         if isinstance(part, Block):
-            chars[part.element] += (part.element.tag == "p") * (len(part.text) - part.link_chars)
+            if part.element.tag == "p":
+                chars[part.element] += len(part.text) - part.link_chars
             continue
         chars[part.parent] += chars[part]
         for tag, holders in ("main", holds_main), ("h1", holds_headline):
@@ -172,7 +178,8 @@ def _spread_furniture(parts: list[Element | Block]) -> None:
             landmarks[part] = part.tag if part.tag in ("article", "main") else around
             part.is_furniture |= part.tag == around == "article"
             is_central = landmarks[part] is not None or 2 * chars[part] > chars[parts[0]]
-            is_content = part in holds_main or part in holds_headline and is_central
+            is_headlined = part in holds_headline and part.tag not in ("aside", "footer", "nav")
+            is_content = part in holds_main or is_headlined and is_central
             part.is_furniture = part.parent.is_furniture or part.is_furniture and not is_content
 
 

@@ -78,7 +78,8 @@ def main_text(parts: Sequence[Element | Block], template: dict[int, Token]) -> s
             roles.setdefault(token.token, token)
     fixed: Counter[int] = Counter()
     for token in template.values():
-        fixed[token.parent] += (token.tag is None) * token.chars
+        if token.tag is None:
+            fixed[token.parent] += token.chars
 
     elements = [part for part in parts if isinstance(part, Element) and not part.is_furniture]
     region = {_main_element(elements, _container_weights(roles, fixed)).role}
@@ -108,7 +109,8 @@ def _opening(before: Iterable[Block]) -> list[Block]:
         if block.element.tag == "h1":
             opening = [block]
         elif opening and block.element.parent is opening[0].element.parent:
-            opening += [block] * (block.element.tag in _PROSE)
+            if block.element.tag in _PROSE:
+                opening.append(block)
     return opening
 
 

@@ -1,13 +1,15 @@
 import html
 import json
+import random
 import re
+from itertools import pairwise
 
 import pytest
 
 from earshot.llm import queries
 from earshot.llm.extraction import deduce_templates, extract_text
 from earshot.llm.markup import parse
-from earshot.llm.slots import main_text
+from earshot.llm.slots import main_text, nest, page_tokens
 from earshot.session import local_frame
 from tests.helpers import by_key
 from tests.llm.samples import (
@@ -113,6 +115,8 @@ def test_tokens_without_a_common_order_form_no_template(spark):
         ("<div class=post-header><h1>T</h1></div><div class=no-sidebar><p>Body", "T\nBody"),
         ("<table id=x><tr><td><p>Teaser<td><h1>Title</h1><p>Body</table>", "Title\nBody"),
         (f"<div id=x><p>{LEGAL}</div><article>Read next</article>", LEGAL),
+        ("<article><p>Body</p><aside><h1>Also read</h1></aside>", "Body"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
@@ -121,6 +125,17 @@ def test_a_page_on_its_own(markup, text):
     assert main_text(parse(markup), {}) == text
 
 
+def test_no_jumble_of_markup_stops_the_extraction():
+    draw = random.Random(0)
+    tags = "p div td tr li article main h1 nav a span script br".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>")]
+    pieces += ["word", " two words ", "\n", "<", ">", "<!--", "-->", "='", "&amp;", "&#0;"] * 2
+    pages = [parse("".join(draw.choices(pieces, k=draw.randrange(40)))) for _ in range(3000)]
+    for page_parts, other in pairwise(pages):
+        text = main_text(page_parts, nest(page_tokens(other)))
+        assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_odd_pages(spark):
     long = [prose(i, 200) for i in range(1500)]
     twice = (3, "http://a.test/", "<p>twice</p>")
