@@ -10,14 +10,19 @@ from xxhash import xxh64_intdigest
 
 ROOT_ROLE = 0
 
-# Tags that do not interrupt running text. The outermost ones are optional, so they are ignored too.
-_INLINE = frozenset(
-    "a abbr area b base bdi bdo big body button cite code col data del dfn em embed font head html "
-    "i img input ins kbd label link mark meta nobr param picture q rp rt ruby s samp small source "
-    "span strike strong sub sup time track tt u var wbr".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Tags that interrupt running text. So do custom elements, which have a hyphen in their name.
+_BLOCKS = _HEADINGS | frozenset(
+    "address article aside blockquote br caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form header hgroup hr legend li main menu nav ol p pre search "
+    "section select summary table tbody td tfoot th thead tr ul".split()
 )
-# Inline tags that may be furniture. Their text is then muted up to their end tag.
-_INLINE_WRAPPERS = frozenset({"a", "button", "label", "small", "span"})
+# Inline tags that hold nothing, and the outermost tags, which are optional.
+_IGNORED = frozenset(
+    "area base body col embed head html img input link meta param source track wbr".split()
+)
+# No inline element holds these. If one seems to, it was never closed.
+_NEVER_INLINE = frozenset({"article", "h1", "main"})
 _BREAKS = frozenset({"br", "hr"})
 # Elements whose end tag may be left out, by the start tag that ends them. Any block ends a `p`.
 _ENDED_BY = {
@@ -30,26 +35,35 @@ _ENDED_BY = {
 }
 
 # Tags, and words in a class, id or role, by which authors mark what is not their article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object search select svg "
+    "video".split()
+)
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookiebar cookies dialog disqus "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies share sidebar sidenav social sponsor sponsored subnav subscribe toolbar "
+    "topnav widget".split()
 )
+# Tags on which such a word only says how a part of the text looks.
+_STYLED_TAGS = frozenset("b code em i mark strong th thead".split())
 # Names that describe content, whichever of those words they hold.
 _CONTENT_NAME = re.compile(
-    r"\b(?:(?:category|has|no|tag|with)[-_]\S+|(?:article|entry|post|story)[-_]+header)"
+    r"\b(?:(?:category|has|no|tag|with)[-_]\S+|(?:article|entry|post|story)[-_]+header"
+    r"|comments[-_](?:closed|open))"
 )
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|template|iframe|svg)(?=[\s>]).*?(?:</\1\s*>|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (script|style|title|textarea|noscript|template|iframe)(?=[\s>])
+             (?:[^>]*["'\s]/>|.*?(?:</\1\s*>|\Z))
            | [!?][^>]*>?
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSED = re.compile(r"""(?<![^"'\s])/\Z""")
 _TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 # Python refuses to convert such a number, and it names no character.
 _OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
@@ -83,10 +97,14 @@ def parse(html: str) -> list[Element | Block]:
     parts: list[Element | Block] = [current := Element("")]
     open_tags: Counter[str] = Counter()
     runs: list[str] = []
-    link_chars, in_link, muted, position = 0, False, [], 0
+    link_chars, in_link, position = 0, False, 0
+    # Inline furniture is muted up to its end tag, or else to the end of the element around it.
+    muted_tag, muted_depth, muted_in = "", 0, current
 
     def close() -> str:
-        nonlocal current
+        nonlocal current, muted_depth
+        if current is muted_in:
+            muted_depth = 0
         tag, current = current.tag, current.parent
         open_tags[tag] -= 1
         return tag
@@ -94,25 +112,30 @@ def parse(html: str) -> list[Element | Block]:
     # The added break ends the last block; unfinished markup that swallows it does the same.
     html = _OVERLONG_NUMBER.sub("&#65533", html) + "<br>"
     for markup in _MARKUP.finditer(html):
-        if position < markup.start() and not muted:
+        if position < markup.start() and not muted_depth:
             runs.append(unescape(html[position : markup.start()]))
             link_chars += in_link * len(runs[-1].strip())
         position = markup.end()
         _, is_end, tag, attributes = markup.groups("")
         tag = tag.lower() if position < len(html) else "br"
-        if not tag:
+        if not tag or tag in _IGNORED:
             continue
-        if tag in _INLINE:
+        if tag not in _BLOCKS and "-" not in tag:
+            if _SELF_CLOSED.search(attributes):
+                continue
             if tag == "a":
-                in_link = not is_end
-            if tag in muted:
-                muted = muted[1:] if is_end else [*muted, tag]
-            elif tag in _INLINE_WRAPPERS and not (muted or is_end):
-                muted = [tag] if _element(tag, attributes).is_furniture else []
+                in_link = "href" in attributes.lower()
+            if muted_depth:
+                muted_depth += (tag == muted_tag) * (-1 if is_end else 1)
+            elif not (is_end or open_tags["pre"] and tag == "span"):
+                if _element(tag, attributes, current).is_furniture:
+                    muted_tag, muted_depth, muted_in = tag, 1, current
             continue
         if text := " ".join("".join(runs).split()):
             parts.append(Block(current, text, min(link_chars, len(text))))
-        runs, link_chars, muted = [], 0, []
+        runs, link_chars = [], 0
+        if tag in _NEVER_INLINE:
+            muted_depth = 0
         if tag in _BREAKS:
             continue
         if is_end:
@@ -129,14 +152,19 @@ def parse(html: str) -> list[Element | Block]:
     return parts
 
 
-def _element(tag: str, attributes: str, parent: Element | None = None) -> Element:
+def _element(tag: str, attributes: str, parent: Element) -> Element:
     if not _TELLING_ATTRIBUTE.search(attributes):
         return Element(tag, "", tag in _FURNITURE_TAGS, parent)
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    # The id of a heading is an anchor, made of whatever words the heading has.
+    if {tag, parent.tag} & _HEADINGS and values.get("id") not in _FURNITURE_WORDS:
+        values.pop("id", None)
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    style = values.get("style", "").lower().replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in style
+    is_styled = tag in _STYLED_TAGS or (tag, names.strip()) == ("tr", "header")
     words = map(str.lower, _NAME_WORD.findall(_CONTENT_NAME.sub("", names)))
-    is_marked = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    is_marked = tag in _FURNITURE_TAGS or not (is_styled or _FURNITURE_WORDS.isdisjoint(words))
     # Further classes and trailing numbers tend to differ from page to page.
     name = "".join(names.split()[:1]).rstrip("0123456789")
     return Element(tag, name, is_hidden or is_marked, parent)
@@ -159,10 +187,11 @@ def _assign_roles(elements: list[Element]) -> None:
 def _spread_furniture(parts: list[Element | Block]) -> None:
     """Mark all that lies within furniture, but for wrappers of the content and its headline.
 
-    An article within an article is a comment on it.
+    An article within an article is a comment on it, and one without a headline beside one that
+    has it is a teaser. Within an article, a `header` with a heading opens a part of the text.
     """
     chars: Counter[Element] = Counter()
-    holds_main, holds_headline, landmarks = set(), set(), {}
+    holds_main, holds_headline, holds_heading, landmarks = set(), set(), set(), {}
     for part in reversed(parts):
         if isinstance(part, Block):
             if part.element.tag == "p":
@@ -172,14 +201,20 @@ def _spread_furniture(parts: list[Element | Block]) -> None:
         for tag, holders in ("main", holds_main), ("h1", holds_headline):
             if part.tag == tag or part in holders:
                 holders.update((part, part.parent))
+        if part.tag in _HEADINGS:
+            holds_heading.add(part.parent)
+    holds_story = {part.parent for part in holds_headline if part and part.tag == "article"}
     for part in parts[1:]:
         if isinstance(part, Element):
             around = landmarks.get(part.parent)
             landmarks[part] = part.tag if part.tag in ("article", "main") else around
-            part.is_furniture |= part.tag == around == "article"
+            if part.tag == "article":
+                is_teaser = part.parent in holds_story and part not in holds_headline
+                part.is_furniture |= around == "article" or is_teaser
             is_central = landmarks[part] is not None or 2 * chars[part] > chars[parts[0]]
             is_headlined = part in holds_headline and part.tag not in ("aside", "footer", "nav")
-            is_content = part in holds_main or is_headlined and is_central
+            opens_part = (part.tag, around) == ("header", "article") and part in holds_heading
+            is_content = part in holds_main or is_headlined and is_central or opens_part
             part.is_furniture = part.parent.is_furniture or part.is_furniture and not is_content
 
 

@@ -116,6 +116,21 @@ def test_tokens_without_a_common_order_form_no_template(spark):
         ("<table id=x><tr><td><p>Teaser<td><h1>Title</h1><p>Body</table>", "Title\nBody"),
         (f"<div id=x><p>{LEGAL}</div><article>Read next</article>", LEGAL),
         ("<article><p>Body</p><aside><h1>Also read</h1></aside>", "Body"),
+        ("<p>a <svg class='icon'/> b <svg><title/><svg></svg>label</svg> c<p>d", "a b c\nd"),
+        ("<p>a<!-->b<!-- c --!>d<iframe src='x' /><p>e", "abd\ne"),
+        ("<p>See <video><source src=x>No player</video> this<b hidden>not</b>.", "See this."),
+        ("<p><acronym>N</acronym>o <math><mi>a</mi><mo>+</mo><mi>b</mi></math>", "No a+b"),
+        ("<h2 id=related-work>A</h2><h2><span id=Social_life>B</span><h2 id=comments>C", "A\nB"),
+        ("<article><header><h2>Title</h2></header><p>Body<footer>Tags</footer>", "Title\nBody"),
+        ("<article class='post comments-open'><table><tr class=header><th>a<tr><td>1", "a\n1"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<article><ul><li><a name=x>one<li>two</ul>", "one\ntwo"),
+        ("<article><h1>Title</h1><p>Body</article><article><h2>Next</h2><p>More", "Title\nBody"),
+        ("<aside><article><h1>Other</h1></article></aside><article><p>Body", "Body"),
+        ("<article><a class=ad href=/x/><div>Buy</div><p>now</p></a><p>Body", "Body"),
+        ("<label>never closed<article><p>Body<span class=ad>nor this<p>End", "Body\nEnd"),
+        ("<p>Body</p><div id=disqus_thread><p>Reply</div><ins class=adsbygoogle>Buy</ins>", "Body"),
+        ("<p>a" + "<span class=ad>" * 100_000 + "<p>b", "a\nb"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
