@@ -5,21 +5,22 @@ contaminated if some part of it is within an item's error budget: `error_rate` i
 and substitutions per character of the item, rounded down.
 
 The benchmark goes to the documents in blocks of bounded size, with one pass over the documents for
-each block. No text is shuffled to search it.
+each block. The first block is searched for as the rows go by, so a benchmark that fits into one
+needs no join and no shuffle, however many documents leak. What further blocks find is looked up.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from earshot.llm.corpus import decodable_text, document_key, packed, unpacked
 from earshot.llm.edit_matching import ItemMatcher, normalised
@@ -29,6 +30,7 @@ from earshot.operators.reshape import union_all
 from earshot.storage.workspace import stage, stage_and_measure
 
 _BYTES_AT_ONCE = 2_000_000
+_LEAKS = pa.list_(pa.struct({"distance": pa.int64(), "item_id": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -57,12 +59,13 @@ def flag_contaminated(
     clean, as is everything if the benchmark is empty. Every row comes back, repeated ones too,
     with all its columns but those replaced; no documents give no rows.
     """
+    closest = F.array_min("leaks")
     return unpacked(
         _with_leaks(docs, benchmark, matching),
-        contaminated=F.isnotnull("n_items"),
-        n_items=F.zeroifnull("n_items"),
-        item_id=F.col("closest.item_id"),
-        distance=F.col("closest.distance"),
+        contaminated=F.size("leaks") > 0,
+        n_items=F.size("leaks").cast("bigint"),
+        item_id=closest["item_id"],
+        distance=closest["distance"],
     )
 
 
@@ -70,24 +73,23 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with their own columns."""
-    return unpacked(_with_leaks(docs, benchmark, matching).where(F.isnull("n_items")))
+    return unpacked(_with_leaks(docs, benchmark, matching).where(F.size("leaks") == 0))
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), decodable_text().alias("text"))
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, item_id bigint, distance bigint"
+    """The packed rows, each with the list of its `leaks`."""
+    blocks = map(docs.sparkSession.sparkContext.broadcast, _blocks(benchmark, matching))
+    rows = packed(docs, key=document_key())
+    leaks = _leaks(next(blocks), matching)
     passes = []
-    for block in _blocks(benchmark, matching):
-        items = docs.sparkSession.sparkContext.broadcast(block)
-        passes.append(stage(texts.mapInArrow(partial(_search, items, matching), schema)))
+    for items in blocks:
+        passes.append(stage(rows.select("key", F.explode(_leaks(items, matching)).alias("leak"))))
         items.destroy()
-    leaks = (
-        union_all(passes)
-        .distinct()
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("closest"))
-    )
-    return attach(packed(docs, key=document_key()), Lookup.of(leaks, "key"), spread_by=["key"])
+    if passes:
+        further = union_all(passes).groupBy("key").agg(F.collect_set("leak").alias("further"))
+        rows = attach(rows, Lookup.of(further, "key"), spread_by=["key"])
+        leaks = F.array_union(leaks, F.coalesce("further", F.array()))
+    return rows.withColumn("leaks", leaks)
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int | None, str]]]:
@@ -102,28 +104,29 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int
         yield [tuple(row) for row in rows]
 
 
-def _search(
-    items: Broadcast, matching: Matching, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    ids_by_text = defaultdict(list)
-    for item_id, text in items.value:
-        if len(text := normalised(text)) >= matching.min_chars:
-            ids_by_text[text].append(item_id)
-    if not ids_by_text:
-        return
-    matcher, ids = ItemMatcher(list(ids_by_text), matching.error_rate), list(ids_by_text.values())
-    for batch in _small_batches(batches):
-        found = matcher.search([normalised(text) for text in batch["text"].to_pylist()])
-        leaks = [(row, each, edits) for (row, item), edits in found.items() for each in ids[item]]
-        if leaks:
-            rows, *figures = (pa.array(column, pa.int64()) for column in zip(*leaks))
-            columns = [batch["key"].take(rows), *figures]
-            yield pa.record_batch(columns, names=["key", "item_id", "distance"])
-
-
-def _small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leaks(items: Broadcast, matching: Matching) -> Column:
+    """The distance and id of each of the `items` that a packed row's text contains."""
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_by_text = defaultdict(list)
+        for item_id, text in items.value:
+            if len(text := normalised(text)) >= matching.min_chars:
+                ids_by_text[text].append(item_id)
+        ids = list(ids_by_text.values())
+        matcher = ItemMatcher(list(ids_by_text), matching.error_rate) if ids else None
+        for texts in _small_batches(batches):
+            found = matcher.search(list(map(normalised, texts))) if matcher else {}
+            leaks = [set() for _ in texts]
+            for (row, item), distance in found.items():
+                leaks[row].update((distance, item_id) for item_id in ids[item])
+            yield pa.array(map(list, leaks), _LEAKS)
+
+    return F.arrow_udf(search, from_arrow_type(_LEAKS))(decodable_text("row.text"))
+
+
+def _small_batches(batches: Iterable[pa.Array]) -> Iterator[list[str]]:
     for batch in batches:
         start = 0
-        for _, rows in groupby(np.cumsum(pc.binary_length(batch["text"])) // _BYTES_AT_ONCE):
-            yield (part := batch.slice(start, len(list(rows))))
-            start += len(part)
+        for _, rows in groupby(np.cumsum(pc.binary_length(batch)) // _BYTES_AT_ONCE):
+            yield (texts := batch.slice(start, len(list(rows))).to_pylist())
+            start += len(texts)

@@ -6,7 +6,7 @@ from earshot.llm import queries
 from earshot.llm.decontamination import Matching, decontaminate, flag_contaminated
 from earshot.llm.edit_matching import ItemMatcher, normalised, substring_distance
 from earshot.session import local_frame
-from tests.helpers import by_key
+from tests.helpers import by_key, physical_plan
 from tests.llm.samples import (
     documents,
     has_clashing_columns_intact,
@@ -85,6 +85,16 @@ def test_leaks_are_found_in_odd_documents_whatever_the_blocks(either_way, block_
     assert has_clashing_columns_intact(found)
 
 
+def test_a_benchmark_of_one_block_takes_one_pass_and_no_join(strained, sample_dir):
+    docs, benchmark = (
+        strained.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "benchmark")
+    )
+    for operator in flag_contaminated, decontaminate:
+        plan = physical_plan(operator(docs, benchmark))
+        assert plan.count("ArrowEvalPython") == plan.count("Scan parquet") == 1
+        assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1))]), local_frame(spark, [(1, prose(1))], ITEM)
     assert decontaminate(docs, benchmark).isEmpty()
