@@ -46,8 +46,16 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with one subfolder per shard, whose files, by name, are in slot order."""
-    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write a new folder with one subfolder per shard, whose files, by name, are in slot order.
+
+    Slots are gapless, so arithmetic gives every task an equal stretch of them. A global sort would
+    first read all the texts to sample its limits. Store `sharded` first: it is read twice.
+    """
+    shards, slots = sharded.agg(F.max("shard") + 1, F.max("slot") + 1).fillna(1).first()
+    tasks = shuffle_partitions(sharded.sparkSession)
+    task = F.expr(f"int((bigint(shard) * {slots} + slot) DIV {math.ceil(shards * slots / tasks)})")
+    in_order = sharded.repartitionById(tasks, task).sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
 
 
 def permuted(number: Column, total: int, seed: int) -> Column:

@@ -67,13 +67,15 @@ def test_a_flood_of_one_row_is_numbered_by_many_tasks(strained):
     assert largest_task_share(sharded.where("doc_id = 0"), "slot") < 0.3
 
 
-def test_shard_files_are_in_slot_order(spark, tmp_path):
-    sharded = assign_shards(documents(spark, [(i, str(i)) for i in range(90)]), 3)
+@pytest.mark.parametrize("total", [0, 2, 90, 91])
+def test_shard_files_are_in_slot_order(spark, tmp_path, total):
+    sharded = assign_shards(documents(spark, [(i, str(i)) for i in range(total)]), 3)
     write_shards(sharded, str(tmp_path / "shards"))
     for shard in range(3):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
-        assert slots == list(range(30))
+        slots = [pq.read_table(file)["slot"].to_pylist() for file in files]
+        assert sum(slots, []) == [position // 3 for position in range(shard, total, 3)]
+        assert all(len(in_file) <= 12 for in_file in slots)
 
 
 def test_stored_documents(spark, sample_dir):
