@@ -49,8 +49,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     budget by weight; what one cannot supply in `max_copies` copies, the others share likewise. The
     copies meet each target to within half a document, and are the same in every run.
 
-    Null is a source like any other. A source without a positive weight is left out, and so are
-    null and empty texts, which have no words. Repeated rows each count, and are rounded alike.
+    Null is a source like any other. A source without a finite, positive weight is left out, and so
+    are null and empty texts, which have no words. Repeated rows each count, and are rounded alike.
     Texts of any length count whole, other columns are ignored, and no documents give no rows.
     """
     sized = _sized(docs, recipe)
@@ -138,6 +138,7 @@ def _last_priorities(queue: DataFrame) -> DataFrame:
 
 def _targets(cells: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full absorb the budget."""
+    weights = weights.where(F.col("weight") < math.inf)
     weights = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("own"))
     sizes = cells.groupBy("origin").agg(
         F.sum("words").alias("source_size"),

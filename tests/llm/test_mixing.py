@@ -81,6 +81,13 @@ def test_the_mix_holds_the_planned_copies_of_odd_documents(spark):
     assert mix(docs.limit(0), weights, recipe).isEmpty()
 
 
+def test_a_source_whose_weight_is_no_usable_number_is_left_out(spark):
+    weights = {"fine": 1.0, "nan": math.nan, "endless": math.inf, "negative": -1.0, "null": None}
+    rows = [(i, "two words", source) for i, source in enumerate([*weights] * 10)]
+    mixed = mix(documents(spark, rows), weights_table(spark, weights), Recipe(0.1))
+    assert tuples(mixed, "source") == [("fine",)] * 5
+
+
 def test_the_seed_decides_among_documents_of_one_size(spark):
     docs = documents(spark, [(i, "two words") for i in range(100)])
     mixes = [mix(docs, weights_table(spark, {"web": 1}), Recipe(0.3, seed=seed)) for seed in (1, 2)]
