@@ -56,6 +56,16 @@ class DigestIndex:
         """Append those entries, one per digest, that the index lacks. Repeating this is safe."""
         self.merge(entries.select("digest", "keeper"), "left_anti").write.insertInto(self.table)
 
+    def rebuilt(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new folder, with one sorted file for each of its `buckets`.
+
+        Every batch adds a file to each bucket. Rebuild when these have become too many, or when a
+        bucket has outgrown one task.
+        """
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        copy.add(self.read())
+        return copy
+
 
 def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add a batch of documents to the index, and tell for each row whether it stays.

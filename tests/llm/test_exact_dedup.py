@@ -55,3 +55,14 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     plan = physical_plan(index.merge(spark.range(9).selectExpr("unhex(id) AS digest"), "left_anti"))
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
     assert len(list(tmp_path.glob("digests/*.parquet"))) == 5
+
+
+def test_a_rebuilt_index_has_one_file_a_bucket_and_knows_the_same_texts(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "old"), buckets=2)
+    for start in 0, 50:
+        find_copies(documents(spark, [(i, str(i)) for i in range(start, start + 50)]), index)
+    rebuilt = index.rebuilt(str(tmp_path / "new"), buckets=3)
+    assert len(list(tmp_path.glob("new/digests/*.parquet"))) == 3
+    assert tuples(rebuilt.read()) == tuples(index.read())
+    later = documents(spark, [(200, "7"), (201, "77"), (202, "777")])
+    assert tuples(drop_copies(later, rebuilt), "doc_id") == [(202,)]
