@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from earshot.llm.corpus import char_grams, document_key, text_of
 
+# Every document of a whole index is listed under this key too, however short its text.
+INDEXED = ""
+
 # A part of a pattern that can match more strings than this counts as matching anything.
 _MAX_SPELLINGS = 16
 _MAX_CLASS = 6
@@ -44,18 +47,29 @@ class TrigramQuery:
 def postings(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The inverted index: a row for each `trigram` and the `key` of each document that has it.
 
-    Store the whole index, sorted by trigram, to serve rules that are yet to be written. For rules
-    that are known, `only` their trigrams need be indexed.
+    The whole index also serves rules that are yet to be written. For rules that are known, `only`
+    their trigrams need be indexed.
     """
     text = F.col("text")
     if only is None:
-        present = F.array_distinct(char_grams(text, 3))
+        present = F.array_append(F.array_distinct(char_grams(text, 3)), INDEXED)
     else:
         present = F.filter(F.lit(sorted(only)), lambda trigram: text.contains(trigram))
     folded = docs.select(document_key().alias("key"), F.lower(text_of()).alias("text"))
     return folded.select(F.explode(present).alias("trigram"), "key")
 
 
+def add_to_index(docs: DataFrame, folder: str) -> DataFrame:
+    """Append the documents' whole `postings` to a stored index, and return that index.
+
+    Each task sorts its own files by trigram, so a query skips most of their pages, and no common
+    trigram gathers in one task. Adding a document twice does no harm.
+    """
+    listed = postings(docs)
+    listed.sortWithinPartitions("trigram").write.parquet(folder, mode="append")
+    return docs.sparkSession.read.schema(listed.schema).parquet(folder)
+
+
 def required_trigrams(pattern: str) -> TrigramQuery | None:
     """What every text that matches a Java pattern must contain; None if no trigram is mandatory."""
     if _DIALECT.search(pattern):

@@ -8,7 +8,7 @@ import pytest
 
 from earshot.llm import queries
 from earshot.llm.secret_scan import BASE_RULES, FORMAT_RULES, SecretRule, find_secrets
-from earshot.llm.trigrams import postings, required_trigrams
+from earshot.llm.trigrams import INDEXED, add_to_index, postings, required_trigrams
 from tests.helpers import by_key, physical_plan
 from tests.llm.samples import documents, in_order, prose, stored, tuples, with_clashing_columns
 
@@ -59,14 +59,23 @@ def test_spans_equal_a_full_search_of_odd_documents(either_way):
     assert find_secrets(docs.limit(0)).isEmpty()
 
 
+def test_a_stored_index_hides_no_secret_of_new_or_changed_documents(spark, tmp_path):
+    indexed = [(1, "token=madeup1"), (2, "clean"), (3, None), (4, "secret=withdrawn")]
+    for batch in indexed[:2], indexed:
+        index = add_to_index(documents(spark, batch), str(tmp_path))
+    rows = [indexed[0], (2, "passwd=madeup2"), indexed[2], (5, "api_key=madeup5")]
+    found = find_secrets(documents(spark, rows), index=index)
+    assert scanned(found) == [(doc_id, spans(text)) for doc_id, text in rows]
+
+
 def test_only_rules_without_trigrams_look_beyond_the_candidates(spark):
     docs = documents(spark, [(1, f"token={'0a' * 12}")])
-    found = find_secrets(docs, index=postings(docs).limit(0))
+    found = find_secrets(docs, index=postings(docs).where("trigram != 'oke'"))
     assert scanned(found) == [(1, [("hex", 6, 30)])]
     plans = physical_plan(found) + physical_plan(postings(docs))
     assert not re.search("Python|Arrow|Pandas", plans)
     assert tuples(postings(documents(spark, [(1, "😀AB😀ab")])), "trigram") == in_order(
-        [("😀ab",), ("ab😀",), ("b😀a",)]
+        [("😀ab",), ("ab😀",), ("b😀a",), (INDEXED,)]
     )
 
 
