@@ -18,9 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+    """The paths that match a glob pattern, fetched from the JVM all at once."""
     file_system, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    if not (found := file_system.globStatus(location)):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    return listed.mkString("\0").split("\0")
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

@@ -7,10 +7,11 @@ and a write that names a version which already exists does nothing. One job at a
 to a table. Nothing is deleted here: `superseded` tells the owner of the storage what may expire.
 """
 
-import re
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,7 +47,7 @@ class _VersionedTable(ABC):
 
     def version(self) -> int:
         """The latest finished version, or `NO_VERSION` if nothing has been written."""
-        return max(self._finished("*"), default=NO_VERSION)
+        return max(next(self._finished(kind), NO_VERSION) for kind in (SNAPSHOTS, CHANGES))
 
     def exists(self) -> bool:
         return self.version() != NO_VERSION
@@ -72,32 +73,44 @@ class _VersionedTable(ABC):
         snapshot, _ = self._layers(oldest_needed)
         base = max(snapshot, default=NO_VERSION)
         return [
-            f"{self.path}/{kind}/{VERSION}={number}"
+            self._folder(kind, number)
             for kind, last in ((SNAPSHOTS, base - 1), (CHANGES, base))
-            for number in self._finished(kind)
-            if number <= last
+            for number in sorted(self._finished(kind, last=last))
         ]
 
-    def _finished(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.path}/{kind}/{VERSION}=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+    def _folder(self, kind: str, version: int | str) -> str:
+        return f"{self.path}/{kind}/{VERSION}={version}"
 
-    def _changes_after(self, version: int) -> list[int]:
-        return [number for number in self._finished(CHANGES) if number > version]
+    def _is_finished(self, kind: str, version: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(kind, version)}/_SUCCESS")
+
+    def _finished(
+        self, kind: str, after: int = NO_VERSION, last: float = math.inf
+    ) -> Iterator[int]:
+        """The finished versions in a range, newest first.
+
+        One listing names them, and only those that the caller takes are asked for their marker.
+        """
+        folders = files.matching(self.spark, self._folder(kind, "*"))
+        names = [folder.rpartition("=")[2] for folder in folders]
+        numbers = sorted((int(name) for name in names if name.isdecimal()), reverse=True)
+        return (n for n in numbers if after < n <= last and self._is_finished(kind, n))
+
+    def _changes_after(self, version: int, last: float = math.inf) -> list[int]:
+        return sorted(self._finished(CHANGES, version, last))
 
     def _layers(self, version: int | None) -> tuple[list[int], list[int]]:
         """The snapshot (none or one) and the change sets that make up a version."""
-        last = float("inf") if version is None else version
-        snapshot = [number for number in self._finished(SNAPSHOTS) if number <= last][-1:]
-        later = self._changes_after(max(snapshot, default=NO_VERSION))
-        return snapshot, [number for number in later if number <= last]
+        last = math.inf if version is None else version
+        snapshot = list(islice(self._finished(SNAPSHOTS, last=last), 1))
+        return snapshot, self._changes_after(max(snapshot, default=NO_VERSION), last)
 
     def _write(
         self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()
     ) -> None:
         number = self.version() + 1 if version is None else version
-        folder = f"{self.path}/{kind}/{VERSION}={number}"
-        if not files.exists(self.spark, f"{folder}/_SUCCESS"):
+        if not self._is_finished(kind, number):
+            folder = self._folder(kind, number)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
 
@@ -105,7 +118,7 @@ class _VersionedTable(ABC):
         reader = self.spark.read.schema(StructType([*self.schema, *extra]))
         if versions:
             reader = reader.option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[f"{self.path}/{kind}/{VERSION}={number}" for number in versions])
+        return reader.parquet(*[self._folder(kind, number) for number in versions])
 
 
 class AppendTable(_VersionedTable):
@@ -202,8 +215,8 @@ class KeyedTable(_VersionedTable):
 
     def replaced_since(self, version: int) -> bool:
         """Whether the whole content was replaced after `version`, which `changes_since` misses."""
-        replacements = set(self._finished(SNAPSHOTS)) - set(self._finished(CHANGES))
-        return any(number > version for number in replacements)
+        snapshots = self._finished(SNAPSHOTS, after=version)
+        return not all(self._is_finished(CHANGES, number) for number in snapshots)
 
     def _latest_changes(self, versions: Sequence[int]) -> DataFrame:
         extra = StructField(REMOVED, BooleanType()), StructField(VERSION, LongType())

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from earshot.session import local_frame
-from earshot.storage import tables
+from earshot.storage import files, tables
 from earshot.storage.progress import Progress, input_signature
 from earshot.storage.tables import NO_VERSION, REMOVED, AppendTable, KeyedTable
 from earshot.storage.workspace import CHECKPOINT_SETTING, shared_folder, stage, staging_scope
@@ -84,6 +84,24 @@ def test_superseded_folders_can_expire(spark, table, tmp_path):
         assert stored.version() == 2 and content(stored.read()) == {"a": 1, "b": 2, "c": 3}
 
 
+def test_a_long_history_adds_no_file_requests_to_a_merge(spark, table, monkeypatch):
+    def requests_after(versions: int) -> int:
+        for number in range(versions):
+            for kind in tables.SNAPSHOTS, tables.CHANGES:
+                folder = Path(table.path, kind, f"version={number}")
+                folder.mkdir(parents=True, exist_ok=True)
+                (folder / "_SUCCESS").touch()
+        table.replace(changes(spark, {"a": 1}))
+        requests.reset_mock()
+        table.merge(changes(spark, {"b": 2}))
+        assert content(table.read()) == {"a": 1, "b": 2} and table.version() == versions + 1
+        assert not any("*/" in call.args[1] for call in requests.call_args_list)
+        return requests.call_count
+
+    monkeypatch.setattr(files, "hadoop_path", requests := Mock(wraps=files.hadoop_path))
+    assert requests_after(3) == requests_after(500)
+
+
 def test_appending_a_version_twice_adds_it_once(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path), SCHEMA, partition_by=["value"])
     log.append(changes(spark, {}), version=0)
