@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.storage.workspace import stage
+
 # Left alone, Spark starts a task for every 32 small files, and each task writes a tiny file.
 FILES_PER_TASK = 2_000
+COMPRESSED_ENDINGS = ("bz2", "deflate", "gz")
 
 
 def file_name(encoded: str = "_metadata.file_name") -> Column:
@@ -13,19 +16,30 @@ def file_name(encoded: str = "_metadata.file_name") -> Column:
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `body` of every file in a folder of small, uncompressed UTF-8 files.
+    """`file_name` and `body` of every file in a folder of small UTF-8 files, compressed or not.
 
     Spark lists empty files but does not scan them. They are added from that listing, because an
-    empty file is a failed download that someone has to learn about.
+    empty file is a failed download that someone has to learn about. A file that cannot be
+    decompressed counts as empty too.
     """
     scan = spark.read.format("binaryFile").load(folder)
     listed, count = _listing(scan)
     tasks = max(spark.sparkContext.defaultParallelism, count // FILES_PER_TASK)
     filled = scan.select(file_name(), F.col("content").cast("string").alias("body")).coalesce(tasks)
+    is_compressed = F.col("file_name").rlike(rf"\.({'|'.join(COMPRESSED_ENDINGS)})\z")
+    if not listed.where(is_compressed).isEmpty():
+        inflated = stage(_decompressed(spark, folder).coalesce(tasks))
+        filled = filled.where(~is_compressed).union(inflated)
     empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
     return filled.union(empty.withColumn("body", F.lit("")))
 
 
+def _decompressed(spark: SparkSession, folder: str) -> DataFrame:
+    pattern = "*.{" + ",".join(COMPRESSED_ENDINGS) + "}"
+    reader = spark.read.options(pathGlobFilter=pattern, ignoreCorruptFiles=True)
+    return reader.text(folder, wholetext=True).select(file_name(), F.col("value").alias("body"))
+
+
 def _listing(scan: DataFrame) -> tuple[DataFrame, int]:
     """The names that Spark has listed for a scan, made a table within the JVM, and how many."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm

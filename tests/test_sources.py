@@ -131,6 +131,16 @@ def test_a_folder_of_documents_is_read_whole_with_its_empty_files(spark, raw_dir
     assert by_key(files, "file_name", "body") == {f["file_name"]: f["body"] for f in expected}
 
 
+def test_compressed_documents_are_read_and_damaged_ones_count_as_empty(spark, tmp_path):
+    # The damaged files are made up for the test.
+    packed = gzip.compress(b"{\n}")
+    contents = {"plain": b"{}", "whole.gz": packed, "cut.gz": packed[:12], "empty.gz": b""}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    found = sorted(map(tuple, catalogs.read_catalog_files(spark, tmp_path).collect()))
+    assert found == [("cut.gz", ""), ("empty.gz", ""), ("plain", "{}"), ("whole.gz", "{\n}")]
+
+
 def test_unreadable_documents_are_set_aside(spark, raw_dir, awkward_dir, tmp_path):
     tracks = catalogs.load_catalog(spark, raw_dir / "catalog", catalogs.TRACKS, str(tmp_path))
     assert_same_rows(tracks, run_sql(awkward_dir, loading_sql.LOAD_TRACK_CATALOG))
