@@ -44,10 +44,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PieceSample:
-    """A uniform sample of a table that has work for so many `tasks`."""
+    """A uniform sample of a table that fills so many `pieces` and has work for so many `tasks`."""
 
     rows: DataFrame
     rows_per_piece: int
+    pieces: int
     tasks: int
 
 
@@ -71,7 +72,8 @@ def sample_by_pieces(rows: DataFrame) -> PieceSample | None:
         sample = rows.withColumn(WEIGHT, F.explode(F.array_repeat(F.lit(1), times)))
     else:
         sample = rows.sample(fraction=per_piece / piece_rows, seed=0)
-    return PieceSample(sample, per_piece, tasks=min(partitions, math.ceil(total / smallest)))
+    tasks = min(partitions, math.ceil(total / smallest))
+    return PieceSample(sample, per_piece, math.ceil(total / piece_rows), tasks)
 
 
 @dataclass(frozen=True)

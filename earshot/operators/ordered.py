@@ -14,6 +14,7 @@ For `sum_before` over one group that is cut into three pieces:
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -22,11 +23,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from earshot.operators.balance import sample_by_pieces
+from earshot.operators.balance import PieceSample, sample_by_pieces
 from earshot.operators.lookup import Lookup, attach
 from earshot.operators.reshape import union_all
 from earshot.storage.workspace import stage
 
+# The sample that gives the cuts is sorted in stretches of about this many rows, one to a task.
+STRETCH_ROWS = 10_000
+
 _PIECE = "_piece"
 _GROUP = "_group"
 _CARRIED = "_carried"
@@ -111,12 +115,12 @@ class OrderedGroups:
         sample = sample_by_pieces(source)
         if sample is None:
             return uncut
-        places = F.sort_array(F.collect_list(uncut._place(uncut._group()))).alias("places")
         # A place becomes a cut if its group has a whole piece on either side of it.
         step = sample.rows_per_piece
         cuts = f"""filter(places, (place, i) -> i % {step} = 0
             AND get(places, i - {step}).{_GROUP} = get(places, i + {step}).{_GROUP})"""
-        (found,) = sample.rows.agg(places).selectExpr(f"to_json({cuts})").first()
+        listed = f"to_json(sort_array(flatten(collect_list({cuts}))))"
+        (found,) = uncut._stretches(sample).selectExpr(listed).first()
         return replace(uncut, cuts=tuple(json.loads(found)), tasks=sample.tasks)
 
     def is_cut(self) -> Column:
@@ -170,6 +174,16 @@ class OrderedGroups:
     def _place(self, group: Column) -> Column:
         return F.struct(group.alias(_GROUP), *self.order)
 
+    def _stretches(self, sample: PieceSample) -> DataFrame:
+        """The sampled `places` as sorted lists that do not overlap."""
+        sampled = sample.rows.select(self._place(self._group()).alias("place"))
+        places = F.sort_array(F.collect_list("place")).alias("places")
+        count = math.ceil(sample.pieces * sample.rows_per_piece / STRETCH_ROWS)
+        if count == 1:
+            return sampled.agg(places)
+        ranges = stage(sampled).repartitionByRange(count, "place")
+        return ranges.withColumn("stretch", F.spark_partition_id()).groupBy("stretch").agg(places)
+
     def _with_piece(self, rows: DataFrame) -> DataFrame:
         """Number the pieces of cut groups in order. Any other group is one piece: its hash.
 

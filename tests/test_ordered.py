@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 
+from earshot.operators import ordered
 from earshot.operators.ordered import (
     OrderedGroups,
     Repeats,
@@ -99,6 +100,16 @@ def test_a_hot_group_is_spread_over_the_tasks(strained, hot_key, keys):
     assert largest_task_share(with_rank(table, "rank", keys, ["time", "id"]), "rank") < 0.25
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_cuts_from_a_sample_that_many_tasks_sort_are_as_good(strained, monkeypatch, keys):
+    table = local_frame(strained, skewed_rows("hot"), SCHEMA)
+    expected = by_key(with_rank(table, "rank", keys, ["time", "id"]), "id", "rank")
+    monkeypatch.setattr(ordered, "STRETCH_ROWS", 160)
+    ranked = with_rank(table, "rank", keys, ["time", "id"])
+    assert by_key(ranked, "id", "rank") == expected
+    assert largest_task_share(ranked, "rank") < 0.25
+
+
 def test_only_large_groups_are_cut(strained):
     table = local_frame(strained, skewed_rows("hot"), SCHEMA)
     groups = OrderedGroups.of(table, ["key"], ["time", "id"])
