@@ -16,6 +16,7 @@ from earshot.llm.mixing import mix
 from earshot.llm.quality import keep_good
 from earshot.llm.sharding import assign_shards, write_shards
 from earshot.llm.simhash import drop_near_copies
+from earshot.operators.balance import on_all_cores
 from earshot.session import build_session
 from earshot.storage.workspace import new_folder, staging_scope
 
@@ -60,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     Each result is written as Parquet under `work_dir`, by default a new shared folder, and reread.
     """
     work_dir = work_dir or new_folder(spark, "corpus")
-    docs = settings.read_table(spark, sf_dir, "documents")
+    docs = on_all_cores(settings.read_table(spark, sf_dir, "documents"))
     for name, function in STAGES:
         with staging_scope():
             function(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")

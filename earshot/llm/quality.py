@@ -19,9 +19,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.corpus import decodable_text, per_text
+from earshot.llm.corpus import decodable_text, packed, per_text, unpacked
 from earshot.llm.text_statistics import STATISTICS, character_classes, statistics
 from earshot.operators.lookup import Lookup, attach
+from earshot.operators.reshape import evaluated_once
 from earshot.operators.sampling import sample_at_most
 from earshot.storage.workspace import stage, stage_and_measure
 
@@ -128,7 +129,9 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
     """The rows that score `threshold` or more, with their own columns."""
-    return docs.where(_score(model) >= threshold)
+    # A plain filter would be pushed down to the scan, below any spreading of the rows over tasks.
+    scored = packed(docs, score=evaluated_once(_score(model)))
+    return unpacked(scored.where(F.col("score") >= threshold))
 
 
 def _score(model: QualityModel | None) -> Column:
