@@ -35,7 +35,7 @@ ODD_TEXTS = [
 
 def spans(text: str | None, rules=PLAIN_RULES + FORMAT_RULES) -> list[tuple[str, int, int]]:
     found = [
-        (rule.kind, *match.span(rule.group))
+        (rule.kind, *match.span(0 if rule.kind == "assign" else rule.group))
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -59,6 +59,15 @@ def test_spans_equal_a_full_search_of_odd_documents(either_way):
     assert find_secrets(docs.limit(0)).isEmpty()
 
 
+def test_an_assignment_is_located_from_its_name_and_judged_by_its_value(spark):
+    rows = [(1, f'😀 token = "{"0a" * 12}"'), (2, "password=short"), (3, "ftp://me:madeup@a.test")]
+    assert scanned(find_secrets(documents(spark, rows))) == [
+        (1, [("assign", 2, 35), ("hex", 11, 35)]),
+        (2, []),
+        (3, [("url_password", 9, 15)]),
+    ]
+
+
 def test_a_stored_index_hides_no_secret_of_new_or_changed_documents(spark, tmp_path):
     indexed = [(1, "token=madeup1"), (2, "clean"), (3, None), (4, "secret=withdrawn")]
     for batch in indexed[:2], indexed:
