@@ -13,7 +13,7 @@ from earshot.storage import files, tables
 from earshot.storage.progress import Progress, input_signature
 from earshot.storage.tables import NO_VERSION, REMOVED, AppendTable, KeyedTable
 from earshot.storage.workspace import CHECKPOINT_SETTING, shared_folder, stage, staging_scope
-from tests.helpers import by_key
+from tests.helpers import by_key, physical_plan
 
 SCHEMA = "key string, value int"
 
@@ -147,3 +147,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("replaced", [2, 50])
+def test_passes_over_a_merged_table_shuffle_nothing(strained, tmp_path, replaced):
+    stored = {None: -1, "gone": -2} | {f"key {number}": number for number in range(60)}
+    merged = {None: 7, "gone": None, "new": 8} | {f"key {n}": 100 + n for n in range(replaced)}
+    table = KeyedTable(strained, str(tmp_path), SCHEMA, ["key"])
+    table.replace(local_frame(strained, stored.items(), SCHEMA))
+    assert by_key(table.read_for_many_passes(), "key", "value") == stored
+    table.merge(changes(strained, merged))
+    rows = table.read_for_many_passes()
+    assert "Exchange hashpartitioning" not in physical_plan(rows)
+    assert by_key(rows, "key", "value") == {
+        key: value for key, value in (stored | merged).items() if value is not None
+    }
