@@ -75,3 +75,10 @@ def test_the_fits_of_an_ablation_take_turns_with_equal_results(spark, examples,
     assert fits_at_once == [1] * 5
     with configured(spark, {FIT_BYTES_SETTING: str(10**9)}):
         assert records(experiments.ablation(examples, ONE_STUMP)) == in_turns
+
+
+def test_the_trials_of_a_search_take_turns(spark, examples, fits_at_once, tmp_path):
+    space = SearchSpace(trials=3, n_trees=(1, 1), max_depth=(1, 1))
+    splits = examples.split("train"), examples.split("valid")
+    search(*splits, examples.inputs, Progress(spark, str(tmp_path)), space)
+    assert fits_at_once == [1] * 3
