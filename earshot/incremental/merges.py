@@ -12,6 +12,9 @@ from earshot.sources.catalogs import Kind, parse_bodies, parse_documents
 from earshot.sources.sinks import write_table
 from earshot.storage.tables import KeyedTable
 
+# Once more than this share of a table is merged, its two states are compared in a single join.
+MANY_MERGED = 0.25
+
 
 def play_log(
     spark: SparkSession,
@@ -69,5 +72,31 @@ def merged_rows(table: KeyedTable, since: int, compared: Sequence[str]) -> DataF
 
 def all_rows_with_change(table: KeyedTable, since: int, compared: Sequence[str]) -> DataFrame:
     """`merged_rows` and, as `kept`, all others of a table from which nothing is ever removed."""
+    before, (_, merged) = table.read(since), table.changes_since(since)
+    lacks_key = " OR ".join(f"{key} IS NULL" for key in table.keys)
+    rows, keyless = merged.selectExpr("count(*)", f"count_if({lacks_key})").first()
+    if not keyless and rows > MANY_MERGED * before.count():
+        return _overlaid(table, before, merged, compared)
     kept = table.unchanged_since(since).withColumn("change", F.lit("kept"))
     return merged_rows(table, since, compared).unionByName(kept)
+
+
+def _overlaid(
+    table: KeyedTable, before: DataFrame, merged: DataFrame, compared: Sequence[str]
+) -> DataFrame:
+    """`all_rows_with_change` with one shuffle of each state. No `merged` key may be null."""
+    values = [name for name in table.columns if name not in table.keys]
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*table.keys, F.struct(*values).alias(name))
+
+    same = [f"_before.{name} <=> _merged.{name}" for name in compared if name in values]
+    paired = packed(before, "_before").join(packed(merged, "_merged"), list(table.keys), "full")
+    latest = paired.selectExpr(
+        *table.keys,
+        "coalesce(_merged, _before) AS _latest",
+        f"""CASE WHEN _before IS NULL THEN 'inserted'
+        WHEN _merged IS NULL OR {" AND ".join(["true", *same])} THEN 'kept'
+        ELSE 'updated' END AS change""",
+    )
+    return latest.select(*table.keys, "_latest.*", "change").select(*table.columns, "change")

@@ -72,5 +72,6 @@ class FeatureStore:
 
     def _computed(self, keep_codes: bool) -> DataFrame:
         flat = [flat_catalog(table.read(), kind) for table, kind in zip(self.catalogs, KINDS)]
-        built = build_features(self.log.read(), *flat, f"{self.folder}/encoder", keep_codes)
+        plays = self.log.read_for_many_passes()
+        built = build_features(plays, *flat, f"{self.folder}/encoder", keep_codes)
         return built.rows.select(*FEATURE_TABLE_COLUMNS)
