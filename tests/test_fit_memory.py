@@ -82,3 +82,8 @@ def test_the_trials_of_a_search_take_turns(spark, examples, fits_at_once, tmp_pa
     splits = examples.split("train"), examples.split("valid")
     search(*splits, examples.inputs, Progress(spark, str(tmp_path)), space)
     assert fits_at_once == [1] * 3
+
+
+def test_the_months_of_a_backtest_take_turns(examples, fits_at_once):
+    experiments.backtest(examples, ONE_STUMP)
+    assert fits_at_once == [1] * 3
