@@ -87,3 +87,8 @@ def test_the_trials_of_a_search_take_turns(spark, examples, fits_at_once, tmp_pa
 def test_the_months_of_a_backtest_take_turns(examples, fits_at_once):
     experiments.backtest(examples, ONE_STUMP)
     assert fits_at_once == [1] * 3
+
+
+def test_the_fits_with_and_without_skip_history_take_turns(examples, fits_at_once):
+    experiments.skip_history_gain(examples, ONE_STUMP)
+    assert fits_at_once == [1] * 2
