@@ -21,7 +21,7 @@ from earshot.features.history import (
 )
 from earshot.functions.clock import MICROS_PER_SECOND
 from earshot.model.store import ModelStore
-from earshot.operators.lookup import not_among
+from earshot.operators.lookup import not_among, small_broadcasts
 from earshot.operators.ordered import scan_groups
 from earshot.operators.reshape import union_all
 from earshot.reports.skip_rates import skip_counts, summed_counts
@@ -176,6 +176,7 @@ class ArrivalScorer:
         # Version n of this table is the state before batch n.
         latest.replace(_latest_times(self.logged), version=0)
 
+        @small_broadcasts()
         def write_batch(batch: DataFrame, number: int) -> None:
             arrived, ids = stage_and_measure(batch, low=F.min(PLAY_ID), high=F.max(PLAY_ID))
             listeners = arrived.select(USER).distinct()

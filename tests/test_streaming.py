@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.model.classifier import Settings
+from earshot.operators.lookup import BROADCAST_BYTES_SETTING
 from earshot.plans import streams, streams_sql
-from earshot.schemas import FEED_PLAY, USER
+from earshot.schemas import FEED_PLAY, TRACK, USER
 from earshot.sources.stored import read_feed
 from earshot.storage.tables import AppendTable, KeyedTable
 from earshot.streaming import aggregates, histories, landing
@@ -19,9 +21,11 @@ from tests.helpers import (
     assert_same_rows,
     at,
     by_key,
+    configured,
     fail_after,
     files_read,
     frame,
+    physical_plan,
     run_sql,
     sql_beside,
 )
@@ -169,3 +173,27 @@ def test_a_job_can_keep_running_and_leaves_the_session_settings_alone(spark, tmp
     assert by_key(landed, "obs_id", "ts") == {n: at(n) for n in (1, 2, 3)}
     assert all("/play_date=2024-01-06/" in path for path in landed.inputFiles())
     assert spark.conf.getAll == settings
+
+
+def test_scoring_does_not_broadcast_all_titles_for_each_batch(spark, tmp_path, monkeypatch):
+    # These plays are made up for the test: only the later half of the titles is skipped.
+    logged = [
+        {"obs_id": n, TRACK: f"title {n}", "reason_end": "fwdbtn" if n >= 100 else "trackdone"}
+        for n in range(200)
+    ]
+    feed = [{"obs_id": 1000 + n, TRACK: f"title {n}", "sent_at": at(0)} for n in (10, 170)]
+    data_dir = awkward_data.write_tables(tmp_path, {"train_plays": logged, "play_feed": feed})
+    joins, append = [], AppendTable.append
+
+    def noting_joins(table, rows, version=None):
+        joins.extend(line for line in physical_plan(rows).splitlines() if f"Join [{TRACK}" in line)
+        append(table, rows, version)
+
+    monkeypatch.setattr(AppendTable, "append", noting_joins)
+    limits = {BROADCAST_BYTES_SETTING: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, limits):
+        scored = streams.stream_score_plays(spark, data_dir, settings=Settings(n_trees=1))
+    probabilities = by_key(scored, "obs_id", "pred_proba")
+    assert probabilities[1010] < 0.5 < probabilities[1170]
+    # The empty catalog is still broadcast, and the codes of the titles are not.
+    assert sorted("Broadcast" in join for join in joins) == [False, True]
