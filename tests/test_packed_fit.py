@@ -5,17 +5,21 @@ from contextlib import contextmanager
 from dataclasses import replace
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from earshot.features.holdout import Holdout
+from earshot.model import histograms
 from earshot.model.boosting import MIN_PACKED_ROWS_SETTING
 from earshot.model.classifier import Settings, SkipModel, fit
 from earshot.model.evaluation import overall_auc
 from earshot.model.inputs import Examples, ModelInputs
+from earshot.model.search import SearchSpace, search
 from earshot.schemas import ARTIST, TRACK, USER
 from earshot.session import local_frame
+from earshot.storage.progress import Progress
 from earshot.storage.workspace import stage
 from tests.helpers import at, by_key, configured
 
@@ -98,3 +102,27 @@ def test_an_auc_scores_each_play_once(spark, examples):
     counted = F.udf(lambda target: calls.add(1) or float(target), "double")
     model = SimpleNamespace(score=lambda rows: rows.withColumn("pred_proba", counted("target")))
     assert (overall_auc(model, examples.split("valid")), calls.value) == (1, 1_400)
+
+
+def test_several_inputs_are_totalled_in_one_pass(monkeypatch):
+    draw, count, widths = np.random.default_rng(2), 5_000, {0: 64, 1: 64, 2: 3, 3: 2}
+    bins = np.array([draw.integers(0, widths[place], count) for place in range(3)], np.uint8)
+    sign, system = draw.choice([-1, 1], count), draw.integers(-1, 2, count)
+    block = {"sign": sign, "draws": np.ones(count, int), "system": system, "bins": bins}
+    passes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: passes.append(1) or bincount(*given))
+    ((_, totals),) = histograms.node_totals(block, 0, True, {}, {0}, widths)
+    columns = zip([*bins, system == 0], widths.values())
+    in_bins = [sign[column == value] for column, width in columns for value in range(width)]
+    assert totals.T.tolist() == [[len(signs), signs.sum(), len(signs)] for signs in in_bins]
+    assert len(passes) == 2 * 3
+
+
+def test_a_search_on_packed_rows_finds_the_same_winner(spark, examples, packing, tmp_path):
+    space = SearchSpace(trials=2, n_trees=(2, 2), max_depth=(2, 3))
+    given = examples.split("train"), examples.split("valid"), examples.inputs
+    plain = search(*given, Progress(spark, str(tmp_path / "plain")), space)
+    with packing():
+        packed = search(*given, Progress(spark, str(tmp_path / "packed")), space)
+    aucs = [[trial.valid_auc for trial in found.trials] for found in (packed, plain)]
+    assert aucs[0] == pytest.approx(aucs[1]) and packed.best.number == plain.best.number
