@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from earshot.features.holdout import Holdout
-from earshot.model import histograms
+from earshot.model import experiments, histograms
 from earshot.model.boosting import MIN_PACKED_ROWS_SETTING
 from earshot.model.classifier import Settings, SkipModel, fit
 from earshot.model.evaluation import overall_auc
@@ -126,3 +126,10 @@ def test_a_search_on_packed_rows_finds_the_same_winner(spark, examples, packing,
         packed = search(*given, Progress(spark, str(tmp_path / "packed")), space)
     aucs = [[trial.valid_auc for trial in found.trials] for found in (packed, plain)]
     assert aucs[0] == pytest.approx(aucs[1]) and packed.best.number == plain.best.number
+
+
+def test_a_backtest_on_packed_rows_gives_the_same_aucs(examples, packing):
+    expected = by_key(experiments.backtest(examples, TWO_TREES), "month", "auc")
+    with packing():
+        found = by_key(experiments.backtest(examples, TWO_TREES), "month", "auc")
+    assert found == pytest.approx(expected) and len(found) == 3 and min(found.values()) > 0.6
