@@ -133,3 +133,11 @@ def test_a_backtest_on_packed_rows_gives_the_same_aucs(examples, packing):
     with packing():
         found = by_key(experiments.backtest(examples, TWO_TREES), "month", "auc")
     assert found == pytest.approx(expected) and len(found) == 3 and min(found.values()) > 0.6
+
+
+def test_skip_history_gains_the_same_on_packed_rows(examples, packing):
+    plain = experiments.skip_history_gain(examples, TWO_TREES)
+    with packing():
+        packed = experiments.skip_history_gain(examples, TWO_TREES)
+    found, expected = (by_key(table, "added_group", "valid_auc") for table in (packed, plain))
+    assert found == pytest.approx(expected) and min(found.values()) > 0.6
