@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earshot.features.holdout import Holdout
 from earshot.model import experiments, histograms
 from earshot.model.boosting import MIN_PACKED_ROWS_SETTING
-from earshot.model.classifier import Settings, SkipModel, fit
+from earshot.model.classifier import Settings, SkipModel, fit, training_set
 from earshot.model.evaluation import overall_auc
 from earshot.model.inputs import Examples, ModelInputs
 from earshot.model.search import SearchSpace, search
@@ -97,6 +97,39 @@ def test_odd_training_sets_are_packed_too(examples, packing, kept, changes):
     assert predictions(packed, examples) == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_large_backtest_shuffles_only_ids_and_bins(examples, packing, monkeypatch):
+    kind, shuffled = type(examples.rows), set()
+    repartition = kind.repartition
+
+    def noted(rows, *by):
+        shuffled.update(rows.columns)
+        return repartition(rows, *by)
+
+    monkeypatch.setattr(kind, "repartition", noted)
+    with packing():
+        experiments.backtest(examples, TWO_TREES, months=1)
+    assert shuffled == {"obs_id", "target", "system", "bins"}
+
+
+@pytest.mark.parametrize("changes", [{}, {"seed": 7}, {"max_bins": 8}])
+def test_a_binned_set_serves_fewer_inputs_and_other_settings(examples, packing, changes):
+    rows, settings = examples.split("train"), replace(TWO_TREES, **changes)
+    inputs = examples.inputs.without(["hour"])
+    expected = predictions(fit(rows, inputs, settings), examples)
+    with packing(), training_set(rows, examples.inputs, TWO_TREES) as training:
+        packed = replace(training, inputs=inputs).fit(settings)
+    assert predictions(packed, examples) == pytest.approx(expected, abs=1e-12)
+
+
+def test_repeated_rows_and_missing_ids_get_the_bins_of_mllib(examples, packing):
+    once = examples.split("train").withColumn("obs_id", F.nullifzero("obs_id"))
+    rows = once.union(once.where("obs_id IS NULL OR ts_diff > 40"))
+    expected = predictions(fit(rows, examples.inputs, TWO_TREES), examples)
+    with packing():
+        packed = fit(rows, examples.inputs, TWO_TREES)
+    assert predictions(packed, examples) == pytest.approx(expected, abs=1e-12)
+
+
 def test_an_auc_scores_each_play_once(spark, examples):
     calls = spark.sparkContext.accumulator(0)
     counted = F.udf(lambda target: calls.add(1) or float(target), "double")
