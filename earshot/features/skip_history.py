@@ -5,6 +5,8 @@ play sees earlier plays alone, and of those only the train split. So neither its
 any held-out one can reach the model (ordered target statistics, Prokhorenkova et al. 2018).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,17 @@ from earshot.schemas import ARTIST, TRACK
 SKIP_HISTORY_FEATURES = ("user_skips", "user_skip_rate", "user_track_skips", "user_artist_skips")
 
 
-def add_skip_history(plays: DataFrame) -> DataFrame:
+def add_skip_history(
+    plays: DataFrame, scan: Callable[..., DataFrame] = scan_histories
+) -> DataFrame:
     """Add the `SKIP_HISTORY_FEATURES` to plays that have their `split` and `target`.
 
     These count the listener's earlier skips overall, of the title and of the artist. The rate is
-    null until an outcome is known, and all four are null without a listener.
+    null until an outcome is known, and all four are null without a listener. With
+    `add_history_features` as the `scan`, both sets of features come from one shuffle of the plays.
     """
     outcomes = plays.withColumn("_outcome", F.when(F.col("split") == TRAIN, F.col("target")))
-    counted = scan_histories(
+    counted = scan(
         outcomes,
         {"_known": sum_before("int(_outcome IS NOT NULL)"), "user_skips": sum_before("_outcome")},
         user_track_skips=Repeats(TRACK, weight="_outcome"),

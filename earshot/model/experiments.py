@@ -45,11 +45,13 @@ def ablation(examples: Examples, settings: Settings) -> DataFrame:
 def skip_history_gain(examples: Examples, settings: Settings) -> DataFrame:
     """The validation AUC without and with the `SKIP_HISTORY_FEATURES`, and what they gain.
 
-    The examples must have kept the listener, the time, the title and the artist.
+    Examples that lack these inputs must have kept the listener, the time, the title and the artist.
     """
     inputs = examples.inputs.plus(SKIP_HISTORY_FEATURES)
-    extended = replace(examples, rows=add_skip_history(examples.rows), inputs=inputs).staged()
-    aucs = _valid_aucs(extended, {"none": examples.inputs, "skip_history": inputs}, settings)
+    if not set(SKIP_HISTORY_FEATURES) <= set(examples.inputs.scalars):
+        examples = replace(examples, rows=add_skip_history(examples.rows), inputs=inputs).staged()
+    variants = {"none": inputs.without(SKIP_HISTORY_FEATURES), "skip_history": inputs}
+    aucs = _valid_aucs(examples, variants, settings)
     rows = [(name, auc, None if auc is None else auc - aucs["none"]) for name, auc in aucs.items()]
     schema = "added_group string, valid_auc double, auc_gain double"
     return local_frame(examples.rows.sparkSession, rows, schema)
